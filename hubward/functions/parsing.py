@@ -68,7 +68,7 @@ def parse_points(lines: DataFrame) -> DataFrame:
     good = (lowest_or_null > float("-inf")) & (F.array_max("_numbers") < float("inf"))
     reason = (
         F.when(F.col("point").isNotNull(), F.lit(None))
-        .when(_content() == "", "blank")
+        .when(_content().rlike(r"\A[ \t]*\z"), "blank")
         .when(_content().rlike(_FIELD_THAT_IS_NO_NUMBER), "not_numeric")
         .otherwise("not_finite")
     )

@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 
+from hubward.functions.grid import RELATIVE_SLACK
+
 
 def enclosing_ball(points: np.ndarray, tolerance: float) -> tuple[np.ndarray, float]:
     """A center that is within ``1 + tolerance`` of the best, and a radius that no center beats."""
@@ -20,7 +22,7 @@ def enclosing_ball(points: np.ndarray, tolerance: float) -> tuple[np.ndarray, fl
         squares = ((offsets - center[:, None]) ** 2).sum(axis=0)
         spread, farthest = shares @ squares, squares.argmax()
         if squares[farthest] <= spread * (1 + tolerance) ** 2:
-            return origin + center * scale, math.sqrt(spread) * scale
+            return origin + center * scale, math.sqrt(spread) * scale * (1 - RELATIVE_SLACK)
         step = (1 - spread / squares[farthest]) / 2
         shares *= 1 - step
         shares[farthest] += step
