@@ -1,7 +1,7 @@
 """Small aids for building expressions."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,19 @@ def constant(value: Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
-def computed_once(value: Column) -> Column:
-    """Pass a costly value through a generator, so later filters reuse it and do not redo it."""
-    return F.explode(F.array(value))
+def computed_once(value: str) -> str:
+    """Pass a costly SQL value through a generator, so that later filters do not redo it."""
+    return f"explode(array({value}))"
+
+
+def least_sql(values: Sequence[str]) -> str:
+    """The least of any number of doubles. Nulls are skipped, and it is null if none is left."""
+    if len(values) > 1:
+        return f"least({', '.join(values)})"
+    return values[0] if values else "double(NULL)"
+
+
+def case_sql(subject: str, branches: Iterable[tuple[object, object]], data_type: str) -> str:
+    """The result of the first branch whose value equals ``subject``, or else null."""
+    cases = " ".join(f"WHEN {value} THEN {result}" for value, result in branches)
+    return f"CAST({f'CASE {subject} {cases} END' if cases else 'NULL'} AS {data_type})"

@@ -7,6 +7,7 @@ Points are named by SQL expressions: a sum unrolled from text stays inside whole
 generation, which higher-order functions do not.
 """
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,7 +19,7 @@ UNROLLED_DIM = 16
 
 
 def number_sql(value: float) -> str:
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)!r}')"
 
 
 def coordinates_sql(point: str, dim: int) -> list[str]:
@@ -26,7 +27,8 @@ def coordinates_sql(point: str, dim: int) -> list[str]:
 
 
 def unrolled_distance_sql(a: Iterable[str], b: Iterable[str]) -> str:
-    return "sqrt(" + " + ".join(f"pow({x} - {y}, 2D)" for x, y in zip(a, b, strict=True)) + ")"
+    squares = (f"({x} - {y}) * ({x} - {y})" for x, y in zip(a, b, strict=True))
+    return f"sqrt({' + '.join(squares)})"
 
 
 def distance_sql(a: str, b: str, dim: int | None = None) -> str:

@@ -1,6 +1,6 @@
 """Grid cells that turn distance conditions into equality keys.
 
-A radius is either a number or the name of a column. Every step from a coordinate to its cell is
+A radius is either a number or a SQL expression. Every step from a coordinate to its cell is
 monotone, so rounding can never put a point in reach outside the cells that are searched.
 """
 
@@ -60,18 +60,28 @@ def with_cells_in_reach(
     return table
 
 
-def snapped(point: str, dim: int, radius: Radius, share: float) -> Column:
-    """The point moved to a lattice, by less than half of ``share`` times the radius.
+def lattice_names(dim: int) -> list[str]:
+    return [f"_at{axis}" for axis in range(dim)]
 
-    Snapping thus changes a distance by less than ``share`` radii, and points that meet were less
-    than that apart. The step is a power of two, which makes the arithmetic exact. Where doubles
-    cannot resolve the lattice, the point stays as it is.
+
+def with_lattice_position(table: DataFrame, dim: int, radius: Radius, share: float) -> DataFrame:
+    """Add the coordinates of ``point`` on a lattice, less than half of ``share`` radii away.
+
+    Moving points there changes a distance by less than ``share`` radii, and points that meet were
+    less than that apart. The step is a power of two, which makes the arithmetic exact. Where
+    doubles cannot resolve the lattice, the point stays as it is.
     """
     r, factor = radius_sql(radius), share / math.sqrt(dim) / 1.001
     step = f"if({r} > 1e-140D AND {r} < 1e140D, pow(2D, floor(log2({r} * {factor}D))), NULL)"
-    return F.array(
-        *(
-            F.expr(f"if(abs({x}) < {step} * 1e17D, rint({x} / {step}) * {step}, {x}) + 0D")
-            for x in coordinates_sql(point, dim)
-        )
+    axes = zip(lattice_names(dim), coordinates_sql("point", dim), strict=True)
+    snapped = (
+        f"if(abs({x}) < {step} * 1e17D, rint({x} / {step}) * {step}, {x}) + 0D AS {name}"
+        for name, x in axes
     )
+    return table.selectExpr("*", *snapped)
+
+
+def lattice_columns(point: str, dim: int) -> list[Column]:
+    """The columns of :func:`with_lattice_position` for a point that is on the lattice already."""
+    axes = zip(lattice_names(dim), coordinates_sql(point, dim), strict=True)
+    return [F.expr(f"{x} AS {name}") for name, x in axes]

@@ -3,8 +3,7 @@
 Both parsers read the column ``line`` and add ``reason``, which is null for a good line.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hubward.functions.expressions import computed_once
 
@@ -18,22 +17,20 @@ COUNTRY_FIELD = 7
 TRANSACTION_FAULTS = ("short", "bad_quantity", "bad_customer")
 POINT_FAULTS = ("blank", "not_numeric", "not_finite")
 
+_CONTENT = "if(endswith(line, ','), trim(TRAILING ',' FROM line), line)"
+_FIELDS = f"split({_CONTENT}, ',')"
+
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)"
 _FIELD_THAT_IS_NO_NUMBER = rf"(\A|,)(?![ \t]*{_NUMBER}[ \t]*(,|\z))"
-_DECIMAL_CHARACTERS = r"\A[0-9,.\-+eE \t]*+\z"
-
-
-def _content() -> Column:
-    return F.expr("if(endswith(line, ','), trim(TRAILING ',' FROM line), line)")
-
+_BLANK = r"\A[ \t]*\z"
+# Listed one by one, the characters are tested with a single lookup, which a range would prevent.
+_DECIMAL_CHARACTERS = r"\A[0123456789,.eE \t+-]*\z"
 
-def _fields() -> Column:
-    return F.split(_content(), ",")
 
-
-def _integer(field: Column) -> Column:
-    return F.when(field.rlike(_INTEGER), field.try_cast("int"))
+def _integer(field: int) -> str:
+    text = f"get(_fields, {field})"
+    return f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS INT), NULL)"
 
 
 def parse_transactions(lines: DataFrame) -> DataFrame:
@@ -41,20 +38,22 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
 
     Text fields stay verbatim. Integers must fit 32 bits and may not be padded.
     """
-    typed = lines.withColumn("_fields", computed_once(_fields())).withColumns(
-        {
-            "product_id": F.get("_fields", PRODUCT_FIELD),
-            "quantity": _integer(F.get("_fields", QUANTITY_FIELD)),
-            "customer_id": _integer(F.get("_fields", CUSTOMER_FIELD)),
-            "country": F.get("_fields", COUNTRY_FIELD),
-        }
-    )
-    reason = (
-        F.when(F.size("_fields") < TRANSACTION_FIELDS, "short")
-        .when(F.col("quantity").isNull(), "bad_quantity")
-        .when(F.col("customer_id").isNull(), "bad_customer")
+    reason = f"""
+        CASE WHEN size(_fields) < {TRANSACTION_FIELDS} THEN 'short'
+             WHEN quantity IS NULL THEN 'bad_quantity'
+             WHEN customer_id IS NULL THEN 'bad_customer' END"""
+    return (
+        lines.selectExpr("*", f"{computed_once(_FIELDS)} AS _fields")
+        .selectExpr(
+            "*",
+            f"get(_fields, {PRODUCT_FIELD}) AS product_id",
+            f"{_integer(QUANTITY_FIELD)} AS quantity",
+            f"{_integer(CUSTOMER_FIELD)} AS customer_id",
+            f"get(_fields, {COUNTRY_FIELD}) AS country",
+        )
+        .selectExpr("*", f"{reason} AS reason")
+        .drop("_fields")
     )
-    return typed.withColumn("reason", reason).drop("_fields")
 
 
 def parse_points(lines: DataFrame) -> DataFrame:
@@ -63,18 +62,18 @@ def parse_points(lines: DataFrame) -> DataFrame:
     Over the characters of decimal numbers a cast accepts exactly the decimal numbers, so good
     lines need no pattern match per field.
     """
-    numbers = F.when(F.col("line").rlike(_DECIMAL_CHARACTERS), _fields().try_cast("array<double>"))
-    lowest_or_null = F.get(F.sort_array("_numbers"), 0)
-    good = (lowest_or_null > float("-inf")) & (F.array_max("_numbers") < float("inf"))
-    reason = (
-        F.when(F.col("point").isNotNull(), F.lit(None))
-        .when(_content().rlike(r"\A[ \t]*\z"), "blank")
-        .when(_content().rlike(_FIELD_THAT_IS_NO_NUMBER), "not_numeric")
-        .otherwise("not_finite")
-    )
+    numbers = f"""
+        if(line RLIKE r'{_DECIMAL_CHARACTERS}', try_cast({_FIELDS} AS ARRAY<DOUBLE>), NULL)"""
+    # Null, and so not false, if a field could not be cast.
+    overflows = " OR ".join(f"array_contains(_numbers, double('{x}'))" for x in ("inf", "-inf"))
+    reason = f"""
+        CASE WHEN point IS NOT NULL THEN NULL
+             WHEN {_CONTENT} RLIKE r'{_BLANK}' THEN 'blank'
+             WHEN {_CONTENT} RLIKE r'{_FIELD_THAT_IS_NO_NUMBER}' THEN 'not_numeric'
+             ELSE 'not_finite' END"""
     return (
-        lines.withColumn("_numbers", computed_once(numbers))
-        .withColumn("point", F.when(good, F.col("_numbers")))
-        .withColumns({"dim": F.array_size("point"), "reason": reason})
+        lines.selectExpr("*", f"{computed_once(numbers)} AS _numbers")
+        .selectExpr("*", f"if(NOT ({overflows}), _numbers, NULL) AS point")
+        .selectExpr("*", "array_size(point) AS dim", f"{reason} AS reason")
         .drop("_numbers")
     )

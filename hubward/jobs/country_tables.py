@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubward.operators.popularity import popularity, purchases_by_country
@@ -11,19 +11,18 @@ from hubward.operators.sizing import local_table
 from hubward.sources.stored import StoredTable
 
 _ROWS = "country STRING, product_id STRING, popularity BIGINT, folder STRING, edition STRING"
-
-
-def _folder_name(country: Column) -> Column:
-    """A readable name that any file system accepts, made unique by a hash of the real one."""
-    readable = F.substring(F.regexp_replace(country, "[^a-z0-9]+", "_"), 1, 40)
-    return F.concat(readable, F.lit("-x"), F.substring(F.sha1(country), 1, 16))
+# A readable name that any file system accepts, made unique by a hash of the real one.
+_FOLDER = """
+    concat(left(regexp_replace(country, '[^a-z0-9]+', '_'), 40), '-x', left(sha1(country), 16))"""
+_EVERY_FOLDER = "*"
 
 
 class CountryPopularity:
     """Each write adds an edition to its countries' folders, and a catalog names the current ones.
 
-    The catalog changes last, so a refresh that is stopped leaves the old rows in force, and a
-    country that has no sales left ends up empty.
+    The catalog has one row for the last full write and one for each country refreshed since. It
+    changes last, so a refresh that is stopped leaves the old rows in force, and a country that has
+    no sales left ends up empty.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,33 +32,33 @@ class CountryPopularity:
 
     def publish(self, transactions: DataFrame) -> None:
         """Replace the rows of all countries."""
-        edition = self._write(purchases_by_country(transactions))
-        written = self._all_editions().where(F.col("edition") == edition)
-        self._catalog.replace(written.select("folder", "edition").distinct())
+        entry = _EVERY_FOLDER, self._write(purchases_by_country(transactions))
+        self._catalog.replace(local_table(self._spark, [entry], "folder STRING, edition STRING"))
 
     def refresh(self, transactions: DataFrame, countries: Sequence[str]) -> None:
         """Replace the rows of some countries, named in any case, and leave the others alone."""
         names = local_table(self._spark, zip(countries), "country STRING")
-        names = names.select(F.lower("country").alias("country")).distinct()
-        purchases = purchases_by_country(transactions).join(names, "country", "left_semi")
-        edition = F.lit(self._write(purchases)).alias("edition")
-        self._catalog.upsert(names.select(_folder_name(F.col("country")).alias("folder"), edition))
+        names = names.selectExpr("lower(country) AS country").distinct()
+        purchases = purchases_by_country(transactions)
+        edition = self._write(purchases.join(F.broadcast(names), "country", "left_semi"))
+        self._catalog.upsert(names.selectExpr(f"{_FOLDER} AS folder", f"'{edition}' AS edition"))
 
     def read(self) -> DataFrame:
-        current = self._all_editions().join(self._catalog.read(), ["folder", "edition"], "left_semi")
-        return current.select("country", "product_id", "popularity")
+        """The current rows. Older editions are pruned by their folder names and never opened."""
+        editions = dict(self._catalog.read().collect())
+        current = F.create_map(*(F.lit(text) for entry in editions.items() for text in entry))
+        own = F.coalesce(F.try_element_at(current, "folder"), F.lit(editions.get(_EVERY_FOLDER)))
+        rows = self._spark.read.schema(_ROWS).parquet(self._rows_path)
+        return rows.where(F.col("edition") == own).select("country", "product_id", "popularity")
 
     def _write(self, purchases: DataFrame) -> str:
         edition = f"e{uuid.uuid4().hex}"
         (
             popularity(purchases, ["country"])
+            .hint("rebalance", "country")
             .withColumn("product_id", F.col("product_id").cast("string"))
-            .withColumns({"folder": _folder_name(F.col("country")), "edition": F.lit(edition)})
-            .hint("rebalance", "folder")
+            .withColumns({"folder": F.expr(_FOLDER), "edition": F.lit(edition)})
             .write.partitionBy("folder", "edition")
             .parquet(self._rows_path, mode="append")
         )
         return edition
-
-    def _all_editions(self) -> DataFrame:
-        return self._spark.read.schema(_ROWS).parquet(self._rows_path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubward.operators.points import with_shards, with_weights
-from hubward.operators.popularity import PAIR, popularity_from_pairs, product_customers
+from hubward.operators.popularity import PAIR, product_customers
 from hubward.operators.traversal import coreset
 from hubward.sources.stored import StoredTable
 
@@ -41,19 +41,14 @@ class StoredPopularity:
         seen = self._pairs.read(before=batch_no, schema=pairs.schema)
         self._pairs.append(pairs.join(seen, PAIR, "left_anti"), batch_no)
 
-        gains = popularity_from_pairs(self._pairs.read_version(batch_no)).withColumns(
-            dict.fromkeys(["first_batch", "last_gain_batch"], F.lit(batch_no))
+        gains = self._pairs.read_version(batch_no).selectExpr(
+            "product_id",
+            "1L AS popularity",
+            f"{batch_no} AS first_batch",
+            f"{batch_no} AS last_gain_batch",
         )
-        merged = (
-            gains.unionByName(self._products.read(schema=gains.schema))
-            .groupBy("product_id")
-            .agg(
-                F.sum("popularity").alias("popularity"),
-                F.min("first_batch").alias("first_batch"),
-                F.max("last_gain_batch").alias("last_gain_batch"),
-            )
-        )
-        self._products.upsert(merged.where(F.col("last_gain_batch") == batch_no), batch_no)
+        combine = {"popularity": "sum", "first_batch": "min", "last_gain_batch": "max"}
+        self._products.accumulate(gains, combine, batch_no)
 
     def merge_all(self, transactions: DataFrame) -> DataFrame:
         """Merge each ``batch_no`` in ascending order, and return the stored table."""

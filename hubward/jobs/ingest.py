@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from hubward.operators.points import invalid_points, valid_points, with_shards
 from hubward.sources.points import ANY_DIM, open_points
 from hubward.sources.stored import StoredTable, publish
-from hubward.sources.transactions import TransactionFiles
+from hubward.sources.text import read_lines
+from hubward.sources.transactions import sift_lines
 
 
 def load_transactions(
     spark: SparkSession, path: str, output: str, strict: bool = False, line_sep: str | None = None
 ) -> DataFrame:
     """Replace ``output/transactions`` with the good lines of transaction text files."""
-    files = TransactionFiles(spark, path, strict, line_sep)
-    files.quarantine(f"{output}/quarantine")
-    return publish(files.rows, f"{output}/transactions")
+    lines = sift_lines(read_lines(spark, path, line_sep), strict)
+    StoredTable(spark, f"{output}/quarantine").replace(lines.rejected)
+    return publish(lines.rows, f"{output}/transactions")
 
 
 def load_points(

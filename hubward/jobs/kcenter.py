@@ -16,7 +16,8 @@ from hubward.operators.scoring import objective
 from hubward.operators.sizing import local_table, settle
 from hubward.operators.traversal import coreset
 from hubward.operators.two_round import coreset_size, solve_coreset
-from hubward.sources.points import COMMONEST_DIM, open_points
+from hubward.sources.folders import materialize_counted
+from hubward.sources.points import COMMONEST_DIM, PointFiles, open_points
 from hubward.sources.stored import StoredTable, publish
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ def _timed(facts: dict, phase: str) -> Iterator[None]:
 @contextmanager
 def _reading(
     spark: SparkSession, source: PointInput, k: int, z: int, output: str
-) -> Iterator[tuple[DataFrame, dict]]:
+) -> Iterator[tuple[PointFiles, dict]]:
     """The cached points and the first facts of a run. Bad lines go to ``output/quarantine``."""
     require_at_least(1, k=k)
     require_at_least(0, z=z)
@@ -75,28 +76,28 @@ def _reading(
         StoredTable(spark, f"{output}/quarantine").replace(files.rejected)
         facts = {"path": source.path, "n_points": files.n_points, "k": k, "z": z}
         facts["reading_seconds"] = round(time.perf_counter() - start, 3)
-        yield files.points.select("id", "point"), facts
+        yield files, facts
 
 
-def _scored(points: DataFrame, centers: DataFrame, facts: dict) -> ClusteringReport:
+def _scored(files: PointFiles, centers: DataFrame, facts: dict) -> ClusteringReport:
     guesses = centers.select(*GUESSES).collect()
     facts |= {"num_centers": len(guesses)} | (guesses[0].asDict() if guesses else {})
     with _timed(facts, "scoring"):
-        facts["objective"] = objective(points, centers, facts["z"])
+        facts["objective"] = objective(files.coordinates, centers, facts["z"])
     log.info("clustered: %s", facts)
     return ClusteringReport(centers, facts)
 
 
-def _two_round(points: DataFrame, facts: dict, num_shards: int) -> ClusteringReport:
+def _two_round(files: PointFiles, facts: dict, num_shards: int) -> ClusteringReport:
     facts = facts | {"shards": num_shards}
     k, z = facts["k"], facts["z"]
-    shard_rows = math.ceil(facts["n_points"] / num_shards)
+    shard_rows = math.ceil(files.n_points / num_shards)
     with _timed(facts, "coreset"):
-        picks = coreset(points, coreset_size(k, z), num_shards, known_rows=shard_rows)
-        picks, facts["coreset_size"] = settle(picks)
+        picks = coreset(files.points, coreset_size(k, z), num_shards, known_rows=shard_rows)
+        picks, facts["coreset_size"] = materialize_counted(picks)
     with _timed(facts, "solving"):
         centers, _ = settle(solve_coreset(picks, k, z, facts["coreset_size"]))
-    return _scored(points, centers, facts)
+    return _scored(files, centers, facts)
 
 
 def _published(report: ClusteringReport, output: str) -> ClusteringReport:
@@ -107,10 +108,10 @@ def run_direct(
     spark: SparkSession, source: PointInput, k: int, z: int, output: str
 ) -> ClusteringReport:
     """Cluster with every point a candidate, and store the centers in ``output/centers``."""
-    with _reading(spark, source, k, z, output) as (points, facts):
+    with _reading(spark, source, k, z, output) as (files, facts):
         with _timed(facts, "solving"):
-            centers = kcenter(points, k, z)
-        return _published(_scored(points, centers, facts), output)
+            centers = kcenter(files.points, k, z)
+        return _published(_scored(files, centers, facts), output)
 
 
 def run_two_round(
@@ -118,8 +119,8 @@ def run_two_round(
 ) -> ClusteringReport:
     """Deal the points into shards, cluster their coresets, and store ``output/centers``."""
     require_at_least(1, num_shards=num_shards)
-    with _reading(spark, source, k, z, output) as (points, facts):
-        return _published(_two_round(points, facts, num_shards), output)
+    with _reading(spark, source, k, z, output) as (files, facts):
+        return _published(_two_round(files, facts, num_shards), output)
 
 
 def run_shard_sweep(
@@ -145,9 +146,9 @@ def run_shard_sweep(
     earlier = logged()
     done = {row.shards for row in earlier.select("shards").collect()}
     if missing := [count for count in dict.fromkeys(shard_counts) if count not in done]:
-        with _reading(spark, source, k, z, output) as (points, facts):
+        with _reading(spark, source, k, z, output) as (files, facts):
             for num_shards in missing:
-                run = _two_round(points, facts, num_shards).facts
+                run = _two_round(files, facts, num_shards).facts
                 row = [run.get(name) for name in earlier.columns]
                 run_log.append(local_table(spark, [row], RUN_LOG_SCHEMA))
     return logged()

@@ -4,20 +4,22 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
 from hubward.operators.popularity import (
-    filter_sales,
+    PAIR,
+    is_sale_in,
     popularity,
     popularity_from_pairs,
     popularity_report,
     product_customers,
 )
 from hubward.settings import session_settings
-from hubward.sources.stored import publish
-from hubward.sources.transactions import TransactionFiles
+from hubward.sources.stored import StoredTable, publish
+from hubward.sources.text import read_lines
+from hubward.sources.transactions import sift_lines
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +32,8 @@ class PopularityReport:
 
     def table(self) -> DataFrame:
         """The ranked products, each with the run's two counts."""
-        counts = {"n_rows": self.n_rows, "n_pairs": self.n_pairs}
-        return self.products.withColumns({name: F.lit(n).cast("long") for name, n in counts.items()})
+        counts = f"{self.n_rows}L AS n_rows", f"{self.n_pairs}L AS n_pairs"
+        return self.products.selectExpr("*", *counts)
 
     def lines(self) -> Iterator[str]:
         """The report as text. A long listing is fetched one partition at a time."""
@@ -59,15 +61,17 @@ def run_popularity(
     require_at_least(1, partitions=partitions)
     require_at_least(0, h=h)
     with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        files = TransactionFiles(spark, path, strict, line_sep)
-        n_rows = files.quarantine(f"{output}/quarantine")
-        sales = filter_sales(files.rows, country)
-        counts = publish(popularity_from_pairs(product_customers(sales)), f"{output}/popularity")
+        sales = sift_lines(read_lines(spark, path, line_sep), strict, is_sale_in(country), PAIR)
+        StoredTable(spark, f"{output}/quarantine").replace(sales.rejected)
+        pairs = Observation()
+        counts = popularity_from_pairs(product_customers(sales.rows))
+        counts = counts.observe(pairs, F.expr("coalesce(sum(popularity), 0) AS n_pairs"))
+        counts = publish(counts, f"{output}/popularity")
         if h == 0:
-            _require_agreement(counts, popularity(sales))
-        n_pairs = counts.agg(F.sum("popularity")).first()[0] or 0
-        log.info("%s: %d rows, %d product-customer pairs in %s", path, n_rows, n_pairs, country)
-        return PopularityReport(n_rows, n_pairs, popularity_report(counts, h))
+            _require_agreement(counts, popularity(sales.rows))
+        report = PopularityReport(sales.n_lines, pairs.get["n_pairs"], popularity_report(counts, h))
+    log.info("%s: %d rows, %d pairs in %s", path, report.n_rows, report.n_pairs, country)
+    return report
 
 
 def _require_agreement(counts: DataFrame, recounts: DataFrame) -> None:

@@ -6,7 +6,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 from hubward.functions.grid import widened
-from hubward.kernels.geometry import BLOCK, ball_sums, distances, first_of_each_position, nearest
+from hubward.kernels.geometry import (
+    BLOCK,
+    ball_sums,
+    distances,
+    first_of_each_position,
+    heaviest,
+    nearest,
+)
 from hubward.kernels.traversal import traverse
 
 
@@ -68,6 +75,20 @@ def greedy_cover(
     return centers, int(weights[open_rows].sum())
 
 
+def greedy_steps(
+    candidates: np.ndarray, points: np.ndarray, weights: np.ndarray, ball: float, cover: float
+) -> Iterator[tuple[int, int]]:
+    """Each greedy choice and the weight in its ball, for too many candidates to weigh them all."""
+    limits = np.full(candidates.shape[1], weights.sum())
+    while len(weights):
+        choice, gain = heaviest(candidates, points, weights, ball, limits)
+        if not gain:
+            return
+        yield choice, gain
+        still_open = np.flatnonzero(distances(candidates[:, choice], points) > cover)
+        points, weights = points.take(still_open, axis=1), weights[still_open]
+
+
 def solve(
     points: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float
 ) -> tuple[list[int], list[float]]:

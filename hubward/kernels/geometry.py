@@ -1,6 +1,6 @@
 """Nearest points and ball totals within one task.
 
-Both searches halve the queries until a block is cheap to compare outright. On the way, a block's
+The searches halve the queries until a block is cheap to compare outright. On the way, a block's
 bounding box settles most of the other side. Box bounds round the same way as the distances that
 they bound, so no tolerance is needed.
 """
@@ -24,7 +24,13 @@ def _length(differences: Iterable[np.ndarray]) -> np.ndarray:
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances from each point of ``a``, or from the single point ``a``, to each of ``b``."""
-    return _length(np.subtract.outer(x, y) for x, y in zip(a, b, strict=True))
+    if a.size * b.shape[1] > BLOCK // 4:
+        return _length(np.subtract.outer(x, y) for x, y in zip(a, b, strict=True))
+    squares = a[..., None] - (b if a.ndim == 1 else b[:, None])
+    total, *rest = np.square(squares, out=squares)
+    for square in rest:
+        total += square
+    return np.sqrt(total)
 
 
 def _box_distances(block: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +46,14 @@ def _halves(block: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows[order[:middle]], rows[order[middle:]]
 
 
+def largest(values: np.ndarray, count: int) -> np.ndarray:
+    """Indices of the ``count`` largest values, in no order."""
+    if len(values) <= count:
+        return np.arange(len(values))
+    bar = np.partition(values, -count)[-count]
+    return np.append(np.flatnonzero(values > bar), np.flatnonzero(values == bar))[:count]
+
+
 def first_of_each_position(points: np.ndarray) -> np.ndarray:
     """Ascending indices of the first point at each distinct position."""
     order = np.lexsort(points)
@@ -87,6 +101,36 @@ def ball_sums(
     return sums
 
 
+def heaviest(
+    queries: np.ndarray, points: np.ndarray, weights: np.ndarray, radius: float, limits: np.ndarray
+) -> tuple[int, int]:
+    """The query with the most weight within ``radius``, and that weight, by branch and bound.
+
+    ``limits`` holds an upper bound per query, which is lowered in place for later searches.
+    """
+    best = (-1, 0)  # the weight and the negated index
+    pending = [(np.arange(len(limits)), points, weights, 0)]
+    while pending:
+        rows, near, values, inside = pending.pop()
+        rows = rows[(limits[rows] > best[0]) | ((limits[rows] == best[0]) & (-rows > best[1]))]
+        if not len(rows):
+            continue
+        block = queries.take(rows, axis=1)
+        if len(rows) == 1 or len(rows) * len(values) <= BLOCK // 2:
+            limits[rows] = sums = inside + (distances(block, near) <= radius) @ values
+            best = max(best, (sums.max(), -rows[sums == sums.max()].min()))
+            continue
+        halves = []
+        for half in _halves(block, rows):
+            least, greatest = _box_distances(queries.take(half, axis=1), near)
+            edge = np.flatnonzero((least <= radius) & (greatest > radius))
+            settled = inside + values[greatest <= radius].sum()
+            limits[half] = np.minimum(limits[half], settled + values[edge].sum())
+            halves.append((half, near.take(edge, axis=1), values[edge], settled))
+        pending += sorted(halves, key=lambda half: limits[half[0]].max())
+    return int(-best[1]), int(best[0])
+
+
 def separated_subset(points: np.ndarray, radius: float) -> np.ndarray:
     """Indices of the points that have no earlier kept point within ``radius``."""
     count = points.shape[1]

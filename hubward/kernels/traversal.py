@@ -1,13 +1,19 @@
 """Farthest-first traversal (Gonzalez, 1985) of the points in one task."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from hubward.kernels.geometry import distances
+from hubward.kernels.geometry import BLOCK, distances
 
-# From this many points on, a matrix product first rules out those that a pick cannot attract.
-SCREENED_POINTS = 2048
+# From this many points on, picks are made in runs, and one matrix product rules out the points
+# that a run cannot attract.
+SCREENED_POINTS = 4096
+_SHORTLIST = 1024
+_LONGEST_RUN = 32
+_TINY_SQUARE = 1e-300
+_OUT_OF_PLAY = 0.8
 
 
 class Traversal(NamedTuple):
@@ -28,61 +34,132 @@ class Traversal(NamedTuple):
         return np.concatenate([[np.nan], self.radius[:-1]])
 
 
-class _Assignment:
-    """Every point's nearest pick so far."""
+def _squared_lengths(points: np.ndarray, lean: int) -> np.ndarray:
+    """Squared lengths, raised (+1) or lowered (-1) by more than a dot product's rounding."""
+    return np.einsum("ij,ij->j", points, points) * (1 + lean * 1e-11) + lean * _TINY_SQUARE
+
+
+def _is_moderate(points: np.ndarray) -> bool:
+    """Whether dot products are safe from overflow."""
+    return max(points.max(), -points.min()) < 1e100
+
+
+class _Walk:
+    """Every point's nearest pick so far (``owner``) and its distance to it."""
 
     def __init__(self, points: np.ndarray, first: np.ndarray):
         self.points = points
         self.dist = distances(first, points)
         self.owner = np.zeros(len(self.dist), dtype=np.int64)
-        self._squares = None
-        if len(self.dist) >= SCREENED_POINTS and np.abs(points).max() < 1e100:
-            self._squares = self._understated(np.einsum("ij,ij->j", points, points))
-            self._bar = self._squares - self.dist**2
-
-    @staticmethod
-    def _understated(square):
-        return square * (1 - 1e-11) - 1e-300
-
-    def add(self, position: int, pick: np.ndarray) -> None:
-        if self._squares is None:
+        self._farthest, self._radius, self._savings = [], [], []
+        self._note_farthest()
+        self._lifted = None
+        if len(self.dist) >= SCREENED_POINTS and _is_moderate(points):
+            self._squares = _squared_lengths(points, -1)
+            slack = self._squares - self.dist**2
+            self._lifted = np.vstack([points, np.ones_like(slack), slack])
+
+    def run(self, count: int, stop: float, follow: np.ndarray | None) -> None:
+        while (made := len(self._radius)) < count and self._radius[-1] > stop:
+            most = min(count - made, made // 2 + 1, _LONGEST_RUN)
+            if follow is None:
+                picks = self._certain_picks(most, stop)
+            else:
+                picks = follow[:, made : made + most]
+            for pick, rows in zip(picks.T, self._maybe_attracted(picks), strict=True):
+                self._add(pick, rows)
+
+    def result(self, weights: np.ndarray | int) -> Traversal:
+        total = np.cumsum([self.dist.sum(), *reversed(self._savings)])[::-1]
+        weight = np.zeros(len(total), dtype=np.int64)
+        np.add.at(weight, self.owner, weights)
+        return Traversal(np.array(self._farthest), np.array(self._radius), total, weight)
+
+    def _note_farthest(self) -> None:
+        self._farthest.append(self.dist.argmax())
+        self._radius.append(self.dist[self._farthest[-1]])
+
+    def _certain_picks(self, most: int, stop: float) -> np.ndarray:
+        """The next pick, and those after it that the farthest few points are enough to decide."""
+        picks = self._farthest[-1:]
+        if self._lifted is not None and most > 1:
+            bar = max(stop, np.partition(self.dist, -_SHORTLIST)[-_SHORTLIST])
+            rows = np.flatnonzero(self.dist > bar)
+            shortlist, dist = self.points.take(rows, axis=1), self.dist[rows]
+            while len(picks) < most:
+                np.minimum(dist, distances(self.points[:, picks[-1]], shortlist), out=dist)
+                if dist.max(initial=0) <= bar:
+                    break
+                picks.append(rows[dist.argmax()])
+        return self.points.take(picks, axis=1)
+
+    def _maybe_attracted(self, picks: np.ndarray) -> Iterable[np.ndarray | None]:
+        """Per pick, the points to measure, or None for all of them.
+
+        |x - c|² < dist² means -2x·c + |c|² + (|x|² - dist²) < 0, which is a dot product.
+        """
+        count, size = picks.shape[1], len(self.dist)
+        if self._lifted is None:
+            return [None] * count
+        lifted = np.column_stack([-2 * picks.T, _squared_lengths(picks, -1), np.ones(count)])
+        ruled_out, step = np.empty((count, size), dtype=bool), BLOCK // count
+        for start in range(0, size, step):
+            part = slice(start, start + step)
+            np.greater(lifted @ self._lifted[:, part], 0, out=ruled_out[:, part])
+        return (np.flatnonzero(~row) for row in ruled_out)
+
+    def _add(self, pick: np.ndarray, rows: np.ndarray | None) -> None:
+        if rows is None:
             dist = distances(pick, self.points)
-            self.owner[dist < self.dist] = position
-            np.minimum(self.dist, dist, out=self.dist)
-            return
-        # |x - c|² < dist² is 2x·c - (|x|² - dist²) > |c|², and understating the squares makes
-        # rounding err toward a closer look.
-        pull = (2 * pick) @ self.points
-        pull -= self._bar
-        rows = np.flatnonzero(~(pull < self._understated(pick @ pick)))
-        dist = distances(pick, self.points.take(rows, axis=1))
-        closer = dist < self.dist[rows]
-        rows, dist = rows[closer], dist[closer]
-        self.dist[rows], self.owner[rows] = dist, position
-        self._bar[rows] = self._squares[rows] - dist**2
+            (rows,) = (dist < self.dist).nonzero()
+            dist = dist[rows]
+        else:
+            dist = distances(pick, self.points.take(rows, axis=1))
+            closer = dist < self.dist[rows]
+            rows, dist = rows[closer], dist[closer]
+            self._lifted[-1][rows] = self._squares[rows] - dist**2
+        self._savings.append((self.dist[rows] - dist).sum())
+        self.dist[rows], self.owner[rows] = dist, len(self._savings)
+        self._note_farthest()
 
 
 def traverse(
-    points: np.ndarray,
-    weights: np.ndarray,
-    count: int,
-    stop: float = 0.0,
-    follow: np.ndarray | None = None,
+    points: np.ndarray, weights: np.ndarray | int, count: int, stop: float = 0.0
 ) -> Traversal:
-    """Pick the first point, then always the farthest, until ``count`` picks or radius ``stop``.
+    """Pick the first point, then always the farthest, until ``count`` picks or radius ``stop``."""
+    walk = _Walk(points, points[:, 0])
+    walk.run(count, stop, follow=None)
+    return walk.result(weights)
+
+
+def follow(points: np.ndarray, weights: np.ndarray | int, picks: np.ndarray) -> Traversal:
+    """Take given picks in turn, and tell which of ``points`` would have come next after each."""
+    walk = _Walk(points, picks[:, 0])
+    walk.run(picks.shape[1], stop=-1, follow=picks)
+    return walk.result(weights)
+
+
+def threats(points: np.ndarray, picks: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """How near each point comes to being ``radii[i]`` away from picks 0 to ``i``, for any ``i``.
 
-    With ``follow``, its first ``count`` points are the picks instead, and the result tells which
-    of ``points`` would have come next after each.
+    It is the largest squared ratio, estimated by dot products. A point below 1 never gets there.
+    Points that are well within every radius of a pick are not measured against later picks.
     """
-    state = _Assignment(points, (points if follow is None else follow)[:, 0])
-    farthest, radius, total = [], [], []
-    for position in range(1, count + 1):
-        farthest.append(state.dist.argmax())
-        radius.append(state.dist[farthest[-1]])
-        total.append(state.dist.sum())
-        if position == count or (follow is None and radius[-1] <= stop):
-            break
-        state.add(position, points[:, farthest[-1]] if follow is None else follow[:, position])
-    weight = np.zeros(len(farthest), dtype=np.int64)
-    np.add.at(weight, state.owner, weights)
-    return Traversal(np.array(farthest), np.array(radius), np.array(total), weight)
+    threat = np.zeros(points.shape[1])
+    if not (_is_moderate(points) and _is_moderate(picks)):
+        return threat + np.inf
+    lifted_picks = np.column_stack([-2 * picks.T, _squared_lengths(picks, +1), np.ones(len(radii))])
+    lifted = np.vstack([points, np.ones(len(threat)), _squared_lengths(points, +1)])
+    bars = np.maximum(radii**2, _TINY_SQUARE / 2)
+    runs = np.split(np.arange(len(bars)), range(1, len(bars), 8))
+    for rows in np.split(np.arange(len(threat)), range(BLOCK // 4, len(threat), BLOCK // 4)):
+        least = np.full(len(rows), np.inf)
+        for run in runs:
+            worst, squares = threat[rows], lifted_picks[run] @ lifted.take(rows, axis=1)
+            for square, bar in zip(squares, bars[run], strict=True):
+                np.minimum(least, square, out=least)
+                np.maximum(worst, np.multiply(least, 1 / bar, out=square), out=worst)
+            threat[rows] = worst
+            in_play = least >= _OUT_OF_PLAY * bars.min()
+            rows, least = rows[in_play], least[in_play]
+    return threat

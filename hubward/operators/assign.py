@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubward.functions.expressions import computed_once, constant
+from hubward.functions.expressions import case_sql, computed_once, constant, least_sql
 from hubward.functions.geometry import (
     UNROLLED_TERMS,
     coordinates_sql,
@@ -78,27 +78,30 @@ class HeldCenters:
 
         adds = "center_pos INT, center_id BIGINT, dist DOUBLE"
         max_rows = TASK_VALUES.rows(points, 4 * (len(self.points) + len(points.columns)))
-        return apply_to_chunks(points, (), Kernel(search, ["point"], points.columns, adds), max_rows)
+        kernel = Kernel(search, ["point"], points.columns, adds)
+        return apply_to_chunks(points, (), kernel, max_rows)
 
     def assign_with_distances(self, points: DataFrame) -> DataFrame:
         """Assign by one expression, and keep the array of all distances as ``_distances``."""
         # Coordinates that cannot be null spare the generated code a test in every term.
-        axes = {
-            f"_x{i}": F.expr(f"coalesce({x}, 0D)")
-            for i, x in enumerate(coordinates_sql("point", len(self.points)))
+        coordinates = coordinates_sql("point", len(self.points))
+        axes = {f"_x{i}": f"coalesce({x}, 0D)" for i, x in enumerate(coordinates)}
+        each = {
+            f"_to{position}": unrolled_distance_sql(axes, map(number_sql, center))
+            for position, center in enumerate(self.points.T)
         }
-        each = (unrolled_distance_sql(axes, map(number_sql, center)) for center in self.points.T)
-        position = F.array_position("_distances", F.col("dist")).cast("int") - 1
+        position = case_sql("_least", zip(each, itertools.count()), "INT")
+        center_id = case_sql("_least", zip(each, self.ids, strict=True), "BIGINT")
         return (
-            points.select("*", *(value.alias(name) for name, value in axes.items()))
-            .withColumn("_distances", F.expr(f"array({', '.join(each) or 'double(NULL)'})"))
-            .withColumn("dist", computed_once(F.array_min("_distances")))
-            .select(
-                *points.columns,
-                position.alias("center_pos"),
-                F.get(constant(self.ids.tolist(), "array<bigint>"), position).alias("center_id"),
-                "dist",
-                "_distances",
+            points.selectExpr("*", *(f"{value} AS {name}" for name, value in axes.items()))
+            .selectExpr("*", *(f"{value} AS {name}" for name, value in each.items()))
+            .selectExpr("*", f"{computed_once(least_sql(list(each)))} AS _least")
+            .selectExpr(
+                *(f"`{name}`" for name in points.columns),
+                f"{position} AS center_pos",
+                f"{center_id} AS center_id",
+                "_least AS dist",
+                f"CAST(array({', '.join(each)}) AS ARRAY<DOUBLE>) AS _distances",
             )
         )
 
@@ -125,10 +128,13 @@ class DistributedCenters:
         return self._numbered.withColumn("center_pos", position)
 
     def assign(self, points: DataFrame) -> DataFrame:
+        queries = points
+        if "id" not in points.columns:
+            queries = materialize(points.withColumn("id", F.monotonically_increasing_id()))
         by_position = self._numbered.select(F.col("center_pos").alias("center_id"), "center")
-        found = materialize(nearest_join(points, by_position).withColumnRenamed("center_id", "_pos"))
+        found = nearest_join(queries, by_position).withColumnRenamed("center_id", "_pos")
         names = self.table(points.sparkSession).withColumn("_pos", F.col("center_pos").cast("long"))
-        named = lookup_join(found, names.drop("center"), ["_pos"])
+        named = lookup_join(materialize(found), names.drop("center"), ["_pos"])
         return named.select(*points.columns, "center_pos", "center_id", "dist")
 
 
@@ -189,7 +195,8 @@ def assign_with_runner_up(points: DataFrame, centers: Centers) -> DataFrame:
     asking = (
         materialize(centers.assign(points.select("id", "point")))
         .withColumn("_bit", bit)
-        .select("id", "point", "_bit", (1 - own_value).alias("_is"), F.struct(columns).alias("_own"))
+        .withColumns({"_is": 1 - own_value, "_own": F.struct(columns)})
+        .select("id", "point", "_bit", "_is", "_own")
     )
     return (
         nearest_join(asking, rivals, ["_bit", "_is"])
@@ -212,7 +219,7 @@ def assign_within_groups(
     return (
         lookup_join(with_keys(points, by), packed, by)
         .withColumn("_distances", distances_to("point", "_centers", k, dimension(points)))
-        .withColumn("dist", computed_once(F.array_min("_distances")))
+        .withColumn("dist", F.expr(computed_once("array_min(_distances)")))
         .withColumns({"center_pos": position, "center_id": F.get("_ids", position)})
         .select(*points.columns, "center_pos", "center_id", "dist")
     )
@@ -231,5 +238,5 @@ def distances_to_centers(points: DataFrame, centers: DataFrame) -> DataFrame:
     else:
         batches = itertools.batched((row.asDict() for row in listed.toLocalIterator()), max_rows)
     data_type = f"array<{listed.schema.simpleString()}>"
-    paired = union_all(points.select("*", F.inline(constant(batch, data_type))) for batch in batches)
+    paired = union_all(points.select("*", F.inline(constant(each, data_type))) for each in batches)
     return paired.withColumn("dist", distance("point", "center", dim)).drop("center")

@@ -16,10 +16,9 @@ from hubward.operators.popularity import (
     product_customers,
 )
 from hubward.operators.scoring import label_points
-from hubward.operators.sizing import cached, local_table
-from hubward.operators.skew import spread_hot_keys
+from hubward.operators.sizing import local_table
+from hubward.operators.skew import lookup_join
 from hubward.operators.two_round import kcenter_two_round
-from hubward.settings import HOT_KEY_ROWS
 from hubward.sources.folders import materialize
 
 _MASK_BITS = 64
@@ -69,21 +68,19 @@ def greedy_product_reach(transactions: DataFrame, k: int) -> DataFrame:
     """Up to ``k`` products, each the one with the most customers that no earlier one has.
 
     Returns ``place``, ``product_id``, ``popularity``, ``new_customers`` and the running total
-    ``reached``. The pairs are partitioned by customer once, with hot customers salted, and every
-    step reuses that partitioning.
+    ``reached``. Each step drops the pairs of the customers it reached, so later steps read less.
     """
     require_at_least(1, k=k)
-    pairs = materialize(product_customers(transactions))
-    spread = spread_hot_keys(pairs, pairs, ["customer_id"], HOT_KEY_ROWS.of(pairs), split_right=False)
+    pairs = open_pairs = materialize(product_customers(transactions))
     gains = {}
-    with cached(spread.left.repartition(*spread.keys)) as by_customer:
-        while len(gains) < k:
-            reached = spread.right.where(F.col("product_id").isin(list(gains))).select(*spread.keys)
-            open_pairs = by_customer.join(reached, spread.keys, "left_anti")
-            best = popularity_from_pairs(open_pairs).orderBy(*most_popular_first()).first()
-            if best is None:
-                break
-            gains[best.product_id] = best.popularity
+    while best := popularity_from_pairs(open_pairs).orderBy(*most_popular_first()).first():
+        gains[best.product_id] = best.popularity
+        if len(gains) == k:
+            break
+        reached = open_pairs.where(F.col("product_id") == best.product_id).select("customer_id")
+        open_pairs = materialize(
+            lookup_join(open_pairs, reached, ["customer_id"], "left_anti", best.popularity)
+        )
 
     product_type = pairs.schema["product_id"].dataType.simpleString()
     chosen = local_table(
@@ -92,7 +89,7 @@ def greedy_product_reach(transactions: DataFrame, k: int) -> DataFrame:
         f"place INT, product_id {product_type}, new_customers BIGINT, reached BIGINT",
     )
     totals = popularity_from_pairs(pairs.where(F.col("product_id").isin(list(gains))))
-    return totals.join(chosen, "product_id").select(
+    return totals.join(F.broadcast(chosen), "product_id").select(
         "place", "product_id", "popularity", "new_customers", "reached"
     )
 

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.functions.geometry import UNROLLED_TERMS, distance
-from hubward.functions.grid import Radius, cell_names, snapped, with_cells_in_reach, with_own_cell
+from hubward.functions.geometry import UNROLLED_TERMS, distance, number_sql
+from hubward.functions.grid import (
+    Radius,
+    cell_names,
+    lattice_columns,
+    lattice_names,
+    with_cells_in_reach,
+    with_lattice_position,
+    with_own_cell,
+)
 from hubward.kernels.geometry import ball_sums
 from hubward.operators.assign import Centers, assign, hold
 from hubward.operators.points import (
@@ -19,43 +27,67 @@ from hubward.operators.points import (
     per_position,
     weighted,
 )
-from hubward.operators.sizing import with_keys
-from hubward.operators.skew import lookup_join, spread_hot_keys
+from hubward.operators.ranking import top_rows
+from hubward.operators.sizing import is_small, with_keys
+from hubward.operators.skew import Spread, lookup_join, spread_hot_keys
 from hubward.operators.tiles import Tiles
 from hubward.settings import HOT_KEY_ROWS, TILE_ROWS
-from hubward.sources.folders import materialize
+from hubward.sources.folders import materialize_counted
 
 
-def _grid_join(points: DataFrame, centers: DataFrame, radius: float, how: str) -> DataFrame:
-    """Join on grid cells one radius wide, salt the crowded ones, and test the exact distance."""
-    require_at_least(0, radius=radius)
-    dim = dimension(points)
-    spread = spread_hot_keys(
-        with_own_cell(points, "point", dim, radius, 1),
-        with_cells_in_reach(centers, "center", dim, radius, 1),
-        cell_names(dim),
-        HOT_KEY_ROWS.of(points),
-        split_right=how == "inner",
-    )
-    reaching = spread.right.withColumnsRenamed({key: f"{key}_reached" for key in spread.keys})
-    same_cell = [F.col(key) == F.col(f"{key}_reached") for key in spread.keys]
-    return spread.left.join(reaching, [*same_cell, distance("point", "center", dim) <= radius], how)
+class BallIndex:
+    """The balls around some centers, filed under the grid cells that they touch.
+
+    Points find them by an equality join on cells one radius wide and a test of the exact distance.
+    An index that proves small is broadcast; otherwise crowded cells are salted.
+    """
+
+    def __init__(self, centers: DataFrame, radius: float):
+        require_at_least(0, radius=radius)
+        self._radius, self._dim = radius, dimension(centers, "center")
+        self._columns = centers.columns
+        filed = with_cells_in_reach(centers, "center", self._dim, radius, 1)
+        self._filed, self._rows = materialize_counted(filed)
+
+    def pairs(self, points: DataFrame) -> DataFrame:
+        """Every point with each center in reach: the columns of both, and ``dist``."""
+        dist = distance("point", "center", self._dim).alias("dist")
+        return self._join(points, "inner").select(*self._columns, *points.columns, dist)
+
+    def outside(self, points: DataFrame) -> DataFrame:
+        """The points that lie in no ball."""
+        return self._join(points, "left_anti").select(*points.columns)
+
+    def _join(self, points: DataFrame, how: str) -> DataFrame:
+        sides = with_own_cell(points, "point", self._dim, self._radius, 1), self._filed
+        cells, is_broadcast = cell_names(self._dim), is_small(self._filed, self._rows)
+        if is_broadcast:
+            spread = Spread(*sides, cells)
+        else:
+            spread = spread_hot_keys(*sides, cells, HOT_KEY_ROWS.of(points), how == "inner")
+        balls = spread.right.withColumnsRenamed({key: f"{key}_touched" for key in spread.keys})
+        same_cell = [F.expr(f"{key} = {key}_touched") for key in spread.keys]
+        in_reach = distance("point", "center", self._dim) <= self._radius
+        balls = F.broadcast(balls) if is_broadcast else balls.hint("merge")
+        return spread.left.join(balls, [*same_cell, in_reach], how)
 
 
 def ball_join(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
     """Every point and center at most ``radius`` apart: the columns of both, and ``dist``."""
-    dist = distance("point", "center", dimension(points))
-    pairs = _grid_join(points, centers, radius, "inner")
-    return pairs.select(*centers.columns, *points.columns, dist.alias("dist"))
+    return BallIndex(centers, radius).pairs(points)
 
 
 def uncovered(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
     """The points that have no center within ``radius``."""
     if (few := hold(centers, UNROLLED_TERMS)) is not None:
-        beyond = F.col("dist").isNull() | (F.col("dist") > radius)
-        return assign(points, few, keep_unassigned=True).where(beyond).select(*points.columns)
-    positions = per_position(centers, [F.min("center_id").alias("center_id")], column="center")
-    return _grid_join(points, positions, radius, "left_anti").select(*points.columns)
+        assigned = assign(points, few, keep_unassigned=True)
+        return assigned.where(_beyond_sql(radius)).select(*points.columns)
+    positions = per_position(centers, ["min(center_id) AS center_id"], column="center")
+    return BallIndex(positions, radius).outside(points)
+
+
+def _beyond_sql(radius: float) -> str:
+    return f"coalesce(dist > {number_sql(radius)}, true)"
 
 
 def uncovered_weight(
@@ -66,56 +98,53 @@ def uncovered_weight(
     One nearest-center search serves all radii. Every center counts for every group.
     """
     points = weighted(with_keys(points, by)).select(*by, "id", "point", "weight")
-    figures = []
-    for step, radius in enumerate(radii):
-        beyond = F.col("dist").isNull() | (F.col("dist") > radius)
-        weight = F.coalesce(F.sum(F.when(beyond, F.col("weight"))), F.lit(0))
-        figures.append(
-            F.struct(
-                F.lit(step).alias("step"),
-                F.lit(float(radius)).alias("radius"),
-                F.count_if(beyond).alias("n_uncovered"),
-                weight.alias("uncovered_weight"),
-            )
-        )
+    figures = (
+        f"""struct(
+            {step} AS step,
+            {number_sql(radius)} AS radius,
+            count_if({_beyond_sql(radius)}) AS n_uncovered,
+            coalesce(sum(if({_beyond_sql(radius)}, weight, 0)), 0) AS uncovered_weight)"""
+        for step, radius in enumerate(radii)
+    )
     assigned = assign(points, centers, keep_unassigned=True)
-    totals = assigned.groupBy(*by).agg(F.array(*figures).alias("figures"))
+    totals = assigned.groupBy(*by).agg(F.expr(f"array({', '.join(figures)}) AS figures"))
     return totals.select(*by, F.inline("figures"))
 
 
 def weight_tiles(
-    candidates: DataFrame, points: DataFrame, radius: Radius, by: Sequence[str]
+    candidates: DataFrame,
+    points: DataFrame,
+    radius: Radius,
+    by: Sequence[str],
+    known_rows: int | None = None,
 ) -> Tiles:
     """Lay candidates and weighted points out for :func:`sum_in_tiles`."""
-    count = F.col("n_rows") if "n_rows" in points.columns else F.lit(1).cast("long")
-    points = weighted(with_keys(points, by))
-    points = points.select(*by, "id", "point", "weight", count.alias("n_rows"))
-    return Tiles(with_keys(candidates, by), points, radius, by, TILE_ROWS.of(points))
+    count = F.expr("n_rows" if "n_rows" in points.columns else "1L AS n_rows")
+    points = weighted(with_keys(points, by)).select(*by, "id", "point", "weight", count)
+    return Tiles(with_keys(candidates, by), points, radius, by, TILE_ROWS.of(points), known_rows)
 
 
 def _sums_in_tile(queries: np.ndarray, points: np.ndarray, radius: float, *values: np.ndarray):
-    return ball_sums(queries, points, np.column_stack(values), radius).T
+    sums = ball_sums(queries, points, np.column_stack(values), radius)
+    return np.arange(len(sums)), *sums.T
 
 
 def sum_in_tiles(tiles: Tiles) -> DataFrame:
-    totals = ["n_points", "ball_weight"]
-    sums = tiles.answer(_sums_in_tile, ["n_rows", "weight"], "n_points BIGINT, ball_weight BIGINT")
-    if not tiles.points_are_crowded:
-        return sums
-    candidate = sums.drop(*totals).columns
-    return sums.groupBy(*candidate).agg(*(F.sum(name).alias(name) for name in totals))
+    return tiles.add_up(_sums_in_tile, ["n_rows", "weight"], ["n_points", "ball_weight"])
 
 
 def ball_weights(
-    candidates: DataFrame, points: DataFrame, radius: Radius, by: Sequence[str] = ()
+    candidates: DataFrame, points: DataFrame, radius: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add to each candidate the ``n_points`` and ``ball_weight`` of its group's points in reach.
 
     Both tables are point tables. A point with an ``n_rows`` counts as that many points.
     """
+    require_at_least(0, radius=radius)
     tiles = weight_tiles(candidates, points, radius, by)
     if tiles.queries_are_crowded and tiles.points_are_crowded and "n_rows" not in points.columns:
-        tiles = weight_tiles(candidates, materialize(merge_positions(points, by)), radius, by)
+        positions, _ = materialize_counted(merge_positions(points, by))
+        tiles = weight_tiles(candidates, positions, radius, by)
     return sum_in_tiles(tiles)
 
 
@@ -124,7 +153,8 @@ def lattice_totals(
 ) -> DataFrame:
     """The points merged on a lattice that moves no distance by as much as ``share`` radii."""
     dim = dimension(points)
-    moved = points.withColumn("point", as_point(snapped("point", dim, radius, share), dim))
+    position = as_point(F.expr(f"array({', '.join(lattice_names(dim))})"), dim)
+    moved = with_lattice_position(points, dim, radius, share).drop("point").select("*", position)
     return merge_positions(moved, by)
 
 
@@ -133,11 +163,14 @@ def approx_ball_weights(points: DataFrame, radius: float, error: float = 0.1) ->
 
     The work grows with the occupied area and not with the number of points that crowd it.
     """
-    cells = materialize(lattice_totals(points, radius, error))
-    sums = ball_weights(cells.select("id", "point"), cells, radius)
-    placed = weighted(points).withColumn("_at", snapped("point", dimension(points), radius, error))
-    estimates = sums.select(F.col("point").alias("_at"), "ball_weight")
-    return lookup_join(placed, estimates, ["_at"]).drop("_at")
+    require_at_least(0, radius=radius)
+    dim = dimension(points)
+    cells, count = materialize_counted(lattice_totals(points, radius, error))
+    sums = sum_in_tiles(weight_tiles(cells.select("id", "point"), cells, radius, (), count))
+    estimates = sums.select(*lattice_columns("point", dim), "ball_weight")
+    placed = with_lattice_position(weighted(points), dim, radius, error)
+    position = lattice_names(dim)
+    return lookup_join(placed, estimates, position, lookup_rows=count).drop(*position)
 
 
 def isolated_points(points: DataFrame, radius: float, min_neighbors: int) -> DataFrame:
@@ -146,14 +179,18 @@ def isolated_points(points: DataFrame, radius: float, min_neighbors: int) -> Dat
     Points that share a cell narrower than the radius are neighbors, so a full cell clears all its
     points at once. The other cells hold few suspects each, which keeps the exact join linear.
     """
-    points = points.select("id", "point")
-    placed = points.withColumn("_at", snapped("point", dimension(points), radius, 1))
-    sparse = placed.groupBy("_at").count().where(F.col("count") <= min_neighbors)
-    suspects = materialize(lookup_join(placed, sparse, ["_at"], "left_semi").drop("_at"))
+    points, dim = points.select("id", "point"), dimension(points)
+    cell = lattice_names(dim)
+    first = top_rows(with_lattice_position(points, dim, radius, 1), ["id"], min_neighbors + 1, cell)
+    suspects = (
+        first.withColumn("_rows", F.expr(f"count(*) OVER (PARTITION BY {', '.join(cell)})"))
+        .where(f"_rows <= {min_neighbors}")
+        .select("id", "point")
+    )
     return (
         ball_join(points, as_centers(suspects), radius)
-        .groupBy(F.col("center_id").alias("id"))
-        .agg((F.count("*") - 1).alias("n_neighbors"))
-        .where(F.col("n_neighbors") < min_neighbors)
-        .withColumn("n_neighbors", F.col("n_neighbors").cast("int"))
+        .groupBy("center_id")
+        .agg(F.expr("count(*) - 1 AS n_neighbors"))
+        .where(f"n_neighbors < {min_neighbors}")
+        .selectExpr("center_id AS id", "int(n_neighbors) AS n_neighbors")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.kernels.geometry import first_of_each_position, nearest
+from hubward.kernels.geometry import first_of_each_position, largest, nearest
 from hubward.operators.assign import HeldCenters, PreparedCenters, prepare
 from hubward.operators.grouped import Kernel, apply_to_chunks
 from hubward.operators.points import dimension
@@ -36,8 +36,8 @@ class Plans:
             plans = {key: HeldCenters.from_arrow(held.take(rows)) for key, rows in members.items()}
         else:
             for key in centers.select(*by).distinct().toLocalIterator():
-                is_member = F.struct(*by) == F.struct(*(F.lit(key[name]).alias(name) for name in by))
-                plans[tuple(key)] = prepare(centers.where(is_member))
+                own_key = F.struct(*(F.lit(key[name]).alias(name) for name in by))
+                plans[tuple(key)] = prepare(centers.where(F.struct(*by) == own_key))
         keys = sorted(plans)
         self._plans = [plans[key] for key in keys]
         schema = centers.select(*by, F.lit(0).alias(PLAN), F.lit(0).alias("num_centers")).schema
@@ -57,14 +57,12 @@ class Plans:
         )
 
         def farthest(queries: np.ndarray):
-            length, plans = min(count, queries.shape[1]), shared.value
-            rows = np.empty((len(plans), length), dtype=np.int64)
-            dist = np.empty((len(plans), length))
-            for number, centers in enumerate(plans):
-                every = nearest(queries, centers)[1]
-                rows[number] = np.argpartition(every, -length)[-length:]
-                dist[number] = every[rows[number]]
-            return rows.ravel(), np.arange(len(plans)).repeat(length), dist.ravel()
+            lists = []
+            for number, centers in enumerate(shared.value):
+                dist = nearest(queries, centers)[1]
+                rows = largest(dist, count)
+                lists.append((rows, np.full(len(rows), number), dist[rows]))
+            return tuple(np.concatenate(column) for column in zip(*lists, strict=True))
 
         kernel = Kernel(farthest, ["point"], ["id"], f"{PLAN} INT, dist DOUBLE")
         return apply_to_chunks(points, (), kernel, TASK_VALUES.rows(points, dimension(points) + 2))

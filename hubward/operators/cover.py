@@ -1,26 +1,32 @@
-"""Greedy ball cover across the cluster. Only chosen centers and short top lists are collected."""
+"""Greedy ball cover across the cluster. Only candidates for the next few centers are collected.
+
+In each pass, every tile runs the greedy cover as if it were alone. The tiles' choices are merged by
+weight, and they stand until one lies so near a center from another tile that its ball may have
+lost weight. The next pass goes on from there.
+"""
 
 import math
 from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import islice
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
 from hubward.functions.expressions import constant
-from hubward.functions.geometry import coordinates_sql, distances_to
-from hubward.functions.grid import cell_names, widened, with_own_cell
-from hubward.kernels.cover import ball_and_cover_radius
-from hubward.operators.heaviest import RADIUS, heavy_balls
+from hubward.functions.geometry import distances_to
+from hubward.functions.grid import widened
+from hubward.kernels.cover import ball_and_cover_radius, greedy_steps
+from hubward.operators.heaviest import RADIUS, heaviest_first, heavy_balls
 from hubward.operators.points import dimension, merge_positions
 from hubward.operators.ranking import top_rows
 from hubward.operators.sizing import GROUP, local_table
-from hubward.settings import COLLECT_VALUES, TOP_ROWS
-from hubward.sources.folders import materialize
-
-# In ball radii. A top list holds the best candidate of each cell this wide.
-_LEADER_CELL = 0.25
+from hubward.operators.tiles import Tiles
+from hubward.settings import SEARCH_ROWS, TOP_ROWS
+from hubward.sources.folders import materialize_counted
 
 
 @dataclass
@@ -33,34 +39,24 @@ class Cover:
     centers: list[Row] = field(default_factory=list)
     exhausted: bool = False
 
-    def choose_from(self, leaders: list[Row], k: int) -> None:
-        """Take as many centers from a top list as are certain without weighing again.
-
-        A new center leaves distant balls as they are and empties the balls next to it. The walk
-        down the list ends at the first cell that may hold a ball in between.
-        """
-        self.exhausted = not leaders
-        fresh = []
-        for leader in leaders:
-            if all(math.dist(leader.point, c) > widened(self.ball + self.reach) for c in fresh):
-                self.centers.append(leader)
-                fresh.append(leader.point)
-            if len(self.centers) == k or not any(self._empties(c, leader) for c in fresh):
-                return
-
-    def _empties(self, center: list[float], cell: Row) -> bool:
-        axes = zip(center, cell.low, cell.high, strict=True)
-        farthest = math.hypot(*(max(x - low, high - x) for x, low, high in axes))
-        return widened(farthest + self.ball) < self.reach
+    def take_certain(self, choices: list[Row], asked_for: int, k: int) -> None:
+        """Take the tiles' choices, heaviest first, for as long as their weights are certain."""
+        fresh, influence = [], widened(self.ball + self.reach)
+        for choice in choices[: k - len(self.centers)]:
+            others = (center for center in fresh if center.tile != choice.tile)
+            if any(math.dist(choice.point, other.point) <= influence for other in others):
+                break
+            fresh.append(choice)
+        self.centers += fresh
+        self.exhausted = len(fresh) == len(choices) < asked_for
 
 
 def _per_cover(table: DataFrame, covers: list[Cover]) -> DataFrame:
     """Repeat each row for every cover of its group, with its distances to that cover's centers."""
     states = [[] for _ in range(max(cover.group for cover in covers) + 1)]
     for number, cover in enumerate(covers):
-        centers = [center.point for center in cover.centers]
-        state = {"_cover": number, RADIUS: cover.ball, "_covers_to": cover.reach, "_centers": centers}
-        states[cover.group].append(state)
+        state = {"_cover": number, RADIUS: cover.ball, "_covers_to": cover.reach}
+        states[cover.group].append(state | {"_centers": [c.point for c in cover.centers]})
     fields = f"_cover INT, {RADIUS} DOUBLE, _covers_to DOUBLE, _centers ARRAY<ARRAY<DOUBLE>>"
     own = F.get(constant(states, f"ARRAY<ARRAY<STRUCT<{fields}>>>"), F.col(GROUP))
     most = max(1, *(len(cover.centers) for cover in covers))
@@ -68,49 +64,63 @@ def _per_cover(table: DataFrame, covers: list[Cover]) -> DataFrame:
     return table.select("*", F.inline(own)).withColumn("_distances", distances)
 
 
-def _leaders(candidates: DataFrame, points: DataFrame, covers: list[Cover]) -> dict[int, list[Row]]:
-    """Per cover, the cells with the heaviest uncovered balls: the best candidate and the extent."""
-    dim = dimension(points)
-    is_open = F.coalesce(F.array_min("_distances") > F.col("_covers_to"), F.lit(True))
-    remaining = _per_cover(points.where("weight > 0"), covers).where(is_open)
-    balls = heavy_balls(_per_cover(candidates, covers), remaining, ["_cover", RADIUS])
-    axes = [F.expr(x) for x in coordinates_sql("point", dim)]
-    cells = (
-        with_own_cell(balls.where("ball_weight > 0"), "point", dim, RADIUS, _LEADER_CELL)
-        .groupBy("_cover", *cell_names(dim))
-        .agg(
-            F.min(F.struct(-F.col("ball_weight"), "id", "ball_weight", "point")).alias("best"),
-            F.array(*map(F.min, axes)).alias("low"),
-            F.array(*map(F.max, axes)).alias("high"),
-        )
-        .select("_cover", "best.id", "best.point", "best.ball_weight", "low", "high")
+def _cover_tile(
+    candidates: np.ndarray,
+    points: np.ndarray,
+    ball: float,
+    weights: np.ndarray,
+    reach: np.ndarray,
+    count: int,
+):
+    if not len(weights):
+        return None
+    steps = islice(greedy_steps(candidates, points, weights, ball, reach[0]), count)
+    return tuple(np.array(column) for column in zip(*steps, strict=True))
+
+
+def _advance(
+    candidates: DataFrame, points: DataFrame, covers: list[Cover], k: int, known_rows: int
+) -> bool:
+    """One pass, which adds at least one center to each cover. Tells if any tile was crowded."""
+    by = ["_cover", RADIUS]
+    candidates = _per_cover(candidates, covers).select(*by, "id", "point")
+    remaining = _per_cover(points.where("weight > 0"), covers).where(
+        "coalesce(array_min(_distances) > _covers_to, true)"
     )
-    length = min(TOP_ROWS.of(points), COLLECT_VALUES.rows(points, len(covers) * (3 * dim + 4)))
-    top = top_rows(cells, [F.desc("ball_weight"), "id"], length, ["_cover"])
-    leaders = defaultdict(list)
-    for row in sorted(top.collect(), key=lambda row: row.place):
-        leaders[row["_cover"]].append(row)
-    return leaders
+    tiles = Tiles(candidates, remaining, RADIUS, by, SEARCH_ROWS.of(points), known_rows)
+    if tiles.points_are_crowded:
+        count, choices = 1, heavy_balls(candidates, remaining, by).withColumn("tile", F.lit(0))
+    else:
+        count = min(TOP_ROWS.of(points), k - min(len(cover.centers) for cover in covers))
+        search = partial(_cover_tile, count=count)
+        choices = tiles.answer(search, ["weight", "_covers_to"], "ball_weight BIGINT", "tile")
+
+    by_cover = defaultdict(list)
+    best = top_rows(choices.where("ball_weight > 0"), heaviest_first(), count, ["_cover"])
+    for choice in sorted(best.collect(), key=lambda row: row.place):
+        by_cover[choice["_cover"]].append(choice)
+    for number, cover in enumerate(covers):
+        cover.take_certain(by_cover[number], count, k)
+    return tiles.points_are_crowded or tiles.queries_are_crowded
 
 
 def run_covers(
-    candidates: DataFrame, points: DataFrame, covers: list[Cover], k: int
+    candidates: DataFrame, points: DataFrame, covers: list[Cover], k: int, known_rows: int
 ) -> list[list[int]]:
     """Choose up to ``k`` centers for each cover, advancing all of them in the same passes.
 
-    Both tables carry ``_group``. For each cover, returns the weight that each center newly
-    covered, followed by the weight that is left.
+    Both tables carry ``_group``, and neither has more than ``known_rows`` rows. For each cover,
+    returns the weight that each center newly covered, followed by the weight that is left.
     """
     while unfinished := [c for c in covers if len(c.centers) < k and not c.exhausted]:
-        leaders = _leaders(candidates, points, unfinished)
-        for number, cover in enumerate(unfinished):
-            cover.choose_from(leaders[number], k)
+        if not _advance(candidates, points, unfinished, k, known_rows):
+            known_rows = SEARCH_ROWS.of(points)  # tiles only shrink from here on
 
-    reached = F.transform("_distances", lambda dist: dist <= F.col("_covers_to"))
-    totals = _per_cover(points, covers).groupBy("_cover", F.array_position(reached, True))
+    first_center = F.expr("array_position(transform(_distances, d -> d <= _covers_to), true)")
+    totals = _per_cover(points, covers).groupBy("_cover", first_center).sum("weight")
     weights = [[0] * (len(cover.centers) + 1) for cover in covers]
-    for number, first_center, weight in totals.agg(F.sum("weight")).collect():
-        weights[number][first_center - 1] = weight
+    for number, place, weight in totals.collect():
+        weights[number][place - 1] = weight
     return weights
 
 
@@ -126,8 +136,11 @@ def greedy_cover(
     require_at_least(1, k=k)
     require_at_least(0, radius=radius, alpha=alpha)
     cover = Cover(0, *ball_and_cover_radius(radius, alpha))
-    sides = candidates.select("id", "point"), materialize(merge_positions(points))
-    (weights,) = run_covers(*(side.withColumn(GROUP, F.lit(0)) for side in sides), [cover], k)
+    (places, n_places), (masses, n_masses) = (
+        materialize_counted(merge_positions(side).withColumn(GROUP, F.lit(0)))
+        for side in (candidates.select("id", "point"), points)
+    )
+    (weights,) = run_covers(places, masses, [cover], k, max(n_places, n_masses))
     rows = (
         (position, center.id, center.ball_weight, weights[position], sum(weights[position + 1 :]))
         for position, center in enumerate(cover.centers)

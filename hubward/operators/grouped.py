@@ -1,25 +1,28 @@
 """Run a NumPy kernel on each group of a table.
 
 A kernel takes one array per input column and returns the indices of the rows that it selects,
-followed by one array or scalar per added column (NaN stands for null). Groups are cut out of
-Arrow batches here, since ``applyInArrow`` spends about a millisecond on each group, which is more
-than most of these kernels need.
+followed by one array or scalar per added column (NaN stands for null), or None to select nothing.
+Groups are cut out of Arrow batches here, since ``applyInArrow`` spends about a millisecond on each
+group, which is more than most of these kernels need.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARD = "shard"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -27,27 +30,37 @@ class Kernel:
     inputs: Sequence[str]  # the columns that it is given
     keeps: Sequence[str]  # the columns that selected rows keep
     adds: str = ""  # the schema of the columns that it computes
-    order: Sequence[str] = ()  # the order in which it needs a group's rows
+    in_id_order: bool = False  # whether it needs a group's rows sorted by ``id``
+
+    def columns(self, by: Sequence[str]) -> list[str]:
+        order = ["id"] if self.in_id_order else []
+        return list(dict.fromkeys([*by, *self.inputs, *self.keeps, *order]))
 
 
 def to_numpy(column: pa.ChunkedArray) -> np.ndarray:
     """A column as an array whose last axis runs over the rows."""
-    values = column.combine_chunks()
-    if pa.types.is_list(values.type):
-        return np.ascontiguousarray(values.flatten().to_numpy().reshape(len(values), -1).T)
-    return values.to_numpy(zero_copy_only=False)
+    if not pa.types.is_list(column.type):
+        return column.to_numpy()
+    parts = [c.flatten().to_numpy().reshape(len(c), -1).T for c in column.chunks if len(c)]
+    return np.concatenate(parts, axis=1, out=np.empty((len(parts[0]), len(column))))
+
 
+def _from_numpy(values: np.ndarray) -> pa.Array:
+    if values.ndim == 2:
+        return pa.FixedSizeListArray.from_arrays(values.T.ravel(), len(values))
+    return pa.array(values, from_pandas=True)
 
-def _group_starts(table: pa.Table, by: Sequence[str]) -> np.ndarray:
+
+def _group_starts(table: pa.Table, by: Sequence[str]) -> list[int]:
     is_start = np.zeros(len(table), dtype=bool)
     is_start[0] = True
     for key in by:
         codes = table[key].combine_chunks().dictionary_encode("encode").indices.to_numpy()
         is_start[1:] |= codes[1:] != codes[:-1]
-    return np.flatnonzero(is_start)
+    return np.flatnonzero(is_start).tolist()
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
+def _whole_groups(batches: Batches, by: Sequence[str]) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by key, so that no group is cut."""
     held = []
     for batch in filter(len, batches):
@@ -62,7 +75,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: Sequence[str]) -> Itera
         yield pa.Table.from_batches(held)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
+def _chunks(batches: Batches, max_rows: int) -> Iterator[pa.Table]:
     held, room = [], max_rows
     for batch in batches:
         while len(batch) >= room:
@@ -74,40 +87,55 @@ def _chunks(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def _run(kernel: Kernel, table: pa.Table, by: Sequence[str], added: pa.Schema) -> pa.Table:
+def _sorted_chunks(batches: Batches, by: Sequence[str], max_rows: int) -> Iterator[pa.Table]:
+    for chunk in _chunks(batches, max_rows):
+        yield chunk.combine_chunks().sort_by([(key, "ascending") for key in by]) if by else chunk
+
+
+def _results(kernel: Kernel, table: pa.Table, by: Sequence[str]) -> Iterator[tuple]:
+    """For each group that selects any: the rows of the table and the values added to them."""
     inputs = [to_numpy(table[name]) for name in kernel.inputs]
-    sort_keys = [to_numpy(table[name]) for name in reversed(kernel.order)]
-    results = []
+    ids = to_numpy(table["id"]) if kernel.in_id_order else None
     for start, end in pairwise([*_group_starts(table, by), len(table)]):
-        if sort_keys:
-            rows = start + np.lexsort([key[start:end] for key in sort_keys])
+        if ids is None:
+            rows, group = np.arange(start, end), (column[..., start:end] for column in inputs)
         else:
-            rows = np.arange(start, end)
-        chosen, *values = kernel.function(*(column.take(rows, axis=-1) for column in inputs))
-        results.append((rows[chosen], *(np.full(len(chosen), value) for value in values)))
-    selected, *values = (np.concatenate(parts) for parts in zip(*results, strict=True))
-    columns = table.select(kernel.keeps).take(selected).columns
+            rows = start + ids[start:end].argsort()
+            group = (column.take(rows, axis=-1) for column in inputs)
+        if result := kernel.function(*group):
+            chosen, *values = result
+            filled = (v if isinstance(v, np.ndarray) else np.full(len(chosen), v) for v in values)
+            yield rows[chosen], *filled
+
+
+def _run(kernel: Kernel, table: pa.Table, by: Sequence[str], added: pa.Schema) -> Batches:
+    with np.errstate(over="ignore", invalid="ignore"):
+        results = list(_results(kernel, table, by))
+    if not results:
+        return
+    selected, *values = (np.concatenate(parts, axis=-1) for parts in zip(*results, strict=True))
+    columns = [table[name].take(selected) for name in kernel.keeps]
     for field, value in zip(added, values, strict=True):
-        columns.append(pa.array(value, from_pandas=True).cast(field.type))
-    return pa.table(columns, names=[*kernel.keeps, *added.names])
+        columns.append(_from_numpy(value).cast(field.type))
+    yield from pa.table(columns, [*kernel.keeps, *added.names]).to_batches(max_chunksize=1 << 16)
 
 
-def _apply(table: DataFrame, by: Sequence[str], kernel: Kernel, cut: Callable) -> DataFrame:
+def _apply(
+    table: DataFrame,
+    by: Sequence[str],
+    kernel: Kernel,
+    cut: Callable[[Batches], Iterator[pa.Table]],
+    row_schema: StructType | None = None,
+) -> DataFrame:
     added = StructType.fromDDL(kernel.adds) if kernel.adds else StructType()
-    schema = StructType([table.schema[name] for name in kernel.keeps] + added.fields)
-    added = to_arrow_schema(added)
+    kept = [(row_schema or table.schema)[name] for name in kernel.keeps]
+    added_in_arrow = to_arrow_schema(added)
 
-    def run_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_kernel(batches: Batches) -> Batches:
         for piece in cut(batches):
-            with np.errstate(over="ignore", invalid="ignore"):
-                result = _run(kernel, piece, by, added)
-            yield from result.to_batches(max_chunksize=1 << 16)
-
-    return table.mapInArrow(run_kernel, schema)
-
+            yield from _run(kernel, piece, by, added_in_arrow)
 
-def _needed(table: DataFrame, by: Sequence[str], kernel: Kernel) -> DataFrame:
-    return table.select(*dict.fromkeys([*by, *kernel.inputs, *kernel.keeps, *kernel.order]))
+    return table.mapInArrow(run_kernel, StructType(kept + added.fields))
 
 
 def apply_to_groups(table: DataFrame, by: Sequence[str], kernel: Kernel) -> DataFrame:
@@ -115,13 +143,13 @@ def apply_to_groups(table: DataFrame, by: Sequence[str], kernel: Kernel) -> Data
 
     Shards are dealt to partitions in turn, because hashing a few equal groups loads tasks unevenly.
     """
-    table = _needed(table, by, kernel)
+    table = table.select(*kernel.columns(by))
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not by:
         return _apply(table.repartition(1), by, kernel, partial(_whole_groups, by=by))
     if SHARD in by:
-        first = F.hash(F.lit(0), *(key for key in by if key != SHARD)).cast("long")
-        turn = F.pmod(first + F.col(SHARD), partitions).cast("int")
+        others = "".join(f", `{key}`" for key in by if key != SHARD)
+        turn = F.expr(f"int(pmod(bigint(hash(0{others})) + {SHARD}, {partitions}))")
         table = table.repartitionById(partitions, turn)
     else:
         table = table.repartition(partitions, *by)
@@ -132,9 +160,57 @@ def apply_to_chunks(
     table: DataFrame, by: Sequence[str], kernel: Kernel, max_rows: int
 ) -> DataFrame:
     """Run the kernel without a shuffle, on each group's share of every ``max_rows`` rows."""
+    cut = partial(_sorted_chunks, by=by, max_rows=max_rows)
+    return _apply(table.select(*kernel.columns(by)), by, kernel, cut)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+
+def drop_nearby_repeats(table: DataFrame, max_rows: int) -> DataFrame:
+    """Drop the repeats among every ``max_rows`` rows, without a shuffle. Works on streams too."""
+
+    def distinct_rows(batches: Batches) -> Batches:
         for chunk in _chunks(batches, max_rows):
-            yield chunk.sort_by([(key, "ascending") for key in by]) if by else chunk
+            groups = chunk.group_by(chunk.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return table.mapInArrow(distinct_rows, table.schema)
+
+
+def _pack(batches: Batches, by: Sequence[str], max_rows: int) -> Batches:
+    for chunk in _sorted_chunks(batches, by, max_rows):
+        for start, end in pairwise([*_group_starts(chunk, by), len(chunk)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, chunk.schema) as writer:
+                writer.write_table(chunk[start:end])
+            key = {name: chunk[name][start : start + 1] for name in by}
+            yield from pa.table(key | {"_block": [sink.getvalue().to_pybytes()]}).to_batches()
+
+
+def _unpack(batches: Batches) -> Iterator[pa.Table]:
+    for batch in batches:
+        for block in batch["_block"]:
+            yield pa.ipc.open_stream(block.as_buffer()).read_all()
+
+
+class CachedChunks:
+    """:func:`apply_to_chunks` for many passes over one table, as a context manager.
+
+    Handing rows to Python costs more than most kernels do. So each group's share of a chunk is
+    cached as one binary value, which later passes receive at the speed of a copy.
+    """
+
+    def __init__(self, table: DataFrame, by: Sequence[str], max_rows: int):
+        self._by, self._row_schema = by, table.schema
+        schema = StructType([table.schema[key] for key in by]).add("_block", "binary")
+        self._blocks = table.mapInArrow(partial(_pack, by=by, max_rows=max_rows), schema)
+
+    def __enter__(self) -> Self:
+        self._blocks.persist()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._blocks.unpersist()
 
-    return _apply(_needed(table, by, kernel), by, kernel, cut)
+    def apply(self, kernel: Kernel, groups: Column | None = None) -> DataFrame:
+        """One pass, over all groups or over those whose keys meet a condition."""
+        blocks = self._blocks if groups is None else self._blocks.where(groups)
+        return _apply(blocks.select("_block"), (), kernel, _unpack, self._row_schema)

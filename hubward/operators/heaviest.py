@@ -1,21 +1,42 @@
-"""Find the heaviest balls without weighing every one of them in crowded places."""
+"""Find the heaviest balls without weighing every one of them.
+
+Each tile is searched by branch and bound in its own task. Where a tile holds too many points for
+that, bounds from ever finer lattices rule candidates out until the rest are few enough to weigh.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.functions.grid import snapped
-from hubward.operators.balls import ball_weights, lattice_totals, sum_in_tiles, weight_tiles
-from hubward.operators.points import dimension, per_position
-from hubward.operators.ranking import top_rows
+from hubward.functions.grid import lattice_columns, lattice_names, with_lattice_position
+from hubward.kernels.geometry import ball_sums, distances, heaviest
+from hubward.operators.balls import lattice_totals, sum_in_tiles, weight_tiles
+from hubward.operators.points import dimension, merge_positions, per_position
+from hubward.operators.ranking import Order, top_rows
+from hubward.operators.sizing import with_keys
 from hubward.operators.skew import lookup_join
-from hubward.sources.folders import materialize
+from hubward.operators.tiles import Tiles
+from hubward.settings import SEARCH_ROWS
+from hubward.sources.folders import materialize, materialize_counted
 
 RADIUS = "_radius"
 # Ever finer lattices, as shares of the radius, on which ball weights are bounded.
-_LATTICES = (1 / 4, 1 / 32, 1 / 256, 1 / 2048, 1 / 16384)
+_LATTICES = (1 / 8, 1 / 64, 1 / 512, 1 / 4096, 1 / 32768)
+
+
+def heaviest_first() -> Order:
+    return [F.desc("ball_weight"), "id"]
+
+
+def _heaviest_in_tile(
+    candidates: np.ndarray, points: np.ndarray, radius: float, weights: np.ndarray, rows: np.ndarray
+):
+    limits = np.full(candidates.shape[1], weights.sum())
+    best, weight = heaviest(candidates, points, weights, radius, limits)
+    return np.array([best]), weight, rows[distances(candidates[:, best], points) <= radius].sum()
 
 
 def heaviest_ball(
@@ -26,54 +47,65 @@ def heaviest_ball(
     Returns ``center_id``, ``center``, ``ball_weight`` and ``n_points``.
     """
     require_at_least(0, radius=radius)
-    sides = (side.withColumn(RADIUS, F.lit(float(radius))) for side in (candidates, points))
-    best = top_rows(heavy_balls(*sides, [*by, RADIUS]), [F.desc("ball_weight"), "id"], 1, by)
+    keys = [*by, RADIUS]
+
+    def positions(table: DataFrame) -> tuple[DataFrame, int]:
+        merged, count = materialize_counted(merge_positions(with_keys(table, by), by))
+        return merged.withColumn(RADIUS, F.lit(float(radius))), count
+
+    masses, n_masses = positions(points)
+    places, n_places = (masses, n_masses) if candidates is points else positions(candidates)
+    places = places.select(*keys, "id", "point")
+    tiles = Tiles(places, masses, radius, by, SEARCH_ROWS.of(points), max(n_masses, n_places))
+    if tiles.points_are_crowded:
+        balls = heavy_balls(places, masses, keys)
+    else:
+        adds = "ball_weight BIGINT, n_points BIGINT"
+        balls = tiles.answer(_heaviest_in_tile, ["weight", "n_rows"], adds)
+    best = top_rows(balls, heaviest_first(), 1, by)
     center = F.col("id").alias("center_id"), F.col("point").alias("center")
     return best.select(*by, *center, "ball_weight", "n_points")
 
 
 def heavy_balls(candidates: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact weights for the top of each group's ranking. ``by`` includes the radius, ``_radius``.
+    """Exact weights of some candidates, each group's heaviest among them, however dense the points.
 
-    While candidates crowd a tile, bounds from a lattice rule out those that cannot win. Any
-    candidate left out ranks below every returned one, or has the same points in its ball as a
-    returned one with a lower id.
+    ``by`` includes the radius, ``_radius``.
     """
     by = list(by)
-    candidates = candidates.select(*by, "id", "point", F.lit(0).cast("long").alias("_floor"))
-    tiles = weight_tiles(candidates, points, RADIUS, by)
     for share in _LATTICES:
-        if not tiles.queries_are_crowded:
-            break
         candidates = materialize(_contenders(candidates, points, by, share))
         tiles = weight_tiles(candidates, points, RADIUS, by)
-    return sum_in_tiles(tiles).where("ball_weight >= _floor").drop("_floor")
+        if not tiles.queries_are_crowded:
+            break
+    return sum_in_tiles(tiles)
 
 
-def _weight_bounds(
-    candidates: DataFrame, points: DataFrame, by: list[str], share: float
-) -> DataFrame:
-    """Per lattice position ``_at``: its first candidate and the least and most weight of a ball."""
-    narrow_and_wide = F.posexplode(F.array(*(F.col(RADIUS) * (1 + s) for s in (-share, share))))
-    cells, masses = (
-        materialize(lattice_totals(side, RADIUS, share, by)).select(
-            "*", narrow_and_wide.alias("_bound", "_bound_radius")
-        )
-        for side in (candidates, points)
-    )
-    keys = [*by, "_bound", "_bound_radius"]
-    return (
-        ball_weights(cells.select(*keys, "id", "point"), masses, "_bound_radius", keys)
-        .groupBy(*by, F.col("id").alias("_first"), F.col("point").alias("_at"))
-        .agg(F.min("ball_weight").alias("_least"), F.max("ball_weight").alias("_most"))
-    )
+def _weight_bounds(cells: DataFrame, count: int, by: list[str], share: float) -> DataFrame:
+    """Per lattice position: its ``_first`` candidate and the least and most weight of a ball."""
+
+    def bounds(places: np.ndarray, masses: np.ndarray, wide: float, weights: np.ndarray):
+        radii = wide / (1 + share) * (1 - share), wide
+        return np.arange(places.shape[1]), *(ball_sums(places, masses, weights, r) for r in radii)
+
+    places = cells.where("id IS NOT NULL").select(*by, "id", "point")
+    wide = f"({RADIUS} * {1 + share}D)"
+    tiles = weight_tiles(places, cells.where("weight > 0"), wide, by, count)
+    totals = tiles.add_up(bounds, ["weight"], ["_least", "_most"])
+    position = lattice_columns("point", dimension(cells))
+    return totals.select(*by, *position, F.col("id").alias("_first"), "_least", "_most")
 
 
 def _contenders(candidates: DataFrame, points: DataFrame, by: list[str], share: float) -> DataFrame:
-    bounds = materialize(_weight_bounds(candidates, points, by, share))
+    """The candidates that may win. Of those with certainly equal balls, only the first stays."""
+    both = candidates.select(*by, "point", "id", F.expr("0L AS weight")).union(
+        points.select(*by, "point", F.lit(None), "weight")
+    )
+    cells, n_cells = materialize_counted(lattice_totals(both, RADIUS, share, by))
+    bounds = materialize(_weight_bounds(cells, n_cells, by, share))
     assured = bounds.groupBy(*by).agg(F.max("_least").alias("_assured"))
-    hopeful = lookup_join(bounds, assured, by).where("_most >= _assured")
-    placed = candidates.withColumn("_at", snapped("point", dimension(candidates), RADIUS, share))
-    kept = lookup_join(placed, hopeful, [*by, "_at"]).where("_least < _most OR id = _first")
-    floor = F.max(F.greatest("_floor", "_assured")).alias("_floor")
-    return per_position(kept, [F.min("id").alias("id"), floor], by)
+    hopeful = lookup_join(bounds, assured, by, lookup_rows=n_cells).where("_most >= _assured")
+    dim = dimension(candidates)
+    placed = with_lattice_position(candidates.select(*by, "id", "point"), dim, RADIUS, share)
+    kept = lookup_join(placed, hopeful, [*by, *lattice_names(dim)], lookup_rows=n_cells)
+    return per_position(kept.where("_least < _most OR id = _first"), ["min(id) AS id"], by)

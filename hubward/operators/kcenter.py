@@ -6,11 +6,11 @@ guess doubles until at most ``z`` weight stays uncovered.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from functools import partial
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
@@ -23,7 +23,7 @@ from hubward.operators.points import as_point, dimension, merge_positions, weigh
 from hubward.operators.ranking import top_rows
 from hubward.operators.sizing import GROUP, local_table, route_by_size, union_all, with_keys
 from hubward.settings import COLLECT_VALUES, SOLVER_ROWS, TASK_VALUES
-from hubward.sources.folders import materialize
+from hubward.sources.folders import materialize_counted
 
 GUESSES = ["initial_guess", "final_guess", "num_guesses"]
 _FIGURES = "center_pos INT, initial_guess DOUBLE, final_guess DOUBLE, num_guesses INT"
@@ -42,6 +42,12 @@ def _half_least_distance(points: DataFrame, count: int, by: Sequence[str]) -> Da
     return gathered.select(*by, F.coalesce(least / 2, F.lit(0.0)).alias("radius"))
 
 
+def _side_by_side(figures: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    """One row per group from tables of one figure each, with the largest value of each figure."""
+    stacked = union_all((table.toDF(*by, name) for name, table in figures.items()), fill=True)
+    return stacked.groupBy(*by).agg(*(F.expr(f"max({name}) AS {name}") for name in figures))
+
+
 def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``n_points`` and the radii that the solver starts from.
 
@@ -54,8 +60,7 @@ def initial_radius(points: DataFrame, k: int, z: int, by: Sequence[str] = ()) ->
         "initial_radius": _half_least_distance(points, k + z + 1, by),
         "distinct_radius": _half_least_distance(merge_positions(points, by), k + z + 1, by),
     }
-    stacked = union_all((table.toDF(*by, name) for name, table in figures.items()), fill=True)
-    return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in figures))
+    return _side_by_side(figures, by)
 
 
 def _solve_group(points: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float):
@@ -84,7 +89,8 @@ def kcenter(
     require_at_least(0, z=z, alpha=alpha)
     dim = dimension(points)
     function = partial(_solve_group, k=k, z=z, alpha=alpha)
-    kernel = Kernel(function, ["point", "weight"], [*by, "center_id", "point"], _FIGURES, ["id"])
+    keeps = [*by, "center_id", "point"]
+    kernel = Kernel(function, ["point", "weight"], keeps, _FIGURES, in_id_order=True)
     ids = F.col("id").alias("center_id"), F.col(order_by).alias("id")
 
     def across_tasks(rows: DataFrame) -> DataFrame:
@@ -107,41 +113,41 @@ def kcenter(
     return centers.select(*by, "center_pos", "center_id", center, *GUESSES)
 
 
-def _hopeless_radii(positions: DataFrame, k: int, z: int) -> dict[int, float]:
-    """Per group, a cover radius below which some task's points alone already rule a guess out."""
+def _hopeless_radii(positions: DataFrame, k: int, z: int) -> DataFrame:
+    """Per group and task, a cover radius below which the task's points alone rule a guess out."""
 
     def bound(points: np.ndarray, weights: np.ndarray):
         return np.zeros(1, dtype=np.int64), least_cover_radius(points, weights, k, z)
 
     kernel = Kernel(bound, ["point", "weight"], [GROUP], "radius DOUBLE")
     max_rows = TASK_VALUES.rows(positions, dimension(positions) + 2)
-    bounds = apply_to_chunks(positions, [GROUP], kernel, max_rows)
-    return dict(bounds.groupBy(GROUP).max("radius").collect())
+    return apply_to_chunks(positions, [GROUP], kernel, max_rows)
+
+
+def _hopeful_guesses(start: Row, alpha: float) -> Iterator[tuple[int, float, Cover]]:
+    """A group's guesses with their numbers, without those that are known to fail."""
+    guesses = radius_guesses(start.initial, lambda: start.after_zero)
+    for number, guess in enumerate(guesses, start=1):
+        cover = Cover(start[GROUP], *ball_and_cover_radius(guess, alpha))
+        if widened(cover.reach) >= start.hopeless_below:
+            yield number, guess, cover
 
 
 def _solve_across_tasks(points: DataFrame, k: int, z: int, alpha: float) -> DataFrame:
-    positions = materialize(merge_positions(points, [GROUP]))
-    first_guess = dict(_half_least_distance(points, k + z + 1, [GROUP]).collect())
-    hopeless_below = _hopeless_radii(positions, k, z)
-
-    @cache
-    def guesses_after_zero() -> dict[int, float]:
-        return dict(_half_least_distance(positions, k + z + 1, [GROUP]).collect())
-
-    def hopeful_guesses(group: int) -> Iterator[tuple[int, float, Cover]]:
-        guesses = radius_guesses(first_guess[group], lambda: guesses_after_zero()[group])
-        for number, guess in enumerate(guesses, start=1):
-            cover = Cover(group, *ball_and_cover_radius(guess, alpha))
-            if widened(cover.reach) >= hopeless_below[group]:
-                yield number, guess, cover
-
-    unsolved, rows = {group: hopeful_guesses(group) for group in first_guess}, []
+    positions, count = materialize_counted(merge_positions(points, [GROUP]))
+    radii = {
+        "initial": _half_least_distance(points, k + z + 1, [GROUP]),
+        "after_zero": _half_least_distance(positions, k + z + 1, [GROUP]),
+        "hopeless_below": _hopeless_radii(positions, k, z),
+    }
+    starts = {start[GROUP]: start for start in _side_by_side(radii, [GROUP]).collect()}
+    unsolved, rows = {group: _hopeful_guesses(start, alpha) for group, start in starts.items()}, []
     while unsolved:
         wave = [each for rest in unsolved.values() for each in islice(rest, _GUESSES_AT_ONCE)]
-        outcomes = run_covers(positions, positions, [cover for _, _, cover in wave], k)
+        outcomes = run_covers(positions, positions, [cover for _, _, cover in wave], k, count)
         for (number, guess, cover), weights in zip(wave, outcomes, strict=True):
             if weights[-1] <= z and unsolved.pop(cover.group, None):
-                run = first_guess[cover.group], guess, number
+                run = starts[cover.group].initial, guess, number
                 rows += [(cover.group, c.id, c.point, i, *run) for i, c in enumerate(cover.centers)]
     schema = f"{GROUP} INT, id BIGINT, point ARRAY<DOUBLE>, {_FIGURES}"
     return local_table(points.sparkSession, rows, schema)

@@ -14,7 +14,7 @@ from hubward.operators.points import dimension, per_position
 from hubward.operators.ranking import top_rows
 from hubward.operators.sizing import union_all, with_keys
 from hubward.operators.tiles import TILE_WIDTH, Tiles
-from hubward.settings import TASK_VALUES
+from hubward.settings import SEARCH_ROWS, TASK_VALUES
 from hubward.sources.folders import materialize
 
 
@@ -26,11 +26,11 @@ def nearest_join(points: DataFrame, centers: DataFrame, by: Sequence[str] = ())
     next, wider one. The lowest ``center_id`` wins a tie.
     """
     by = list(by)
-    max_rows = TASK_VALUES.rows(points, 4 * (dimension(points) + 1))
-    sites = with_keys(centers, by).select(*by, "center_id", F.col("center").alias("point"))
+    max_rows = min(SEARCH_ROWS.of(points), TASK_VALUES.rows(points, 4 * (dimension(points) + 1)))
+    sites = with_keys(centers, by).select(*by, "center_id", "center").toDF(*by, "id", "point")
     radii = [math.inf]
     if _finer_radius(sites, by, math.inf, max_rows):
-        sites = materialize(per_position(sites, [F.min("center_id").alias("center_id")], by))
+        sites = materialize(per_position(sites, ["min(id) AS id"], by))
         while finer := _finer_radius(sites, by, radii[0], max_rows):
             radii.insert(0, finer)
 
@@ -59,20 +59,20 @@ def _finer_radius(sites: DataFrame, by: list[str], radius: float, max_rows: int)
 
 
 def _nearest_in_tile(queries: np.ndarray, sites: np.ndarray, radius: float, ids: np.ndarray):
-    if not queries.size or not sites.size:
-        return 0, np.nan
-    order = np.argsort(ids)
-    order = order[first_of_each_position(sites.take(order, axis=1))]
-    index, dist = nearest(queries, sites.take(order, axis=1))
-    return ids[order[index]], np.where(dist <= radius, dist, np.nan)
+    every = np.arange(queries.shape[1])
+    if not sites.size:
+        return every, 0, np.nan
+    distinct = first_of_each_position(sites)
+    index, dist = nearest(queries, sites.take(distinct, axis=1))
+    return every, ids[distinct[index]], np.where(dist <= radius, dist, np.nan)
 
 
 def _search(
     points: DataFrame, sites: DataFrame, radius: float, by: list[str], max_rows: int
 ) -> DataFrame:
     tiles = Tiles(points, sites, radius, by, max_rows)
-    found = tiles.answer(_nearest_in_tile, ["center_id"], "center_id BIGINT, dist DOUBLE")
+    found = tiles.answer(_nearest_in_tile, ["id"], "center_id BIGINT, dist DOUBLE")
     if tiles.points_are_crowded:
         closest = [F.asc_nulls_last("dist"), "center_id"]
         found = top_rows(found, closest, 1, [*by, "id"]).drop("place")
-    return found.withColumn("center_id", F.when(F.col("dist").isNotNull(), F.col("center_id")))
+    return found.withColumn("center_id", F.expr("if(dist IS NULL, NULL, center_id)"))

@@ -58,7 +58,8 @@ def _separated(points: DataFrame, radius: float) -> DataFrame | None:
     """
     dim = dimension(points)
     max_rows = TASK_VALUES.rows(points, 8 * (dim + 1))
-    thin = Kernel(partial(_keep_separated, radius=radius), ["point"], ["id", "point"], order=["id"])
+    keep = partial(_keep_separated, radius=radius)
+    thin = Kernel(keep, ["point"], ["id", "point"], in_id_order=True)
     survivors = materialize(apply_to_chunks(points, (), thin, max_rows))
     count, before = survivors.count(), None
     while count > max_rows and (before is None or 2 * count < before):

@@ -52,9 +52,9 @@ def as_centers(points: DataFrame) -> DataFrame:
 def with_weights(points: DataFrame, weight: str | None = None) -> DataFrame:
     """Weigh each point 1, or by a column in which null means 1. Negative weights drop out."""
     if weight is None:
-        return points.withColumn("weight", F.lit(1).cast("long"))
-    counted = points.where(F.col(weight).isNull() | (F.col(weight) >= 0))
-    return counted.withColumn("weight", F.coalesce(weight, F.lit(1)).cast("long"))
+        return points.withColumn("weight", F.expr("1L"))
+    counted = points.where(f"`{weight}` IS NULL OR `{weight}` >= 0")
+    return counted.withColumn("weight", F.expr(f"bigint(coalesce(`{weight}`, 1))"))
 
 
 def weighted(points: DataFrame) -> DataFrame:
@@ -63,19 +63,21 @@ def weighted(points: DataFrame) -> DataFrame:
 
 
 def per_position(
-    table: DataFrame, aggregates: Sequence[Column], by: Sequence[str] = (), column: str = "point"
+    table: DataFrame, aggregates: Sequence[str], by: Sequence[str] = (), column: str = "point"
 ) -> DataFrame:
-    """Aggregate the rows at each distinct position. Zero equals negative zero."""
+    """SQL ``aggregates`` of the rows at each distinct position. Zero equals negative zero."""
     dim = dimension(table, column)
-    axes = {f"_x{i}": F.expr(f"{x} + 0D") for i, x in enumerate(coordinates_sql(column, dim))}
-    merged = table.withColumns(axes).groupBy(*by, *axes).agg(*aggregates)
-    return merged.select("*", as_point(F.array(*axes), dim, column)).drop(*axes)
+    axes = [f"_x{axis}" for axis in range(dim)]
+    keys = (f"{x} + 0D AS {axes[axis]}" for axis, x in enumerate(coordinates_sql(column, dim)))
+    merged = table.selectExpr("*", *keys).groupBy(*by, *axes).agg(*map(F.expr, aggregates))
+    position = as_point(F.expr(f"array({', '.join(axes)})"), dim, column)
+    return merged.select("*", position).drop(*axes)
 
 
 def merge_positions(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One point per position, with the lowest ``id``, the ``n_rows`` and the total ``weight``."""
-    count = F.sum("n_rows") if "n_rows" in points.columns else F.count("*")
-    totals = [F.min("id").alias("id"), count.alias("n_rows"), F.sum("weight").alias("weight")]
+    count = "sum(n_rows)" if "n_rows" in points.columns else "count(*)"
+    totals = ["min(id) AS id", f"{count} AS n_rows", "sum(weight) AS weight"]
     return per_position(weighted(points), totals, by)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
 from hubward.operators.ranking import number_rows, top_rows
+from hubward.operators.sizing import is_small, settle
 from hubward.operators.skew import lookup_join
 
 ALL_COUNTRIES = "all"
@@ -32,14 +33,21 @@ def most_popular_first() -> list[Column]:
     return [F.desc("popularity"), F.asc("product_id")]
 
 
-def filter_sales(transactions: DataFrame, country: str, all_keeps_returns: bool = True) -> DataFrame:
+def is_sale_in(country: str, all_keeps_returns: bool = True) -> Column:
+    """The condition of :func:`filter_sales`."""
+    if country.lower() == ALL_COUNTRIES:
+        return F.lit(True) if all_keeps_returns else _is_purchase()
+    return _is_purchase() & (F.lower("country") == F.lower(F.lit(country)))
+
+
+def filter_sales(
+    transactions: DataFrame, country: str, all_keeps_returns: bool = True
+) -> DataFrame:
     """The purchases made in one country, whatever the case of its name.
 
     The country ``all`` keeps every row, returns included, unless ``all_keeps_returns`` is off.
     """
-    if country.lower() == ALL_COUNTRIES:
-        return transactions if all_keeps_returns else transactions.where(_is_purchase())
-    return transactions.where(_is_purchase() & (F.lower("country") == F.lower(F.lit(country))))
+    return transactions.where(is_sale_in(country, all_keeps_returns))
 
 
 def purchases_by_country(transactions: DataFrame) -> DataFrame:
@@ -108,7 +116,7 @@ def popularity_and_buyers(transactions: DataFrame) -> DataFrame:
 
 
 def country_counts(transactions: DataFrame) -> DataFrame:
-    """``n_rows``, ``n_kept`` and ``n_pairs`` of :func:`filter_sales` for each country and for all."""
+    """``n_rows``, ``n_kept`` and ``n_pairs`` of :func:`filter_sales`, per country and for all."""
 
     def totals(rows: DataFrame, is_kept: Column, *by: str) -> DataFrame:
         pairs = rows.groupBy(*by, *PAIR).agg(
@@ -143,16 +151,18 @@ def answer_requests(transactions: DataFrame, requests: DataFrame) -> DataFrame:
 
     Requests for the same country and kind of report share one ranked list.
     """
-    lists = ["scope", "is_listing"]
-    wanted = requests.where(_refusal().isNull()).withColumns(
-        {"scope": F.lower("country"), "is_listing": F.col("top_h") == 0}
-    )
+    kind = ["scope", "is_listing"]
+    columns = "request_id", "top_h", "lower(country) AS scope", "top_h = 0 AS is_listing"
+    wanted, count = settle(requests.where(_refusal().isNull()).selectExpr(*columns))
     own_country = F.when(_is_purchase(), F.nullif(F.lower("country"), F.lit(ALL_COUNTRIES)))
     scoped = transactions.withColumn("scope", F.explode(F.array(F.lit(ALL_COUNTRIES), own_country)))
-    counts = popularity(scoped, ["scope"]).join(wanted.select(*lists).distinct(), "scope")
-    order = [F.when(~F.col("is_listing"), F.col("popularity")).desc(), "product_id"]
+    if is_small(wanted, count):
+        scoped = scoped.join(F.broadcast(wanted), "scope", "left_semi")
+    lists = wanted.select(*kind).distinct()
+    counts = lookup_join(popularity(scoped, ["scope"]), lists, ["scope"], lookup_rows=count)
+    order = [F.expr("if(is_listing, NULL, popularity)").desc(), "product_id"]
     return (
-        lookup_join(number_rows(counts, order, lists), wanted, lists)
+        lookup_join(number_rows(counts, order, kind), wanted, kind, lookup_rows=count)
         .where("is_listing OR place <= top_h")
         .select("request_id", "place", "product_id", "popularity")
     )

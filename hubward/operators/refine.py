@@ -15,10 +15,14 @@ from hubward.errors import require_at_least
 from hubward.functions.expressions import constant
 from hubward.functions.geometry import coordinates_sql, distance
 from hubward.kernels.enclosing import enclosing_ball
+from hubward.kernels.geometry import largest, nearest
 from hubward.operators.assign import HeldCenters, assign, hold
+from hubward.operators.grouped import CachedChunks, Kernel
+from hubward.operators.points import dimension
+from hubward.operators.ranking import row_at
 from hubward.operators.scoring import label_points
 from hubward.operators.sizing import cached, local_table
-from hubward.settings import COLLECT_VALUES
+from hubward.settings import COLLECT_VALUES, TASK_VALUES
 
 _MOST_RESEEDINGS = 3
 # Each pass fetches a cluster's farthest member in each orthant of up to this many axes.
@@ -35,13 +39,48 @@ def _axes(column: str, dim: int) -> list[Column]:
     return [F.expr(x) for x in coordinates_sql(column, dim)]
 
 
-def _moments(assigned: DataFrame, model: HeldCenters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each center's number of points, their mean (itself if idle) and their squared distances."""
-    counts, means, sse = np.zeros(len(model), int), model.points.copy(), np.zeros(len(model))
-    mean = F.array(*map(F.avg, _axes("point", len(means))))
-    totals = assigned.groupBy("center_pos").agg(F.count("*"), mean, F.sum(F.col("dist") ** 2))
-    for pos, *figures in totals.collect():
-        counts[pos], means[:, pos], sse[pos] = figures
+def _chunks(points: DataFrame) -> CachedChunks:
+    max_rows = TASK_VALUES.rows(points, 4 * (dimension(points) + 1))
+    return CachedChunks(points.select("id", "point"), (), max_rows)
+
+
+def _farthest_member(chunks: CachedChunks, centers: np.ndarray, z: int) -> tuple[float, int]:
+    """The distance and id of the point that follows the ``z`` farthest."""
+
+    def farthest(points: np.ndarray):
+        dist = nearest(points, centers)[1]
+        rows = largest(dist, z + 1)
+        return rows, dist[rows]
+
+    far = chunks.apply(Kernel(farthest, ["point"], ["id"], "dist DOUBLE", in_id_order=True))
+    edge = row_at(far, [F.desc("dist"), "id"], z + 1)
+    return (edge.dist, edge.id) if edge else (-1.0, 0)
+
+
+def _moments(
+    chunks: CachedChunks, centers: np.ndarray, edge: tuple[float, int] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each center's number of points, their mean (itself if idle) and their squared distances.
+
+    Points that rank ahead of the ``edge`` are left out.
+    """
+
+    def totals(points: np.ndarray, ids: np.ndarray):
+        owner, dist = nearest(points, centers)
+        if edge:
+            rows = np.flatnonzero((dist < edge[0]) | ((dist == edge[0]) & (ids >= edge[1])))
+            points, owner, dist = points.take(rows, axis=1), owner[rows], dist[rows]
+        counts = np.bincount(owner)
+        busy = np.flatnonzero(counts)
+        sums = np.array([np.bincount(owner, values)[busy] for values in (*points, dist**2)])
+        return np.zeros_like(busy), busy, counts[busy], sums
+
+    adds = "center_pos INT, n_points BIGINT, sums ARRAY<DOUBLE>"
+    sums = (F.expr(f"sum({x})") for x in coordinates_sql("sums", len(centers) + 1))
+    merged = chunks.apply(Kernel(totals, ["point", "id"], [], adds)).groupBy("center_pos")
+    counts, means, sse = np.zeros(centers.shape[1], int), centers.copy(), np.zeros(centers.shape[1])
+    for pos, count, *total, squares in merged.agg(F.sum("n_points"), *sums).collect():
+        counts[pos], means[:, pos], sse[pos] = count, np.divide(total, count), squares
     return counts, means, sse
 
 
@@ -51,21 +90,23 @@ def trimmed_kmeans(points: DataFrame, centers: DataFrame, z: int, iterations: in
     Returns ``center_id``, the moved ``center`` and the ``n_points`` of its last mean.
     """
     require_at_least(1, iterations=iterations)
+    require_at_least(0, z=z)
     model = _model(centers)
-    with cached(points.select("id", "point")) as points:
-        for _ in range(iterations):
-            counts, means, _ = _moments(label_points(points, model, z).where("NOT is_outlier"), model)
-            if np.array_equal(means, model.points):
+    means, counts = model.points, np.zeros(0)
+    with _chunks(points) as chunks:
+        for _ in range(iterations if len(model) else 0):
+            before = means
+            counts, means, _ = _moments(chunks, before, _farthest_member(chunks, before, z))
+            if np.array_equal(means, before):
                 break
-            model = HeldCenters(model.ids, means)
-    rows = zip(model.ids.tolist(), model.points.T.tolist(), counts.tolist(), strict=True)
+    rows = zip(model.ids.tolist(), means.T.tolist(), counts.tolist(), strict=True)
     schema = "center_id BIGINT, center ARRAY<DOUBLE>, n_points BIGINT"
     return local_table(points.sparkSession, rows, schema)
 
 
 def _draw_by_squared_distance(assigned: DataFrame, count: int, seed: int) -> list[list[float]]:
-    uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 12) + 0.5) / 2.0**52
-    wait = -F.log(uniform) / F.col("dist") / F.col("dist")
+    uniform = f"(shiftrightunsigned(xxhash64(id, {seed}), 12) + 0.5D) / pow(2, 52)"
+    wait = F.expr(f"-ln({uniform}) / dist / dist")
     return [row.point for row in assigned.where("dist > 0").orderBy(wait, "id").take(count)]
 
 
@@ -75,11 +116,10 @@ def kmeans(points: DataFrame, centers: DataFrame, tolerance: float = 0.005) -> D
     An idle center restarts at a point drawn as in k-means++, so the error never rises. Returns
     ``center_id`` from 0, ``center``, ``n_points`` and ``sse`` for the centers that have points.
     """
-    model, reseedings, last_error = _model(centers), 0, math.inf
-    with cached(points.select("id", "point")) as points:
-        while True:
-            assigned = assign(points, model)
-            counts, means, sse = _moments(assigned, model)
+    model, counts, reseedings, last_error = _model(centers), [], 0, math.inf
+    with _chunks(points) as chunks:
+        while len(model):
+            counts, means, sse = _moments(chunks, model.points)
             gain = counts @ ((means - model.points) ** 2).sum(axis=0)
             idle = np.flatnonzero(counts == 0) if reseedings < _MOST_RESEEDINGS else []
             error = sse.sum()
@@ -87,6 +127,7 @@ def kmeans(points: DataFrame, centers: DataFrame, tolerance: float = 0.005) -> D
                 break
             if len(idle):
                 reseedings += 1
+                assigned = assign(points.select("id", "point"), model)
                 seeds = _draw_by_squared_distance(assigned, len(idle), reseedings)
                 means[:, idle[: len(seeds)]] = np.array(seeds).T
             model, last_error = HeldCenters(model.ids, means), error
@@ -141,7 +182,9 @@ def _rims(members: DataFrame, trials: list[list[float] | None], dim: int) -> dic
     return rims
 
 
-def tighten_centers(points: DataFrame, centers: DataFrame, z: int, error: float = 0.04) -> DataFrame:
+def tighten_centers(
+    points: DataFrame, centers: DataFrame, z: int, error: float = 0.04
+) -> DataFrame:
     """Move each center until its members' radius is within ``1 + error`` of the least possible.
 
     The smallest ball of a few extreme members proposes a center and bounds the radius from below,
@@ -153,8 +196,8 @@ def tighten_centers(points: DataFrame, centers: DataFrame, z: int, error: float
     trials, balls = model.points.T.tolist(), {}
     with cached(labeled.where("NOT is_outlier").select("center_pos", "point")) as members:
         while any(trials):
-            rims, tried, trials = _rims(members, trials, len(model.points)), trials, [None] * len(model)
-            for pos, rim in rims.items():
+            tried, trials = trials, [None] * len(model)
+            for pos, rim in _rims(members, tried, len(model.points)).items():
                 first_look = _Ball(sum(row.n_members for row in rim), max(row.dist for row in rim))
                 trials[pos] = balls.setdefault(pos, first_look).next_trial(tried[pos], rim, error)
     rows = (

@@ -4,6 +4,7 @@ The objective with ``z`` outliers is the ``(z + 1)``-th largest distance from a
 nearest center. Equal distances count separately, and it is 0 with ``z`` points or fewer.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +56,7 @@ def farthest_points(points: DataFrame, centers: Centers, count: int) -> DataFram
 def objective(points: DataFrame, centers: Centers, z: int) -> float:
     """The exact objective. ``z`` counts rows and may be of any size."""
     require_at_least(0, z=z)
-    distances = assign(points.select("id", "point"), centers).select("dist")
+    distances = assign(points.select("point"), centers).select("dist")
     if z < TOP_ROWS.of(points):
         row = row_at(distances, [F.desc("dist")], z + 1)
         return row.dist if row else 0.0
@@ -65,11 +66,11 @@ def objective(points: DataFrame, centers: Centers, z: int) -> float:
 
 def objective_by_share(points: DataFrame, centers: Centers, per_mille: Sequence[int]) -> DataFrame:
     """The exact ``objective`` when ``z`` is so many thousandths of ``n_points``, rounded down."""
-    with cached(assign(points.select("id", "point"), centers).select("dist")) as distances:
+    with cached(assign(points.select("point"), centers).select("dist")) as distances:
         ranks = OrderStatistics(distances, "dist")
         budgets = {share: ranks.count * share // 1000 for share in per_mille if ranks.count}
         values = ranks.largest([z + 1 for z in budgets.values()])
-    rows = ((share, ranks.count, budgets[share], v) for share, v in zip(budgets, values, strict=True))
+    rows = zip(budgets, itertools.repeat(ranks.count), budgets.values(), values)
     schema = "per_mille INT, n_points BIGINT, z BIGINT, objective DOUBLE"
     return local_table(points.sparkSession, rows, schema)
 
@@ -89,7 +90,7 @@ def label_points(points: DataFrame, centers: Centers, z: int) -> DataFrame:
 
 
 def cluster_profile(points: DataFrame, centers: Centers, z: int) -> DataFrame:
-    """Each center's ``n_members`` and ``n_outliers``, and its members' ``radius``, ``mean_dist``."""
+    """Per center: ``n_members``, ``n_outliers``, and the members' ``radius`` and ``mean_dist``."""
     centers = prepare(centers)
     labeled = label_points(points.select("id", "point"), centers, z)
     member_dist = F.when(~F.col("is_outlier"), F.col("dist"))
@@ -131,8 +132,8 @@ def removal_impact(points: DataFrame, centers: Centers, z: int) -> DataFrame:
         raise ValueError(f"a top list of {z + 1} rows exceeds {COLLECT_VALUES.key}")
     centers = prepare(centers)
     assigned = materialize(assign_with_runner_up(points, centers))
-    farthest = top_rows(assigned, _farthest_first(), z + 1).select("center_id", "dist").collect()
-    before = constant([row.asDict() for row in farthest], "ARRAY<STRUCT<center_id LONG, dist DOUBLE>>")
+    farthest = top_rows(assigned, _farthest_first(), z + 1).select("center_id", "dist")
+    before = constant(farthest.toArrow().to_pylist(), f"array<{farthest.schema.simpleString()}>")
     staying = F.filter(before, lambda row: row.center_id != F.col("center_id"))["dist"]
 
     counts = _with_idle_centers(assigned, centers).groupBy("center_id").agg(

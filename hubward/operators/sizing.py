@@ -13,39 +13,39 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hubward.settings import COLLECT_VALUES
-from hubward.sources.folders import materialize
+from hubward.sources.folders import materialize_counted
 
 GROUP = "_group"
 # Tables up to this size are fetched by the very job that measures them.
 _PEEK_ROWS = 5_000
 
 
-def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
-    arrow_schema = to_arrow_schema(schema)
-    columns = list(zip(*rows, strict=True)) or [()] * len(schema)
-    return pa.table([list(column) for column in columns], schema=arrow_schema)
-
-
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A few rows as a table whose exact size the optimizer knows."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(_to_arrow(rows, schema), schema)
+    columns = [list(column) for column in zip(*rows, strict=True)] or [[]] * len(schema)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(schema)), schema)
+
+
+def _peek(table: DataFrame, max_rows: int) -> pa.Table | None:
+    """Unlike ``take``, which tries one partition and then a few more, this runs all at once."""
+    rows = table.limit(max_rows + 1).toArrow()
+    return rows if len(rows) <= max_rows else None
 
 
 def collect_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows, or None if there are more than ``max_rows``."""
-    peek = min(max_rows, _PEEK_ROWS)
-    rows = table.take(peek + 1)
-    if len(rows) <= peek:
-        return _to_arrow(rows, table.schema)
-    return table.toArrow() if peek < max_rows and table.count() <= max_rows else None
+    if (rows := _peek(table, min(max_rows, _PEEK_ROWS))) is not None:
+        return rows
+    return table.toArrow() if _PEEK_ROWS < max_rows and table.count() <= max_rows else None
 
 
 def is_small(table: DataFrame, rows: int) -> bool:
-    return rows <= COLLECT_VALUES.rows(table, len(table.columns))
+    width = sum(field.metadata.get("dim", 1) for field in table.schema)
+    return rows <= COLLECT_VALUES.rows(table, width)
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
@@ -55,11 +55,9 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
 
 def settle(table: DataFrame) -> tuple[DataFrame, int]:
     """Compute a table that is expected to be small once, and count it."""
-    rows = table.take(_PEEK_ROWS + 1)
-    if len(rows) <= _PEEK_ROWS:
-        return local_table(table.sparkSession, rows, table.schema), len(rows)
-    table = materialize(table)
-    return table, table.count()
+    if (rows := _peek(table, _PEEK_ROWS)) is not None:
+        return table.sparkSession.createDataFrame(rows, table.schema), len(rows)
+    return materialize_counted(table)
 
 
 @contextmanager

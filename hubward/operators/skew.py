@@ -25,11 +25,10 @@ class Spread:
 
 def _salted(table: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Put each row in one of its own side's parts, and copy it to every part of the other side."""
-    own_parts, other_parts = (F.coalesce(f"_{side}_parts", F.lit(1)) for side in (own, other))
     return table.join(hot, keys, "left").select(
         *table.columns,
-        F.pmod(F.xxhash64(*table.columns), own_parts).alias(f"_{own}_part"),
-        F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"_{other}_part"),
+        F.pmod(F.xxhash64(*table.columns), F.expr(f"nvl(_{own}_parts, 1)")).alias(f"_{own}_part"),
+        F.expr(f"explode(sequence(0, nvl(_{other}_parts, 1) - 1)) AS _{other}_part"),
     )
 
 
@@ -39,27 +38,29 @@ def spread_hot_keys(
     keys: Sequence[str],
     max_rows: int,
     split_right: bool = True,
+    known_rows: int | None = None,
 ) -> Spread:
     """Count the rows of each key and cut the keys above ``max_rows`` into parts of that size.
 
     A salt is a hash of its row, so a task that runs again sends each row to the same part.
     Without ``split_right``, every part of the left side sees all of its key's right rows, which
-    outer and anti joins need.
+    outer and anti joins need. ``known_rows`` is a bound on the rows of a key that, if low enough,
+    saves counting them.
     """
     keys = list(keys)
-    rows = left.select(*keys, F.lit(True).alias("_is_left"))
+    if known_rows is not None and known_rows <= max_rows:
+        return Spread(left, right, keys)
+    rows = left.select(*keys, F.expr("true AS _is_left"))
     if split_right:
         rows = rows.union(right.select(*keys, F.lit(False)))
     parts = rows.groupBy(*keys).agg(
-        *(
-            F.greatest(F.ceil(F.count_if(test) / max_rows), F.lit(1)).alias(f"_{side}_parts")
-            for side, test in (("left", F.col("_is_left")), ("right", ~F.col("_is_left")))
-        )
+        F.expr(f"greatest(ceil(count_if(_is_left) / {max_rows}), 1) AS _left_parts"),
+        F.expr(f"greatest(ceil(count_if(NOT _is_left) / {max_rows}), 1) AS _right_parts"),
     )
     hot, count = settle(parts.where("_left_parts > 1 OR _right_parts > 1"))
     if not count:
         return Spread(left, right, keys)
-    is_split = hot.agg(F.max("_left_parts") > 1, F.max("_right_parts") > 1).first()
+    is_split = [not hot.where(f"_{side}_parts > 1").isEmpty() for side in ("left", "right")]
     hot = broadcast_if_small(hot, count)
     return Spread(
         _salted(left, hot, keys, "left", "right"),
@@ -78,7 +79,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join distinct ``rows``, whose keys may be hot, to a table with few rows per key.
 
-    A lookup table whose size is known and small is broadcast. Otherwise hot keys are salted.
+    A lookup table that ``lookup_rows`` proves small is broadcast. Otherwise hot keys are salted.
     """
     if lookup_rows is not None and is_small(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)

@@ -65,7 +65,7 @@ def extend_summary(
         inputs=["point", "weight", "scale"],
         keeps=[*by, "id", "point"],
         adds="weight BIGINT, scale DOUBLE",
-        order=["id"],
+        in_id_order=True,
     )
     return apply_to_groups(picks.unionByName(summary, allowMissingColumns=True), by, merge)
 
@@ -78,7 +78,7 @@ def _choose_centers(points: np.ndarray, weights: np.ndarray, k: int, z: int, siz
 def centers_of_summary(summary: DataFrame, k: int, z: int) -> DataFrame:
     """At most ``k`` centers for a weighted point table whose size its maker has bounded."""
     choose = partial(_choose_centers, k=k, z=z, size=4 * coreset_size(k, z))
-    kernel = Kernel(choose, ["point", "weight"], ["id", "point"], order=["id"])
+    kernel = Kernel(choose, ["point", "weight"], ["id", "point"], in_id_order=True)
     return as_centers(apply_to_groups(summary, (), kernel))
 
 
@@ -96,5 +96,5 @@ def kcenter_from_sample(
     def choose(sampled: np.ndarray, weights: np.ndarray):
         return _choose_centers(sampled, weights, k, int(outlier_share * len(weights)), size)
 
-    kernel = Kernel(choose, ["point", "weight"], ["id", "point"], order=["id"])
+    kernel = Kernel(choose, ["point", "weight"], ["id", "point"], in_id_order=True)
     return as_centers(apply_to_groups(with_weights(sample.limit(sample_size)), (), kernel))

@@ -26,7 +26,11 @@ TILE_WIDTH = 16
 
 
 class Tiles:
-    """Two point tables, laid out for a radius. A radius column must be one of ``by``."""
+    """Two point tables, laid out for a radius. A radius column must be one of ``by``.
+
+    A tile is crowded when it has more than ``max_rows`` rows of either table. ``known_rows`` is a
+    bound on that number, such as the size of the larger table.
+    """
 
     def __init__(
         self,
@@ -35,6 +39,7 @@ class Tiles:
         radius: Radius,
         by: Sequence[str],
         max_rows: int,
+        known_rows: int | None = None,
     ):
         dim = dimension(queries)
         self._radius = radius
@@ -44,33 +49,51 @@ class Tiles:
             with_cells_in_reach(points, "point", dim, radius, TILE_WIDTH),
             [*by, *cell_names(dim)],
             max_rows,
+            known_rows=known_rows,
         )
         self.queries_are_crowded = self._spread.left_is_split
         self.points_are_crowded = self._spread.right_is_split
 
-    def answer(self, search: Callable[..., tuple], values: Sequence[str], adds: str) -> DataFrame:
-        """Add the columns of ``search(queries, points, radius, *values)`` to the queries.
+    def answer(
+        self,
+        search: Callable[..., tuple | None],
+        values: Sequence[str],
+        adds: str,
+        tile_column: str | None = None,
+    ) -> DataFrame:
+        """Run ``search(queries, points, radius, *values)`` as a kernel that selects queries.
 
-        ``values`` names BIGINT columns of the points.
+        Both sides come in id order, and there is at least one query. ``values`` names numeric
+        columns of the points. A ``tile_column`` tells which tile, or part of one, gave a row.
         """
-        keys, slots = self._spread.keys, [f"_value{i}" for i in range(len(values))]
-        queries = self._spread.left.withColumns(
-            {"_is_query": F.lit(True)} | dict.fromkeys(slots, F.lit(0))
-        )
-        points = self._spread.right.select(
-            *keys,
-            "point",
-            F.lit(False).alias("_is_query"),
-            *(F.col(name).alias(slot) for name, slot in zip(values, slots, strict=True)),
-        )
-        both = queries.unionByName(points, allowMissingColumns=True).withColumn(
-            "_reach", F.expr(radius_sql(self._radius))
-        )
+        keys, queries, keeps = self._spread.keys, self._spread.left, self._query_columns
+        if tile_column:
+            tile = F.array(*(key for key in keys if key not in self._query_columns))
+            queries, keeps = queries.withColumn(tile_column, tile), [*keeps, tile_column]
+        slots = [f"_value{i}" for i in range(len(values))]
+        filled = (F.expr(f"`{name}` AS {slot}") for name, slot in zip(values, slots, strict=True))
+        points = self._spread.right.select(*keys, "id", "point", *filled, F.expr("false AS _asks"))
+        queries = queries.selectExpr("*", *(f"0 AS {slot}" for slot in slots), "true AS _asks")
+        both = queries.unionByName(points, allowMissingColumns=True)
 
-        def search_tile(is_query, point, radius, *columns):
-            asking, around = is_query.nonzero()[0], (~is_query).nonzero()[0]
+        def search_tile(asks, point, radius, *columns):
+            asking, around = asks.nonzero()[0], (~asks).nonzero()[0]
+            if not len(asking):
+                return None
             sides = point.take(asking, axis=1), point.take(around, axis=1)
-            return asking, *search(*sides, radius[0], *(column[around] for column in columns))
+            found = search(*sides, radius[0], *(column[around] for column in columns))
+            return (asking[found[0]], *found[1:]) if found else None
+
+        inputs = ["_asks", "point", "_reach", *slots]
+        kernel = Kernel(search_tile, inputs, keeps, adds, in_id_order=True)
+        reach = f"{radius_sql(self._radius)} AS _reach"
+        return apply_to_groups(both.selectExpr("*", reach), keys, kernel)
 
-        inputs = ["_is_query", "point", "_reach", *slots]
-        return apply_to_groups(both, keys, Kernel(search_tile, inputs, self._query_columns, adds))
+    def add_up(
+        self, search: Callable[..., tuple], values: Sequence[str], totals: Sequence[str]
+    ) -> DataFrame:
+        """:meth:`answer` with BIGINT ``totals``, summed over the parts of a crowded tile."""
+        parts = self.answer(search, values, ", ".join(f"{name} BIGINT" for name in totals))
+        if not self.points_are_crowded:
+            return parts
+        return parts.groupBy(*self._query_columns).agg(*(F.sum(n).alias(n) for n in totals))

@@ -2,28 +2,40 @@
 
 A group that fits in a task is traversed there. A larger one is never moved: its tasks propose
 picks, a traversal of the proposals is taken as a guess, and each further pass finds the points
-that would have been picked ahead of the guess. A guess that no point beats is the exact answer.
-Every pass settles at least one more pick and usually settles many.
+that would have been picked ahead of the guess, or nearly so. A guess that no point beats is the
+exact answer. Every pass settles at least one more pick and usually settles many.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.kernels.traversal import traverse
-from hubward.operators.grouped import SHARD, Kernel, apply_to_chunks, apply_to_groups
+from hubward.kernels.traversal import follow, threats, traverse
+from hubward.operators.grouped import (
+    SHARD,
+    CachedChunks,
+    Kernel,
+    apply_to_groups,
+    to_numpy,
+)
 from hubward.operators.points import as_point, dimension, weighted, with_shards
-from hubward.operators.sizing import GROUP, cached, local_table, route_by_size
+from hubward.operators.sizing import GROUP, local_table, route_by_size
 from hubward.settings import COLLECT_VALUES, TASK_VALUES
 
 _FIGURES = "pos INT, gap DOUBLE, weight BIGINT, radius DOUBLE, total_dist DOUBLE"
-# Proposals that are collected per pick and pass, however many tasks there are.
-_PROPOSALS = 8
+# Proposals compete in numbered contests, two for each pick. A contest is split into lanes by id,
+# and only the winner of each lane is collected, however many tasks there are.
+_PROPOSAL = "contest INT, score DOUBLE"
+_LANES = 32
+# Points per pick that a chunk proposes for coming close to beating the guess.
+_NEAR_MISSES = 2
 
 
 def _pick(points: np.ndarray, weights: np.ndarray, count: int):
@@ -33,7 +45,7 @@ def _pick(points: np.ndarray, weights: np.ndarray, count: int):
 
 def picking_kernel(count: int, by: Sequence[str]) -> Kernel:
     function = partial(_pick, count=count)
-    return Kernel(function, ["point", "weight"], [*by, "id", "point"], _FIGURES, order=["id"])
+    return Kernel(function, ["point", "weight"], [*by, "id", "point"], _FIGURES, in_id_order=True)
 
 
 def farthest_first(
@@ -50,88 +62,113 @@ def farthest_first(
     """
     require_at_least(1, count=count)
     dim = dimension(points)
+    point = as_point(F.col("point"), dim)
     picks = route_by_size(
-        weighted(points).select(*by, "id", "point", "weight"),
+        weighted(points).select(*by, "id", point, "weight"),
         by,
         in_tasks=lambda rows: apply_to_groups(rows, by, picking_kernel(count, by)),
-        across_tasks=lambda rows: _traverse_across_tasks(rows, count, dim),
+        across_tasks=lambda rows: _traverse_across_tasks(rows, count),
         max_rows=TASK_VALUES.rows(points, dim + 2),
-        batch_size=COLLECT_VALUES.rows(points, count * _PROPOSALS * (dim + 6)),
+        batch_size=COLLECT_VALUES.rows(points, 2 * count * _LANES * (dim + 2)),
         known_rows=known_rows,
     )
-    point = as_point(F.col("point"), dim)
     return picks.select(*by, "pos", "id", point, "gap", "weight", "radius", "total_dist")
 
 
-def _proposals(points: DataFrame, kernel: Kernel, dim: int) -> dict[int, list[Row]]:
-    """Run a kernel over all chunks, and collect a few of the widest gaps per group and pick."""
-    widest = F.min(F.struct(-F.col("gap"), "id", "point")).alias("widest")
-    sums = (F.sum(name).alias(name) for name in ("weight", "total_dist"))
-    reduced = (
-        apply_to_chunks(points, [GROUP], kernel, TASK_VALUES.rows(points, dim + 2))
-        .withColumn("_lane", F.spark_partition_id() % _PROPOSALS)
-        .groupBy(GROUP, "pos", "_lane")
-        .agg(widest, F.max("radius").alias("radius"), *sums)
-        .select(GROUP, "pos", "widest.id", "widest.point", "weight", "radius", "total_dist")
-    )
-    by_group = defaultdict(list)
-    for row in reduced.collect():
-        by_group[row[GROUP]].append(row)
-    return by_group
-
-
 class _Guess:
-    """The traversal of everything that has been proposed for one group."""
+    """The traversal of the points that have lately been proposed for one group."""
 
-    def __init__(self, count: int):
+    def __init__(self, count: int, dim: int):
         self._count = count
-        self._pool: dict[int, list[float]] = {}
-        self.ids: list[int] = []
-        self.points = np.empty((0, 0))
+        self._last_ids, self._last = np.empty(0, dtype=np.int64), np.empty((dim, 0))
+        self.ids, self.points = self._last_ids, self._last
+        self.radii = np.empty(0)  # after each pick, the distance that a point has to reach
 
-    def revise(self, proposals: list[Row]) -> bool:
+    def revise(self, proposals: pa.Table) -> bool:
         """Take in more proposals, and tell whether they changed the picks."""
-        self._pool.update((row.id, row.point) for row in proposals)
-        ids = sorted(self._pool)
-        points = np.ascontiguousarray(np.array([self._pool[i] for i in ids]).T)
-        with np.errstate(over="ignore"):
-            picks = traverse(points, np.ones(len(ids), dtype=np.int64), self._count).picks
-        before, self.ids, self.points = self.ids, [ids[i] for i in picks], points[:, picks]
-        return self.ids != before
-
-    def result(self, group: int, confirmation: list[Row]) -> list[tuple]:
-        weight, radius, total = (defaultdict(kind) for kind in (int, float, float))
-        for row in confirmation:
-            weight[row.pos] += row.weight
-            total[row.pos] += row.total_dist
-            radius[row.pos] = max(radius[row.pos], row.radius)
-        return [
-            (group, i, self._pool[i], pos, radius.get(pos - 1), weight[pos], radius[pos], total[pos])
-            for pos, i in enumerate(self.ids)
-        ]
-
-
-def _challenging_kernel(guesses: dict[int, _Guess]) -> Kernel:
+        new_ids, new = to_numpy(proposals["id"]), to_numpy(proposals["point"])
+        ids, first = np.unique(np.hstack([self.ids, self._last_ids, new_ids]), return_index=True)
+        points = np.hstack([self.points, self._last, new]).take(first, axis=1)
+        with np.errstate(over="ignore", invalid="ignore"):
+            walk = traverse(points, 1, self._count)
+        changed = not np.array_equal(self.ids, ids[walk.picks])
+        self.ids, self.points, self.radii = ids[walk.picks], points[:, walk.picks], walk.radius
+        if len(self.ids) == self._count:
+            self.radii[-1] = np.inf
+        self._last_ids, self._last = new_ids, new
+        return changed
+
+    def rows(self, tallies: list[tuple]) -> Iterator[tuple]:
+        """The picks with their figures, given each one's weight, radius and total distance."""
+        gaps = [None, *self.radii[:-1].tolist()]
+        picks = zip(self.ids.tolist(), self.points.T.tolist(), gaps, tallies, strict=True)
+        for pos, (pick_id, point, gap, tally) in enumerate(picks):
+            yield pick_id, point, pos, gap, *tally
+
+
+def _proposing_kernel(guesses: dict[int, _Guess], count: int) -> Kernel:
+    guessed = {group: (guess.points, guess.radii) for group, guess in guesses.items()}
+
+    def propose(group: np.ndarray, points: np.ndarray):
+        if group[0] not in guessed:
+            walk = traverse(points, 1, count)
+            return walk.picks, np.arange(len(walk.radius)), np.nan_to_num(walk.gaps)
+        picks, radii = guessed[group[0]]
+        threat = threats(points, picks, radii)
+        length = min(len(threat), _NEAR_MISSES * count)
+        near = np.argpartition(threat, -length)[-length:]
+        suspects = np.union1d(near, np.flatnonzero(~(threat < 1)))
+        walk = follow(points.take(suspects, axis=1), 1, picks)
+        contests = np.append(np.arange(len(radii)), count + np.arange(length) % count)
+        rows = np.append(suspects[walk.farthest], near)
+        return rows, contests, np.append(walk.radius, threat[near])
+
+    return Kernel(propose, [GROUP, "point"], [GROUP, "id", "point"], _PROPOSAL, in_id_order=True)
+
+
+def _lane_winners(proposals: DataFrame) -> pa.Table:
+    lanes = proposals.groupBy(GROUP, "contest", F.expr(f"pmod(xxhash64(id), {_LANES})"))
+    winners = lanes.agg(F.expr("min(struct(-score, id, point)) AS winner"))
+    return winners.select(GROUP, "winner.id", "winner.point").toArrow()
+
+
+def _tallies(chunks: CachedChunks, guesses: dict[int, _Guess]) -> dict[int, list[tuple]]:
+    """Per group and pick: the weight, the radius and the total distance."""
     picks = {group: guess.points for group, guess in guesses.items()}
 
-    def challenge(group: np.ndarray, points: np.ndarray, weights: np.ndarray):
-        count = picks[group[0]].shape[1]
-        walk = traverse(points, weights, count, follow=picks[group[0]])
-        return walk.farthest, np.arange(count), walk.radius, walk.weight, walk.radius, walk.total
+    def tally(group: np.ndarray, points: np.ndarray, weights: np.ndarray):
+        walk = follow(points, weights, picks[group[0]])
+        return walk.farthest, np.arange(len(walk.radius)), walk.weight, walk.radius, walk.total
 
-    return Kernel(challenge, [GROUP, "point", "weight"], [GROUP, "id", "point"], _FIGURES, ["id"])
+    adds = "pos INT, weight BIGINT, radius DOUBLE, total_dist DOUBLE"
+    totals = (
+        chunks.apply(Kernel(tally, [GROUP, "point", "weight"], [GROUP], adds))
+        .groupBy(GROUP, "pos")
+        .agg(F.sum("weight"), F.max("radius"), F.sum("total_dist"))
+    )
+    tallies = defaultdict(list)
+    for group, _, *figures in sorted(totals.collect()):
+        tallies[group].append(figures)
+    return tallies
 
 
-def _traverse_across_tasks(points: DataFrame, count: int, dim: int) -> DataFrame:
-    guesses, rows = defaultdict(partial(_Guess, count)), []
-    with cached(points) as points:
-        for group, proposals in _proposals(points, picking_kernel(count, [GROUP]), dim).items():
-            guesses[group].revise(proposals)
-        while guesses:
-            unsettled = points.where(F.col(GROUP).isin(list(guesses)))
-            for group, proposals in _proposals(unsettled, _challenging_kernel(guesses), dim).items():
-                if not guesses[group].revise(proposals):
-                    rows += guesses.pop(group).result(group, proposals)
+def _traverse_across_tasks(points: DataFrame, count: int) -> DataFrame:
+    dim = dimension(points)
+    guesses = defaultdict(partial(_Guess, count, dim))
+    with CachedChunks(points, [GROUP], TASK_VALUES.rows(points, 4 * (dim + 2))) as chunks:
+        unsettled = None
+        while True:
+            proposals = _lane_winners(chunks.apply(_proposing_kernel(guesses, count), unsettled))
+            changed = [
+                group
+                for group in proposals[GROUP].unique().to_pylist()
+                if guesses[group].revise(proposals.filter(pc.field(GROUP) == group))
+            ]
+            if not changed:
+                break
+            unsettled = F.col(GROUP).isin(changed)
+        tallies = _tallies(chunks, guesses)
+    rows = [(group, *row) for group, guess in guesses.items() for row in guess.rows(tallies[group])]
     schema = f"{GROUP} INT, id BIGINT, point ARRAY<DOUBLE>, {_FIGURES}"
     return local_table(points.sparkSession, rows, schema)
 
@@ -157,15 +194,13 @@ def coreset_errors(points: DataFrame, sizes: Sequence[int], num_shards: int) ->
 
     A smaller coreset is the start of a larger one, so one traversal measures all sizes.
     """
-    picks = coreset(points.select("id", "point"), max(sizes), num_shards)
-    is_last = F.col("pos") == F.col("m") - 1
-    total_error = F.sum(F.when(is_last, F.col("total_dist")).otherwise(0.0))
     return (
-        picks.withColumn("m", F.explode(F.lit(list(sizes))))
+        coreset(points.select("id", "point"), max(sizes), num_shards)
+        .withColumn("m", F.explode(F.lit(list(sizes))))
         .groupBy("m")
         .agg(
-            F.count_if(F.col("pos") < F.col("m")).cast("int").alias("coreset_size"),
-            F.max(F.when(is_last, F.col("radius")).otherwise(0.0)).alias("max_error"),
-            (total_error / F.sum("weight")).alias("mean_error"),
+            F.expr("int(count_if(pos < m)) AS coreset_size"),
+            F.expr("max(if(pos = m - 1, radius, 0D)) AS max_error"),
+            F.expr("sum(if(pos = m - 1, total_dist, 0D)) / sum(weight) AS mean_error"),
         )
     )

@@ -7,6 +7,8 @@ from hubward.errors import require_at_least
 from hubward.operators.popularity import PAIR, identified, most_popular_first, popularity
 from hubward.operators.ranking import number_rows
 
+_A_MONDAY = "DATE '1970-01-05'"
+
 
 def with_period(transactions: DataFrame, unit: str) -> DataFrame:
     """The dated rows, with the first day of their week, month or quarter as ``<unit>_start``."""
@@ -34,18 +36,23 @@ def monthly_top_products(transactions: DataFrame, h: int) -> DataFrame:
 def rolling_popularity(transactions: DataFrame, weeks: int) -> DataFrame:
     """Popularity in windows of ``weeks`` weeks, one of which starts every Monday.
 
-    Rows are not repeated per window before the shuffle. Each pair gathers its distinct weeks,
-    which the calendar bounds, and then names each of its windows once.
+    Rows are not repeated per window before the shuffle. Windows are numbered by their first week,
+    and each pair gathers its windows as bits, 64 of them to a span.
     """
     require_at_least(1, weeks=weeks)
-    pairs = identified(with_period(transactions, "week")).groupBy(*PAIR)
-    windows = F.transform(
-        F.collect_set("week_start"),
-        lambda monday: F.array(*(F.date_sub(monday, 7 * back) for back in range(weeks))),
-    )
+    first_bit = f"greatest(last - {weeks - 1} - 64 * span, 0)"
+    last_bit = "least(last - 64 * span, 63)"
+    own_windows = f"shiftleft(-1L, {first_bit}) & shiftrightunsigned(-1L, 63 - {last_bit})"
     return (
-        pairs.agg(F.array_distinct(F.flatten(windows)).alias("windows"))
-        .select(F.explode("windows").alias("window_start"), "product_id")
+        identified(transactions)
+        .where("sold_at IS NOT NULL")
+        .selectExpr(*PAIR, f"int(floor(datediff(date(sold_at), {_A_MONDAY}) / 7)) AS last")
+        .selectExpr("*", f"explode(sequence((last - {weeks - 1}) >> 6, last >> 6)) AS span")
+        .groupBy(*PAIR, "span")
+        .agg(F.expr(f"bit_or({own_windows}) AS windows"))
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(windows, bit) = 1")
+        .withColumn("window_start", F.expr(f"date_add({_A_MONDAY}, 7 * (64 * span + bit))"))
         .groupBy("window_start", "product_id")
         .agg(F.count("*").alias("popularity"))
     )

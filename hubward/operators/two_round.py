@@ -6,7 +6,9 @@ whose number depends on the parameters and not on the size of the table.
 
 import itertools
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,13 @@ from hubward.operators.kcenter import GUESSES, kcenter
 from hubward.operators.points import with_shards
 from hubward.operators.ranking import top_rows
 from hubward.operators.scoring import farthest_in_groups, objective
-from hubward.operators.sizing import union_all
+from hubward.operators.sizing import settle, union_all
 from hubward.operators.traversal import coreset
-from hubward.sources.folders import materialize
+from hubward.sources.folders import materialize, materialize_counted
 
 # The slack that makes up for the distance between a point and the pick that stands for it.
 CORESET_ALPHA = 2
+_SETTINGS_AT_ONCE = 8
 
 
 def coreset_size(k: int, z: int) -> int:
@@ -107,15 +110,19 @@ def parameter_sweep(
     One coreset, sized for the largest setting, serves them all, and one scan scores them all.
     """
     size = coreset_size(max(ks), max(zs))
-    picks = materialize(coreset(points, size, num_shards))
-    solutions = union_all(
-        solve_coreset(picks, k, z, size * num_shards, alpha).withColumns(
-            {"k": F.lit(k), "_z": F.lit(z), "alpha": F.lit(alpha)}
-        )
-        for k, z, alpha in itertools.product(ks, zs, alphas)
-    )
-    scores = plan_objectives(points, materialize(solutions), ["k", "_z", "alpha", "final_guess"], zs)
-    return scores.where("z = _z").select("k", "z", "alpha", "num_centers", "final_guess", "objective")
+    picks, count = materialize_counted(coreset(points, size, num_shards))
+
+    @inheritable_thread_target(points.sparkSession)
+    def solve(setting: tuple[int, int, float]) -> DataFrame:
+        k, z, alpha = setting
+        labels = {"k": F.lit(k), "_z": F.lit(z), "alpha": F.lit(alpha)}
+        return settle(solve_coreset(picks, k, z, count, alpha).withColumns(labels))[0]
+
+    with ThreadPoolExecutor(_SETTINGS_AT_ONCE) as pool:
+        solutions = union_all(pool.map(solve, itertools.product(ks, zs, alphas)))
+    scores = plan_objectives(points, solutions, ["k", "_z", "alpha", "final_guess"], zs)
+    figures = "num_centers", "final_guess", "objective"
+    return scores.where("z = _z").select("k", "z", "alpha", *figures)
 
 
 def random_split_trials(

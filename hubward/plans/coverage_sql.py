@@ -15,7 +15,8 @@ FROM {WEIGHTED_PICKUPS} GROUP BY latitude, longitude
 NEAREST_SITE = f"""
 WITH pairs AS (SELECT pickup_id, site_id, {_DIST} AS dist FROM {PICKUPS} p, {SITES} s)
 SELECT pickup_id, min(site_id) AS site_id, dist
-FROM pairs JOIN (SELECT pickup_id, min(dist) AS dist FROM pairs GROUP BY ALL) USING (pickup_id, dist)
+FROM pairs
+JOIN (SELECT pickup_id, min(dist) AS dist FROM pairs GROUP BY ALL) USING (pickup_id, dist)
 GROUP BY ALL
 """
 
@@ -39,7 +40,8 @@ SELECT site_id, pickup_id, {_DIST} AS dist FROM {PICKUPS} p, {SITES} s WHERE dis
 SITE_DEMAND = f"""
 SELECT site_id, count(pickup_id) AS n_points, coalesce(sum(weight), 0)::BIGINT AS ball_weight,
        max(picked_at) AS last_picked_at
-FROM {SITES} LEFT JOIN (FROM ({BALL_JOIN}) JOIN {WEIGHTED_PICKUPS} USING (pickup_id)) USING (site_id)
+FROM {SITES}
+LEFT JOIN (FROM ({BALL_JOIN}) JOIN {WEIGHTED_PICKUPS} USING (pickup_id)) USING (site_id)
 GROUP BY site_id
 """
 
@@ -53,7 +55,8 @@ QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY ball_weight DESC, cente
 """
 
 UNCOVERED_POINTS = f"""
-SELECT pickup_id, city_id, weight FROM {WEIGHTED_PICKUPS} LEFT JOIN ({NEAREST_SITE}) USING (pickup_id)
+SELECT pickup_id, city_id, weight
+FROM {WEIGHTED_PICKUPS} LEFT JOIN ({NEAREST_SITE}) USING (pickup_id)
 WHERE dist IS NULL OR dist > 3 / 128
 """
 

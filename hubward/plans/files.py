@@ -39,22 +39,26 @@ def check_point_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _transaction_files(spark: SparkSession, sf_dir: str) -> str:
+    return text_files(load_table(spark, sf_dir, "retail_text"), in_order=False)
+
+
 def scan_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transaction files, loaded into a typed table."""
-    path = text_files(spark, sf_dir, "retail_text")
+    path = _transaction_files(spark, sf_dir)
     return ingest.load_transactions(spark, path, scratch_folder(spark, "load"), line_sep=LINE_SEP)
 
 
 def scan_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files of readings, loaded into a typed table with ids in line order."""
-    path = text_files(spark, sf_dir, "feature_text")
+    path = text_files(load_table(spark, sf_dir, "feature_text"))
     points = ingest.load_points(spark, path, scratch_folder(spark, "load"), line_sep=LINE_SEP)
     return points.select(F.col("id").alias("point_id"), "file_name", "line_no", "dim", "point")
 
 
 def _popularity_job(spark: SparkSession, sf_dir: str, h: int, country: str) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path, output = text_files(spark, sf_dir, "retail_text"), scratch_folder(spark, "popularity")
+    path, output = _transaction_files(spark, sf_dir), scratch_folder(spark, "popularity")
     return run_popularity(spark, partitions, h, country, path, output, line_sep=LINE_SEP).table()
 
 
@@ -69,7 +73,9 @@ def popularity_listing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _point_input(spark: SparkSession, sf_dir: str, name: str, dim: int) -> PointInput:
-    return PointInput(text_files(spark, sf_dir, name, as_one_file=True), dim, line_sep=LINE_SEP)
+    """The lines as one logical file, so that ``line_id`` alone decides which point is first."""
+    lines = load_table(spark, sf_dir, name).withColumn("file_name", F.lit(name))
+    return PointInput(text_files(lines), dim, line_sep=LINE_SEP)
 
 
 def kcenter_direct_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ POINT_LINES = f"""(
                     point, lambda x: coalesce(isfinite(x), false))) THEN 'not_finite'
                 ELSE 'parsed' END AS kind
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY source, file_name ORDER BY line_id) - 1 AS line_no,
+        SELECT *,
+               row_number() OVER (PARTITION BY source, file_name ORDER BY line_id) - 1 AS line_no,
                list_transform(
                    string_split(rtrim(line, ','), ','), lambda x: trim(x, ' ' || chr(9))) AS f
         FROM (SELECT 'feature_text' AS source, * FROM feature_text
@@ -57,7 +58,8 @@ FROM {POINT_LINES} WHERE source = 'feature_text' AND kind = 'parsed'
 """
 
 _REPORT_COLUMNS = """
-    product_id, popularity, 'Product ' || product_id || ' Popularity ' || popularity || '; ' AS label,
+    product_id, popularity,
+    'Product ' || product_id || ' Popularity ' || popularity || '; ' AS label,
     (SELECT count(*) FROM retail_text) AS n_rows, (sum(popularity) OVER ())::BIGINT AS n_pairs
 """
 

@@ -56,9 +56,6 @@ def sites(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
     return valid_points(table, POSITION_DIM, "site_id").select("id", "point", *extra)
 
 
-def text_files(spark: SparkSession, sf_dir: str, name: str, as_one_file: bool = False) -> str:
+def text_files(lines: DataFrame, in_order: bool = True) -> str:
     """Lay a table of lines out as the text files that it holds, and return their folder."""
-    lines = load_table(spark, sf_dir, name)
-    if as_one_file:
-        lines = lines.withColumn("file_name", F.lit(name))
-    return write_text_files(lines, f"{scratch_folder(spark, name)}/files")
+    return write_text_files(lines, f"{scratch_folder(lines.sparkSession, 'text')}/files", in_order)

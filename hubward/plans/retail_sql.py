@@ -58,7 +58,7 @@ SELECT country, product_id, count(DISTINCT customer_id) AS popularity FROM {PURC
 
 TOP_PRODUCTS_PER_COUNTRY = f"""
 SELECT country,
-       (row_number() OVER (PARTITION BY country ORDER BY popularity DESC, product_id))::INT AS place,
+       row_number() OVER (PARTITION BY country ORDER BY popularity DESC, product_id)::INT AS place,
        product_id, popularity
 FROM ({POPULARITY_BY_COUNTRY}) QUALIFY place <= 10
 """
@@ -106,7 +106,8 @@ WITH counts AS (
     FROM {IDENTIFIED_ROWS} WHERE sold_at IS NOT NULL GROUP BY ALL
 ), ranked AS (
     SELECT *,
-           row_number() OVER (PARTITION BY month_start ORDER BY popularity DESC, product_id) AS place
+           row_number() OVER (PARTITION BY month_start
+                              ORDER BY popularity DESC, product_id) AS place
     FROM counts
 )
 SELECT m.month_start, m.place::INT AS place, m.product_id, m.popularity,

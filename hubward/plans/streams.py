@@ -38,13 +38,21 @@ def _inbox(spark: SparkSession) -> str:
     return f"{scratch_folder(spark, 'inbox')}/files"
 
 
-def _stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    table = load_table(spark, sf_dir, name).drop("description")
-    return replay_rows(table, _inbox(spark), _DELIVERIES)
+def _stream(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> DataFrame:
+    return replay_rows(load_table(spark, sf_dir, name), columns, _inbox(spark), _DELIVERIES)
 
 
-def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return valid_points(_stream(spark, sf_dir, "feature_points"), FEATURE_DIM, "point_id")
+def _sales(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
+    return _stream(spark, sf_dir, "retail_rows", "product_id", "customer_id", *extra)
+
+
+def _raw_readings(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
+    rows = _stream(spark, sf_dir, "feature_points", "point_id", "point", *extra)
+    return rows.withColumnRenamed("point_id", "id")
+
+
+def _readings(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
+    return valid_points(_raw_readings(spark, sf_dir, *extra), FEATURE_DIM)
 
 
 def stream_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,41 +64,40 @@ def stream_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_new_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product-customer pair, emitted when it first shows up."""
-    job = retail.emit_new_pairs(_job(spark), _stream(spark, sf_dir, "retail_rows"))
-    return job.wait().read("pairs")
+    return retail.emit_new_pairs(_job(spark), _sales(spark, sf_dir)).wait().read("pairs")
 
 
 def stream_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live top-ten board of every country."""
-    job = retail.track_top_products(_job(spark), _stream(spark, sf_dir, "retail_rows"), TOP_H)
-    return job.wait().read("board")
+    rows = _sales(spark, sf_dir, "quantity", "country")
+    return retail.track_top_products(_job(spark), rows, TOP_H).wait().read("board")
 
 
 def stream_daily_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Popularity per day of sale, without the rows that came over three days late."""
-    rows = _stream(spark, sf_dir, "retail_rows")
+    rows = _sales(spark, sf_dir, "invoice_no", "sold_at", "received_at")
     job = retail.track_daily_popularity(_job(spark), rows, _MAX_HOURS)
     return job.wait().read("daily_popularity")
 
 
 def stream_center_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live center's daily load and spread, to notice drift."""
-    points, centers = _readings(spark, sf_dir), plan(spark, sf_dir)
+    points, centers = _readings(spark, sf_dir, "measured_at", "received_at"), plan(spark, sf_dir)
     job = monitoring.track_center_load(_job(spark), points, centers, COVER_RADIUS, _MAX_HOURS)
     return job.wait().read("daily_load")
 
 
 def stream_outlier_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert for each arriving reading that no live center covers."""
-    rows = _stream(spark, sf_dir, "feature_points").withColumnRenamed("point_id", "id")
-    centers = plan(spark, sf_dir)
+    rows, centers = _raw_readings(spark, sf_dir), plan(spark, sf_dir)
     job = monitoring.raise_outlier_alerts(_job(spark), rows, FEATURE_DIM, centers, COVER_RADIUS)
     return job.wait().read("alerts").withColumnRenamed("id", "point_id")
 
 
 def stream_ball_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The demand within walking distance of every site, kept current as pickups arrive."""
-    points = valid_points(_stream(spark, sf_dir, "pickups"), POSITION_DIM, "pickup_id")
+    rows = _stream(spark, sf_dir, "pickups", "pickup_id", "point", "weight", "picked_at")
+    points = valid_points(rows, POSITION_DIM, "pickup_id")
     centers = as_centers(sites(spark, sf_dir))
     job = monitoring.track_ball_weights(_job(spark), points, centers, SITE_RADIUS, "picked_at")
     names = {"center_id": "site_id", "last_seen": "last_picked_at"}
@@ -119,5 +126,6 @@ def stream_kcenter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_kcenter_recent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outlier-tolerant centers for the readings of the last 30 days."""
-    job = clustering.track_recent_centers(_job(spark), _readings(spark, sf_dir), K, Z, days=30)
+    points = _readings(spark, sf_dir, "measured_at")
+    job = clustering.track_recent_centers(_job(spark), points, K, Z, days=30)
     return job.wait().read("centers")

@@ -26,11 +26,13 @@ class Limit:
 # Coordinates that one task may hold in memory at a time.
 TASK_VALUES = Limit("spark.hubward.taskValues", 16_000_000)
 # Values that may be collected or broadcast.
-COLLECT_VALUES = Limit("spark.hubward.collectValues", 2_000_000)
+COLLECT_VALUES = Limit("spark.hubward.collectValues", 4_000_000)
 # Points of one group that a single task may cluster.
 SOLVER_ROWS = Limit("spark.hubward.solverRows", 20_000)
-# Rows per side of a spatial tile before the tile is split.
+# Rows per side of a spatial tile in which every ball is weighed, before the tile is split.
 TILE_ROWS = Limit("spark.hubward.tileRows", 40_000)
+# The same for a tile that is only searched, for nearest centers or for its heaviest ball.
+SEARCH_ROWS = Limit("spark.hubward.searchRows", 250_000)
 # Rows of one join key before the key is salted.
 HOT_KEY_ROWS = Limit("spark.hubward.hotKeyRows", 250_000)
 # Longest top list that every task keeps; longer ones are ranked by a distributed sort.

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -64,34 +65,44 @@ class OwnedNames(Folder):
         self._owned.add(name)
         return name
 
-    def remove_owned(self, keep: set[str], suffixes: tuple[str, ...]) -> None:
-        for name in self._owned - keep:
+    def remove_owned(self, keep: set[str], suffixes: tuple[str, ...]) -> set[str]:
+        """Remove each name but those to ``keep``, with each suffix. Returns the names removed."""
+        removed, self._owned = self._owned - keep, self._owned & keep
+        for name in removed:
             for suffix in suffixes:
                 self._files.delete(self._child(name + suffix), True)
-        self._owned &= keep
+        return removed
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = Folder(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    return folder.path
+
+
+def _ensure_checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a local session may fall back on its own machine."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hubward-"))
-    return context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor reaches")
+        context.setCheckpointDir(named or _new_folder(spark, tempfile.gettempdir(), "hubward"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = Folder(spark, f"{_scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_until_exit()
-    return folder.path
+    return _new_folder(spark, _ensure_checkpoint_folder(spark), purpose)
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once into shared scratch space, where it survives lost executors."""
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    """Compute a table once into the shared checkpoint folder, where it survives lost executors."""
+    _ensure_checkpoint_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, taken in the same pass."""
+    size = Observation()
+    return materialize(table.observe(size, F.expr("count(*) AS n_rows"))), size.get["n_rows"]

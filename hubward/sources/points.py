@@ -1,22 +1,21 @@
 """Point text files, with ids that keep the order of the lines.
 
-Lines are numbered where they are read. Only a few counts per file block are collected, to tell
-each block where its numbers start, so numbering needs neither a sort nor a shuffle.
+Lines are numbered where they are read. A table with one row per file block then tells each block
+where its numbers start, so the lines themselves are neither sorted nor shuffled.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubward.errors import BadLinesError
 from hubward.functions.parsing import parse_points
 from hubward.operators.points import as_point
 from hubward.operators.ranking import ROW_BITS
-from hubward.operators.sizing import broadcast_if_small, cached, local_table
+from hubward.operators.sizing import broadcast_if_small, cached, settle
 from hubward.sources.folders import materialize
 from hubward.sources.text import read_lines
 
@@ -27,58 +26,12 @@ _BLOCK = ["file_path", "block_start"]
 @dataclass(frozen=True)
 class PointFiles:
     points: DataFrame  # id, point, dim, file_name, line_no
+    coordinates: DataFrame  # point alone, which is cheaper to read
     rejected: DataFrame  # file_name, line_no, line, reason
     n_points: int
     n_rejected: int
 
 
-@dataclass
-class _Block:
-    file_name: str
-    file_path: str
-    start: int
-    first_seq: int
-    lines: int = 0
-    good: int = 0
-
-
-def _blocks(counts: list[Row], dim: int | None) -> list[_Block]:
-    blocks = {}
-    for row in sorted(counts, key=lambda row: row.first_seq):
-        place = row.file_name, row.file_path, row.block_start
-        block = blocks.setdefault(place, _Block(*place, row.first_seq))
-        block.lines += row.lines
-        if row.dim is not None and dim in (None, row.dim):
-            block.good += row.lines
-    return list(blocks.values())
-
-
-def _shifts(blocks: list[_Block]) -> list[tuple]:
-    """Per block, what turns a task's running numbers into line numbers and into point ids."""
-    first_good_seq, good_in_task = {}, Counter()
-    for block in blocks:
-        task = block.first_seq >> ROW_BITS
-        first_good_seq[block.first_seq] = (task << ROW_BITS) + good_in_task[task]
-        good_in_task[task] += block.good
-
-    shifts, lines_before, next_id = [], defaultdict(int), 0
-    for block in sorted(blocks, key=lambda b: (b.file_name, len(b.file_path), b.file_path, b.start)):
-        line_shift = lines_before[block.file_name] - block.first_seq
-        id_shift = next_id - first_good_seq[block.first_seq]
-        shifts.append((block.file_path, block.start, block.file_name, line_shift, id_shift))
-        lines_before[block.file_name] += block.lines
-        next_id += block.good
-    return shifts
-
-
-def _commonest_dim(counts: list[Row]) -> int:
-    lines = Counter()
-    for row in counts:
-        if row.dim is not None:
-            lines[row.dim] += row.lines
-    return min(lines, key=lambda dim: (-lines[dim], dim), default=1)
-
-
 @contextmanager
 def open_points(
     spark: SparkSession,
@@ -94,53 +47,79 @@ def open_points(
     refuses any bad line. The tables must not be used after the block.
     """
     lines = read_lines(spark, path, line_sep).withColumn("_seq", F.monotonically_increasing_id())
-    parsed = parse_points(lines)
-    may_be_rejected = F.col("reason").isNotNull()
-    if isinstance(dim, int):
-        may_be_rejected |= F.col("dim") != dim
-    with cached(parsed.withColumn("line", F.when(may_be_rejected, F.col("line")))) as parsed:
-        sizes = F.count("*").alias("lines"), F.min("_seq").alias("first_seq")
-        counts = parsed.groupBy("file_name", *_BLOCK, "dim").agg(*sizes).collect()
-        dim = {ANY_DIM: None, COMMONEST_DIM: _commonest_dim(counts)}.get(dim, dim)
-        files = _numbered(parsed.drop("file_name"), _blocks(counts, dim), dim)
+    is_bad = f"NOT dim <=> {dim}" if isinstance(dim, int) else "dim IS NULL"
+    parsed = parse_points(lines).withColumn("line", F.expr(f"if({is_bad}, line, NULL)"))
+    with cached(parsed):
+        if not isinstance(dim, int):
+            dim = None if dim == ANY_DIM else _commonest_dim(parsed)
+        files = _numbered(parsed, dim)
         if strict and files.n_rejected:
             first = files.rejected.orderBy("file_name", "line_no").first()
             raise BadLinesError(first.file_name, first.line, first.reason)
         yield files
 
 
-def _numbered(parsed: DataFrame, blocks: list[_Block], dim: int | None) -> PointFiles:
-    schema = "file_path STRING, block_start LONG, file_name STRING, _to_line LONG, _to_id LONG"
-    shifts = broadcast_if_small(local_table(parsed.sparkSession, _shifts(blocks), schema), len(blocks))
-    is_good = F.col("reason").isNull() if dim is None else F.col("dim").eqNullSafe(dim)
-    line_no = (F.col("_seq") + F.col("_to_line")).alias("line_no")
-    points = (
-        parsed.where(is_good)
-        .withColumn("_good_seq", F.monotonically_increasing_id())
-        .join(shifts, _BLOCK)
-        .select(
-            (F.col("_good_seq") + F.col("_to_id")).alias("id"),
-            "point" if dim is None else as_point(F.col("point"), dim),
-            "dim",
-            "file_name",
-            line_no,
-        )
-    )
-    # A line that parsed is not cached as text, so its numbers stand in for it.
-    text = F.coalesce("line", F.array_join(F.col("point").cast("array<string>"), ","))
-    reason = F.coalesce("reason", F.lit("wrong_dim"))
-    rejected = (
-        parsed.where(~is_good)
-        .join(shifts, _BLOCK)
-        .select("file_name", line_no, text.alias("line"), reason.alias("reason"))
-    )
-    n_points = sum(block.good for block in blocks)
-    return PointFiles(points, rejected, n_points, sum(block.lines for block in blocks) - n_points)
-
-
 def read_points(
     spark: SparkSession, path: str, dim: int | str = COMMONEST_DIM, strict: bool = True
 ) -> DataFrame:
     """The point table of a text file or a folder of them."""
     with open_points(spark, path, dim, strict) as files:
         return materialize(files.points.select("id", "point"))
+
+
+def _commonest_dim(parsed: DataFrame) -> int:
+    lines = parsed.where("dim IS NOT NULL").groupBy("dim").count()
+    commonest = lines.orderBy(F.desc("count"), "dim").first()
+    return commonest.dim if commonest else 1
+
+
+def _block_shifts(parsed: DataFrame, is_good: str) -> DataFrame:
+    """Per block, what turns a task's running numbers into line numbers and into point ids.
+
+    The running sums share one partition, whose rows are as many as the splits of the scan.
+    """
+    in_file = "length(file_path), file_path, block_start"
+    task_start = f"shiftleft(shiftright(first_seq, {ROW_BITS}), {ROW_BITS})"
+    lines_so_far = f"sum(lines) OVER (PARTITION BY file_name ORDER BY {in_file})"
+    good_so_far = f"sum(good) OVER (ORDER BY file_name, {in_file})"
+    good_in_task = f"sum(good) OVER (PARTITION BY {task_start} ORDER BY first_seq)"
+    sizes = "count(*) AS lines", f"count_if({is_good}) AS good", "min(_seq) AS first_seq"
+    return (
+        parsed.groupBy("file_name", *_BLOCK)
+        .agg(*map(F.expr, sizes))
+        .coalesce(1)
+        .selectExpr(
+            "file_name",
+            *_BLOCK,
+            f"{lines_so_far} - lines - first_seq AS _to_line",
+            f"{good_so_far} - {good_in_task} - {task_start} AS _to_id",
+            "sum(good) OVER () AS n_points",
+            "sum(lines - good) OVER () AS n_rejected",
+        )
+    )
+
+
+def _numbered(parsed: DataFrame, dim: int | None) -> PointFiles:
+    is_good = "dim IS NOT NULL" if dim is None else f"dim <=> {dim}"
+    blocks, n_blocks = settle(_block_shifts(parsed, is_good))
+    shifts = broadcast_if_small(blocks, n_blocks)
+    point = "point" if dim is None else as_point(F.col("point"), dim)
+    line_no = "_seq + _to_line AS line_no"
+    good = parsed.where(is_good).drop("file_name")
+    points = (
+        good.withColumn("_good_seq", F.monotonically_increasing_id())
+        .join(shifts, _BLOCK)
+        .select(F.expr("_good_seq + _to_id AS id"), point, "dim", "file_name", F.expr(line_no))
+    )
+    # A line that parsed may not have been cached as text, and its numbers then stand in for it.
+    text = "coalesce(line, array_join(CAST(point AS ARRAY<STRING>), ',')) AS line"
+    rejected = (
+        parsed.where(f"NOT ({is_good})")
+        .drop("file_name")
+        .join(shifts, _BLOCK)
+        .selectExpr("file_name", line_no, text, "coalesce(reason, 'wrong_dim') AS reason")
+    )
+    n_points, n_rejected = blocks.select("n_points", "n_rejected").first() or (0, 0)
+    if not n_rejected:
+        rejected = rejected.limit(0)
+    return PointFiles(points, good.select(point), rejected, n_points, n_rejected)

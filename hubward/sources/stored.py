@@ -5,9 +5,10 @@ beside it. Nothing is overwritten, so readers keep a whole table while the next
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,59 +18,65 @@ _SCHEMA = ".schema.json"
 _FULL, _PART = "full", "part"
 # An upserted table is written out in full again once it is made of this many folders.
 _MOST_PARTS = 16
+_COMBINED = {"sum": "nvl({}, 0) + nvl({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
-def _version(name: str) -> int:
-    return int(name.rsplit("-", 2)[0].removeprefix("v"))
+class _Write(NamedTuple):
+    version: int
+    kind: str
+    folder: str
 
-
-def _is_full(name: str) -> bool:
-    return name.rsplit("-", 2)[1] == _FULL
+    @classmethod
+    def named(cls, folder: str) -> Self:
+        version, kind, _ = folder.removeprefix("v").rsplit("-", 2)
+        return cls(int(version), kind, folder)
 
 
 class StoredTable:
     """A table that is replaced, appended to or, if it has a ``key``, upserted.
 
     ``version`` is the caller's delivery number and defaults to the next free one. Writing a
-    version again changes nothing, which makes replays safe. There is one writer at a time.
+    version again changes nothing, which makes replays safe. There is one writer at a time, and
+    an object sees the table as it was when opened, with its own writes.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self._spark = spark
         self._folder = OwnedNames(spark, path)
         self._key = list(key)
+        markers = (name for name in self._folder.names() if name.endswith(_SCHEMA))
+        self._writes = sorted(_Write.named(name.removesuffix(_SCHEMA)) for name in markers)
+        self._schema = None
+        if self._writes:
+            text = self._folder.read_text(self._writes[-1].folder + _SCHEMA)
+            self._schema = StructType.fromJson(json.loads(text))
 
     def versions(self) -> list[int]:
-        return [_version(name) for name in self._complete()]
+        return [write.version for write in self._writes]
 
     def read(self, before: int | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The current rows, or those before a version. Unwritten, it is empty with ``schema``."""
-        names = self._current(before)
-        rows = self._scan(names, schema)
-        if not self._key or len(names) < 2:
-            return rows
-        version = F.regexp_extract("_metadata.file_path", r"/v(-?\d+)-[^/]+/[^/]+$", 1).cast("long")
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
-        return (
-            rows.withColumn("_version", version)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_version", "_age")
-        )
+        writes = self._current(before)
+        rows = self._scan(writes, schema)
+        if not self._key or len(writes) < 2:
+            return rows.drop("_version")
+        columns = [name for name in rows.columns if name != "_version"]
+        newest = (F.max_by(c, "_version").alias(c) for c in columns if c not in self._key)
+        return rows.groupBy(*self._key).agg(F.max("_version"), *newest).select(*columns)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that were written as one version."""
-        return self._scan([name for name in self._complete() if _version(name) == version])
+        return self._scan([w for w in self._writes if w.version == version]).drop("_version")
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> "StoredTable":
+    ) -> Self:
         return self._write(rows, _FULL, version, partition_by)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, version: int | None = None) -> Self:
         return self._write(rows, _PART, version)
 
-    def upsert(self, changed: DataFrame, version: int | None = None) -> "StoredTable":
+    def upsert(self, changed: DataFrame, version: int | None = None) -> Self:
         """Insert rows with new keys and update the others. Mostly only ``changed`` is written."""
         if not self._key:
             raise ValueError("an upsert needs a table with a key")
@@ -78,15 +85,33 @@ class StoredTable:
         unchanged = self.read().join(changed, self._key, "left_anti")
         return self.replace(changed.unionByName(unchanged), version)
 
+    def accumulate(
+        self, rows: DataFrame, combine: Mapping[str, str], version: int | None = None
+    ) -> Self:
+        """Upsert the keys of ``rows``, with their figures combined with the stored ones.
+
+        ``combine`` names the aggregate of each figure: ``sum``, ``min`` or ``max``.
+        """
+        rows = rows.select(*self._key, *combine, F.expr("bigint(NULL) AS _version"))
+        totals = [F.expr("count_if(_version IS NULL) AS _arrivals")]
+        for name, total in combine.items():
+            arrived = f"{total}(`{name}`) FILTER (WHERE _version IS NULL)"
+            both = _COMBINED[total].format(arrived, f"max_by(`{name}`, _version)")
+            totals.append(F.expr(f"{both} AS `{name}`"))
+        stored = self._scan(self._current(), rows.schema)
+        merged = rows.unionByName(stored).groupBy(*self._key).agg(*totals)
+        return self.upsert(merged.where("_arrivals > 0").drop("_arrivals"), version)
+
     def drop_superseded(self) -> None:
         """Remove what this object wrote, unless the last two versions still need it."""
-        if versions := self.versions():
-            needed = {*self._current(), *self._current(before=versions[-1])}
-            self._folder.remove_owned(keep=needed, suffixes=(_SCHEMA, ""))
+        if self._writes:
+            needed = *self._current(), *self._current(before=self._writes[-1].version)
+            removed = self._folder.remove_owned({w.folder for w in needed}, (_SCHEMA, ""))
+            self._writes = [write for write in self._writes if write.folder not in removed]
 
     def _write(
         self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
-    ) -> "StoredTable":
+    ) -> Self:
         versions = self.versions()
         if version is None:
             version = max(versions, default=0) + 1
@@ -94,29 +119,26 @@ class StoredTable:
             return self
         if versions and version < versions[-1]:
             raise ValueError(f"version {version} is older than the stored version {versions[-1]}")
-        name = self._folder.new_name(f"v{version:06d}-{kind}")
-        rows.write.partitionBy(*partition_by).parquet(self._path(name))
-        self._folder.write_text(name + _SCHEMA, rows.schema.json())
+        if self._key:
+            rows = rows.selectExpr("*", f"{version}L AS _version")
+        folder = self._folder.new_name(f"v{version:06d}-{kind}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self._folder.path}/{folder}")
+        self._folder.write_text(folder + _SCHEMA, rows.schema.json())
+        self._schema = rows.schema
+        self._writes = [*self._writes, _Write(version, kind, folder)]
         return self
 
-    def _scan(self, names: list[str], schema: StructType | str | None = None) -> DataFrame:
-        if names:
-            schema = StructType.fromJson(json.loads(self._folder.read_text(names[-1] + _SCHEMA)))
-        elif schema is None:
+    def _scan(self, writes: list[_Write], schema: StructType | str | None = None) -> DataFrame:
+        schema = self._schema or schema
+        if schema is None:
             raise FileNotFoundError(f"no complete table in {self._folder.path}")
-        return self._spark.read.schema(schema).parquet(*(self._path(name) for name in names))
-
-    def _path(self, name: str) -> str:
-        return f"{self._folder.path}/{name}"
-
-    def _complete(self) -> list[str]:
-        markers = (name for name in self._folder.names() if name.endswith(_SCHEMA))
-        return sorted((name.removesuffix(_SCHEMA) for name in markers), key=_version)
+        paths = (f"{self._folder.path}/{write.folder}" for write in writes)
+        return self._spark.read.schema(schema).parquet(*paths)
 
-    def _current(self, before: int | None = None) -> list[str]:
-        names = [name for name in self._complete() if before is None or _version(name) < before]
-        last_full = max((i for i, name in enumerate(names) if _is_full(name)), default=0)
-        return names[last_full:]
+    def _current(self, before: int | None = None) -> list[_Write]:
+        writes = [write for write in self._writes if before is None or write.version < before]
+        last_full = max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0)
+        return writes[last_full:]
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -12,18 +12,20 @@ _FILE = "file"
 _NAME_PREFIX = "f-"
 
 
-def write_text_files(lines: DataFrame, path: str, parts: int | None = None) -> str:
-    """Write ``line`` to one logical file per ``file_name``, in ``line_id`` order."""
-    folder = F.concat(F.lit(_NAME_PREFIX), F.url_encode("file_name"))
-    named = lines.select(folder.alias(_FILE), "line_id", "line")
-    sizing = [parts] if parts else []
-    (
-        named.repartitionByRange(*sizing, _FILE, "line_id")
-        .sortWithinPartitions(_FILE, "line_id")
-        .drop("line_id")
-        .write.partitionBy(_FILE)
-        .text(path)
-    )
+def write_text_files(
+    lines: DataFrame, path: str, in_order: bool = True, parts: int | None = None
+) -> str:
+    """Write ``line`` to one logical file per ``file_name``.
+
+    Putting the lines ``in_order`` of their ``line_id`` takes a shuffle, into so many ``parts``.
+    """
+    folder = F.expr(f"concat('{_NAME_PREFIX}', url_encode(file_name)) AS {_FILE}")
+    named = lines.select(folder, "line_id", "line")
+    if in_order:
+        sizing = [parts] if parts else []
+        named = named.repartitionByRange(*sizing, _FILE, "line_id")
+        named = named.sortWithinPartitions(_FILE, "line_id")
+    named.drop("line_id").write.partitionBy(_FILE).text(path)
     return path
 
 

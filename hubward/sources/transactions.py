@@ -1,42 +1,62 @@
 """Transaction text files."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hubward.errors import BadLinesError
 from hubward.functions.parsing import parse_transactions
-from hubward.sources.stored import StoredTable
+from hubward.sources.folders import materialize
 from hubward.sources.text import read_lines
 
+COLUMNS = ("file_name", "product_id", "quantity", "customer_id", "country")
+_BAD_LINE = ("file_name", "line", "reason")
 
-def good_transactions(parsed: DataFrame) -> DataFrame:
-    columns = "file_name", "product_id", "quantity", "customer_id", "country"
-    return parsed.where("reason IS NULL").select(*columns)
 
+@dataclass(frozen=True)
+class SiftedLines:
+    rows: DataFrame
+    rejected: DataFrame  # file_name, line, reason
+    n_lines: int  # good and bad, wanted or not
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").select("file_name", "line", "reason")
+
+def good_transactions(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NULL").select(*COLUMNS)
 
 
-class TransactionFiles:
-    """The typed ``rows`` of a file or a folder. A ``strict`` read refuses any bad line."""
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NOT NULL").select(*_BAD_LINE)
 
-    def __init__(
-        self, spark: SparkSession, path: str, strict: bool = False, line_sep: str | None = None
-    ):
-        self._parsed = parse_transactions(read_lines(spark, path, line_sep))
-        if strict and (bad := bad_lines(self._parsed).first()):
-            raise BadLinesError(*bad)
-        self.rows = good_transactions(self._parsed)
 
-    def quarantine(self, path: str) -> int:
-        """Store the bad lines with their reasons. Returns the number of all lines, good or bad."""
-        lines = Observation()
-        counted = self._parsed.observe(lines, F.count("*").alias("count"))
-        StoredTable(counted.sparkSession, path).replace(bad_lines(counted))
-        return lines.get["count"]
+def _refuse_any(rejected: DataFrame) -> None:
+    if bad := rejected.first():
+        raise BadLinesError(*bad)
 
 
 def read_transactions(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """``file_name``, ``product_id``, ``quantity``, ``customer_id`` and ``country`` of each line."""
-    return TransactionFiles(spark, path, strict).rows
+    """The typed rows of a file or a folder. A ``strict`` read refuses any bad line."""
+    parsed = parse_transactions(read_lines(spark, path))
+    if strict:
+        _refuse_any(bad_lines(parsed))
+    return good_transactions(parsed)
+
+
+def sift_lines(
+    lines: DataFrame,
+    strict: bool = False,
+    wanted: Column | None = None,
+    columns: Sequence[str] = COLUMNS,
+) -> SiftedLines:
+    """Parse lines once, and keep the bad ones and some ``columns`` of the ``wanted`` good ones."""
+    seen = Observation()
+    parsed = parse_transactions(lines).observe(seen, F.expr("count(*) AS n_lines"))
+    if wanted is not None:
+        parsed = parsed.where(F.col("reason").isNotNull() | wanted)
+    fault = f"if(reason IS NULL, NULL, struct({', '.join(_BAD_LINE)})) AS _fault"
+    kept = materialize(parsed.selectExpr(*columns, fault))
+    rejected = kept.where("_fault IS NOT NULL").select("_fault.*")
+    if strict:
+        _refuse_any(rejected)
+    return SiftedLines(kept.where("_fault IS NULL").drop("_fault"), rejected, seen.get["n_lines"])

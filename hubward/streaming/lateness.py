@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 def split_late(rows: DataFrame, event_time: str, max_hours: int) -> tuple[DataFrame, DataFrame]:
     """The rows received within ``max_hours`` of their event, and the others with a ``reason``."""
-    deadline = F.col(event_time) + F.make_dt_interval(hours=F.lit(max_hours))
-    reason = F.when(F.col(event_time).isNull(), "undated").when(F.col("received_at") > deadline, "late")
-    return rows.where(reason.isNull()), rows.withColumn("reason", reason).where("reason IS NOT NULL")
+    reason = f"""
+        CASE WHEN `{event_time}` IS NULL THEN 'undated'
+             WHEN received_at > `{event_time}` + INTERVAL {max_hours} HOURS THEN 'late' END"""
+    judged = rows.withColumn("reason", F.expr(reason))
+    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.operators.assign import Centers, assign, prepare
-from hubward.operators.balls import ball_join
+from hubward.operators.balls import BallIndex
 from hubward.operators.comparison import PLAN, Plans
 from hubward.operators.points import invalid_points, per_position, valid_points, weighted
 from hubward.streaming.lateness import split_late
@@ -58,7 +58,7 @@ def track_center_load(
         dated,
         load,
         "measured_date DATE, center_id BIGINT, n_points BIGINT, n_far BIGINT, max_dist DOUBLE",
-        {"n_points": F.sum, "n_far": F.sum, "max_dist": F.max},
+        {"n_points": "sum", "n_far": "sum", "max_dist": "max"},
     )
     return job
 
@@ -67,14 +67,11 @@ def track_ball_weights(
     job: StreamJob, points: DataFrame, centers: DataFrame, radius: float, event_time: str
 ) -> StreamJob:
     """Keep every center's ``n_points``, ``ball_weight`` and ``last_seen`` in ``ball_weights``."""
-    figures = [
-        F.count("*").alias("n_points"),
-        F.sum("weight").alias("ball_weight"),
-        F.max(event_time).alias("last_seen"),
-    ]
+    balls = BallIndex(centers.select("center_id", "center"), radius)
+    figures = "count(*) AS n_points", "sum(weight) AS ball_weight", "max(seen) AS last_seen"
 
     def demand(delivered: DataFrame) -> DataFrame:
-        return ball_join(per_position(delivered, figures), centers.select("center_id", "center"), radius)
+        return balls.pairs(per_position(delivered, figures))
 
     zero, never = F.lit(0).cast("long"), F.lit(None).cast(points.schema[event_time].dataType)
     empty = centers.select("center_id").withColumns(
@@ -82,10 +79,10 @@ def track_ball_weights(
     )
     job.accumulate(
         "ball_weights",
-        weighted(points).select("point", "weight", event_time),
+        weighted(points).select("point", "weight", F.col(event_time).alias("seen")),
         demand,
         empty.schema,
-        {"n_points": F.sum, "ball_weight": F.sum, "last_seen": F.max},
+        {"n_points": "sum", "ball_weight": "sum", "last_seen": "max"},
         start=empty,
     )
     return job
@@ -94,7 +91,7 @@ def track_ball_weights(
 def track_objectives(
     job: StreamJob, points: DataFrame, centers: DataFrame, by: Sequence[str], z: int
 ) -> StreamJob:
-    """Keep the exact ``objectives`` of several plans, from each one's ``z + 1`` longest distances."""
+    """Keep the exact ``objectives`` of plans, from each one's ``z + 1`` longest distances."""
     plans = Plans(centers, by)
     wanted = plans.table.withColumn("z", F.lit(z))
     state_schema = f"id BIGINT, {PLAN} INT, dist DOUBLE, place INT"
@@ -114,5 +111,6 @@ def track_objectives(
         n_points = delivered.count() + (earlier.n_points if earlier else 0)
         objectives.replace(scores(n_points).coalesce(1), number)
 
-    job.for_each_delivery("objectives", points.select("id", "point"), rescore, [longest, objectives])
+    stream = points.select("id", "point")
+    job.for_each_delivery("objectives", stream, rescore, [longest, objectives])
     return job

@@ -1,6 +1,7 @@
 """Feed stored history to a streaming job in several deliveries, as a backfill does."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ def _files_per_delivery(written: DataFrame, deliveries: int) -> int:
     return max(1, math.ceil(len(written.inputFiles()) / deliveries))
 
 
-def replay_rows(table: DataFrame, path: str, deliveries: int) -> DataFrame:
-    """Write a table to ``path``, split by the part of the year of ``received_at``, and stream it."""
-    spark = table.sparkSession
-    season = F.floor((F.month("received_at") - 1) * deliveries / 12)
-    table.withColumn("delivery", season).write.partitionBy("delivery").parquet(path)
-    written = spark.read.schema(table.schema).parquet(path)
+def replay_rows(table: DataFrame, columns: Sequence[str], path: str, deliveries: int) -> DataFrame:
+    """Write some columns to ``path``, split by the season of ``received_at``, and stream them."""
+    spark, schema = table.sparkSession, table.select(*columns).schema
+    season = F.expr(f"(month(received_at) - 1) * {deliveries} DIV 12 AS delivery")
+    table.select(*columns, season).write.partitionBy("delivery").parquet(path)
+    written = spark.read.schema(schema).parquet(path)
     return (
-        spark.readStream.schema(table.schema)
+        spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", _files_per_delivery(written, deliveries))
         .parquet(path)

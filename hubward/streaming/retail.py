@@ -4,33 +4,43 @@ A pair may come again at any time, so the pairs seen are kept in Spark's state s
 key includes the customer, which spreads a best seller over all partitions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.functions.parsing import parse_transactions
+from hubward.operators.grouped import drop_nearby_repeats
 from hubward.operators.popularity import (
     filter_sales,
     identified,
     popularity_from_pairs,
-    product_customers,
+    project_pairs,
     purchases_by_country,
     top_products,
 )
+from hubward.settings import HOT_KEY_ROWS
 from hubward.sources.transactions import bad_lines, good_transactions
 from hubward.streaming.lateness import split_late
 from hubward.streaming.runner import StreamJob
 
 
+def _new_pairs(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each pair once. Tasks drop their own repeats first, which a stream's distinct does not."""
+    pairs = project_pairs(transactions, by)
+    return drop_nearby_repeats(pairs, HOT_KEY_ROWS.of(pairs)).distinct()
+
+
 def emit_new_pairs(job: StreamJob, transactions: DataFrame) -> StreamJob:
     """Append each product-customer pair to ``pairs`` when it first shows up."""
-    job.append("pairs", product_customers(transactions))
+    job.append("pairs", _new_pairs(transactions))
     return job
 
 
 def track_popularity(job: StreamJob, lines: DataFrame, country: str) -> StreamJob:
     """Keep one country's ``popularity`` current from raw lines. Bad ones go to ``quarantine``."""
     parsed = parse_transactions(lines)
-    pairs = product_customers(filter_sales(good_transactions(parsed), country))
+    pairs = _new_pairs(filter_sales(good_transactions(parsed), country))
     job.append("quarantine", bad_lines(parsed))
     job.upsert("popularity", popularity_from_pairs(pairs), key=["product_id"])
     return job
@@ -39,7 +49,7 @@ def track_popularity(job: StreamJob, lines: DataFrame, country: str) -> StreamJo
 def track_daily_popularity(job: StreamJob, transactions: DataFrame, max_hours: int) -> StreamJob:
     """Keep ``daily_popularity`` by ``sale_date``. Late and undated rows go to ``set_aside``."""
     timely, set_aside = split_late(identified(transactions), "sold_at", max_hours)
-    pairs = product_customers(timely.withColumn("sale_date", F.to_date("sold_at")), ["sale_date"])
+    pairs = _new_pairs(timely.withColumn("sale_date", F.to_date("sold_at")), ["sale_date"])
     counts = popularity_from_pairs(pairs, ["sale_date"])
     job.append("set_aside", set_aside)
     job.upsert("daily_popularity", counts, key=["sale_date", "product_id"])
@@ -51,7 +61,7 @@ def track_top_products(job: StreamJob, transactions: DataFrame, h: int) -> Strea
 
     Counts only rise, so the next board is found among the last one and the changed products.
     """
-    pairs = product_customers(purchases_by_country(transactions), ["country"])
+    pairs = _new_pairs(purchases_by_country(transactions), ["country"])
     counts = popularity_from_pairs(pairs, ["country"])
     schema = counts.select("country", F.lit(1).alias("place"), "product_id", "popularity").schema
     board = job.table("board", schema)

@@ -2,8 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,6 +15,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -64,7 +64,7 @@ class StreamJob:
         stream: DataFrame,
         measure: Callable[[DataFrame], DataFrame],
         schema: StructType | str,
-        combine: Mapping[str, Callable[[str], Column]],
+        combine: Mapping[str, str],
         start: DataFrame | None = None,
     ) -> None:
         """Fold what ``measure`` makes of each delivery into a stored table.
@@ -77,12 +77,7 @@ class StreamJob:
         table = self.table(name, schema, key, start)
 
         def fold(rows: DataFrame, number: int) -> None:
-            arrived = measure(rows).select(*columns, F.lit(True).alias("_changed"))
-            stored = table.read(before=number, schema=schema).withColumn("_changed", F.lit(False))
-            totals = [total(figure).alias(figure) for figure, total in combine.items()]
-            merged = arrived.unionByName(stored).groupBy(*key)
-            changed = merged.agg(*totals, F.max("_changed").alias("_changed")).where("_changed")
-            table.upsert(changed.select(*columns), number)
+            table.accumulate(measure(rows), combine, number)
 
         self.for_each_delivery(name, stream, fold, [table])
 

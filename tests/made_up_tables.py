@@ -76,7 +76,9 @@ class Maker(random.Random):
         if self.random() < 0.3:
             return [self.choice([0.0, -0.0])] + [0.0] * 6
         spread = self.choice([4, 4, 4, 40])
-        return [self.randrange(6) * 300.0 * (i == 0) + round(self.gauss(0, spread)) for i in range(7)]
+        return [
+            self.randrange(6) * 300.0 * (i == 0) + round(self.gauss(0, spread)) for i in range(7)
+        ]
 
     def position(self, city):
         if self.random() < 0.15:
@@ -119,7 +121,8 @@ class Maker(random.Random):
     def pickup(self, pickup_id):
         city = self.maybe(self.hot(1, [-3, 2, 3, 4]))
         point, weight = self.spoil(self.position(city)), self.maybe(self.randint(-1, 6))
-        return pickup_id, city, self.maybe(self.hot(7, range(200))), point, weight, *self.times()[:2]
+        driver_id = self.maybe(self.hot(7, range(200)))
+        return pickup_id, city, driver_id, point, weight, *self.times()[:2]
 
     def tables(self):
         retail = [self.retail_row() for _ in range(1500)]
@@ -127,7 +130,8 @@ class Maker(random.Random):
         plans = ["live"] * 7 + ["proposed"] * 5 + ["Live", "live ", "", None] + ["dense"] * 30
         centers = [(i, name, self.spoil(self.reading())) for i, name in zip(self.ids(46), plans)]
         cities = [self.maybe(self.hot(1, [-3, 2, 9])) for _ in range(120)]
-        requests = [(h, c) for h in (0, 3, 10**9, -1, None) for c in ("aLL", "ÉLMARRA", "", "x", None)]
+        asked = "aLL", "ÉLMARRA", "", "x", None
+        requests = [(h, country) for h in (0, 3, 10**9, -1, None) for country in asked]
         vectors = [self.spoil([self.randint(0, 2) / 3 for _ in range(64)]) for _ in range(40)]
         return {
             "retail_rows": retail + retail[:100],
@@ -139,7 +143,9 @@ class Maker(random.Random):
             "location_text": self.lines(
                 [self.point_line(self.position(self.randrange(8))) for _ in range(400)]
             ),
-            "feature_points": [(i, self.spoil(self.reading()), *self.times()) for i in self.ids(4500)],
+            "feature_points": [
+                (i, self.spoil(self.reading()), *self.times()) for i in self.ids(4500)
+            ],
             "plan_centers": [*centers, (10**6, "live", centers[0][2]), (10**6 + 1, "void", [])],
             "pickups": [self.pickup(i) for i in self.ids(1500)],
             "sites": [(i, c, self.spoil(self.position(c))) for i, c in zip(self.ids(120), cities)],

@@ -62,7 +62,7 @@ def point_table(spark, points, partitions=3, **columns):
     """A point table with weights, and any further BIGINT columns."""
     values = [points.ids.tolist(), points.xs.tolist(), points.weights.tolist()]
     values += [list(column) for column in columns.values()]
-    schema = ", ".join(["id LONG, point ARRAY<DOUBLE>, weight LONG", *(f"{c} LONG" for c in columns)])
+    schema = "id LONG, point ARRAY<DOUBLE>, weight LONG" + "".join(f", {c} LONG" for c in columns)
     table = local_table(spark, zip(*values, strict=True), schema).coalesce(partitions)
     return valid_points(table, points.xs.shape[1])
 

@@ -56,8 +56,8 @@ def test_plan_objectives(spark, centers):
     plan_of = np.arange(len(centers)) % 5 // 4
     tables = point_table(spark, POINTS), center_table(spark, centers, plan=plan_of.tolist())
     expected = [
-        (plan, z, (plan_of == plan).sum(), brute.objective(POINTS.xs, centers.xs[plan_of == plan], z))
-        for plan in (0, 1)
+        (plan, z, len(own), brute.objective(POINTS.xs, own.xs, z))
+        for plan, own in enumerate([centers[plan_of == 0], centers[plan_of == 1]])
         for z in (0, 7, 499, 500)
     ]
     assert_rows(plan_objectives(*tables, ["plan"], [0, 7, 499, 500]), expected)

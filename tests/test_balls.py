@@ -18,7 +18,7 @@ BETWEEN = brute.pair_distances(SITES.xs, POINTS.xs)
 @pytest.fixture(params=["roomy", "crowded"])
 def any_density(request, limits):
     if request.param == "crowded":
-        limits(TILE_ROWS=25, HOT_KEY_ROWS=25, TASK_VALUES=600)
+        limits(TILE_ROWS=25, SEARCH_ROWS=25, HOT_KEY_ROWS=25, TASK_VALUES=600)
 
 
 @pytest.mark.usefixtures("any_density")
@@ -83,7 +83,8 @@ def test_radius_net(spark):
 
 @pytest.mark.parametrize("radius", [1e-200, 0.1, 1e200, float("inf")])
 def test_extreme_coordinates_and_radii(spark, radius):
-    xs = [0.0, 1e-170, 0.1, 0.2, 0.30000000000000004, 2.0**53, 2.0**53 + 2, 1e300, 1.7e308, -1.7e308]
+    xs = [0.0, 1e-170, 0.1, 0.2, 0.30000000000000004, 2.0**53, 2.0**53 + 2]
+    xs += [1e300, 1.7e308, -1.7e308]
     points = Points.of((i, [x, -0.0, 1.0]) for i, x in enumerate(xs * 2))
     inside = brute.pair_distances(points.xs, points.xs) <= radius
     table = point_table(spark, points)

@@ -36,7 +36,9 @@ def groups_of(points):
     ("z", "final_guess", "num_guesses", "ids", "squared_objective"),
     [(3, 0.05, 1, [0, 4, 8], 0.02), (1, 0.8, 5, [0, 4, 8], 2.44), (0, 1.6, 6, [0], 18)],
 )
-def test_three_close_clusters(spark, known_rows, z, final_guess, num_guesses, ids, squared_objective):
+def test_three_close_clusters(
+    spark, known_rows, z, final_guess, num_guesses, ids, squared_objective
+):
     points = point_table(spark, CLOSE)
     centers = kcenter(points, 3, z, known_rows=known_rows)
     expected = [(pos, i, 0.05, final_guess, num_guesses) for pos, i in enumerate(ids)]
@@ -109,7 +111,7 @@ def test_large_groups_are_solved_exactly(spark, limits, dim, alpha):
 
 
 def test_crowded_table_is_solved_exactly(spark, limits):
-    limits(TILE_ROWS=150)
+    limits(TILE_ROWS=150, SEARCH_ROWS=150)
     points = scattered(7, 800, step=0.125)
     expected = brute.center_rows(*brute.solve(points, 2, 30))
     assert_rows(kcenter(point_table(spark, points), 2, 30), expected)
@@ -125,7 +127,8 @@ def test_large_coreset_is_solved_in_pick_order(spark, limits):
 def test_layout_does_not_change_the_centers(spark):
     table = point_table(spark, scattered(9, 500, dim=4))
     expected = rows_of(kcenter_two_round(table, 3, 5, 4))
-    assert_rows(kcenter_two_round(table.repartition(7).sortWithinPartitions("point"), 3, 5, 4), expected)
+    reordered = table.repartition(7).sortWithinPartitions("point")
+    assert_rows(kcenter_two_round(reordered, 3, 5, 4), expected)
 
 
 def test_summary_stays_small_and_close_while_the_points_drift(spark, limits):

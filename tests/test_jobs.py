@@ -96,7 +96,8 @@ def test_two_round_command(spark, tmp_path, capsys):
     assert float(facts["final guess"]) == pytest.approx(0.781025)
     assert {f"{phase} seconds" for phase in ("reading", "coreset", "solving", "scoring")} < {*facts}
     assert_rows(stored(spark, tmp_path / "out/centers").select("center_id"), [(0,), (5,), (9,)])
-    assert_rows(stored(spark, tmp_path / "out/quarantine"), [("points.txt", 16, "1,NaN", "not_finite")])
+    quarantine = stored(spark, tmp_path / "out/quarantine")
+    assert_rows(quarantine, [("points.txt", 16, "1,NaN", "not_finite")])
     with pytest.raises(SystemExit):
         main(["two-round", path, "3", "2", "1", "--strict"])
     assert "not_finite" in capsys.readouterr().err
@@ -135,7 +136,8 @@ def test_reloading_transactions_doubles_nothing(spark, tmp_path):
     for _ in range(2):
         rows = ingest.load_transactions(spark, str(tmp_path / "sales.csv"), str(tmp_path / "out"))
         assert rows.count() == 9
-        assert_rows(stored(spark, tmp_path / "out/quarantine"), [("sales.csv", "cut,short", "short")])
+        quarantine = stored(spark, tmp_path / "out/quarantine")
+        assert_rows(quarantine, [("sales.csv", "cut,short", "short")])
 
 
 def test_shards_and_quarantine_make_up_the_input(spark, tmp_path):
@@ -158,7 +160,8 @@ def test_refreshing_a_country_leaves_the_others_alone(spark, tmp_path):
 
 def test_refused_requests_get_a_reason(spark):
     rows = [(1, 0, ""), (2, -1, "x"), (3, None, "x"), (4, 5, None)]
-    refused = refused_requests(local_table(spark, rows, "request_id INT, top_h INT, country STRING"))
+    requests = local_table(spark, rows, "request_id INT, top_h INT, country STRING")
+    refused = refused_requests(requests)
     expected = [(2, "negative_top_h"), (3, "no_top_h"), (4, "no_country")]
     assert_rows(refused.select("request_id", "reason"), expected)
 

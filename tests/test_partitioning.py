@@ -52,8 +52,8 @@ def test_short_top_lists_are_cut_before_the_shuffle(skewed):
 
 def test_order_statistics_are_exact(spark):
     rng = random.Random(0)
-    values = [0.0] * 50 + [1.5] * 400 + [1 + i * 2.0**-52 for i in range(30)] + [float("inf"), 1e-300]
-    values += [rng.lognormvariate(0, 3) for _ in range(700)]
+    values = [0.0] * 50 + [1.5] * 400 + [1 + i * 2.0**-52 for i in range(30)]
+    values += [float("inf"), 1e-300] + [rng.lognormvariate(0, 3) for _ in range(700)]
     statistics = OrderStatistics(local_table(spark, zip(values), "x DOUBLE"), "x")
     ranks = [1, 2, 300, 500, *range(735, 775, 5), len(values) - 50, len(values)]
     falling = sorted(values, reverse=True)
@@ -75,13 +75,14 @@ def test_salted_sides_meet_exactly_once_in_bounded_parts(skewed):
 def test_lookup_join_equals_a_plain_join(spark, skewed, limits, how):
     limits(HOT_KEY_ROWS=45, COLLECT_VALUES=1)
     names = local_table(spark, [(0, "hot"), (3, "cold"), (99, "unused")], "key LONG, name STRING")
-    assert_rows(lookup_join(skewed, names, ["key"], how, 3), skewed.join(names, "key", how).collect())
+    expected = skewed.join(names, "key", how).collect()
+    assert_rows(lookup_join(skewed, names, ["key"], how, 3), expected)
 
 
 def test_groups_stay_whole_across_arrow_batches(spark, skewed):
     keyed = skewed.withColumn("name", F.when(F.col("key") != 3, F.col("key").cast("string")))
     kernel = Kernel(
-        lambda ids: (np.zeros(1, dtype=int), len(ids)), ["id"], ["name", "id"], "n LONG", ["id"]
+        lambda ids: (np.zeros(1, dtype=int), len(ids)), ["id"], ["name", "id"], "n LONG", True
     )
     expected = keyed.groupBy("name").agg(F.min("id"), F.count("*")).collect()
     for batch_rows in (1, 43):

@@ -38,7 +38,7 @@ def text_points(tables, source, dim):
 def job_rows(points, solution, z):
     centers, guesses = solution
     score = brute.objective(points.xs, centers.xs, z)
-    return [(i, center, len(points), *guesses, score) for i, center in enumerate(centers.xs.tolist())]
+    return [(i, xs, len(points), *guesses, score) for i, xs in enumerate(centers.xs.tolist())]
 
 
 def labels(points, centers, z):
@@ -100,8 +100,8 @@ def test_customer_segments(tables):
     )
     labeled = labels(points, brute.two_round(points, 5, 10, 16)[0], 10)
     expected = [
-        (customer, *features, segment, dist, is_outlier)
-        for features, (customer, segment, _, dist, is_outlier) in zip(points.xs, labeled, strict=True)
+        (customer, *xs, segment, dist, is_outlier)
+        for xs, (customer, segment, _, dist, is_outlier) in zip(points.xs, labeled, strict=True)
     ]
     assert_rows(tables.run(retail.customer_segments), expected)
 
@@ -143,7 +143,8 @@ def test_farthest_first_by_city(tables):
 
 def test_farthest_first_global(tables):
     picks, gaps = brute.traverse(readings(tables), 161)
-    assert_rows(tables.run(clustering.farthest_first_global), zip(itertools.count(), picks.ids, gaps))
+    expected = zip(itertools.count(), picks.ids, gaps)
+    assert_rows(tables.run(clustering.farthest_first_global), expected)
 
 
 def test_farthest_first_embeddings(tables):

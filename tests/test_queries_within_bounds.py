@@ -63,7 +63,8 @@ def test_approx_distance_quantiles(tables):
     points, centers = readings(tables), live_centers(tables)
     rows = tables.run(scoring.approx_distance_quantiles).collect()
     owner, dist = brute.nearest(points.xs, centers.xs)
-    assert_rows([r[:2] for r in rows], [(i, p) for i in {*centers.ids[owner]} for p in (50, 90, 99)])
+    keys = [(center_id, pct) for center_id in {*centers.ids[owner]} for pct in (50, 90, 99)]
+    assert_rows([row[:2] for row in rows], keys)
     for center_id, pct, n_points, estimate in rows:
         own = np.sort(dist[centers.ids[owner] == center_id])
         lowest = max(1, math.floor(n_points * (pct - 0.5) / 100))

@@ -50,8 +50,10 @@ def test_commonest_dimension_decides(spark, tmp_path):
 
 def test_strict_read_refuses_a_header(spark, tmp_path):
     path = tmp_path / "sales.csv"
-    path.write_text("no,product,text,quantity,date,price,customer,country\n1,A,x,+4,x,x,007,Italy\n")
-    assert_rows(read_transactions(spark, str(path), strict=False), [("sales.csv", "A", 4, 7, "Italy")])
+    header = "no,product,text,quantity,date,price,customer,country"
+    path.write_text(f"{header}\n1,A,x,+4,x,x,007,Italy\n")
+    rows = read_transactions(spark, str(path), strict=False)
+    assert_rows(rows, [("sales.csv", "A", 4, 7, "Italy")])
     with pytest.raises(BadLinesError, match="bad_quantity"):
         read_transactions(spark, str(path))
 
@@ -94,7 +96,9 @@ def test_only_what_this_run_wrote_is_removed(spark, tmp_path):
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert Path(scratch_folder(spark, "test")).parent == Path(root)
-    assert all(root in file for file in materialize(spark.range(3)).inputFiles())
+    before = set(Path(root).glob("*/rdd-*"))
+    assert materialize(spark.range(3)).count() == 3
+    assert len(set(Path(root).glob("*/rdd-*")) - before) == 1
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():

@@ -68,7 +68,9 @@ def test_popularity(spark, run_with_a_stop):
     texts = [["t,A,x,1,x,x,1,Italy", "t,A"], ["t,A,x,1,x,x,01,ITALY", "t,A,x,1,x,x,2,Italy"]]
     schema = "file_name STRING, line STRING"
     deliveries = [local_table(spark, (("f", line) for line in lines), schema) for lines in texts]
-    job = run_with_a_stop(lambda job, rows: retail.track_popularity(job, rows, "italy"), *deliveries)
+    job = run_with_a_stop(
+        lambda job, rows: retail.track_popularity(job, rows, "italy"), *deliveries
+    )
     assert_rows(job.read("popularity"), [("A", 2)])
     assert_rows(job.read("quarantine"), [("f", "t,A", "short")])
 
@@ -76,7 +78,8 @@ def test_popularity(spark, run_with_a_stop):
 def test_daily_popularity(run_with_a_stop, sales):
     job = run_with_a_stop(lambda job, rows: retail.track_daily_popularity(job, rows, 72), *sales)
     assert_rows(job.read("daily_popularity"), [(DAY.date(), "A", 1), (DAY.date(), "B", 1)])
-    assert_rows(job.read("set_aside").select("customer_id", "reason"), [(1, "undated"), (3, "late")])
+    set_aside = job.read("set_aside").select("customer_id", "reason")
+    assert_rows(set_aside, [(1, "undated"), (3, "late")])
 
 
 def test_overtaken_product_leaves_the_board(run_with_a_stop, sales):
@@ -88,7 +91,9 @@ def test_outlier_alerts(spark, run_with_a_stop, readings):
     centers = center_table(spark, CENTERS)
     first = readings[0].withColumn("point", F.expr("if(id = 1, array(1D), point)"))
     job = run_with_a_stop(
-        lambda job, rows: monitoring.raise_outlier_alerts(job, rows, 2, centers, 2), first, readings[1]
+        lambda job, rows: monitoring.raise_outlier_alerts(job, rows, 2, centers, 2),
+        first,
+        readings[1],
     )
     assert_rows(job.read("alerts"), [(2, 2, 4.0), (4, 1, 9.0)])
     assert_rows(job.read("quarantine").select("id", "reason"), [(1, "wrong_dim")])
