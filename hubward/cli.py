@@ -3,13 +3,18 @@
 import argparse
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hubward.errors import BadLinesError
 from hubward.jobs.kcenter import PointInput, run_direct, run_shard_sweep, run_two_round
 from hubward.jobs.popularity import run_popularity
+from hubward.plans.catalog import all_queries
 from hubward.sources.folders import scratch_folder
 from hubward.sources.points import COMMONEST_DIM
+from hubward.sources.stored import publish
+
+_PREVIEW_ROWS = 20
+_SESSION = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
 
 
 def _at_least(minimum: int) -> Callable[[str], int]:
@@ -21,12 +26,17 @@ def _at_least(minimum: int) -> Callable[[str], int]:
     return integer
 
 
+def _as_text(table: DataFrame) -> Iterable[str]:
+    return ("\t".join(map(str, row)) for row in [table.columns, *table.collect()])
+
+
 def _points(args: argparse.Namespace) -> PointInput:
     return PointInput(args.path, args.dim or COMMONEST_DIM, args.strict)
 
 
 def _popularity(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
-    return run_popularity(spark, args.K, args.H, args.S, args.path, args.output, args.strict).lines()
+    report = run_popularity(spark, args.K, args.H, args.S, args.path, args.output, args.strict)
+    return report.lines()
 
 
 def _direct(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
@@ -39,12 +49,18 @@ def _two_round(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
 
 def _sweep(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
     runs = run_shard_sweep(spark, _points(args), args.k, args.z, args.L, args.output)
-    return ("\t".join(map(str, row)) for row in [runs.columns, *runs.orderBy("shards").collect()])
+    return _as_text(runs.orderBy("shards"))
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
+    result = publish(all_queries()[args.name](spark, args.tables), f"{args.output}/{args.name}")
+    return [f"Rows: {result.count()}", *_as_text(result.limit(_PREVIEW_ROWS))]
 
 
 def build_parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--output", help="folder for results and bad lines (default: not kept)")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--output", help="folder for results and bad lines (default: not kept)")
+    common = argparse.ArgumentParser(add_help=False, parents=[stored])
     common.add_argument("--strict", action="store_true", help="fail on a bad line")
 
     clustering = argparse.ArgumentParser(add_help=False, parents=[common])
@@ -73,13 +89,25 @@ def build_parser() -> argparse.ArgumentParser:
     job = jobs.add_parser("sweep", parents=[clustering], help="compare numbers of shards")
     job.add_argument("L", type=_at_least(1), nargs="+", help="shards of each run")
     job.set_defaults(run=_sweep)
+
+    queries = all_queries()
+    job = jobs.add_parser(
+        "query",
+        parents=[stored],
+        help="run a ready-made query on Parquet tables",
+        epilog="\n".join(f"{name}: {q.__doc__.splitlines()[0]}" for name, q in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    job.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    job.add_argument("tables", help="folder that holds the tables, each as NAME.parquet")
+    job.set_defaults(run=_query)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("hubward").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName("hubward").config(map=_SESSION).getOrCreate()
     args.output = args.output or scratch_folder(spark, "job")
     try:
         for line in args.run(spark, args):

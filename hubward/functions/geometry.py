@@ -43,11 +43,17 @@ def distance(a: str, b: str, dim: int | None = None) -> Column:
     return F.expr(distance_sql(a, b, dim))
 
 
-def distances_to(point: str, centers: str, count: int, dim: int) -> Column:
-    """Distances from ``point`` to an array of at most ``count`` points, maybe padded with nulls."""
+def distances_to(point: str, centers: str, count: int, dim: int, each: str = "{}") -> Column:
+    """Distances from ``point`` to an array of at most ``count`` points, maybe padded with nulls.
+
+    ``each`` is a SQL template that is applied to every distance.
+    """
     if count * dim > UNROLLED_TERMS // 4:
-        return F.expr(f"transform({centers}, _center -> {distance_sql(point, '_center', dim)})")
-    return F.array(*(distance(point, f"get({centers}, {slot})", dim) for slot in range(count)))
+        value = each.format(distance_sql(point, "_center", dim))
+        return F.expr(f"transform({centers}, _center -> {value})")
+    slots = (f"get({centers}, {slot})" for slot in range(count))
+    values = (each.format(distance_sql(point, center, dim)) for center in slots)
+    return F.expr(f"array({', '.join(values)})")
 
 
 def is_valid_point(point: str, dim: int) -> Column:

@@ -81,7 +81,7 @@ def _reading(
 
 def _scored(files: PointFiles, centers: DataFrame, facts: dict) -> ClusteringReport:
     guesses = centers.select(*GUESSES).collect()
-    facts |= {"num_centers": len(guesses)} | (guesses[0].asDict() if guesses else {})
+    facts |= {"num_centers": len(guesses)} | (guesses[0].asDict() if guesses else GUESSES)
     with _timed(facts, "scoring"):
         facts["objective"] = objective(files.coordinates, centers, facts["z"])
     log.info("clustered: %s", facts)

@@ -2,20 +2,26 @@
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 
 from hubward.functions.grid import widened
-from hubward.kernels.geometry import (
-    BLOCK,
-    ball_sums,
-    distances,
-    first_of_each_position,
-    heaviest,
-    nearest,
-)
+from hubward.kernels.geometry import BLOCK, distances, first_of_each_position, heaviest, nearest
 from hubward.kernels.traversal import traverse
 
+_TABLED_POINTS = 800
+# Up to this many points, trying a hopeless guess is cheaper than ruling it out.
+_FEW_POINTS = 100
+
+
+class Step(NamedTuple):
+    choice: int
+    gain: int  # the uncovered weight in its ball
+    uncovered: int  # the weight that is left after it
+
 
 def ball_and_cover_radius(guess: float, alpha: float) -> tuple[float, float]:
     """A center is chosen for the weight within the first radius and covers the second."""
@@ -58,43 +64,52 @@ def _half_least_distance(points: np.ndarray) -> float:
     return least / 2 if count > 1 else 0.0
 
 
-def greedy_cover(
-    points: np.ndarray, weights: np.ndarray, k: int, ball: float, cover: float
-) -> tuple[list[int], int]:
-    """Up to ``k`` greedy centers and the weight that they leave uncovered."""
-    centers = []
-    open_rows = np.flatnonzero(weights)
-    gains = ball_sums(points, points, weights, ball)
-    while len(open_rows):
-        centers.append(int(gains.argmax()))
-        reached = distances(points[:, centers[-1]], points.take(open_rows, axis=1)) <= cover
-        covered, open_rows = open_rows[reached], open_rows[~reached]
-        if len(centers) == k or not len(open_rows):
-            break
-        gains -= ball_sums(points, points.take(covered, axis=1), weights[covered], ball)
-    return centers, int(weights[open_rows].sum())
-
-
 def greedy_steps(
     candidates: np.ndarray, points: np.ndarray, weights: np.ndarray, ball: float, cover: float
-) -> Iterator[tuple[int, int]]:
-    """Each greedy choice and the weight in its ball, for too many candidates to weigh them all."""
+) -> Iterator[Step]:
+    """Greedy choices for as long as they gain any weight, each found by a pruned search."""
     limits = np.full(candidates.shape[1], weights.sum())
     while len(weights):
         choice, gain = heaviest(candidates, points, weights, ball, limits)
         if not gain:
             return
-        yield choice, gain
         still_open = np.flatnonzero(distances(candidates[:, choice], points) > cover)
         points, weights = points.take(still_open, axis=1), weights[still_open]
+        yield Step(choice, gain, weights.sum())
+
+
+def _tabled_steps(
+    between: np.ndarray, weights: np.ndarray, ball: float, cover: float
+) -> Iterator[Step]:
+    """:func:`greedy_steps` for points so few that all their distances are kept."""
+    in_ball = (between <= ball).astype(weights.dtype)
+    while (gains := in_ball @ weights)[choice := int(gains.argmax())]:
+        weights = weights * (between[choice] > cover)
+        yield Step(choice, gains[choice], weights.sum())
+
+
+def _coverer(
+    points: np.ndarray, weights: np.ndarray, k: int
+) -> Callable[[float, float], tuple[list[int], int]]:
+    """A function from the two radii to up to ``k`` centers and the weight left uncovered."""
+    if len(weights) <= _TABLED_POINTS:
+        steps = partial(_tabled_steps, distances(points, points), weights)
+    else:
+        steps = partial(greedy_steps, points, points, weights)
+
+    def attempt(ball: float, cover: float) -> tuple[list[int], int]:
+        taken = list(islice(steps(ball, cover), k))
+        return [step.choice for step in taken], taken[-1].uncovered if taken else 0
+
+    return attempt
 
 
 def solve(
     points: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float
 ) -> tuple[list[int], list[float]]:
     """The centers of the first guess that leaves at most ``z`` weight, and every guess made."""
-    sample = k + z + 1
-    hopeless_below = least_cover_radius(points, weights, k, z)
+    sample, attempt = k + z + 1, _coverer(points, weights, k)
+    hopeless_below = least_cover_radius(points, weights, k, z) if len(weights) > _FEW_POINTS else 0
     guesses = radius_guesses(
         _half_least_distance(points[:, :sample]),
         lambda: _half_least_distance(points[:, first_of_each_position(points)[:sample]]),
@@ -104,7 +119,7 @@ def solve(
         tried.append(next(guesses))
         ball, cover = ball_and_cover_radius(tried[-1], alpha)
         if widened(cover) >= hopeless_below:
-            centers, uncovered = greedy_cover(points, weights, k, ball, cover)
+            centers, uncovered = attempt(ball, cover)
             if uncovered <= z:
                 return centers, tried
 
@@ -122,13 +137,14 @@ def best_cover(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> list[
     The series ends where a cover of three radii fails, which proves that no ``k`` of the points
     do as well as that radius.
     """
-    best, _ = greedy_cover(points, weights, k, 0.0, 0.0)
+    attempt = _coverer(points, weights, k)
+    best, _ = attempt(0.0, 0.0)
     lowest = _objective(points, weights, best, z)
     radius, uncovered = min(lowest, 1e150), 0
     while lowest > 0 and uncovered <= z:
         radius = min(radius, lowest) / 1.3
         for cover in (1.5 * radius, 3 * radius):
-            centers, uncovered = greedy_cover(points, weights, k, radius, cover)
+            centers, uncovered = attempt(radius, cover)
             if (objective := _objective(points, weights, centers, z)) < lowest:
                 best, lowest = centers, objective
     return best

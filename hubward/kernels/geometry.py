@@ -5,12 +5,12 @@ bounding box settles most of the other side. Box bounds round the same way as th
 they bound, so no tolerance is needed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 # Distances computed at once: enough to hide Python's overhead, few enough to stay in cache.
-BLOCK = 1 << 16
+BLOCK = 1 << 15
 FEW_SITES = 16
 
 
@@ -24,7 +24,7 @@ def _length(differences: Iterable[np.ndarray]) -> np.ndarray:
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances from each point of ``a``, or from the single point ``a``, to each of ``b``."""
-    if a.size * b.shape[1] > BLOCK // 4:
+    if a.size * b.shape[1] > BLOCK // 2:
         return _length(np.subtract.outer(x, y) for x, y in zip(a, b, strict=True))
     squares = a[..., None] - (b if a.ndim == 1 else b[:, None])
     total, *rest = np.square(squares, out=squares)
@@ -40,10 +40,18 @@ def _box_distances(block: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, n
     return _length(np.maximum(np.maximum(below, above), 0)), _length(np.minimum(below, above))
 
 
+def _is_cheap(rows: np.ndarray, others: np.ndarray) -> bool:
+    return len(rows) == 1 or len(rows) * len(others) <= BLOCK
+
+
 def _halves(block: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    middle = len(rows) // 2
-    order = np.argpartition(block[np.ptp(block, axis=1).argmax()], middle)
-    return rows[order[:middle]], rows[order[middle:]]
+    """The rows on either side of the middle of the block's longest axis."""
+    lowest, highest = block.min(axis=1) / 2, block.max(axis=1) / 2
+    axis = (highest - lowest).argmax()
+    is_low = block[axis] < lowest[axis] + highest[axis]
+    if is_low.all() or not is_low.any():
+        is_low = np.arange(len(rows)) < len(rows) // 2
+    return rows[is_low], rows[~is_low]
 
 
 def largest(values: np.ndarray, count: int) -> np.ndarray:
@@ -70,16 +78,19 @@ def nearest(queries: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndar
     pending = [(np.arange(count), np.arange(sites.shape[1]))]
     while pending:
         rows, options = pending.pop()
-        if len(options) > FEW_SITES and len(rows) > 1 and len(rows) * len(options) > BLOCK:
-            block = queries.take(rows, axis=1)
+        block = queries.take(rows, axis=1)
+        if len(options) > FEW_SITES and not _is_cheap(rows, options):
             least, greatest = _box_distances(block, sites.take(options, axis=1))
             options = options[least <= greatest.min()]
+        if len(options) > FEW_SITES and not _is_cheap(rows, options):
             pending += [(half, options) for half in _halves(block, rows)]
             continue
         chosen, step = sites.take(options, axis=1), max(1, BLOCK // len(options))
-        for part in np.split(rows, range(step, len(rows), step)):
-            between = distances(chosen, queries.take(part, axis=1))
-            index[part], dist[part] = options[between.argmin(axis=0)], between.min(axis=0)
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            between = distances(chosen, block[:, part])
+            index[rows[part]] = options[between.argmin(axis=0)]
+            dist[rows[part]] = between.min(axis=0)
     return index, dist
 
 
@@ -87,20 +98,34 @@ def ball_sums(
     queries: np.ndarray, points: np.ndarray, values: np.ndarray, radius: float
 ) -> np.ndarray:
     """For each query, the total of ``values`` (one entry or row per point) within ``radius``."""
-    count = queries.shape[1]
-    if count * len(values) <= BLOCK:
-        return (distances(queries, points) <= radius) @ values
-    least, greatest = _box_distances(queries, points)
-    inside = greatest <= radius
-    sums = np.repeat(values[inside].sum(axis=0, keepdims=True), count, axis=0)
-    unsettled = np.flatnonzero((least <= radius) & ~inside)
-    if len(unsettled):
-        points, values = points.take(unsettled, axis=1), values[unsettled]
-        for half in _halves(queries, np.arange(count)):
-            sums[half] += ball_sums(queries.take(half, axis=1), points, values, radius)
+    sums = np.zeros((queries.shape[1], *values.shape[1:]), dtype=values.dtype)
+    pending = [(np.arange(len(sums)), points, values, 0)]
+    while pending:
+        rows, near, values, settled = pending.pop()
+        block = queries.take(rows, axis=1)
+        if _is_cheap(rows, values):
+            sums[rows] = settled + (distances(block, near) <= radius) @ values
+        else:
+            pending += _narrowed(queries, _halves(block, rows), near, values, settled, radius)
     return sums
 
 
+def _narrowed(
+    queries: np.ndarray,
+    parts: Iterable[np.ndarray],
+    near: np.ndarray,
+    values: np.ndarray,
+    settled: np.ndarray | int,
+    radius: float,
+) -> Iterator[tuple]:
+    """Per part: the points and values that only some of its balls hold, and the total in all."""
+    for rows in parts:
+        least, greatest = _box_distances(queries.take(rows, axis=1), near)
+        in_all = greatest <= radius
+        edge = np.flatnonzero((least <= radius) & ~in_all)
+        yield rows, near.take(edge, axis=1), values.take(edge, axis=0), settled + in_all @ values
+
+
 def heaviest(
     queries: np.ndarray, points: np.ndarray, weights: np.ndarray, radius: float, limits: np.ndarray
 ) -> tuple[int, int]:
@@ -111,22 +136,18 @@ def heaviest(
     best = (-1, 0)  # the weight and the negated index
     pending = [(np.arange(len(limits)), points, weights, 0)]
     while pending:
-        rows, near, values, inside = pending.pop()
-        rows = rows[(limits[rows] > best[0]) | ((limits[rows] == best[0]) & (-rows > best[1]))]
+        rows, near, values, settled = pending.pop()
+        rows = rows[limits[rows] + (-rows > best[1]) > best[0]]
         if not len(rows):
             continue
         block = queries.take(rows, axis=1)
-        if len(rows) == 1 or len(rows) * len(values) <= BLOCK // 2:
-            limits[rows] = sums = inside + (distances(block, near) <= radius) @ values
-            best = max(best, (sums.max(), -rows[sums == sums.max()].min()))
+        if _is_cheap(rows, values):
+            limits[rows] = sums = settled + (distances(block, near) <= radius) @ values
+            best = max(best, (sums.max(), -rows[sums.argmax()]))
             continue
-        halves = []
-        for half in _halves(block, rows):
-            least, greatest = _box_distances(queries.take(half, axis=1), near)
-            edge = np.flatnonzero((least <= radius) & (greatest > radius))
-            settled = inside + values[greatest <= radius].sum()
-            limits[half] = np.minimum(limits[half], settled + values[edge].sum())
-            halves.append((half, near.take(edge, axis=1), values[edge], settled))
+        halves = list(_narrowed(queries, _halves(block, rows), near, values, settled, radius))
+        for half, _, on_edge, in_all in halves:
+            limits[half] = np.minimum(limits[half], in_all + on_edge.sum())
         pending += sorted(halves, key=lambda half: limits[half[0]].max())
     return int(-best[1]), int(best[0])
 

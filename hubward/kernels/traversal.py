@@ -152,7 +152,7 @@ def threats(points: np.ndarray, picks: np.ndarray, radii: np.ndarray) -> np.ndar
     lifted = np.vstack([points, np.ones(len(threat)), _squared_lengths(points, +1)])
     bars = np.maximum(radii**2, _TINY_SQUARE / 2)
     runs = np.split(np.arange(len(bars)), range(1, len(bars), 8))
-    for rows in np.split(np.arange(len(threat)), range(BLOCK // 4, len(threat), BLOCK // 4)):
+    for rows in np.split(np.arange(len(threat)), range(BLOCK // 2, len(threat), BLOCK // 2)):
         least = np.full(len(rows), np.inf)
         for run in runs:
             worst, squares = threat[rows], lifted_picks[run] @ lifted.take(rows, axis=1)

@@ -34,20 +34,24 @@ from hubward.operators.tiles import Tiles
 from hubward.settings import HOT_KEY_ROWS, TILE_ROWS
 from hubward.sources.folders import materialize_counted
 
+# In radii. A ball then touches at most two cells along each axis.
+_CELL_WIDTH = 2.01
+
 
 class BallIndex:
     """The balls around some centers, filed under the grid cells that they touch.
 
-    Points find them by an equality join on cells one radius wide and a test of the exact distance.
-    An index that proves small is broadcast; otherwise crowded cells are salted.
+    Points find them by an equality join on the cell and a test of the exact distance. An index
+    that proves small is broadcast; otherwise crowded cells are salted.
     """
 
     def __init__(self, centers: DataFrame, radius: float):
         require_at_least(0, radius=radius)
         self._radius, self._dim = radius, dimension(centers, "center")
         self._columns = centers.columns
-        filed = with_cells_in_reach(centers, "center", self._dim, radius, 1)
-        self._filed, self._rows = materialize_counted(filed)
+        centers, count = materialize_counted(centers)
+        self._filed = with_cells_in_reach(centers, "center", self._dim, radius, _CELL_WIDTH)
+        self._rows = count * 2 ** len(cell_names(self._dim))
 
     def pairs(self, points: DataFrame) -> DataFrame:
         """Every point with each center in reach: the columns of both, and ``dist``."""
@@ -59,7 +63,7 @@ class BallIndex:
         return self._join(points, "left_anti").select(*points.columns)
 
     def _join(self, points: DataFrame, how: str) -> DataFrame:
-        sides = with_own_cell(points, "point", self._dim, self._radius, 1), self._filed
+        sides = with_own_cell(points, "point", self._dim, self._radius, _CELL_WIDTH), self._filed
         cells, is_broadcast = cell_names(self._dim), is_small(self._filed, self._rows)
         if is_broadcast:
             spread = Spread(*sides, cells)

@@ -52,7 +52,10 @@ class Cover:
 
 
 def _per_cover(table: DataFrame, covers: list[Cover]) -> DataFrame:
-    """Repeat each row for every cover of its group, with its distances to that cover's centers."""
+    """Repeat each row for every cover of its group.
+
+    ``_covered_by`` is the place, from 1, of the first center that reaches the row, or else 0.
+    """
     states = [[] for _ in range(max(cover.group for cover in covers) + 1)]
     for number, cover in enumerate(covers):
         state = {"_cover": number, RADIUS: cover.ball, "_covers_to": cover.reach}
@@ -60,8 +63,9 @@ def _per_cover(table: DataFrame, covers: list[Cover]) -> DataFrame:
     fields = f"_cover INT, {RADIUS} DOUBLE, _covers_to DOUBLE, _centers ARRAY<ARRAY<DOUBLE>>"
     own = F.get(constant(states, f"ARRAY<ARRAY<STRUCT<{fields}>>>"), F.col(GROUP))
     most = max(1, *(len(cover.centers) for cover in covers))
-    distances = distances_to("point", "_centers", most, dimension(table))
-    return table.select("*", F.inline(own)).withColumn("_distances", distances)
+    reached = distances_to("point", "_centers", most, dimension(table), "{} <= _covers_to")
+    repeated = table.select("*", F.inline(own))
+    return repeated.withColumn("_covered_by", F.array_position(reached, True))
 
 
 def _cover_tile(
@@ -74,8 +78,9 @@ def _cover_tile(
 ):
     if not len(weights):
         return None
-    steps = islice(greedy_steps(candidates, points, weights, ball, reach[0]), count)
-    return tuple(np.array(column) for column in zip(*steps, strict=True))
+    steps = list(islice(greedy_steps(candidates, points, weights, ball, reach[0]), count))
+    choices, gains = [step.choice for step in steps], [step.gain for step in steps]
+    return np.array(choices, dtype=np.int64), np.array(gains, dtype=np.int64)
 
 
 def _advance(
@@ -84,9 +89,7 @@ def _advance(
     """One pass, which adds at least one center to each cover. Tells if any tile was crowded."""
     by = ["_cover", RADIUS]
     candidates = _per_cover(candidates, covers).select(*by, "id", "point")
-    remaining = _per_cover(points.where("weight > 0"), covers).where(
-        "coalesce(array_min(_distances) > _covers_to, true)"
-    )
+    remaining = _per_cover(points, covers).where("weight > 0 AND _covered_by = 0")
     tiles = Tiles(candidates, remaining, RADIUS, by, SEARCH_ROWS.of(points), known_rows)
     if tiles.points_are_crowded:
         count, choices = 1, heavy_balls(candidates, remaining, by).withColumn("tile", F.lit(0))
@@ -116,8 +119,7 @@ def run_covers(
         if not _advance(candidates, points, unfinished, k, known_rows):
             known_rows = SEARCH_ROWS.of(points)  # tiles only shrink from here on
 
-    first_center = F.expr("array_position(transform(_distances, d -> d <= _covers_to), true)")
-    totals = _per_cover(points, covers).groupBy("_cover", first_center).sum("weight")
+    totals = _per_cover(points, covers).groupBy("_cover", "_covered_by").sum("weight")
     weights = [[0] * (len(cover.centers) + 1) for cover in covers]
     for number, place, weight in totals.collect():
         weights[number][place - 1] = weight

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hubward.operators.sizing import partitions_for
+
 SHARD = "shard"
 
 Batches = Iterator[pa.RecordBatch]
@@ -144,9 +146,9 @@ def apply_to_groups(table: DataFrame, by: Sequence[str], kernel: Kernel) -> Data
     Shards are dealt to partitions in turn, because hashing a few equal groups loads tasks unevenly.
     """
     table = table.select(*kernel.columns(by))
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not by:
         return _apply(table.repartition(1), by, kernel, partial(_whole_groups, by=by))
+    partitions = partitions_for(table)
     if SHARD in by:
         others = "".join(f", `{key}`" for key in by if key != SHARD)
         turn = F.expr(f"int(pmod(bigint(hash(0{others})) + {SHARD}, {partitions}))")

@@ -25,7 +25,8 @@ from hubward.operators.sizing import GROUP, local_table, route_by_size, union_al
 from hubward.settings import COLLECT_VALUES, SOLVER_ROWS, TASK_VALUES
 from hubward.sources.folders import materialize_counted
 
-GUESSES = ["initial_guess", "final_guess", "num_guesses"]
+# A run's guesses, with their values for no points, where a first guess of zero is accepted.
+GUESSES = {"initial_guess": 0.0, "final_guess": 0.0, "num_guesses": 1}
 _FIGURES = "center_pos INT, initial_guess DOUBLE, final_guess DOUBLE, num_guesses INT"
 # Successive guesses that share the passes over a large group.
 _GUESSES_AT_ONCE = 4

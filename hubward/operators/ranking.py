@@ -10,7 +10,7 @@ from hubward.functions.expressions import constant
 from hubward.operators.sizing import settle
 from hubward.operators.skew import lookup_join
 from hubward.settings import TOP_ROWS
-from hubward.sources.folders import materialize
+from hubward.sources.folders import materialize_measured
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 ROW_BITS = 33
@@ -20,21 +20,24 @@ _BUCKETS = 4096
 Order = Sequence[Column | str]
 
 
+def _shift_to_places(ordered: DataFrame) -> Column:
+    """What closes the gaps between the running numbers of the partitions, from one count each."""
+    partition = F.expr(f"int(shiftright(place, {ROW_BITS}))")
+    counts = dict(ordered.groupBy(partition).count().collect())
+    starts = itertools.accumulate((counts.get(i, 0) for i in range(max(counts))), initial=1)
+    shifts = [start - (i << ROW_BITS) for i, start in enumerate(starts)]
+    return F.get(constant(shifts, "array<bigint>"), partition)
+
+
 def number_rows(table: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``place``, running from 1 in ``order`` within each group, for groups of any size.
 
     The rows are sorted across many partitions, and each partition's numbers are shifted by the
-    rows before it. One count per partition is collected.
+    rows before it.
     """
-    ordered = materialize(
-        table.orderBy(*by, *order).withColumn("place", F.monotonically_increasing_id())
-    )
-    partition = F.shiftright("place", ROW_BITS).cast("int")
-    counts = dict(ordered.groupBy(partition).count().collect())
-    sizes = (counts.get(i, 0) for i in range(max(counts, default=0)))
-    starts = itertools.accumulate(sizes, initial=1)
-    shifts = [start - (i << ROW_BITS) for i, start in enumerate(starts)]
-    shift = F.get(constant(shifts, "array<bigint>"), partition)
+    running = table.orderBy(*by, *order).withColumn("place", F.monotonically_increasing_id())
+    ordered, has_gaps = materialize_measured(running, "max(place) >= count(*)")
+    shift = _shift_to_places(ordered) if has_gaps else 1
     numbered = ordered.withColumn("place", F.col("place") + shift)
     if not by:
         return numbered

@@ -18,6 +18,7 @@ from hubward.sources.folders import materialize_counted
 GROUP = "_group"
 # Tables up to this size are fetched by the very job that measures them.
 _PEEK_ROWS = 5_000
+_LEAST_PARTITION_BYTES = 4 << 20
 
 
 def local_table(
@@ -53,6 +54,19 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if is_small(table, rows) else table
 
 
+def partitions_for(table: DataFrame) -> int:
+    """Partitions for a shuffle that Spark does not coalesce, such as one into Python or state.
+
+    It is the session's number, unless the table's estimated size leaves most of them empty.
+    """
+    spark = table.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if most <= (cores := spark.sparkContext.defaultParallelism):
+        return most
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(most, max(cores, int(str(size)) // _LEAST_PARTITION_BYTES))
+
+
 def settle(table: DataFrame) -> tuple[DataFrame, int]:
     """Compute a table that is expected to be small once, and count it."""
     if (rows := _peek(table, _PEEK_ROWS)) is not None:

@@ -18,7 +18,7 @@ from hubward.operators.kcenter import GUESSES, kcenter
 from hubward.operators.points import with_shards
 from hubward.operators.ranking import top_rows
 from hubward.operators.scoring import farthest_in_groups, objective
-from hubward.operators.sizing import settle, union_all
+from hubward.operators.sizing import local_table, settle, union_all
 from hubward.operators.traversal import coreset
 from hubward.sources.folders import materialize, materialize_counted
 
@@ -93,7 +93,7 @@ def summary(points: DataFrame, k: int, z: int, num_shards: int) -> DataFrame:
         F.lit(z).alias("z"),
         F.lit(num_shards).alias("shards"),
         F.count("*").cast("int").alias("num_centers"),
-        *(F.max(name).alias(name) for name in GUESSES),
+        *(F.coalesce(F.max(name), F.lit(idle)).alias(name) for name, idle in GUESSES.items()),
         F.lit(objective(points, centers, z)).alias("objective"),
     )
 
@@ -118,11 +118,16 @@ def parameter_sweep(
         labels = {"k": F.lit(k), "_z": F.lit(z), "alpha": F.lit(alpha)}
         return settle(solve_coreset(picks, k, z, count, alpha).withColumns(labels))[0]
 
+    settings = list(itertools.product(ks, zs, map(float, alphas)))
     with ThreadPoolExecutor(_SETTINGS_AT_ONCE) as pool:
-        solutions = union_all(pool.map(solve, itertools.product(ks, zs, alphas)))
+        solutions = union_all(pool.map(solve, settings))
     scores = plan_objectives(points, solutions, ["k", "_z", "alpha", "final_guess"], zs)
-    figures = "num_centers", "final_guess", "objective"
-    return scores.where("z = _z").select("k", "z", "alpha", *figures)
+    return (
+        local_table(points.sparkSession, settings, "k INT, z INT, alpha DOUBLE")
+        .join(scores.where("z = _z"), ["k", "z", "alpha"], "left")
+        .select("k", "z", "alpha", "num_centers", "final_guess", "objective")
+        .fillna(0)
+    )
 
 
 def random_split_trials(

@@ -119,8 +119,8 @@ def cluster_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def kcenter_parameter_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twelve settings of k, z and alpha, solved on one coreset and scored on all readings."""
-    points = readings(spark, sf_dir)
-    return two_round.parameter_sweep(points, [2, 5, 10], [50, 150], [0, 2], SHARDS)
+    runs = two_round.parameter_sweep(readings(spark, sf_dir), [2, 5, 10], [50, 150], [0, 2], SHARDS)
+    return runs.withColumn("alpha", F.col("alpha").cast("int"))
 
 
 def kcenter_two_round_by_city(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hubward.operators.points import as_centers, valid_points
+from hubward.operators.sizing import partitions_for
 from hubward.operators.two_round import coreset_size
 from hubward.plans.inputs import (
     COVER_RADIUS,
@@ -22,110 +23,107 @@ from hubward.plans.inputs import (
 from hubward.sources.folders import scratch_folder
 from hubward.sources.tables import load_table
 from hubward.streaming import clustering, monitoring, retail
-from hubward.streaming.replay import replay_lines, replay_rows
+from hubward.streaming.replay import replay_lines, replay_table
 from hubward.streaming.runner import StreamJob
 
 _DELIVERIES = 3
 # Rows that arrive more than this many hours after their event are set aside.
 _MAX_HOURS = 72
 
+Replay = tuple[StreamJob, DataFrame]
 
-def _job(spark: SparkSession) -> StreamJob:
-    return StreamJob(spark, scratch_folder(spark, "stream"))
 
+def _job_for(table: DataFrame) -> StreamJob:
+    spark = table.sparkSession
+    return StreamJob(spark, scratch_folder(spark, "stream"), partitions_for(table))
 
-def _inbox(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'inbox')}/files"
 
+def _replay(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> Replay:
+    """A new job, and a stream of some columns of a table to run it on."""
+    job = _job_for(load_table(spark, sf_dir, name))
+    return job, replay_table(spark, sf_dir, name, columns, _DELIVERIES)
 
-def _stream(spark: SparkSession, sf_dir: str, name: str, *columns: str) -> DataFrame:
-    return replay_rows(load_table(spark, sf_dir, name), columns, _inbox(spark), _DELIVERIES)
 
+def _sales(spark: SparkSession, sf_dir: str, *extra: str) -> Replay:
+    return _replay(spark, sf_dir, "retail_rows", "product_id", "customer_id", *extra)
 
-def _sales(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
-    return _stream(spark, sf_dir, "retail_rows", "product_id", "customer_id", *extra)
 
-
-def _raw_readings(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
-    rows = _stream(spark, sf_dir, "feature_points", "point_id", "point", *extra)
-    return rows.withColumnRenamed("point_id", "id")
-
-
-def _readings(spark: SparkSession, sf_dir: str, *extra: str) -> DataFrame:
-    return valid_points(_raw_readings(spark, sf_dir, *extra), FEATURE_DIM)
+def _readings(spark: SparkSession, sf_dir: str, *extra: str) -> Replay:
+    job, rows = _replay(spark, sf_dir, "feature_points", "point_id", "point", *extra)
+    return job, valid_points(rows, FEATURE_DIM, "point_id")
 
 
 def stream_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Home popularity, kept current as transaction files land."""
     table = load_table(spark, sf_dir, "retail_text")
-    lines = replay_lines(table, _inbox(spark), _DELIVERIES, LINE_SEP)
-    return retail.track_popularity(_job(spark), lines, HOME_COUNTRY).wait().read("popularity")
+    job, lines = _job_for(table), replay_lines(table, _DELIVERIES, LINE_SEP)
+    return retail.track_popularity(job, lines, HOME_COUNTRY).wait().read("popularity")
 
 
 def stream_new_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product-customer pair, emitted when it first shows up."""
-    return retail.emit_new_pairs(_job(spark), _sales(spark, sf_dir)).wait().read("pairs")
+    job, rows = _sales(spark, sf_dir)
+    return retail.emit_new_pairs(job, rows).wait().read("pairs")
 
 
 def stream_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live top-ten board of every country."""
-    rows = _sales(spark, sf_dir, "quantity", "country")
-    return retail.track_top_products(_job(spark), rows, TOP_H).wait().read("board")
+    job, rows = _sales(spark, sf_dir, "quantity", "country")
+    return retail.track_top_products(job, rows, TOP_H).wait().read("board")
 
 
 def stream_daily_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Popularity per day of sale, without the rows that came over three days late."""
-    rows = _sales(spark, sf_dir, "invoice_no", "sold_at", "received_at")
-    job = retail.track_daily_popularity(_job(spark), rows, _MAX_HOURS)
-    return job.wait().read("daily_popularity")
+    job, rows = _sales(spark, sf_dir, "invoice_no", "sold_at", "received_at")
+    return retail.track_daily_popularity(job, rows, _MAX_HOURS).wait().read("daily_popularity")
 
 
 def stream_center_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live center's daily load and spread, to notice drift."""
-    points, centers = _readings(spark, sf_dir, "measured_at", "received_at"), plan(spark, sf_dir)
-    job = monitoring.track_center_load(_job(spark), points, centers, COVER_RADIUS, _MAX_HOURS)
+    job, points = _readings(spark, sf_dir, "measured_at", "received_at")
+    monitoring.track_center_load(job, points, plan(spark, sf_dir), COVER_RADIUS, _MAX_HOURS)
     return job.wait().read("daily_load")
 
 
 def stream_outlier_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert for each arriving reading that no live center covers."""
-    rows, centers = _raw_readings(spark, sf_dir), plan(spark, sf_dir)
-    job = monitoring.raise_outlier_alerts(_job(spark), rows, FEATURE_DIM, centers, COVER_RADIUS)
+    job, rows = _replay(spark, sf_dir, "feature_points", "point_id", "point")
+    rows, centers = rows.withColumnRenamed("point_id", "id"), plan(spark, sf_dir)
+    monitoring.raise_outlier_alerts(job, rows, FEATURE_DIM, centers, COVER_RADIUS)
     return job.wait().read("alerts").withColumnRenamed("id", "point_id")
 
 
 def stream_ball_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The demand within walking distance of every site, kept current as pickups arrive."""
-    rows = _stream(spark, sf_dir, "pickups", "pickup_id", "point", "weight", "picked_at")
+    job, rows = _replay(spark, sf_dir, "pickups", "pickup_id", "point", "weight", "picked_at")
     points = valid_points(rows, POSITION_DIM, "pickup_id")
     centers = as_centers(sites(spark, sf_dir))
-    job = monitoring.track_ball_weights(_job(spark), points, centers, SITE_RADIUS, "picked_at")
+    monitoring.track_ball_weights(job, points, centers, SITE_RADIUS, "picked_at")
     names = {"center_id": "site_id", "last_seen": "last_picked_at"}
     return job.wait().read("ball_weights").withColumnsRenamed(names)
 
 
 def stream_objective(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact objective of every plan, kept current as readings arrive."""
-    points, centers = _readings(spark, sf_dir), plan_centers(spark, sf_dir)
-    job = monitoring.track_objectives(_job(spark), points, centers, ["plan_name"], Z)
+    job, points = _readings(spark, sf_dir)
+    monitoring.track_objectives(job, points, plan_centers(spark, sf_dir), ["plan_name"], Z)
     return job.wait().read("objectives")
 
 
 def stream_coreset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A weighted summary of the stream of readings, no larger than their batch coreset."""
-    capacity = SHARDS * coreset_size(K, Z)
-    job = clustering.track_summary(_job(spark), _readings(spark, sf_dir), capacity)
+    job, points = _readings(spark, sf_dir)
+    clustering.track_summary(job, points, capacity=SHARDS * coreset_size(K, Z))
     return job.wait().read("summary").selectExpr("id AS point_id", "point", "weight")
 
 
 def stream_kcenter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outlier-tolerant centers for all readings so far."""
-    job = clustering.track_centers(_job(spark), _readings(spark, sf_dir), K, Z)
-    return job.wait().read("centers")
+    job, points = _readings(spark, sf_dir)
+    return clustering.track_centers(job, points, K, Z).wait().read("centers")
 
 
 def stream_kcenter_recent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outlier-tolerant centers for the readings of the last 30 days."""
-    points = _readings(spark, sf_dir, "measured_at")
-    job = clustering.track_recent_centers(_job(spark), points, K, Z, days=30)
-    return job.wait().read("centers")
+    job, points = _readings(spark, sf_dir, "measured_at")
+    return clustering.track_recent_centers(job, points, K, Z, days=30).wait().read("centers")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_measured(table: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and a SQL aggregate of the rows, taken in the same pass."""
+    measure = Observation()
+    stored = materialize(table.observe(measure, F.expr(f"{aggregate} AS value")))
+    return stored, measure.get["value"]
+
+
 def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and the number of rows, taken in the same pass."""
-    size = Observation()
-    return materialize(table.observe(size, F.expr("count(*) AS n_rows"))), size.get["n_rows"]
+    return materialize_measured(table, "count(*)")

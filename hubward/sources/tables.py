@@ -25,6 +25,10 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(table_path(folder, name))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _FILE = "file"
 # Keeps empty and numeric names from being read back as null or as numbers.
 _NAME_PREFIX = "f-"
+# Stands in for the percent sign, which Spark would escape once more in a folder name.
+_ESCAPE = "~"
 
 
 def write_text_files(
@@ -19,7 +21,8 @@ def write_text_files(
 
     Putting the lines ``in_order`` of their ``line_id`` takes a shuffle, into so many ``parts``.
     """
-    folder = F.expr(f"concat('{_NAME_PREFIX}', url_encode(file_name)) AS {_FILE}")
+    encoded = f"replace(url_encode(file_name), '%', '{_ESCAPE}')"
+    folder = F.expr(f"concat('{_NAME_PREFIX}', {encoded}) AS {_FILE}")
     named = lines.select(folder, "line_id", "line")
     if in_order:
         sizing = [parts] if parts else []
@@ -31,14 +34,14 @@ def write_text_files(
 
 def _named_lines(text: DataFrame) -> DataFrame:
     if _FILE in text.columns:
-        encoded = F.substr(_FILE, F.lit(len(_NAME_PREFIX) + 1))
+        encoded = f"replace(substr({_FILE}, {len(_NAME_PREFIX) + 1}), '{_ESCAPE}', '%')"
     else:
-        encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.url_decode(encoded).alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
+        encoded = "replace(_metadata.file_name, '+', '%2B')"
+    return text.selectExpr(
+        f"url_decode({encoded}) AS file_name",
+        "_metadata.file_path AS file_path",
+        "_metadata.file_block_start AS block_start",
+        "value AS line",
     )
 
 

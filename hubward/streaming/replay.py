@@ -3,33 +3,47 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubward.operators.sizing import partitions_for
+from hubward.sources.folders import scratch_folder
+from hubward.sources.tables import load_table, table_path
 from hubward.sources.text import stream_lines, write_text_files
 
 
-def _files_per_delivery(written: DataFrame, deliveries: int) -> int:
-    return max(1, math.ceil(len(written.inputFiles()) / deliveries))
+def _files_per_delivery(stored: DataFrame, deliveries: int) -> int:
+    return max(1, math.ceil(len(stored.inputFiles()) / deliveries))
 
 
-def replay_rows(table: DataFrame, columns: Sequence[str], path: str, deliveries: int) -> DataFrame:
-    """Write some columns to ``path``, split by the season of ``received_at``, and stream them."""
-    spark, schema = table.sparkSession, table.select(*columns).schema
-    season = F.expr(f"(month(received_at) - 1) * {deliveries} DIV 12 AS delivery")
-    table.select(*columns, season).write.partitionBy("delivery").parquet(path)
-    written = spark.read.schema(schema).parquet(path)
+def _inbox(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'inbox')}/files"
+
+
+def replay_table(
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str], deliveries: int
+) -> DataFrame:
+    """Stream some columns of a table, a share of its files at a time and in no set order.
+
+    A table with too few files is first copied, split by the season of ``received_at``.
+    """
+    table, path = load_table(spark, folder, name), table_path(folder, name)
+    if len(table.inputFiles()) < deliveries:
+        season = F.expr(f"(month(received_at) - 1) * {deliveries} DIV 12 AS season")
+        copy, path = table.select(*columns, season), _inbox(spark)
+        copy.write.partitionBy("season").parquet(path)
+        table = spark.read.schema(copy.schema).parquet(path)
     return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", _files_per_delivery(written, deliveries))
+        spark.readStream.schema(table.schema)
+        .option("maxFilesPerTrigger", _files_per_delivery(table, deliveries))
         .parquet(path)
+        .select(*columns)
     )
 
 
-def replay_lines(lines: DataFrame, path: str, deliveries: int, line_sep: str) -> DataFrame:
-    """Write a table of lines to ``path`` as text files, and stream them."""
-    spark = lines.sparkSession
-    parts = max(deliveries, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    written = spark.read.text(write_text_files(lines, path, parts))
-    return stream_lines(spark, path, _files_per_delivery(written, deliveries), line_sep)
+def replay_lines(lines: DataFrame, deliveries: int, line_sep: str) -> DataFrame:
+    """Write a table of lines out as text files, and stream them."""
+    spark, parts = lines.sparkSession, max(deliveries, partitions_for(lines))
+    path = write_text_files(lines, _inbox(spark), parts=parts)
+    files_per_delivery = _files_per_delivery(spark.read.text(path), deliveries)
+    return stream_lines(spark, path, files_per_delivery, line_sep)

@@ -24,11 +24,21 @@ class StreamJob:
 
     Starting a job again on the same folder resumes it. By default it ends once it has read what
     is there; a ``trigger`` such as ``{"processingTime": "1 minute"}`` keeps it running.
+    ``partitions`` replaces the session's shuffle partitions; for state, the first start fixes it.
     """
 
-    def __init__(self, spark: SparkSession, output: str, trigger: Mapping | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        partitions: int | None = None,
+        trigger: Mapping | None = None,
+    ):
         self._spark = spark
         self._output = output
+        self._settings = {k: v for k, v in _STATE_STORE.items() if spark.conf.get(k, None) is None}
+        if partitions:
+            self._settings["spark.sql.shuffle.partitions"] = partitions
         self._trigger = trigger or {"availableNow": True}
         self._queries: list[StreamingQuery] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
@@ -120,7 +130,6 @@ class StreamJob:
             query.stop()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        unset = {k: v for k, v in _STATE_STORE.items() if self._spark.conf.get(k, None) is None}
         writer = writer.option("checkpointLocation", f"{self._output}/_checkpoints/{name}")
-        with session_settings(self._spark, unset):
+        with session_settings(self._spark, self._settings):
             self._queries.append(writer.trigger(**self._trigger).start())

@@ -8,6 +8,15 @@ from hubward import settings
 from tests.made_up_tables import write_awkward_tables
 from tests.support import Tables
 
+LOW_LIMITS = {
+    "TASK_VALUES": 2400,
+    "SOLVER_ROWS": 300,
+    "TILE_ROWS": 300,
+    "SEARCH_ROWS": 400,
+    "HOT_KEY_ROWS": 100,
+    "TOP_ROWS": 8,
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -15,6 +24,11 @@ def pytest_addoption(parser):
         default="sf0.001,awkward",
         help="folders under TEST_DATA_DIR to run the queries on; 'awkward' and 'empty' are built",
     )
+    parser.addoption(
+        "--low-limits",
+        action="store_true",
+        help="run the queries with size limits so low that they take the paths for huge tables",
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -29,6 +43,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -59,3 +74,9 @@ def limits(spark):
             stack.enter_context(settings.session_settings(spark, chosen))
 
         yield lower
+
+
+@pytest.fixture(autouse=True)
+def limits_asked_for(request):
+    if "tables" in request.fixturenames and request.config.getoption("--low-limits"):
+        request.getfixturevalue("limits")(**LOW_LIMITS)

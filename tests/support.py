@@ -81,5 +81,13 @@ def scattered(seed, count, dim=2, step=0.25):
     return Points.of(zip(ids, np.round(xs / step) * step, rng.integers(0, 5, count), strict=True))
 
 
+def lose_cached_blocks(spark):
+    """Drop all cached data behind the plans' backs, as the loss of every executor would."""
+    cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+    for rdd in cached:
+        rdd.unpersist(True)
+    return len(cached)
+
+
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()

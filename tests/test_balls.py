@@ -1,4 +1,4 @@
-"""Radius operators, on their ordinary path and with every cell and tile crowded."""
+"""Radius operators, on their ordinary path, with every tile crowded, and with no broadcasts."""
 
 import numpy as np
 import pytest
@@ -15,10 +15,12 @@ POINTS, SITES = scattered(1, 600), scattered(2, 150)
 BETWEEN = brute.pair_distances(SITES.xs, POINTS.xs)
 
 
-@pytest.fixture(params=["roomy", "crowded"])
+@pytest.fixture(params=["roomy", "crowded", "shuffled"])
 def any_density(request, limits):
     if request.param == "crowded":
         limits(TILE_ROWS=25, SEARCH_ROWS=25, HOT_KEY_ROWS=25, TASK_VALUES=600)
+    if request.param == "shuffled":
+        limits(HOT_KEY_ROWS=25, COLLECT_VALUES=400)
 
 
 @pytest.mark.usefixtures("any_density")

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from hubward.operators.grouped import CachedChunks
 from hubward.operators.kcenter import kcenter
 from hubward.operators.scoring import farthest_points, objective
 from hubward.operators.sizing import local_table, settle
@@ -13,7 +14,7 @@ from hubward.operators.traversal import coreset, farthest_first
 from hubward.operators.two_round import kcenter_two_round
 from tests import brute_force as brute
 from tests.brute_force import Points
-from tests.support import assert_rows, point_table, rows_of, scattered
+from tests.support import assert_rows, lose_cached_blocks, point_table, rows_of, scattered
 
 
 def clusters_and_strays(hubs, strays):
@@ -99,6 +100,19 @@ def test_large_groups_are_traversed_exactly(spark, limits, count):
     assert_rows(picks.drop("point"), expected, tolerance=1e-12)
 
 
+def test_traversal_survives_losing_its_cache_between_passes(spark, monkeypatch):
+    points, run_pass, losses = scattered(4, 900, dim=3), CachedChunks.apply, []
+
+    def run_pass_after_a_loss(*arguments):
+        losses.append(lose_cached_blocks(spark))
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(CachedChunks, "apply", run_pass_after_a_loss)
+    picks, expected = farthest_first(point_table(spark, points), 20), brute.traverse(points, 20)[0]
+    assert any(losses)
+    assert_rows(picks.select("pos", "id", "weight"), zip(range(20), expected.ids, expected.weights))
+
+
 @pytest.mark.parametrize(("dim", "alpha"), [(2, 0), (7, 2)])
 def test_large_groups_are_solved_exactly(spark, limits, dim, alpha):
     limits(SOLVER_ROWS=100)

@@ -103,6 +103,14 @@ def test_two_round_command(spark, tmp_path, capsys):
     assert "not_finite" in capsys.readouterr().err
 
 
+def test_query_command(spark, tmp_path, capsys):
+    rows = transactions(spark, ("A", 1, "", 1), ("A", 1, "", 2), ("B", None, "", 2))
+    rows.write.parquet(str(tmp_path / "retail_rows.parquet"))
+    main(["query", "distinct_pairs", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert capsys.readouterr().out.splitlines() == ["Rows: 1", "product_id\tcustomer_id", "A\t1"]
+    assert_rows(stored(spark, tmp_path / "out/distinct_pairs"), [("A", 1)])
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -115,6 +123,7 @@ def test_two_round_command(spark, tmp_path, capsys):
         "two-round path 3 2",
         "two-round path 3 2 0",
         "two-round path 3 2 4 5",
+        "query no_such_query path",
     ],
 )
 def test_bad_arguments_are_refused(command):

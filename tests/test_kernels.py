@@ -1,14 +1,16 @@
 """The in-task steps agree with all-pairs computation to the last bit."""
 
+from itertools import combinations, islice
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hubward.kernels.cover import best_cover, solve
+from hubward.kernels.cover import best_cover, greedy_steps, least_cover_radius, solve
 from hubward.kernels.enclosing import enclosing_ball
-from hubward.kernels.geometry import ball_sums, nearest, separated_subset
-from hubward.kernels.traversal import traverse
+from hubward.kernels.geometry import ball_sums, largest, nearest, separated_subset
+from hubward.kernels.traversal import follow, threats, traverse
 from tests import brute_force as brute
 from tests.brute_force import Points
 from tests.support import scattered
@@ -47,6 +49,55 @@ def test_traversal_of_many_points(dim, offset):
     assert walk.gaps[1:].tolist() == gaps[1:]
 
 
+@pytest.mark.parametrize("dim", DIMS)
+@pytest.mark.parametrize(("offset", "scale"), [(0, 1), (1e7, 1), (0, 1e-155), (0, 1e120)])
+def test_screen_keeps_every_point_that_beats_a_guess(dim, offset, scale):
+    xs = scattered(3, 20_000, dim, 0.1).xs * scale + offset
+    guess = traverse(xs[:500].T, 1, 30)
+    picks = xs[guess.picks]
+    to_earlier = np.minimum.accumulate(brute.pair_distances(xs, picks), axis=1)
+    beats = (to_earlier >= guess.radius).any(axis=1)
+    assert beats.any() and (threats(xs.T, picks.T, guess.radius)[beats] >= 1).all()
+    followed = follow(xs.T, 1, picks.T)
+    assert followed.farthest.tolist() == to_earlier.argmax(axis=0).tolist()
+    np.testing.assert_allclose(followed.total, to_earlier.sum(axis=0))
+
+
+@pytest.mark.parametrize("dim", DIMS)
+@pytest.mark.parametrize("radius", [0, 0.5, 5, 1000])
+def test_pruned_search_makes_the_greedy_choices(dim, radius):
+    sites, points = scattered(1, 1500, dim), scattered(2, 2500, dim)
+    between = brute.pair_distances(sites.xs, points.xs)
+    steps = greedy_steps(sites.xs.T, points.xs.T, points.weights, radius, 3 * radius)
+    expected = brute.greedy_cover(between, points.weights, 12, radius, 3 * radius)
+    assert list(islice(steps, 12)) == [(site, gain, left) for site, gain, _, left in expected]
+
+
+@pytest.mark.parametrize("count", [90, 400, 1500])
+@pytest.mark.parametrize(("dim", "alpha"), [(2, 0), (7, 2)])
+def test_solver_at_every_group_size(count, dim, alpha):
+    points = scattered(count, count, dim, 0.01)
+    centers, tried = solve(points.xs.T, points.weights, 4, 15, alpha)
+    expected, guesses = brute.solve(points, 4, 15, alpha)
+    assert points.ids[centers].tolist() == expected.ids.tolist()
+    assert (tried[0], tried[-1], len(tried)) == guesses
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(weighted_points, st.integers(1, 3), st.integers(0, 6))
+def test_no_centers_succeed_below_the_least_cover_radius(points, k, z):
+    if radius := least_cover_radius(points.xs.T, points.weights, k, z):
+        missed = brute.pair_distances(points.xs, points.xs) > (1 - 1e-9) * radius
+        for centers in combinations(missed, k):
+            assert np.all(centers, axis=0) @ points.weights > z
+
+
+def test_largest_prefers_early_rows_among_equals():
+    values = np.array([1.0, 5.0, 3.0, 3.0, np.inf, 3.0])
+    assert sorted(largest(values, 4)) == [1, 2, 3, 4]
+    assert sorted(largest(values, 9)) == list(range(6))
+
+
 def test_separated_subset_is_a_net():
     xs = scattered(4, 3000, 3).xs
     kept = xs[separated_subset(xs.T, 1.0)]
@@ -56,7 +107,7 @@ def test_separated_subset_is_a_net():
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(weighted_points, st.integers(1, 4), st.integers(0, 6), st.sampled_from([0, 0.5, 2]))
-def test_solver_skips_only_guesses_that_fail(points, k, z, alpha):
+def test_solver_on_awkward_points(points, k, z, alpha):
     centers, tried = solve(points.xs.T, points.weights, k, z, alpha)
     expected, guesses = brute.solve(points, k, z, alpha)
     assert centers == expected.ids.tolist()

@@ -7,9 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hubward.operators.grouped import Kernel, apply_to_chunks, apply_to_groups
+from hubward.operators.grouped import (
+    CachedChunks,
+    Kernel,
+    apply_to_chunks,
+    apply_to_groups,
+    drop_nearby_repeats,
+)
 from hubward.operators.ranking import OrderStatistics, number_rows, row_at, top_rows
-from hubward.operators.sizing import collect_if_small, local_table, settle
+from hubward.operators.sizing import collect_if_small, local_table, partitions_for, settle
 from hubward.operators.skew import lookup_join, spread_hot_keys
 from hubward.settings import session_settings
 from tests.support import assert_rows, physical_plan
@@ -93,6 +99,26 @@ def test_groups_stay_whole_across_arrow_batches(spark, skewed):
             assert pieces.where("n > 50").isEmpty()
 
 
+def test_cached_chunks_hold_every_row_once(skewed):
+    kernel = Kernel(lambda ids: (np.arange(len(ids)), len(ids)), ["id"], ["key", "id"], "n LONG")
+    with CachedChunks(skewed, ["key"], max_rows=64) as chunks:
+        assert_rows(chunks.apply(kernel).where("n <= 64").drop("n"), skewed.collect())
+        one_group = chunks.apply(kernel, F.col("key") == 3).drop("n")
+        assert_rows(one_group, skewed.where("key = 3").collect())
+
+
+def test_repeats_are_dropped_before_the_shuffle(skewed):
+    keys = drop_nearby_repeats(skewed.selectExpr("nullif(key, 3) AS key"), max_rows=100)
+    assert "Exchange" not in physical_plan(keys)
+    assert_rows(keys.groupBy("key").count(), [(key, 6) for key in (0, 1, 2, None, 4, 5, 6)])
+
+
+def test_small_tables_get_few_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 5000}):
+        assert [partitions_for(spark.range(rows)) for rows in (10, 10**12)] == [cores, 5000]
+
+
 def test_size_checks(spark):
     assert collect_if_small(spark.range(11), 10) is None
     assert collect_if_small(spark.range(6001), 6000) is None

@@ -14,8 +14,9 @@ from hubward.settings import session_settings
 from hubward.sources.folders import materialize, scratch_folder
 from hubward.sources.points import open_points, read_points
 from hubward.sources.stored import StoredTable
+from hubward.sources.text import write_text_files
 from hubward.sources.transactions import read_transactions
-from tests.support import assert_rows
+from tests.support import assert_rows, lose_cached_blocks
 
 
 def test_ids_follow_the_lines_however_the_files_are_split(spark, tmp_path):
@@ -37,6 +38,18 @@ def test_ids_follow_the_lines_however_the_files_are_split(spark, tmp_path):
         assert (files.n_points, files.n_rejected) == (len(expected), len(rejected))
         assert_rows(files.points, expected)
         assert_rows(files.rejected, rejected)
+        assert lose_cached_blocks(spark)
+        assert_rows(files.points, expected)
+
+
+def test_laid_out_files_keep_their_names_and_order(spark, tmp_path):
+    names = ["", "007", "a/b c+d~e%41.csv", "売上" * 12]
+    rows = [(-i, names[i % 4], f"{i}") for i in range(80)]
+    lines = local_table(spark, rows, "line_id LONG, file_name STRING, line STRING")
+    with open_points(spark, write_text_files(lines, str(tmp_path / "files"), parts=7)) as files:
+        in_order = enumerate(sorted(rows, key=lambda row: (row[1], row[0])))
+        expected = [(i, [float(text)], 1, name, i % 20) for i, (_, name, text) in in_order]
+        assert_rows(files.points, expected)
 
 
 def test_commonest_dimension_decides(spark, tmp_path):
@@ -83,6 +96,16 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
         table.upsert(pairs(spark, (1, 999)), 3)
 
 
+def test_accumulating_writes_only_the_keys_that_arrived(spark, tmp_path):
+    deliveries = [[(1, 5), (1, 7), (2, 4)], [(1, None), (3, 9)], [(3, 1)]]
+    for version, rows in [*enumerate(deliveries), (1, deliveries[1])]:
+        figures = pairs(spark, *rows).selectExpr("key", "value AS a", "value AS b", "value AS c")
+        table = StoredTable(spark, str(tmp_path), key=["key"])
+        table.accumulate(figures, {"a": "sum", "b": "min", "c": "max"}, version)
+    assert_rows(table.read(), [(1, 12, 5, 7), (2, 4, 4, 4), (3, 10, 1, 9)])
+    assert_rows(table.read_version(2), [(3, 10, 1, 9)])
+
+
 def test_only_what_this_run_wrote_is_removed(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's")
     StoredTable(spark, str(tmp_path)).replace(pairs(spark, (0, 0)))

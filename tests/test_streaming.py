@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hubward.operators.sizing import local_table
 from hubward.streaming import clustering, monitoring, retail
+from hubward.streaming.replay import replay_table
 from hubward.streaming.runner import StreamJob
 from tests import brute_force as brute
 from tests.brute_force import Points
@@ -58,6 +59,19 @@ def readings(spark):
     return [local_table(spark, rows, schema) for rows in (first, second)]
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_in_several_deliveries(spark, tmp_path, files):
+    rows = [(month, datetime(2025, month, 1)) for month in range(1, 13)]
+    table = local_table(spark, rows, "id LONG, received_at TIMESTAMP_NTZ")
+    table.repartitionByRange(files, "id").write.parquet(str(tmp_path / "arrivals.parquet"))
+    job, sizes = StreamJob(spark, str(tmp_path / "out")), []
+    stream = replay_table(spark, str(tmp_path), "arrivals", ["id"], deliveries=3)
+    seen = job.table("seen", "id LONG")
+    job.for_each_delivery("seen", stream, lambda rows, _: sizes.append(rows.count()), [seen])
+    job.wait()
+    assert sizes == [4, 4, 4]
+
+
 def test_new_pairs(run_with_a_stop, sales):
     job = run_with_a_stop(retail.emit_new_pairs, *sales)
     assert_rows(job.read("pairs"), [("A", 1), ("B", 1), ("B", 2), ("B", 3)])
