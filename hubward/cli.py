@@ -14,7 +14,11 @@ from hubward.sources.points import COMMONEST_DIM
 from hubward.sources.stored import publish
 
 _PREVIEW_ROWS = 20
-_SESSION = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+_SESSION = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.ui.enabled": False,
+}
 
 
 def _at_least(minimum: int) -> Callable[[str], int]:

@@ -73,12 +73,12 @@ def with_lattice_position(table: DataFrame, dim: int, radius: Radius, share: flo
     """
     r, factor = radius_sql(radius), share / math.sqrt(dim) / 1.001
     step = f"if({r} > 1e-140D AND {r} < 1e140D, pow(2D, floor(log2({r} * {factor}D))), NULL)"
-    axes = zip(lattice_names(dim), coordinates_sql("point", dim), strict=True)
+    # Keys that cannot be null keep a join from computing them a second time to test for null.
     snapped = (
-        f"if(abs({x}) < {step} * 1e17D, rint({x} / {step}) * {step}, {x}) + 0D AS {name}"
-        for name, x in axes
+        f"nvl(if(abs({x}) < _step * 1e17D, rint({x} / _step) * _step, {x}), 0D) + 0D AS {name}"
+        for name, x in zip(lattice_names(dim), coordinates_sql("point", dim), strict=True)
     )
-    return table.selectExpr("*", *snapped)
+    return table.selectExpr("*", f"{step} AS _step").selectExpr("*", *snapped).drop("_step")
 
 
 def lattice_columns(point: str, dim: int) -> list[Column]:

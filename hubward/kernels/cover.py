@@ -1,7 +1,8 @@
 """Greedy ball cover with outliers (Charikar et al., 2001) for the points in one task."""
 
+import heapq
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
@@ -9,7 +10,14 @@ from typing import NamedTuple
 import numpy as np
 
 from hubward.functions.grid import widened
-from hubward.kernels.geometry import BLOCK, distances, first_of_each_position, heaviest, nearest
+from hubward.kernels.geometry import (
+    BLOCK,
+    ball_sums,
+    distances,
+    first_of_each_position,
+    heaviest,
+    nearest,
+)
 from hubward.kernels.traversal import traverse
 
 _TABLED_POINTS = 800
@@ -37,21 +45,31 @@ def radius_guesses(first: float, after_zero: Callable[[], float]) -> Iterator[fl
         guess *= 2
 
 
-def least_cover_radius(points: np.ndarray, weights: np.ndarray, k: int, z: int) -> float:
+def least_cover_radius(
+    points: np.ndarray, weights: np.ndarray, k: int, z: int, halos: Sequence[float] = (0,)
+) -> float:
     """A radius below which ``k`` balls must leave more than ``z`` weight uncovered.
 
-    A ball narrower than the gaps of a traversal holds at most one of its picks, so all but the
-    ``k`` heaviest picks stay uncovered. The bound also holds for any superset of the points.
+    Each pick of a traversal is given the weight within a halo around it. A ball narrower than the
+    space between halos touches at most one, so all but the ``k`` heaviest stay uncovered. Each of
+    ``halos``, a share of the best bound so far, is tried. The bound holds for any superset too.
     """
     rows = np.flatnonzero(weights)
     if len(rows) <= k:
         return 0.0
-    walk = traverse(points.take(rows, axis=1), weights[rows], k + z + 1)
-    own, gaps = weights[rows[walk.picks]], walk.gaps
-    for size in range(k + 1, len(own) + 1):
-        if np.sort(own[:size])[:-k].sum() > z:
-            return min(gaps[size - 1], 1e150) / 2
-    return 0.0
+    points, weights = points.take(rows, axis=1), weights[rows]
+    walk = traverse(points, weights, k + z + 1)
+    picks, gaps, bound = points.take(walk.picks, axis=1), np.minimum(walk.gaps, 1e150), 0.0
+    for share in halos:
+        halo = share * bound
+        around = ball_sums(picks, points, weights, halo) if halo else weights[walk.picks]
+        heaviest_k, left_out = sorted(around[:k].tolist()), 0
+        for pos in range(k, len(around)):
+            left_out += heapq.heappushpop(heaviest_k, around[pos])
+            if left_out > z:
+                bound = max(bound, gaps[pos] / 2 - halo)
+                break
+    return bound
 
 
 def _half_least_distance(points: np.ndarray) -> float:

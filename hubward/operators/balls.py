@@ -49,9 +49,9 @@ class BallIndex:
         require_at_least(0, radius=radius)
         self._radius, self._dim = radius, dimension(centers, "center")
         self._columns = centers.columns
-        centers, count = materialize_counted(centers)
+        centers, self.count = materialize_counted(centers)
         self._filed = with_cells_in_reach(centers, "center", self._dim, radius, _CELL_WIDTH)
-        self._rows = count * 2 ** len(cell_names(self._dim))
+        self._rows = self.count * 2 ** len(cell_names(self._dim))
 
     def pairs(self, points: DataFrame) -> DataFrame:
         """Every point with each center in reach: the columns of both, and ``dist``."""
@@ -76,6 +76,11 @@ class BallIndex:
         return spread.left.join(balls, [*same_cell, in_reach], how)
 
 
+def distinct_centers(centers: DataFrame) -> DataFrame:
+    """The first center at each position."""
+    return per_position(centers, ["min(center_id) AS center_id"], column="center")
+
+
 def ball_join(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
     """Every point and center at most ``radius`` apart: the columns of both, and ``dist``."""
     return BallIndex(centers, radius).pairs(points)
@@ -86,8 +91,7 @@ def uncovered(points: DataFrame, centers: DataFrame, radius: float) -> DataFrame
     if (few := hold(centers, UNROLLED_TERMS)) is not None:
         assigned = assign(points, few, keep_unassigned=True)
         return assigned.where(_beyond_sql(radius)).select(*points.columns)
-    positions = per_position(centers, ["min(center_id) AS center_id"], column="center")
-    return BallIndex(positions, radius).outside(points)
+    return BallIndex(distinct_centers(centers), radius).outside(points)
 
 
 def _beyond_sql(radius: float) -> str:

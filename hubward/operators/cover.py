@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.functions.expressions import constant
+from hubward.functions.expressions import computed_once, constant
 from hubward.functions.geometry import distances_to
 from hubward.functions.grid import widened
 from hubward.kernels.cover import ball_and_cover_radius, greedy_steps
@@ -52,20 +52,26 @@ class Cover:
 
 
 def _per_cover(table: DataFrame, covers: list[Cover]) -> DataFrame:
-    """Repeat each row for every cover of its group.
-
-    ``_covered_by`` is the place, from 1, of the first center that reaches the row, or else 0.
-    """
+    """Repeat each row for every cover of its group, with that cover's radii and centers."""
     states = [[] for _ in range(max(cover.group for cover in covers) + 1)]
     for number, cover in enumerate(covers):
         state = {"_cover": number, RADIUS: cover.ball, "_covers_to": cover.reach}
         states[cover.group].append(state | {"_centers": [c.point for c in cover.centers]})
     fields = f"_cover INT, {RADIUS} DOUBLE, _covers_to DOUBLE, _centers ARRAY<ARRAY<DOUBLE>>"
     own = F.get(constant(states, f"ARRAY<ARRAY<STRUCT<{fields}>>>"), F.col(GROUP))
+    return table.select("*", F.inline(own))
+
+
+def _with_covering_center(points: DataFrame, covers: list[Cover]) -> DataFrame:
+    """Per cover, ``_covered_by``: the place from 1 of the first center in reach, or else 0."""
     most = max(1, *(len(cover.centers) for cover in covers))
-    reached = distances_to("point", "_centers", most, dimension(table), "{} <= _covers_to")
-    repeated = table.select("*", F.inline(own))
-    return repeated.withColumn("_covered_by", F.array_position(reached, True))
+    reached = distances_to("point", "_centers", most, dimension(points), "{} <= _covers_to")
+    first = F.array_position(reached, True)
+    return (
+        _per_cover(points.where("weight > 0"), covers)
+        .withColumn("_covered_by", first)
+        .withColumn("_covered_by", F.expr(computed_once("_covered_by")))
+    )
 
 
 def _cover_tile(
@@ -89,7 +95,7 @@ def _advance(
     """One pass, which adds at least one center to each cover. Tells if any tile was crowded."""
     by = ["_cover", RADIUS]
     candidates = _per_cover(candidates, covers).select(*by, "id", "point")
-    remaining = _per_cover(points, covers).where("weight > 0 AND _covered_by = 0")
+    remaining = _with_covering_center(points, covers).where("_covered_by = 0")
     tiles = Tiles(candidates, remaining, RADIUS, by, SEARCH_ROWS.of(points), known_rows)
     if tiles.points_are_crowded:
         count, choices = 1, heavy_balls(candidates, remaining, by).withColumn("tile", F.lit(0))
@@ -119,7 +125,7 @@ def run_covers(
         if not _advance(candidates, points, unfinished, k, known_rows):
             known_rows = SEARCH_ROWS.of(points)  # tiles only shrink from here on
 
-    totals = _per_cover(points, covers).groupBy("_cover", "_covered_by").sum("weight")
+    totals = _with_covering_center(points, covers).groupBy("_cover", "_covered_by").sum("weight")
     weights = [[0] * (len(cover.centers) + 1) for cover in covers]
     for number, place, weight in totals.collect():
         weights[number][place - 1] = weight

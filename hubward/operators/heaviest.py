@@ -4,6 +4,7 @@ Each tile is searched by branch and bound in its own task. Where a tile holds to
 that, bounds from ever finer lattices rule candidates out until the rest are few enough to weigh.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,12 +15,13 @@ from hubward.errors import require_at_least
 from hubward.functions.grid import lattice_columns, lattice_names, with_lattice_position
 from hubward.kernels.geometry import ball_sums, distances, heaviest
 from hubward.operators.balls import lattice_totals, sum_in_tiles, weight_tiles
+from hubward.operators.grouped import Kernel, apply_to_chunks, to_numpy
 from hubward.operators.points import dimension, merge_positions, per_position
 from hubward.operators.ranking import Order, top_rows
-from hubward.operators.sizing import with_keys
+from hubward.operators.sizing import is_small, with_keys
 from hubward.operators.skew import lookup_join
 from hubward.operators.tiles import Tiles
-from hubward.settings import SEARCH_ROWS
+from hubward.settings import SEARCH_ROWS, TASK_VALUES
 from hubward.sources.folders import materialize, materialize_counted
 
 RADIUS = "_radius"
@@ -70,17 +72,48 @@ def heaviest_ball(
 def heavy_balls(candidates: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact weights of some candidates, each group's heaviest among them, however dense the points.
 
-    ``by`` includes the radius, ``_radius``.
+    The points are merged by position, and ``by`` ends with the radius, ``_radius``.
     """
     by = list(by)
     for share in _LATTICES:
-        candidates = materialize(_contenders(candidates, points, by, share))
+        candidates, count = materialize_counted(_contenders(candidates, points, by, share))
+        if count <= SEARCH_ROWS.of(points) and is_small(candidates, count):
+            return _weigh_in_place(candidates, points, by)
         tiles = weight_tiles(candidates, points, RADIUS, by)
         if not tiles.queries_are_crowded:
             break
     return sum_in_tiles(tiles)
 
 
+def _weigh_in_place(candidates: DataFrame, points: DataFrame, by: list[str]) -> DataFrame:
+    """Weigh the balls of few candidates by sending them to the points, which are not shuffled."""
+    held, members = candidates.toArrow(), defaultdict(list)
+    for row, key in enumerate(zip(*(to_numpy(held[name]) for name in by), strict=True)):
+        members[key].append(row)
+    shared = points.sparkSession.sparkContext.broadcast(
+        {
+            key: [to_numpy(held[name].take(rows)) for name in ("id", "point")]
+            for key, rows in members.items()
+        }
+    )
+
+    def weigh(chunk: np.ndarray, n_rows: np.ndarray, weights: np.ndarray, *keys: np.ndarray):
+        if not (own := shared.value.get(tuple(key[0] for key in keys))):
+            return None
+        ids, places = own
+        sums = ball_sums(places, chunk, np.column_stack([n_rows, weights]), radius=keys[-1][0])
+        return np.zeros_like(ids), ids, *sums.T
+
+    adds = "id BIGINT, n_points BIGINT, ball_weight BIGINT"
+    kernel = Kernel(weigh, ["point", "n_rows", "weight", *by], by, adds)
+    totals = (
+        apply_to_chunks(points, by, kernel, TASK_VALUES.rows(points, 4 * (dimension(points) + 2)))
+        .groupBy(*by, "id")
+        .agg(*(F.sum(name).alias(name) for name in ("n_points", "ball_weight")))
+    )
+    return candidates.join(totals, [*by, "id"], "left").fillna(0, ["n_points", "ball_weight"])
+
+
 def _weight_bounds(cells: DataFrame, count: int, by: list[str], share: float) -> DataFrame:
     """Per lattice position: its ``_first`` candidate and the least and most weight of a ball."""
 

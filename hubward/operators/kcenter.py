@@ -22,15 +22,17 @@ from hubward.operators.grouped import Kernel, apply_to_chunks, apply_to_groups
 from hubward.operators.points import as_point, dimension, merge_positions, weighted
 from hubward.operators.ranking import top_rows
 from hubward.operators.sizing import GROUP, local_table, route_by_size, union_all, with_keys
-from hubward.settings import COLLECT_VALUES, SOLVER_ROWS, TASK_VALUES
+from hubward.settings import COLLECT_VALUES, SEARCH_ROWS, SOLVER_ROWS, TASK_VALUES
 from hubward.sources.folders import materialize_counted
 
 # A run's guesses, with their values for no points, where a first guess of zero is accepted.
 GUESSES = {"initial_guess": 0.0, "final_guess": 0.0, "num_guesses": 1}
 _FIGURES = "center_pos INT, initial_guess DOUBLE, final_guess DOUBLE, num_guesses INT"
-# Successive guesses that share the passes over a large group.
+# Successive guesses that share the passes over a large group. The last is seldom needed, so it is
+# left out where the rows cost more than the passes.
 _GUESSES_AT_ONCE = 4
 _GROUPS_AT_ONCE = 256
+_HALOS = (0, 2, 1, 1 / 2, 1 / 4, 1 / 16)
 
 
 def _half_least_distance(points: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
@@ -118,7 +120,7 @@ def _hopeless_radii(positions: DataFrame, k: int, z: int) -> DataFrame:
     """Per group and task, a cover radius below which the task's points alone rule a guess out."""
 
     def bound(points: np.ndarray, weights: np.ndarray):
-        return np.zeros(1, dtype=np.int64), least_cover_radius(points, weights, k, z)
+        return np.zeros(1, dtype=np.int64), least_cover_radius(points, weights, k, z, _HALOS)
 
     kernel = Kernel(bound, ["point", "weight"], [GROUP], "radius DOUBLE")
     max_rows = TASK_VALUES.rows(positions, dimension(positions) + 2)
@@ -143,8 +145,9 @@ def _solve_across_tasks(points: DataFrame, k: int, z: int, alpha: float) -> Data
     }
     starts = {start[GROUP]: start for start in _side_by_side(radii, [GROUP]).collect()}
     unsolved, rows = {group: _hopeful_guesses(start, alpha) for group, start in starts.items()}, []
+    at_once = _GUESSES_AT_ONCE - (count > SEARCH_ROWS.of(points))
     while unsolved:
-        wave = [each for rest in unsolved.values() for each in islice(rest, _GUESSES_AT_ONCE)]
+        wave = [each for rest in unsolved.values() for each in islice(rest, at_once)]
         outcomes = run_covers(positions, positions, [cover for _, _, cover in wave], k, count)
         for (number, guess, cover), weights in zip(wave, outcomes, strict=True):
             if weights[-1] <= z and unsolved.pop(cover.group, None):

@@ -17,10 +17,10 @@ from hubward.operators.points import as_point
 from hubward.operators.ranking import ROW_BITS
 from hubward.operators.sizing import broadcast_if_small, cached, settle
 from hubward.sources.folders import materialize
-from hubward.sources.text import read_lines
+from hubward.sources.text import list_files, read_lines
 
 ANY_DIM, COMMONEST_DIM = "any", "commonest"
-_BLOCK = ["file_path", "block_start"]
+_BLOCK = ["file_key", "block_start"]
 
 
 @dataclass(frozen=True)
@@ -49,10 +49,10 @@ def open_points(
     lines = read_lines(spark, path, line_sep).withColumn("_seq", F.monotonically_increasing_id())
     is_bad = f"NOT dim <=> {dim}" if isinstance(dim, int) else "dim IS NULL"
     parsed = parse_points(lines).withColumn("line", F.expr(f"if({is_bad}, line, NULL)"))
-    with cached(parsed):
+    with cached(parsed.drop("file_name")) as parsed:
         if not isinstance(dim, int):
             dim = None if dim == ANY_DIM else _commonest_dim(parsed)
-        files = _numbered(parsed, dim)
+        files = _numbered(parsed, list_files(spark, path), dim)
         if strict and files.n_rejected:
             first = files.rejected.orderBy("file_name", "line_no").first()
             raise BadLinesError(first.file_name, first.line, first.reason)
@@ -73,7 +73,7 @@ def _commonest_dim(parsed: DataFrame) -> int:
     return commonest.dim if commonest else 1
 
 
-def _block_shifts(parsed: DataFrame, is_good: str) -> DataFrame:
+def _block_shifts(parsed: DataFrame, names: DataFrame, is_good: str) -> DataFrame:
     """Per block, what turns a task's running numbers into line numbers and into point ids.
 
     The running sums share one partition, whose rows are as many as the splits of the scan.
@@ -85,8 +85,9 @@ def _block_shifts(parsed: DataFrame, is_good: str) -> DataFrame:
     good_in_task = f"sum(good) OVER (PARTITION BY {task_start} ORDER BY first_seq)"
     sizes = "count(*) AS lines", f"count_if({is_good}) AS good", "min(_seq) AS first_seq"
     return (
-        parsed.groupBy("file_name", *_BLOCK)
+        parsed.groupBy(*_BLOCK)
         .agg(*map(F.expr, sizes))
+        .join(names, "file_key")
         .coalesce(1)
         .selectExpr(
             "file_name",
@@ -99,13 +100,13 @@ def _block_shifts(parsed: DataFrame, is_good: str) -> DataFrame:
     )
 
 
-def _numbered(parsed: DataFrame, dim: int | None) -> PointFiles:
+def _numbered(parsed: DataFrame, names: DataFrame, dim: int | None) -> PointFiles:
     is_good = "dim IS NOT NULL" if dim is None else f"dim <=> {dim}"
-    blocks, n_blocks = settle(_block_shifts(parsed, is_good))
+    blocks, n_blocks = settle(_block_shifts(parsed, names, is_good))
     shifts = broadcast_if_small(blocks, n_blocks)
     point = "point" if dim is None else as_point(F.col("point"), dim)
     line_no = "_seq + _to_line AS line_no"
-    good = parsed.where(is_good).drop("file_name")
+    good = parsed.where(is_good)
     points = (
         good.withColumn("_good_seq", F.monotonically_increasing_id())
         .join(shifts, _BLOCK)
@@ -115,7 +116,6 @@ def _numbered(parsed: DataFrame, dim: int | None) -> PointFiles:
     text = "coalesce(line, array_join(CAST(point AS ARRAY<STRING>), ',')) AS line"
     rejected = (
         parsed.where(f"NOT ({is_good})")
-        .drop("file_name")
         .join(shifts, _BLOCK)
         .selectExpr("file_name", line_no, text, "coalesce(reason, 'wrong_dim') AS reason")
     )

@@ -12,6 +12,8 @@ _FILE = "file"
 _NAME_PREFIX = "f-"
 # Stands in for the percent sign, which Spark would escape once more in a folder name.
 _ESCAPE = "~"
+# A path is often longer than a line, so lines carry its hash instead.
+_FILE_KEY = "xxhash64(_metadata.file_path) AS file_key"
 
 
 def write_text_files(
@@ -32,21 +34,27 @@ def write_text_files(
     return path
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    if _FILE in text.columns:
+def _file_name(files: DataFrame) -> str:
+    if _FILE in files.columns:
         encoded = f"replace(substr({_FILE}, {len(_NAME_PREFIX) + 1}), '{_ESCAPE}', '%')"
     else:
         encoded = "replace(_metadata.file_name, '+', '%2B')"
-    return text.selectExpr(
-        f"url_decode({encoded}) AS file_name",
-        "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS block_start",
-        "value AS line",
-    )
+    return f"url_decode({encoded}) AS file_name"
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    block_start = "_metadata.file_block_start AS block_start"
+    return text.selectExpr(_file_name(text), _FILE_KEY, block_start, "value AS line")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each stored file's ``file_name``, ``file_key`` and ``file_path``. No file is read."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr(_file_name(files), _FILE_KEY, "_metadata.file_path AS file_path")
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
-    """``line`` with its ``file_name``, and the ``file_path`` and ``block_start`` it was read at.
+    """``line`` with its ``file_name``, and the ``file_key`` and ``block_start`` it was read at.
 
     Without ``line_sep``, a line ends at any of ``\\n``, ``\\r\\n`` and ``\\r``.
     """

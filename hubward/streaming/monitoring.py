@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.operators.assign import Centers, assign, prepare
-from hubward.operators.balls import BallIndex
+from hubward.operators.balls import BallIndex, distinct_centers
 from hubward.operators.comparison import PLAN, Plans
 from hubward.operators.points import invalid_points, per_position, valid_points, weighted
+from hubward.operators.skew import lookup_join
 from hubward.streaming.lateness import split_late
 from hubward.streaming.runner import StreamJob
 
@@ -66,12 +67,20 @@ def track_center_load(
 def track_ball_weights(
     job: StreamJob, points: DataFrame, centers: DataFrame, radius: float, event_time: str
 ) -> StreamJob:
-    """Keep every center's ``n_points``, ``ball_weight`` and ``last_seen`` in ``ball_weights``."""
-    balls = BallIndex(centers.select("center_id", "center"), radius)
-    figures = "count(*) AS n_points", "sum(weight) AS ball_weight", "max(seen) AS last_seen"
+    """Keep every center's ``n_points``, ``ball_weight`` and ``last_seen`` in ``ball_weights``.
+
+    Both sides are merged by position before they meet, so copies do not multiply the work.
+    """
+    centers = centers.select("center_id", "center")
+    balls = BallIndex(distinct_centers(centers), radius)
+    arrivals = "count(*) AS n_points", "sum(weight) AS ball_weight", "max(seen) AS last_seen"
+    combine = {"n_points": "sum", "ball_weight": "sum", "last_seen": "max"}
+    totals = [f"{total}({name}) AS {name}" for name, total in combine.items()]
 
     def demand(delivered: DataFrame) -> DataFrame:
-        return balls.pairs(per_position(delivered, figures))
+        pairs = balls.pairs(per_position(delivered, arrivals))
+        by_position = per_position(pairs, totals, column="center")
+        return lookup_join(centers, by_position, ["center"], lookup_rows=balls.count)
 
     zero, never = F.lit(0).cast("long"), F.lit(None).cast(points.schema[event_time].dataType)
     empty = centers.select("center_id").withColumns(
@@ -82,7 +91,7 @@ def track_ball_weights(
         weighted(points).select("point", "weight", F.col(event_time).alias("seen")),
         demand,
         empty.schema,
-        {"n_points": "sum", "ball_weight": "sum", "last_seen": "max"},
+        combine,
         start=empty,
     )
     return job

@@ -86,12 +86,19 @@ def test_solver_at_every_group_size(count, dim, alpha):
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(weighted_points, st.integers(1, 3), st.integers(0, 6))
 def test_no_centers_succeed_below_the_least_cover_radius(points, k, z):
-    if radius := least_cover_radius(points.xs.T, points.weights, k, z):
+    if radius := least_cover_radius(points.xs.T, points.weights, k, z, halos=(0, 2, 1, 0.5)):
         missed = brute.pair_distances(points.xs, points.xs) > (1 - 1e-9) * radius
         for centers in combinations(missed, k):
             assert np.all(centers, axis=0) @ points.weights > z
 
 
+def test_halos_tighten_the_bound_on_dense_points():
+    xs, weights = np.random.default_rng(0).random((2, 50_000)), np.ones(50_000, dtype=int)
+    plain, with_halos = (least_cover_radius(xs, weights, 4, 100, h) for h in [(0,), (0, 1, 0.5)])
+    four_quarters = np.sqrt(2) / 4
+    assert 2 * plain < with_halos < four_quarters
+
+
 def test_largest_prefers_early_rows_among_equals():
     values = np.array([1.0, 5.0, 3.0, 3.0, np.inf, 3.0])
     assert sorted(largest(values, 4)) == [1, 2, 3, 4]
