@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hubward.errors import BadLinesError
+from hubward.jobs import ingest
 from hubward.jobs.kcenter import PointInput, run_direct, run_shard_sweep, run_two_round
 from hubward.jobs.popularity import run_popularity
 from hubward.plans.catalog import all_queries
@@ -34,6 +35,10 @@ def _as_text(table: DataFrame) -> Iterable[str]:
     return ("\t".join(map(str, row)) for row in [table.columns, *table.collect()])
 
 
+def _preview(stored: DataFrame) -> Iterable[str]:
+    return [f"Rows: {stored.count()}", *_as_text(stored.limit(_PREVIEW_ROWS))]
+
+
 def _points(args: argparse.Namespace) -> PointInput:
     return PointInput(args.path, args.dim or COMMONEST_DIM, args.strict)
 
@@ -56,9 +61,18 @@ def _sweep(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
     return _as_text(runs.orderBy("shards"))
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
+    return _preview(ingest.check_files(spark, args.kind, args.path, args.output))
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
+    load = ingest.load_points if args.kind == "points" else ingest.load_transactions
+    return _preview(load(spark, args.path, args.output, args.strict))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> Iterable[str]:
-    result = publish(all_queries()[args.name](spark, args.tables), f"{args.output}/{args.name}")
-    return [f"Rows: {result.count()}", *_as_text(result.limit(_PREVIEW_ROWS))]
+    result = all_queries()[args.name](spark, args.tables)
+    return _preview(publish(result, f"{args.output}/{args.name}"))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -94,6 +108,14 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("L", type=_at_least(1), nargs="+", help="shards of each run")
     job.set_defaults(run=_sweep)
 
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("kind", choices=ingest.CHECKS, help="what each line holds")
+    files.add_argument("path", help="text file, or folder of them")
+    job = jobs.add_parser("check", parents=[stored, files], help="count each file's bad lines")
+    job.set_defaults(run=_check)
+    job = jobs.add_parser("load", parents=[common, files], help="load text into a typed table")
+    job.set_defaults(run=_load)
+
     queries = all_queries()
     job = jobs.add_parser(
         "query",

@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubward.operators.file_checks import check_point_files, check_transaction_files
 from hubward.operators.points import invalid_points, valid_points, with_shards
 from hubward.sources.points import ANY_DIM, open_points
 from hubward.sources.stored import StoredTable, publish
 from hubward.sources.text import read_lines
 from hubward.sources.transactions import sift_lines
 
+CHECKS = {"transactions": check_transaction_files, "points": check_point_files}
+
+
+def check_files(spark: SparkSession, kind: str, path: str, output: str) -> DataFrame:
+    """Write ``output/checks``, a report on each plain text file of one of the :data:`CHECKS`."""
+    position = F.struct("block_start", F.monotonically_increasing_id())
+    lines = read_lines(spark, path).withColumn("line_id", position)
+    return publish(CHECKS[kind](lines), f"{output}/checks")
+
 
 def load_transactions(
     spark: SparkSession, path: str, output: str, strict: bool = False, line_sep: str | None = None

@@ -94,6 +94,29 @@ def nearest(queries: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndar
     return index, dist
 
 
+def boxes_in_reach(
+    queries: np.ndarray, reach: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of each query and each box, from ``low`` to ``high``, within that query's reach."""
+
+    def gaps(lowest: np.ndarray, highest: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        below = low[:, None, boxes] - highest[..., None]
+        return _length(np.maximum(np.maximum(below, lowest[..., None] - high[:, None, boxes]), 0))
+
+    found, pending = [], [(np.arange(len(reach)), np.arange(low.shape[1]))]
+    while pending:
+        rows, boxes = pending.pop()
+        block = queries.take(rows, axis=1)
+        if _is_cheap(rows, boxes):
+            query, box = np.nonzero(gaps(block, block, boxes) <= reach[rows, None])
+            found.append((rows[query], boxes[box]))
+        else:
+            extent = block.min(axis=1, keepdims=True), block.max(axis=1, keepdims=True)
+            boxes = boxes[gaps(*extent, boxes)[0] <= reach[rows].max()]
+            pending += [(half, boxes) for half in _halves(block, rows)]
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+
+
 def ball_sums(
     queries: np.ndarray, points: np.ndarray, values: np.ndarray, radius: float
 ) -> np.ndarray:

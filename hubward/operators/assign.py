@@ -1,7 +1,7 @@
 """Assign points to the nearest of some centers, in the way that suits their number.
 
 A handful of centers becomes one generated expression. More are broadcast and searched inside the
-tasks. Neither shuffles the points. Centers beyond the collect limit meet the points in tiles.
+tasks. Neither shuffles the points. Centers beyond the collect limit are joined by region.
 """
 
 import itertools
@@ -26,7 +26,7 @@ from hubward.functions.geometry import (
 from hubward.kernels.geometry import first_of_each_position, nearest
 from hubward.operators.grouped import Kernel, apply_to_chunks, to_numpy
 from hubward.operators.nearest import nearest_join
-from hubward.operators.points import dimension
+from hubward.operators.points import center_order, dimension
 from hubward.operators.ranking import number_rows
 from hubward.operators.sizing import collect_if_small, local_table, union_all, with_keys
 from hubward.operators.skew import lookup_join
@@ -34,10 +34,6 @@ from hubward.settings import COLLECT_VALUES, TASK_VALUES
 from hubward.sources.folders import materialize
 
 
-def _order_column(columns: Sequence[str]) -> str:
-    return "center_pos" if "center_pos" in columns else "center_id"
-
-
 @dataclass(frozen=True)
 class HeldCenters:
     """Centers that are few enough to keep in memory, in the order that settles ties."""
@@ -49,7 +45,7 @@ class HeldCenters:
     def from_arrow(cls, table: pa.Table) -> "HeldCenters":
         if not len(table):
             return cls(np.empty(0, dtype=np.int64), np.empty((0, 0)))
-        table = table.sort_by(_order_column(table.column_names))
+        table = table.sort_by(center_order(table.column_names))
         return cls(to_numpy(table["center_id"]), to_numpy(table["center"]))
 
     def __len__(self) -> int:
@@ -112,7 +108,7 @@ class DistributedCenters:
     fit_one_expression = False
 
     def __init__(self, centers: DataFrame):
-        self._numbered = number_rows(centers, [_order_column(centers.columns)]).select(
+        self._numbered = number_rows(centers, [center_order(centers.columns)]).select(
             (F.col("place") - 1).alias("center_pos"), "center_id", "center"
         )
 
@@ -131,11 +127,8 @@ class DistributedCenters:
         queries = points
         if "id" not in points.columns:
             queries = materialize(points.withColumn("id", F.monotonically_increasing_id()))
-        by_position = self._numbered.select(F.col("center_pos").alias("center_id"), "center")
-        found = nearest_join(queries, by_position).withColumnRenamed("center_id", "_pos")
-        names = self.table(points.sparkSession).withColumn("_pos", F.col("center_pos").cast("long"))
-        named = lookup_join(materialize(found), names.drop("center"), ["_pos"])
-        return named.select(*points.columns, "center_pos", "center_id", "dist")
+        found = nearest_join(queries, self.table(points.sparkSession))
+        return found.select(*points.columns, "center_pos", "center_id", "dist")
 
 
 PreparedCenters = HeldCenters | DistributedCenters
@@ -143,7 +136,7 @@ Centers = DataFrame | PreparedCenters
 
 
 def _own_columns(centers: DataFrame) -> DataFrame:
-    return centers.select(*dict.fromkeys([_order_column(centers.columns), "center_id", "center"]))
+    return centers.select(*dict.fromkeys([center_order(centers.columns), "center_id", "center"]))
 
 
 def hold(centers: DataFrame, max_values: int | None = None) -> HeldCenters | None:

@@ -6,6 +6,7 @@ Groups are cut out of Arrow batches here, since ``applyInArrow`` spends about a
 group, which is more than most of these kernels need.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,6 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -47,6 +49,22 @@ def to_numpy(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(parts, axis=1, out=np.empty((len(parts[0]), len(column))))
 
 
+def broadcast_groups(table: DataFrame, by: Sequence[str]) -> Broadcast:
+    """Give kernels a table whose size the caller has bounded: its other columns, by group key."""
+    held, members = table.toArrow(), defaultdict(list)
+    keys = [to_numpy(held[name]) for name in by]
+    for row in range(len(held)):
+        members[key_of(keys, row)].append(row)
+    columns = held.drop_columns(list(by)).combine_chunks().columns
+    groups = {key: [to_numpy(c.take(rows)) for c in columns] for key, rows in members.items()}
+    return table.sparkSession.sparkContext.broadcast(groups)
+
+
+def key_of(keys: Sequence[np.ndarray], row: int = 0) -> tuple:
+    """A row's key in :func:`broadcast_groups`, given the key columns."""
+    return tuple(column[row] for column in keys)
+
+
 def _from_numpy(values: np.ndarray) -> pa.Array:
     if values.ndim == 2:
         return pa.FixedSizeListArray.from_arrays(values.T.ravel(), len(values))

@@ -4,7 +4,6 @@ Each tile is searched by branch and bound in its own task. Where a tile holds to
 that, bounds from ever finer lattices rule candidates out until the rest are few enough to weigh.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,7 +14,7 @@ from hubward.errors import require_at_least
 from hubward.functions.grid import lattice_columns, lattice_names, with_lattice_position
 from hubward.kernels.geometry import ball_sums, distances, heaviest
 from hubward.operators.balls import lattice_totals, sum_in_tiles, weight_tiles
-from hubward.operators.grouped import Kernel, apply_to_chunks, to_numpy
+from hubward.operators.grouped import Kernel, apply_to_chunks, broadcast_groups, key_of
 from hubward.operators.points import dimension, merge_positions, per_position
 from hubward.operators.ranking import Order, top_rows
 from hubward.operators.sizing import is_small, with_keys
@@ -87,18 +86,10 @@ def heavy_balls(candidates: DataFrame, points: DataFrame, by: Sequence[str]) ->
 
 def _weigh_in_place(candidates: DataFrame, points: DataFrame, by: list[str]) -> DataFrame:
     """Weigh the balls of few candidates by sending them to the points, which are not shuffled."""
-    held, members = candidates.toArrow(), defaultdict(list)
-    for row, key in enumerate(zip(*(to_numpy(held[name]) for name in by), strict=True)):
-        members[key].append(row)
-    shared = points.sparkSession.sparkContext.broadcast(
-        {
-            key: [to_numpy(held[name].take(rows)) for name in ("id", "point")]
-            for key, rows in members.items()
-        }
-    )
+    shared = broadcast_groups(candidates.select(*by, "id", "point"), by)
 
     def weigh(chunk: np.ndarray, n_rows: np.ndarray, weights: np.ndarray, *keys: np.ndarray):
-        if not (own := shared.value.get(tuple(key[0] for key in keys))):
+        if not (own := shared.value.get(key_of(keys))):
             return None
         ids, places = own
         sums = ball_sums(places, chunk, np.column_stack([n_rows, weights]), radius=keys[-1][0])

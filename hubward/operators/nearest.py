@@ -1,4 +1,10 @@
-"""Exact nearest-neighbor join of two tables that are both too large to broadcast."""
+"""Exact nearest-neighbor join of two tables that are both too large to broadcast.
+
+A group whose centers fit in a task is searched there. The centers of a larger group are cut into
+regions of equal count. A sample of them tells each point how far its nearest center can be at
+most, and the point then visits only the regions whose bounding boxes are that near. That is mostly
+one, also for a point that is far from all centers.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,71 +14,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.functions.geometry import coordinates_sql
-from hubward.functions.grid import ABSOLUTE_SLACK, GRID_AXES, cell_names, with_own_cell
-from hubward.kernels.geometry import first_of_each_position, nearest
-from hubward.operators.points import dimension, per_position
-from hubward.operators.ranking import top_rows
-from hubward.operators.sizing import union_all, with_keys
-from hubward.operators.tiles import TILE_WIDTH, Tiles
-from hubward.settings import SEARCH_ROWS, TASK_VALUES
+from hubward.kernels.geometry import boxes_in_reach, first_of_each_position, nearest
+from hubward.operators.grouped import Kernel, apply_to_chunks, broadcast_groups, key_of
+from hubward.operators.points import as_point, center_order, dimension, per_position
+from hubward.operators.ranking import number_rows, top_rows
+from hubward.operators.sizing import settle, with_keys
+from hubward.operators.skew import lookup_join
+from hubward.operators.tiles import Tiles
+from hubward.settings import COLLECT_VALUES, SEARCH_ROWS, TASK_VALUES
 from hubward.sources.folders import materialize
 
+_REGION = "_region"
+_REGIONS_PER_TASK = 8
+_SAMPLE_PER_REGION = 500
+
 
 def nearest_join(points: DataFrame, centers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``center_id`` and ``dist`` of the nearest center in each point's group, or nulls.
 
-    Groups whose centers fit in a task are searched at once. Otherwise the search starts at a
-    radius small enough for its tiles to fit, and only the points that find nothing go on to the
-    next, wider one. The lowest ``center_id`` wins a tie.
+    The lowest ``center_id`` wins a tie. If the centers have a ``center_pos``, that decides instead
+    and is added too.
     """
-    by = list(by)
-    max_rows = min(SEARCH_ROWS.of(points), TASK_VALUES.rows(points, 4 * (dimension(points) + 1)))
-    sites = with_keys(centers, by).select(*by, "center_id", "center").toDF(*by, "id", "point")
-    radii = [math.inf]
-    if _finer_radius(sites, by, math.inf, max_rows):
-        sites = materialize(per_position(sites, ["min(id) AS id"], by))
-        while finer := _finer_radius(sites, by, radii[0], max_rows):
-            radii.insert(0, finer)
-
-    results, pending = [], with_keys(points, by)
-    for radius in radii[:-1]:
-        tried = materialize(_search(pending, sites, radius, by, max_rows))
-        results.append(tried.where("dist IS NOT NULL"))
-        pending = tried.where("dist IS NULL").drop("center_id", "dist")
-    return union_all([*results, _search(pending, sites, math.inf, by, max_rows)])
-
-
-def _finer_radius(sites: DataFrame, by: list[str], radius: float, max_rows: int) -> float | None:
-    """A radius that cuts up the widest of the tiles that are overfull at ``radius``, if any."""
-    dim = dimension(sites)
-    spans = [F.expr(f"max({x}) - min({x})") for x in coordinates_sql("point", dim)[:GRID_AXES]]
-    (span,) = (
-        with_own_cell(sites, "point", dim, radius, TILE_WIDTH)
-        .groupBy(*by, *cell_names(dim))
-        .agg(F.count("*").alias("_rows"), F.array_max(F.array(*spans)).alias("_span"))
-        .where(F.col("_rows") > max_rows)
-        .agg(F.max("_span"))
-        .first()
+    rank = F.col(center_order(centers.columns)).cast("long").alias("id")
+    point = as_point(F.col("center"), dimension(points))
+    sites = with_keys(centers, by).select(*by, rank, point, "center_id")
+    found = _join(with_keys(points, by), sites, list(by))
+    if "center_pos" not in centers.columns:
+        return found.drop("_rank")
+    position = F.col("_rank").cast(centers.schema["center_pos"].dataType)
+    return found.withColumn("center_pos", position).drop("_rank")
+
+
+def _join(points: DataFrame, sites: DataFrame, by: list[str]) -> DataFrame:
+    max_rows = min(SEARCH_ROWS.of(points), TASK_VALUES.rows(points, 4 * (dimension(sites) + 1)))
+    large, n_large = settle(sites.groupBy(*by).count().where(F.col("count") > max_rows))
+    if not n_large:
+        return _closest(Tiles(points, sites, math.inf, by, max_rows), by)
+
+    # The boxes and the sample stay within the collect limit, however many centers there are.
+    total, largest = large.agg(F.sum("count"), F.max("count")).first()
+    thinning = total / COLLECT_VALUES.rows(points, 8 * (dimension(sites) + len(by)))
+    region_rows = math.ceil(max(max_rows / _REGIONS_PER_TASK, thinning))
+    stride = math.ceil(max(region_rows / _SAMPLE_PER_REGION, thinning))
+
+    positions = per_position(sites, ["min(id) AS id", "min_by(center_id, id) AS center_id"], by)
+    sites = _in_regions(positions, by, region_rows, largest)
+    cut = lookup_join(sites, large.select(*by), by, "left_semi", n_large) if by else sites
+    visits = materialize(_visits(points, cut, by, stride, max_rows))
+    tiles = Tiles(visits, sites, math.inf, [*by, _REGION], max_rows)
+    return _closest(tiles, by, contested="_visits > 1").drop(_REGION, "_visits")
+
+
+def _in_regions(sites: DataFrame, by: list[str], region_rows: int, largest: int) -> DataFrame:
+    """Cut each group into strips along the first axis, and each strip along the second."""
+    across, along = (coordinates_sql("point", dimension(sites)) * 2)[:2]
+    per_strip = math.ceil(math.sqrt(largest / region_rows))
+    strips = number_rows(sites, [F.expr(across), "id"], by).selectExpr(
+        "* EXCEPT (place)", f"(place - 1) DIV {region_rows * per_strip} AS _strip"
     )
-    finer = min(span or 0.0, 1e150) / TILE_WIDTH / 8
-    return finer if ABSOLUTE_SLACK < finer < radius else None
+    numbered = number_rows(strips, [F.expr(along), "id"], [*by, "_strip"])
+    region = f"_strip * {per_strip} + (place - 1) DIV {region_rows} AS {_REGION}"
+    return numbered.selectExpr("*", region)
 
 
-def _nearest_in_tile(queries: np.ndarray, sites: np.ndarray, radius: float, ids: np.ndarray):
+def _visits(
+    points: DataFrame, sites: DataFrame, by: list[str], stride: int, max_rows: int
+) -> DataFrame:
+    """Each point once per region to search, with their number. Uncut groups are region 0."""
+    axes = coordinates_sql("point", dimension(sites))
+    corners = (F.array(*(F.expr(f"{end}({x})") for x in axes)).alias(end) for end in ("min", "max"))
+    boxes = broadcast_groups(sites.groupBy(*by, _REGION).agg(*corners), by)
+    samples = broadcast_groups(sites.where(f"(place - 1) % {stride} = 0").select(*by, "point"), by)
+
+    def route(chunk: np.ndarray, *keys: np.ndarray):
+        if (key := key_of(keys)) not in boxes.value:
+            return np.arange(chunk.shape[1]), 0, 1
+        regions, low, high = boxes.value[key]
+        rows, near = boxes_in_reach(chunk, nearest(chunk, *samples.value[key])[1], low, high)
+        return rows, regions[near], np.bincount(rows)[rows]
+
+    kernel = Kernel(route, ["point", *by], points.columns, f"{_REGION} BIGINT, _visits INT")
+    return apply_to_chunks(points, by, kernel, max_rows)
+
+
+def _nearest_in_tile(queries: np.ndarray, sites: np.ndarray, _radius: float, *labels: np.ndarray):
     every = np.arange(queries.shape[1])
     if not sites.size:
-        return every, 0, np.nan
+        return every, 0, 0, np.nan
     distinct = first_of_each_position(sites)
     index, dist = nearest(queries, sites.take(distinct, axis=1))
-    return every, ids[distinct[index]], np.where(dist <= radius, dist, np.nan)
+    return every, *(label[distinct[index]] for label in labels), dist
 
 
-def _search(
-    points: DataFrame, sites: DataFrame, radius: float, by: list[str], max_rows: int
-) -> DataFrame:
-    tiles = Tiles(points, sites, radius, by, max_rows)
-    found = tiles.answer(_nearest_in_tile, ["id"], "center_id BIGINT, dist DOUBLE")
+def _closest(tiles: Tiles, by: list[str], contested: str | None = None) -> DataFrame:
+    """Search the tiles. Points that meet the condition ``contested`` get several answers."""
+    adds = "_rank BIGINT, center_id BIGINT, dist DOUBLE"
+    found = tiles.answer(_nearest_in_tile, ["id", "center_id"], adds).withColumns(
+        {name: F.expr(f"if(dist IS NULL, NULL, {name})") for name in ("_rank", "center_id")}
+    )
     if tiles.points_are_crowded:
-        closest = [F.asc_nulls_last("dist"), "center_id"]
-        found = top_rows(found, closest, 1, [*by, "id"]).drop("place")
-    return found.withColumn("center_id", F.expr("if(dist IS NULL, NULL, center_id)"))
+        contested = "true"
+    if contested is None:
+        return found
+    found, closest_first = materialize(found), [F.asc_nulls_last("dist"), "_rank"]
+    settled = top_rows(found.where(contested), closest_first, 1, [*by, "id"]).drop("place")
+    return found.where(f"NOT ({contested})").unionByName(settled)

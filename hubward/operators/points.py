@@ -49,6 +49,11 @@ def as_centers(points: DataFrame) -> DataFrame:
     return points.withColumnsRenamed({"id": "center_id", "point": "center"})
 
 
+def center_order(columns: Sequence[str]) -> str:
+    """The column of a center table that settles ties."""
+    return "center_pos" if "center_pos" in columns else "center_id"
+
+
 def with_weights(points: DataFrame, weight: str | None = None) -> DataFrame:
     """Weigh each point 1, or by a column in which null means 1. Negative weights drop out."""
     if weight is None:

@@ -10,7 +10,9 @@ from hubward.operators.comparison import plan_objectives
 from hubward.operators.nearest import nearest_join
 from hubward.operators.points import invalid_points, valid_points
 from hubward.operators.sizing import local_table
+from hubward.operators.tiles import Tiles
 from tests import brute_force as brute
+from tests.brute_force import Points
 from tests.support import assert_rows, center_table, physical_plan, point_table, scattered
 
 POINTS = scattered(1, 500, dim=3)
@@ -83,6 +85,24 @@ def test_nearest_join_stays_within_groups(spark, limits, task_values):
     assert_rows(found.select("id", "center_id", "dist"), expected)
 
 
+@pytest.mark.parametrize("dim", [1, 2])
+def test_remote_points_visit_few_regions(spark, limits, monkeypatch, dim):
+    limits(SEARCH_ROWS=50, COLLECT_VALUES=12_000)
+    rng, visits = np.random.default_rng(0), []
+    centers = Points.of(enumerate(rng.random((3000, dim))))
+    points = Points.of(enumerate(rng.normal(0.5, 3, (400, dim))))
+
+    def counting_tiles(queries, *rest):
+        visits.append(queries.count())
+        return Tiles(queries, *rest)
+
+    monkeypatch.setattr("hubward.operators.nearest.Tiles", counting_tiles)
+    found = nearest_join(point_table(spark, points), center_table(spark, centers))
+    expected = zip(points.ids, *brute.nearest(points.xs, centers.xs), strict=True)
+    assert_rows(found.select("id", "center_id", "dist"), expected)
+    assert len(points) <= visits[0] <= 2 * len(points)
+
+
 @pytest.mark.parametrize("top_limit", [1000, 3])
 @pytest.mark.parametrize("z", [0, 420, 500])
 def test_objective_and_outliers_for_any_budget(spark, limits, top_limit, z):

@@ -11,6 +11,7 @@ from hubward.jobs.incremental import StoredCoreset, StoredPopularity
 from hubward.jobs.kcenter import PointInput, run_shard_sweep
 from hubward.operators.popularity import filter_sales, popularity, refused_requests
 from hubward.operators.sizing import local_table
+from hubward.settings import session_settings
 from hubward.sources.stored import StoredTable
 from hubward.sources.transactions import read_transactions
 from tests.support import assert_rows, point_table, rows_of, scattered
@@ -103,6 +104,20 @@ def test_two_round_command(spark, tmp_path, capsys):
     assert "not_finite" in capsys.readouterr().err
 
 
+def test_check_command_finds_the_first_bad_line_in_a_split_file(spark, tmp_path, capsys):
+    (tmp_path / "sales.csv").write_text(SALES * 20 + "cut,short\n" + SALES * 5 + "\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        main(["check", "transactions", str(tmp_path)])
+    report = capsys.readouterr().out.splitlines()[-1].split("\t")
+    assert report == ["sales.csv", "227", "2", "0", "0", "180", "False"]
+
+
+def test_load_command(spark, tmp_path, capsys):
+    main(["load", "points", point_file(tmp_path, WIDE, "x\n"), "--output", str(tmp_path / "out")])
+    assert capsys.readouterr().out.startswith("Rows: 16\n")
+    assert stored(spark, tmp_path / "out/quarantine").count() == 1
+
+
 def test_query_command(spark, tmp_path, capsys):
     rows = transactions(spark, ("A", 1, "", 1), ("A", 1, "", 2), ("B", None, "", 2))
     rows.write.parquet(str(tmp_path / "retail_rows.parquet"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from hubward.kernels.cover import best_cover, greedy_steps, least_cover_radius, solve
 from hubward.kernels.enclosing import enclosing_ball
-from hubward.kernels.geometry import ball_sums, largest, nearest, separated_subset
+from hubward.kernels.geometry import ball_sums, boxes_in_reach, largest, nearest, separated_subset
 from hubward.kernels.traversal import follow, threats, traverse
 from tests import brute_force as brute
 from tests.brute_force import Points
@@ -99,6 +99,15 @@ def test_halos_tighten_the_bound_on_dense_points():
     assert 2 * plain < with_halos < four_quarters
 
 
+@pytest.mark.parametrize("dim", DIMS)
+def test_boxes_in_reach(dim):
+    queries, low = scattered(1, 2000, dim).xs, scattered(2, 150, dim).xs
+    high, reach = low + 0.5, np.arange(len(queries)) % 5 * 0.75
+    gaps = np.linalg.norm(queries[:, None] - np.clip(queries[:, None], low, high), axis=2)
+    found = zip(*boxes_in_reach(queries.T, reach, low.T, high.T), strict=True)
+    assert sorted(found) == list(zip(*np.nonzero(gaps <= reach[:, None]), strict=True))
+
+
 def test_largest_prefers_early_rows_among_equals():
     values = np.array([1.0, 5.0, 3.0, 3.0, np.inf, 3.0])
     assert sorted(largest(values, 4)) == [1, 2, 3, 4]
