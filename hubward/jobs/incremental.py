@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubward.operators.points import with_shards, with_weights
-from hubward.operators.popularity import PAIR, product_customers
+from hubward.operators.popularity import PAIR, project_pairs
 from hubward.operators.traversal import coreset
 from hubward.sources.stored import StoredTable
 
@@ -17,6 +17,13 @@ def _delivery_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(sorted(rows.groupBy("batch_no").count().collect()))
 
 
+def _unseen(pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each new pair once. An aggregate needs one shuffle, and never broadcasts the ledger."""
+    both = pairs.selectExpr("*", "true AS is_new").union(seen.selectExpr("*", "false"))
+    flagged = both.groupBy(*PAIR).agg(F.expr("every(is_new) AS is_new"))
+    return flagged.where("is_new").select(*PAIR)
+
+
 class StoredPopularity:
     """Each product's ``popularity``, ``first_batch`` and ``last_gain_batch``.
 
@@ -37,9 +44,9 @@ class StoredPopularity:
             return
         if set(self._pairs.versions()) - {*self._products.versions(), batch_no}:
             raise ValueError("an earlier delivery was left unfinished and must be merged first")
-        pairs = product_customers(transactions)
+        pairs = project_pairs(transactions)
         seen = self._pairs.read(before=batch_no, schema=pairs.schema)
-        self._pairs.append(pairs.join(seen, PAIR, "left_anti"), batch_no)
+        self._pairs.append(_unseen(pairs, seen), batch_no)
 
         gains = self._pairs.read_version(batch_no).selectExpr(
             "product_id",

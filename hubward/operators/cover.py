@@ -102,7 +102,9 @@ def _advance(
     else:
         count = min(TOP_ROWS.of(points), k - min(len(cover.centers) for cover in covers))
         search = partial(_cover_tile, count=count)
-        choices = tiles.answer(search, ["weight", "_covers_to"], "ball_weight BIGINT", "tile")
+        choices = tiles.answer(
+            search, ["weight", "_covers_to"], "ball_weight BIGINT", tiles.tile_columns
+        ).withColumn("tile", F.struct(tiles.tile_columns))
 
     by_cover = defaultdict(list)
     best = top_rows(choices.where("ball_weight > 0"), heaviest_first(), count, ["_cover"])

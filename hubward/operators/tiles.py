@@ -51,6 +51,7 @@ class Tiles:
             max_rows,
             known_rows=known_rows,
         )
+        self.tile_columns = [key for key in self._spread.keys if key not in by]
         self.queries_are_crowded = self._spread.left_is_split
         self.points_are_crowded = self._spread.right_is_split
 
@@ -59,17 +60,14 @@ class Tiles:
         search: Callable[..., tuple | None],
         values: Sequence[str],
         adds: str,
-        tile_column: str | None = None,
+        also_keep: Sequence[str] = (),
     ) -> DataFrame:
         """Run ``search(queries, points, radius, *values)`` as a kernel that selects queries.
 
         Both sides come in id order, and there is at least one query. ``values`` names numeric
-        columns of the points. A ``tile_column`` tells which tile, or part of one, gave a row.
+        columns of the points, and ``also_keep`` any of the ``tile_columns``.
         """
-        keys, queries, keeps = self._spread.keys, self._spread.left, self._query_columns
-        if tile_column:
-            tile = F.array(*(key for key in keys if key not in self._query_columns))
-            queries, keeps = queries.withColumn(tile_column, tile), [*keeps, tile_column]
+        keys, queries = self._spread.keys, self._spread.left
         slots = [f"_value{i}" for i in range(len(values))]
         filled = (F.expr(f"`{name}` AS {slot}") for name, slot in zip(values, slots, strict=True))
         points = self._spread.right.select(*keys, "id", "point", *filled, F.expr("false AS _asks"))
@@ -85,6 +83,7 @@ class Tiles:
             return (asking[found[0]], *found[1:]) if found else None
 
         inputs = ["_asks", "point", "_reach", *slots]
+        keeps = [*self._query_columns, *also_keep]
         kernel = Kernel(search_tile, inputs, keeps, adds, in_id_order=True)
         reach = f"{radius_sql(self._radius)} AS _reach"
         return apply_to_groups(both.selectExpr("*", reach), keys, kernel)
