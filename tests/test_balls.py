@@ -68,6 +68,15 @@ def test_greedy_cover(spark):
     assert_rows(opened, [(pos, SITES.ids[i], *weights) for pos, (i, *weights) in enumerate(steps)])
 
 
+@pytest.mark.parametrize("radius", [0.05, 0.25])
+def test_choices_of_neighboring_tiles_are_merged_exactly(spark, radius):
+    points = scattered(5, 1500, step=0.0625)
+    between = brute.pair_distances(points.xs, points.xs)
+    steps = brute.greedy_cover(between, points.weights, 16, radius, 3 * radius)
+    opened = greedy_cover(point_table(spark, points), point_table(spark, points), 16, radius)
+    assert_rows(opened, [(pos, points.ids[i], *weights) for pos, (i, *weights) in enumerate(steps)])
+
+
 def test_greedy_cover_stops_when_no_candidate_gains(spark):
     points = Points.of([(0, [0.0], 2), (1, [2.0], 3), (2, [50.0], 7)])
     candidates = Points.of([(8, [0.5]), (9, [20.0])])
