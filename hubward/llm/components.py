@@ -1,0 +1,45 @@
+"""Connected components by alternating star steps (Kiveris and others, 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hubward.operators.skew import lookup_join
+from hubward.sources.folders import materialize_counted, materialize_measured
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """For links from a ``high`` to a lower ``low`` node, the least ``root`` that a ``node`` reaches.
+
+    Roots themselves are not listed. The links stay on the executors and never grow in number. They
+    are stored after each step, and the steps needed grow with the logarithm of a component's size.
+    """
+    links, count = materialize_counted(links)
+    moving = count > 0
+    while moving:
+        stepped = _link_lows_together(_skip_to_lower(links, count), count)
+        links, (count, moving) = materialize_measured(stepped, "struct(count(*), bool_or(moved))")
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def _skip_to_lower(links: DataFrame, count: int) -> DataFrame:
+    """Move the low end of each link on to that node's own least neighbor, if it has a lower one."""
+    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    return lookup_join(links, least, ["low"], "left", count).select(
+        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
+    )
+
+
+def _link_lows_together(links: DataFrame, count: int) -> DataFrame:
+    """Leave each node its least neighbor, and hand its other lower neighbors over to that one."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    is_handed_over = F.col("low") != F.col("least")
+    return (
+        lookup_join(links, least, ["high"], "inner", count)
+        .select(
+            F.when(is_handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
+            F.col("least").alias("low"),
+            (F.col("moved") | is_handed_over).alias("moved"),
+        )
+        .groupBy("high", "low")
+        .agg(F.bool_or("moved").alias("moved"))
+    )
