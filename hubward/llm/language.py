@@ -69,7 +69,8 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``best_language``, its ``margin`` and the accepted ``language`` of each whole text.
 
-    The text is lower-cased, stripped of ASCII signs and compressed with every dictionary. The best
+    The text is lower-cased and stripped of ASCII signs and of words that it has already used, which
+    any dictionary would shrink alike. It is then compressed with every dictionary. The best
     language gives the smallest size, and the first by name wins a tie. The margin, from 0 to 1, is
     the share that it saves on the runner-up, or on no dictionary if it has no rival. ``language``
     is the best one, or ``und`` if the margin is below ``min_margin``. Nothing is shuffled.
@@ -108,7 +109,8 @@ def identify_languages(
 
 def _normalized(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
-    return [b" ".join([b"", *text.translate(_LETTERS_ONLY).split(), b""]) for text in lowered]
+    words = (dict.fromkeys(text.translate(_LETTERS_ONLY).split()) for text in lowered)
+    return [b" ".join([b"", *each, b""]) for each in words]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

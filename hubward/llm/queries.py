@@ -8,10 +8,14 @@ It returns figures and digests that let a result be audited without carrying the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubward.llm.class_model import fit_class_model
 from hubward.llm.columns import in_fold, text_or_empty
 from hubward.llm.decontamination import find_contamination
 from hubward.llm.language import fit_languages, identify_languages
 from hubward.llm.packing import list_pieces, pack_documents
+from hubward.llm.perplexity import score_documents
+from hubward.llm.quality import LineModel, fit_line_model, judge_quality
+from hubward.llm.repeats import remove_repeats
 from hubward.llm.sharding import assign_shards
 from hubward.llm.simhash import near_duplicate_groups
 from hubward.llm.tokens import Vocabulary, count_tokens, tokenizer_path
@@ -21,6 +25,7 @@ TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 1
 TOKEN_LIMIT, SEQUENCE_LENGTH = 512, 2048
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 NUM_SHARDS, ROW_OVERHEAD_BYTES = 40, 16
+MIN_REPEAT_BYTES = 100
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,6 +33,33 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_contamination(_documents(spark, sf_dir), load_table(spark, sf_dir, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under a class bigram model of six sevenths of them.
+
+    ``base_score`` is its probability under plain word frequencies, which the model should beat.
+    """
+    docs, held_out = _documents(spark, sf_dir), in_fold("doc_id", 2, 7)
+    model = fit_class_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, its share of content lines, and whether it is good enough to keep."""
+    texts = _documents(spark, sf_dir).select("doc_id", "text")
+    judged = judge_quality(texts, fit_quality_model(spark, sf_dir))
+    counted = judged.withColumn("n_boilerplate_lines", F.size("boilerplate_lines").cast("long"))
+    return counted.drop("text", "boilerplate_lines")
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = near_duplicate_groups(_documents(spark, sf_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -85,6 +117,23 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_for_training(_documents(spark, sf_dir)).drop("token_ids")
 
 
+def repeat_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the bytes that remain."""
+    texts = _documents(spark, sf_dir).select("doc_id", "text")
+    return remove_repeats(texts, MIN_REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def fit_quality_model(spark: SparkSession, sf_dir: str) -> LineModel:
+    """The line model that the labelled documents of a folder give."""
+    return fit_line_model(_documents(spark, sf_dir), load_table(spark, sf_dir, "labels"))
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of packed documents, each with its token ids and their checksum."""
     vocabulary = Vocabulary.load(tokenizer_path(TOKENIZER_FILE))

@@ -70,10 +70,15 @@ def template_windows(texts: DataFrame, width: int) -> DataFrame:
 
 def _code(token: Column, word: Column) -> Column:
     """A name is a word in mixed case, wherever it stands, since questions often open with one."""
-    is_number = F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS)
+    hashed = F.xxhash64(word)
+
+    def is_among(words: list[str]) -> Column:
+        """Spark searches a set of integers several times faster than a set of strings."""
+        return hashed.isin([F.expr(f"xxhash64('{each}')") for each in words])
+
     return (
-        F.when(is_number, NUMBER)
-        .when(word.isin(UNITS), UNIT)
+        F.when(word.between("0", ":") | is_among(NUMBER_WORDS), NUMBER)
+        .when(is_among(UNITS), UNIT)
         .when((token != word) & (token != F.upper(token)), NAME)
-        .otherwise(F.xxhash64(word).bitwiseOR(F.lit(_SIGN_BIT)))
+        .otherwise(hashed.bitwiseOR(F.lit(_SIGN_BIT)))
     )
