@@ -18,7 +18,7 @@ _LETTER = r"\p{L}"
 _EXCERPT_CHARS = 400
 # Texts are compressed in separate blocks, or a long one would soon serve as its own dictionary.
 _BLOCK_BYTES = 2048
-_LEVEL, _MIN_MATCH = 3, 4
+_MIN_MATCH_BYTES = 5
 # ASCII signs and digits say nothing about a language, and become spaces.
 _LETTERS_ONLY = bytes(b if b >= 0x80 or chr(b).isalpha() else ord(" ") for b in range(256))
 
@@ -114,10 +114,17 @@ def _normalized(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """All dictionaries get the same settings, and frames carry as little header as they can."""
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL,
-        min_match=_MIN_MATCH,
+    """All dictionaries get the same settings, and frames carry as little header as they can.
+
+    The fast strategy with a target length stores unmatched bytes as they are. Were they coded by
+    frequency, a short match would save next to nothing, and the sizes would tell little apart.
+    """
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        min_match=_MIN_MATCH_BYTES,
+        hash_log=17,
+        window_log=20,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )

@@ -13,8 +13,8 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW_WORDS = 8
 
 _SHARES = (0.02, 0.1, 0.25, 0.4, 0.6, 0.9)
-# Each measure of a line falls into one of the bins between these edges, and each bin is a feature.
-_BIN_EDGES = {
+# A line has one feature for each of these thresholds: that its measure reaches it, or that it does not.
+_THRESHOLDS = {
     "words": (2, 4, 8, 16, 32, 64),
     "word_length": (3, 4, 5, 7, 9, 12, 20),
     "symbols": _SHARES,
@@ -22,15 +22,13 @@ _BIN_EDGES = {
     "digits": _SHARES,
     "capital_words": _SHARES,
     "stuttered_words": _SHARES,
-    "repeated_words": _SHARES,
     "ends_sentence": (1,),
     "is_duplicate": (1,),
     "is_stock": (1,),
     "is_first": (1,),
     "is_last": (1,),
 }
-_FIRST_FEATURES = offsets_of([len(edges) + 1 for edges in _BIN_EDGES.values()])
-N_FEATURES = int(_FIRST_FEATURES[-1])
+N_FEATURES = 2 * sum(map(len, _THRESHOLDS.values()))
 
 
 class Lines:
@@ -53,7 +51,6 @@ class Lines:
         self.is_duplicate = np.bincount(firsts, minlength=len(worded)) == 0
         self.chars = self._per_line(pc.utf8_length(self._words.distinct))
         self._symbols = self._count_characters(SYMBOLS)
-        self._repeats = sums_between(self._in_repeated_window(), self._line_words)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return sums_between(values, self.offsets)
@@ -64,7 +61,7 @@ class Lines:
             "word_chars": self.per_text(self.chars),
             "n_symbols": self.per_text(self._symbols),
             "n_dup_lines": self.per_text(self.is_duplicate),
-            "n_repeat_words": self.per_text(self._repeats),
+            "n_repeat_words": sums_between(self._in_repeated_window(), self._text_words),
         }
 
     def are_among(self, lines: pa.Array) -> np.ndarray:
@@ -85,15 +82,14 @@ class Lines:
             "digits": self._count_characters(string.digits) / self.chars,
             "capital_words": self._per_line(pc.utf8_is_upper(distinct)) / words,
             "stuttered_words": sums_between(stutters, self._line_words) / words,
-            "repeated_words": self._repeats / words,
             "ends_sentence": pc.match_substring_regex(last_words, "[.!?。]$"),
             "is_duplicate": self.is_duplicate,
             "is_stock": self.are_among(stock_lines),
             "is_first": line == self.offsets[self.owners],
             "is_last": line == self.offsets[self.owners + 1] - 1,
         }
-        bins = [np.digitize(measures[name], edges) for name, edges in _BIN_EDGES.items()]
-        return Chains(np.array(bins).T + _FIRST_FEATURES[:-1], self.offsets)
+        reached = [np.less_equal.outer(bars, measures[name]) for name, bars in _THRESHOLDS.items()]
+        return Chains(np.vstack(reached).T + np.arange(0, N_FEATURES, 2, np.int16), self.offsets)
 
     def _per_line(self, per_distinct_word: pa.Array | np.ndarray) -> np.ndarray:
         return sums_between(np.asarray(per_distinct_word).take(self._words.codes), self._line_words)

@@ -12,7 +12,7 @@ from hubward.errors import require_at_least
 from hubward.functions.expressions import constant
 from hubward.llm.batches import with_measures
 from hubward.llm.columns import document_key, keyed_rows
-from hubward.llm.components import component_roots
+from hubward.operators.components import component_roots
 from hubward.operators.skew import lookup_join
 from hubward.sources.folders import materialize
 

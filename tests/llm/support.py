@@ -1,8 +1,10 @@
 """Small document tables. Every text here is made up for the tests."""
 
 import random
+import re
 
 from hubward.operators.sizing import local_table
+from tests.support import physical_plan
 
 SCHEMA = "doc_id BIGINT, text STRING"
 SYLLABLES = "ka lo mi ru sen tov ad ex ul bri on qua".split()
@@ -61,3 +63,7 @@ def with_clashing_columns(table, *names):
 
 def column_by_id(table, name):
     return dict(table.select("doc_id", name).collect())
+
+
+def assert_native(table):
+    assert not re.search("Python|Pandas|Arrow", physical_plan(table))
