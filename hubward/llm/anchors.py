@@ -57,10 +57,12 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, windows: range, width:
 
     A run also ends where its anchor leaves the window, so equal windows never share a run.
     """
-    tiles = [_anchor_tile(data, windows[i : i + _TILE], width) for i in range(0, len(windows), _TILE)]
+    tiles = [
+        _anchor_tile(data, windows[i : i + _TILE], width) for i in range(0, len(windows), _TILE)
+    ]
     starts, anchors = (np.concatenate(column) for column in zip(*tiles, strict=True))
     ends = np.append(starts[1:], windows.stop)
-    # A run is shorter than a window, so only one document has windows in it: that of its last start.
+    # A run is shorter than a window, so only the document that it ends in has windows in it.
     document = np.searchsorted(offsets, ends - 1, side="right") - 1
     starts = np.maximum(starts, offsets[document])
     ends = np.minimum(ends, offsets[document + 1] - width + 1)

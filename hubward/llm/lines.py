@@ -13,7 +13,7 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW_WORDS = 8
 
 _SHARES = (0.02, 0.1, 0.25, 0.4, 0.6, 0.9)
-# A line has one feature for each of these thresholds: that its measure reaches it, or that it does not.
+# A line has one feature for each of these thresholds: whether its measure reaches it.
 _THRESHOLDS = {
     "words": (2, 4, 8, 16, 32, 64),
     "word_length": (3, 4, 5, 7, 9, 12, 20),

@@ -128,4 +128,6 @@ def _from_row(row: dict) -> Window:
         ids = row["token_ids"][offset * ID_BYTES : (offset + length) * ID_BYTES]
         return Piece(doc_id, doc_tokens, start, ids)
 
-    return Window(row["sequence_id"], [restore(**piece) for piece in row["pieces"]], row["n_tokens"])
+    return Window(
+        row["sequence_id"], [restore(**piece) for piece in row["pieces"]], row["n_tokens"]
+    )

@@ -64,7 +64,9 @@ def fit_line_model(
     lines = Lines(sample["text"].combine_chunks())
     stock_lines = _stock_lines(lines)
     is_junk = ~sample["is_good"].to_numpy()[lines.owners]
-    wanted = np.where(is_junk | lines.is_duplicate | lines.are_among(stock_lines), BOILERPLATE, CONTENT)
+    wanted = np.where(
+        is_junk | lines.is_duplicate | lines.are_among(stock_lines), BOILERPLATE, CONTENT
+    )
     return LineModel(fit_field(lines.chains(stock_lines), wanted, N_FEATURES, 2), stock_lines)
 
 
@@ -79,7 +81,7 @@ def judge_quality(
     """Add counts of each whole text, the labels of its lines and the verdict, without a shuffle.
 
     Words are split at ASCII white space. The counts are ``n_words``, their code points
-    ``word_chars``, the characters of ``#*$%&|<>`` as ``n_symbols``, the lines with a word that equal
+    ``word_chars``, the characters of ``#*$%&|<>`` as ``n_symbols``, the non-blank lines that equal
     an earlier one as ``n_dup_lines``, and ``n_repeat_words``, the words in any run of eight that
     the text has twice. ``base_failed`` says that it has too few words or too many such repeats.
 

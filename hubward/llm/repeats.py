@@ -41,7 +41,7 @@ def remove_repeats(
     4. The repeated spans return to their blocks and are cut out.
 
     A null text has no bytes and stays null. Null ids come last, and a hash of the text orders rows
-    with equal ids. Of repeated rows, any one is the earliest and the others repeat it. Other columns
+    with equal ids. Of repeated rows, any one is the earliest and the rest repeat it. Other columns
     stay unless they have the added names, and an empty table stays empty.
     """
     require_at_least(2, min_bytes=min_bytes, index_bytes=index_bytes)
@@ -69,7 +69,9 @@ def remove_repeats(
         .applyInArrow(list_passages, from_arrow_schema(PASSAGES))
         .repartition("shard")
         .sortWithinPartitions("shard", "id", "text_hash", "position")
-        .mapInArrow(lambda rows: search_shards(rows, min_bytes, index_bytes), from_arrow_schema(SPANS))
+        .mapInArrow(
+            lambda rows: search_shards(rows, min_bytes, index_bytes), from_arrow_schema(SPANS)
+        )
     )
     cut = by_block.cogroup(spans.groupBy("block")).applyInArrow(cut_out, result)
     unpacked = cut.select("row.*", F.col("text").alias(text_column), *added.names)
@@ -83,7 +85,9 @@ def drop_repeats(
     others = F.struct(*columns_except(docs, [text_column]))
     rows = docs.select(id_column, text_column, others).toDF("doc_id", "text", "others")
     left = remove_repeats(rows, min_bytes).where("size(removed) = 0 OR text <> ''")
-    return left.select("others.*", F.col("text").alias(text_column)).select(*columns_except(docs, []))
+    return left.select("others.*", F.col("text").alias(text_column)).select(
+        *columns_except(docs, [])
+    )
 
 
 def _deal_blocks(

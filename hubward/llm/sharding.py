@@ -40,7 +40,7 @@ def assign_shards(
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    # Range bounds are sampled anew by every job, so the partitions are fixed before they are summed.
+    # Every job samples range bounds anew, so the partitions are fixed before they are summed.
     ranges = materialize(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     bytes_before, rows_before = _totals_before(ranges)
 
@@ -60,7 +60,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one Parquet folder per shard, whose files hold the slots in the order of their names."""
+    """Write one Parquet folder per shard, whose files, by name, hold the slots in order."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

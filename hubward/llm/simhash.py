@@ -1,4 +1,4 @@
-"""Near-duplicate groups from SimHash fingerprints that meet in the middle of their Hamming balls."""
+"""Near-duplicate groups from SimHash fingerprints whose Hamming balls meet in the middle."""
 
 import itertools
 

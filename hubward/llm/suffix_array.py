@@ -132,7 +132,7 @@ def _append_at_once(
 
 
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Rank the substrings from each leftmost-smaller position to the next; equal ones rank alike."""
+    """Rank the substrings between leftmost-smaller positions; equal ones rank alike."""
     number_at = np.full(len(symbols), -1, np.int32)
     number_at[leftmost] = np.arange(len(leftmost))
     numbers = number_at.take(order)
@@ -157,7 +157,9 @@ def _match_lengths(text: np.ndarray, first: np.ndarray, second: np.ndarray) -> n
     going, stride = np.flatnonzero(lengths == 8), 8
     while len(going):
         steps = lengths[going, None] + np.arange(0, stride, 8)
-        one, other = (words.take(side[going, None] + steps, mode="clip") for side in (first, second))
+        one, other = (
+            words.take(side[going, None] + steps, mode="clip") for side in (first, second)
+        )
         equal = _equal_low_bytes(one ^ other)
         matched = np.where(equal < 8, equal + np.arange(0, stride, 8), stride).min(axis=1)
         lengths[going] += matched

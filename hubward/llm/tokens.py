@@ -80,7 +80,9 @@ def _require_plain_byte_bpe(settings: dict) -> None:
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split["add_prefix_space"]
-        and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in settings["added_tokens"])
+        and not any(
+            t["single_word"] or t["lstrip"] or t["rstrip"] for t in settings["added_tokens"]
+        )
     )
     if not is_plain:
         raise ValueError("only byte-level BPE that reads texts unchanged is supported")

@@ -40,7 +40,9 @@ def unigram_scores(training_texts, texts):
 def simhash(text, width=3):
     words = lower_words(text)
     starts = range(max(len(words) - width + 1, 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    hashes = [
+        xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts
+    ]
     columns = zip(*(f"{value:064b}" for value in hashes), strict=True)
     return int("0" + "".join("01"[2 * bits.count("1") > len(hashes)] for bits in columns), 2)
 

@@ -5,7 +5,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from hubward.llm.chat import CONTROL_STRINGS, audit_examples, escape, expand_replies, read_turns, unescape
+from hubward.llm.chat import (
+    CONTROL_STRINGS,
+    audit_examples,
+    escape,
+    expand_replies,
+    read_turns,
+    unescape,
+)
 from tests.llm.support import assert_native, documents, numbered, with_clashing_columns
 from tests.support import assert_rows, physical_plan
 
@@ -20,7 +27,13 @@ def digests(conv_id, *turns):
 
 
 def test_each_reply_is_an_example_with_its_whole_context(spark):
-    said = [("system", "s"), ("user", "q🙂"), ("assistant", "one"), ("assistant", "two"), ("user", "?")]
+    said = [
+        ("system", "s"),
+        ("user", "q🙂"),
+        ("assistant", "one"),
+        ("assistant", "two"),
+        ("user", "?"),
+    ]
     turns = documents(spark, [(1, 10 * i, *turn) for i, turn in enumerate(said)], schema=TURNS)
     examples = expand_replies(turns).withColumn("read", read_turns(F.col("text")))
     first, second = examples.orderBy("n_turns").collect()
@@ -34,10 +47,24 @@ def test_each_reply_is_an_example_with_its_whole_context(spark):
 
 def test_escaping_hides_control_strings_and_is_reversible(spark):
     rng = random.Random(0)
-    parts = [*CONTROL_STRINGS, "&", "&amp;", "&#60;", "&#91;", "<", "[", "|im_end|>", "s>", "INST]", "\\"]
+    parts = [
+        *CONTROL_STRINGS,
+        "&",
+        "&amp;",
+        "&#60;",
+        "&#91;",
+        "<",
+        "[",
+        "|im_end|>",
+        "s>",
+        "INST]",
+        "\\",
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 8))) for _ in range(3000)]
     escaped = escape(F.col("text"))
-    for text, hidden, restored in numbered(spark, texts).select("text", escaped, unescape(escaped)).collect():
+    for text, hidden, restored in numbered(spark, texts).select(
+        "text", escaped, unescape(escaped)
+    ).collect():
         assert restored == text and not any(control in hidden for control in CONTROL_STRINGS)
 
 

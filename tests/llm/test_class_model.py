@@ -14,7 +14,7 @@ from hubward.llm.class_model import fit_class_model
 from hubward.llm.exchange import class_pairs, exchange_classes
 from hubward.llm.perplexity import score_documents
 from tests.llm import brute_force
-from tests.llm.support import documents, numbered, odd_documents, prose, with_clashing_columns
+from tests.llm.support import documents, numbered, odd_documents, with_clashing_columns
 from tests.support import assert_rows
 
 KINDS = ["the a this".split(), "cat dog fox owl hen".split(), "sees bites follows".split()]
@@ -29,7 +29,9 @@ def log_likelihood(pairs, classes):
 def class_scores(model, training_texts, texts):
     """The model's formulas over plain counts, given only its classes. None is the end token."""
     own = dict(zip([*model.units.words.to_pylist()], model.classes[2:], strict=False))
-    by_ending = dict(zip(model.units.endings.to_pylist(), model.classes[2 + len(own) :], strict=True))
+    by_ending = dict(
+        zip(model.units.endings.to_pylist(), model.classes[2 + len(own) :], strict=True)
+    )
 
     def class_of(word):
         return own.get(word, by_ending.get(word[-3:], model.classes[1])) if word else 0
@@ -60,7 +62,9 @@ def test_exchange_ends_where_no_single_move_gains():
     reached = log_likelihood(pairs, classes)
     assert reached > log_likelihood(pairs, exchange_classes(pairs, 4, max_sweeps=0))
     for unit, target in itertools.product(range(1, 18), range(1, 5)):
-        assert log_likelihood(pairs, np.where(np.arange(18) == unit, target, classes)) <= reached + 1e-6
+        assert log_likelihood(
+            pairs, np.where(np.arange(18) == unit, target, classes)
+        ) <= reached + 1e-6
 
 
 def test_words_that_play_one_part_share_a_class(spark):

@@ -49,16 +49,28 @@ CASES = {
 
 @pytest.fixture
 def benchmark(spark):
-    rows = [(1, QUESTION), (2, QUESTION), (3, SHORT), (4, FIGURES), (5, "too short"), (6, None), (7, "")]
+    rows = [
+        (1, QUESTION),
+        (2, QUESTION),
+        (3, SHORT),
+        (4, FIGURES),
+        (5, "too short"),
+        (6, None),
+        (7, ""),
+    ]
     return with_clashing_columns(documents(spark, rows, schema=ITEMS), "doc_id")
 
 
 @pytest.mark.parametrize("collect_values", [4_000_000, 5], ids=["broadcast", "shuffled"])
 def test_verbatim_and_reparameterised_questions(spark, benchmark, limits, collect_values):
     limits(COLLECT_VALUES=collect_values, HOT_KEY_ROWS=2)
-    texts = [f"{prose(i, 50)} then {passage} then {prose(-i, 50)}" for i, passage in enumerate(CASES, 1)]
+    texts = [
+        f"{prose(i, 50)} then {passage} then {prose(-i, 50)}" for i, passage in enumerate(CASES, 1)
+    ]
     found = find_contamination(numbered(spark, texts), benchmark)
-    expected = [(i, bool(item), int(bool(item)), item, new) for i, (item, new) in enumerate(CASES.values())]
+    expected = [
+        (i, bool(item), int(bool(item)), item, new) for i, (item, new) in enumerate(CASES.values())
+    ]
     assert_rows(found.drop("matched_tokens"), expected)
 
 
@@ -91,7 +103,9 @@ def test_query_flags_the_documents_that_share_a_passage(spark, corpus_folder, te
 
 
 def test_windows_of_the_corpus_are_not_shuffled(spark, corpus_folder, benchmark):
-    texts = spark.read.parquet(f"{corpus_folder}/documents.parquet").selectExpr("doc_id AS key", "text")
+    texts = spark.read.parquet(f"{corpus_folder}/documents.parquet").selectExpr(
+        "doc_id AS key", "text"
+    )
     matches = decontamination._matches(texts, benchmark, 8)
     assert "hashpartitioning" not in physical_plan(matches)
     assert_native(matches)

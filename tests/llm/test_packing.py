@@ -31,7 +31,9 @@ def sequence_sizes(pieces):
 
 
 def test_best_fit_and_emitting_the_fullest():
-    windows = Packer(10, open_windows=2, max_padding=1).pack(whole([6, 7, 2, 5, 3]), itertools.count())
+    windows = Packer(10, open_windows=2, max_padding=1).pack(
+        whole([6, 7, 2, 5, 3]), itertools.count()
+    )
     found = [([piece.doc_id for piece in window.pieces], window.is_leftover) for window in windows]
     assert found == [([1, 2], False), ([3], True), ([0, 4], False)]
 
@@ -57,7 +59,9 @@ def test_any_sizes_are_packed_whole_tightly_and_in_bounded_space(sizes, open_win
 def test_leftovers_of_many_partitions_are_merged(spark, vocabulary, library_ids):
     texts = [prose(seed, 3 + seed % 60) for seed in range(200)]
     settings = {"length": 128, "open_windows": 4, "max_padding": 2, "partitions_per_merge": 3}
-    pieces = list_pieces(pack_documents(numbered(spark, texts, 6), vocabulary, 1, **settings)).collect()
+    pieces = list_pieces(
+        pack_documents(numbered(spark, texts, 6), vocabulary, 1, **settings)
+    ).collect()
     sizes = sequence_sizes(pieces)
     assert max(sizes) == 128 and sum(size < 126 for size in sizes) <= 2
     restored = defaultdict(bytes)

@@ -17,7 +17,11 @@ LEAKED = {90: f"{prose(90, 60)} {WALK.format('Ann', 'Bob', 3, 2, 'km', 'Ann')} {
 
 def write_tables(spark, folder, rows):
     docs = documents(spark, rows).withColumns(
-        {"lang": F.lit("aa"), "source": F.lit(None).cast("string"), "n_chars": F.expr("bigint(length(text))")}
+        {
+            "lang": F.lit("aa"),
+            "source": F.lit(None).cast("string"),
+            "n_chars": F.expr("bigint(length(text))"),
+        }
     )
     labels = [(i, 1) for i in CLEAN] + [(i, 0) for i in JUNK]
     with_clashing_columns(docs, "kept", "removed").write.parquet(f"{folder}/documents.parquet")
@@ -46,7 +50,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, library_ids)
     assert dict(packed.collect()) == {i: len(library_ids(text)) + 1 for i, text in kept.items()}
 
 
-@pytest.mark.parametrize(("rows", "ids"), [([], []), (odd_documents(), [-5, 1, 1, 2**62])], ids=["empty", "odd"])
+@pytest.mark.parametrize(
+    ("rows", "ids"), [([], []), (odd_documents(), [-5, 1, 1, 2**62])], ids=["empty", "odd"]
+)
 def test_odd_tables(spark, tmp_path, rows, ids):
     write_tables(spark, tmp_path, rows)
     starts = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0")

@@ -32,13 +32,17 @@ def model(spark):
     rated += [(None, 1), ("", 0), (prose(98, 50), None)]
     rows = [(i, quality) for i, (_, quality) in enumerate(rated)] + [(0, 1), (None, 1), (-1, 0)]
     labels = with_clashing_columns(documents(spark, rows, schema=LABELS), "text", "is_good")
-    return fit_line_model(with_clashing_columns(numbered(spark, [t for t, _ in rated]), "quality"), labels)
+    return fit_line_model(
+        with_clashing_columns(numbered(spark, [t for t, _ in rated]), "quality"), labels
+    )
 
 
 def test_decoding_and_marginals_equal_enumeration():
     rng, offsets = np.random.default_rng(0), np.array([0, 0, 5, 6, 6, 9, 15])
     features = rng.integers(0, 7, (15, 2))
-    field, chains = Field(rng.normal(size=(7, 3)), rng.normal(size=(3, 3))), Chains(features, offsets)
+    field, chains = Field(
+        rng.normal(size=(7, 3)), rng.normal(size=(3, 3))
+    ), Chains(features, offsets)
     best, singles, pairs = [], np.zeros((15, 3)), np.zeros((3, 3))
     for start, end in itertools.pairwise(np.unique(offsets)):
         paths = np.array(list(itertools.product(range(3), repeat=end - start)))
@@ -72,11 +76,19 @@ def test_counts_of_any_texts(texts):
 
 def test_content_share_decides(spark, model):
     article, links = prose(500, 120), menu(501, 40)
-    texts = [f"{links}\n\n{article}\n{NOTICE}", f"{menu(502, 200)}\n{prose(503, 40)}", prose(99, 100)]
+    texts = [
+        f"{links}\n\n{article}\n{NOTICE}",
+        f"{menu(502, 200)}\n{prose(503, 40)}",
+        prose(99, 100),
+    ]
     judged = judge_quality(numbered(spark, texts), model).orderBy("doc_id").collect()
     assert model.stock_lines.to_pylist() == [NOTICE]
     assert [row.boilerplate_lines for row in judged] == [[0, 5], [0, 1, 2, 3, 4], []]
-    assert [(row.base_failed, row.kept) for row in judged] == [(False, True), (False, False), (False, True)]
+    assert [(row.base_failed, row.kept) for row in judged] == [
+        (False, True),
+        (False, False),
+        (False, True),
+    ]
     assert judged[0].content_share == len("".join(article.split())) / judged[0].word_chars
 
 
@@ -95,9 +107,13 @@ def test_odd_rows(spark, model):
 
 
 def test_held_out_labels_are_matched(spark, corpus_folder):
-    docs, labels = (spark.read.parquet(f"{corpus_folder}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{corpus_folder}/{n}.parquet") for n in ("documents", "labels")
+    )
     judged = judge_quality(docs, fit_line_model(docs, labels.where("doc_id % 2 = 0")))
-    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").collect()
+    held_out = judged.join(
+        labels.where("doc_id % 2 = 1"), "doc_id"
+    ).where("NOT base_failed").collect()
     for quality, least in ((1, 0.98), (0, 0.9)):
         right = [row.kept == quality for row in held_out if row.quality == quality]
         assert right and sum(right) >= least * len(right)
@@ -105,6 +121,8 @@ def test_held_out_labels_are_matched(spark, corpus_folder):
 
 def test_query_counts_without_a_shuffle(spark, corpus_folder, texts):
     result = queries.quality_verdicts(spark, corpus_folder)
-    assert "Exchange" not in physical_plan(result) and result.where("base_failed AND kept").isEmpty()
+    assert "Exchange" not in physical_plan(result) and result.where(
+        "base_failed AND kept"
+    ).isEmpty()
     expected = [(doc_id, *brute_force.quality_counts(text)) for doc_id, text in texts.items()]
     assert_rows(result.select("doc_id", *COUNTS), expected)

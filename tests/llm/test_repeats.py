@@ -50,8 +50,12 @@ def test_long_suffix_arrays(text):
 @given(st.lists(FEW_LETTERS, max_size=6), st.integers(2, 24))
 def test_equal_windows_have_one_anchor_and_different_runs(texts, width):
     data, offsets = b"".join([*texts, b"x" * width]), offsets_of([*map(len, texts), width])
-    runs = anchored_runs(np.frombuffer(data, np.uint8), offsets, range(len(data) - width + 1), width)
-    inside = [at for a, b in zip(offsets, offsets[1:], strict=False) for at in range(a, b - width + 1)]
+    runs = anchored_runs(
+        np.frombuffer(data, np.uint8), offsets, range(len(data) - width + 1), width
+    )
+    inside = [
+        at for a, b in zip(offsets, offsets[1:], strict=False) for at in range(a, b - width + 1)
+    ]
     assert spread(runs.starts, runs.sizes).tolist() == inside
     anchors = {}
     for start, size, anchor in zip(runs.starts, runs.sizes, runs.keys, strict=True):
@@ -60,7 +64,9 @@ def test_equal_windows_have_one_anchor_and_different_runs(texts, width):
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
 
 
-@pytest.mark.parametrize(("width", "index_bytes"), [(100, 1 << 20), (100, 2000), (20, 600), (3, 900)])
+@pytest.mark.parametrize(
+    ("width", "index_bytes"), [(100, 1 << 20), (100, 2000), (20, 600), (3, 900)]
+)
 def test_removals_are_exact_for_any_index_size(spark, width, index_bytes):
     rng, passage, line = random.Random(width), prose(0, 60), prose(1, 9)
     texts = [prose(10 + i, 30) + line + prose(200 + i, 20) for i in range(60)]
@@ -81,7 +87,9 @@ def test_matches_do_not_cross_documents(spark):
 def test_copies_do_not_pile_up_in_a_shard(monkeypatch):
     indexed, search = [], repeat_tasks.repeated_windows
     monkeypatch.setattr(
-        repeat_tasks, "repeated_windows", lambda *args: indexed.append(len(args[0])) or search(*args)
+        repeat_tasks, "repeated_windows", lambda *args: indexed.append(
+            len(args[0])
+        ) or search(*args)
     )
     text = prose(1, 40).encode()[:200]
     row = {"position": 0, "windows": 101, "shard": 7, "text_hash": 0, "text": text}
@@ -123,7 +131,9 @@ def test_query_is_exact_and_shuffles_the_texts_once(spark, corpus_folder, texts)
         texts.items(), brute_force.removals(texts.values(), 100), strict=True
     ):
         size = len(text.encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        expected.append(
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        )
     result = queries.repeat_removals(spark, corpus_folder)
     assert_rows(result, expected)
     assert physical_plan(result).partition("Initial Plan")[0].count("FileScan") == 1

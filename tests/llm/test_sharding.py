@@ -50,7 +50,9 @@ def test_query_cuts_the_running_total(spark, corpus_folder, texts):
 
 def test_a_repeated_row_is_spread_over_partitions_and_shards(spark, monkeypatch):
     seen, totals_before = [], sharding._totals_before
-    monkeypatch.setattr(sharding, "_totals_before", lambda t: seen.append(totals_before(t)) or seen[0])
+    monkeypatch.setattr(
+        sharding, "_totals_before", lambda t: seen.append(totals_before(t)) or seen[0]
+    )
     result = sharded(documents(spark, [(7, 10)] * 800, schema=SIZES), 4)
     assert_rows(result, [(7, 10, shard, slot) for shard in range(4) for slot in range(200)])
     assert max(b - a for a, b in itertools.pairwise(seen[0][1])) < 200

@@ -15,7 +15,9 @@ def distance(one, other):
 
 
 def unsigned(groups):
-    return [(doc_id, fingerprint % 2**64, leader) for doc_id, fingerprint, leader in groups.collect()]
+    return [
+        (doc_id, fingerprint % 2**64, leader) for doc_id, fingerprint, leader in groups.collect()
+    ]
 
 
 def edited_copies(count):
@@ -40,7 +42,9 @@ def test_links_connect_what_all_close_pairs_would(spark, max_distance):
 
 
 def test_query_matches_all_pairs(spark, corpus_folder, texts):
-    expected = [(i, f"{own:016x}", first) for i, own, first in brute_force.simhash_groups(texts.items())]
+    expected = [
+        (i, f"{own:016x}", first) for i, own, first in brute_force.simhash_groups(texts.items())
+    ]
     assert_rows(queries.simhash_groups(spark, corpus_folder), expected)
 
 

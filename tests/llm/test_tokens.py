@@ -63,7 +63,9 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_odd_rows(spark, vocabulary, library_ids):
     table = with_clashing_columns(documents(spark, odd_documents()), "N_TOKENS")
     counted = count_tokens(table, vocabulary).select("doc_id", "n_bytes", "n_tokens", "`a.b`")
-    expected = [(i, len((t or "").encode()), len(library_ids(t)), "clash") for i, t in odd_documents()]
+    expected = [
+        (i, len((t or "").encode()), len(library_ids(t)), "clash") for i, t in odd_documents()
+    ]
     assert_rows(counted, expected)
     assert count_tokens(table.limit(0), vocabulary).collect() == []
     # A made-up text with a byte that is not UTF-8.
