@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubward.operators.assign import assign
-from hubward.operators.scoring import label_points, objective
-from hubward.operators.sizing import settle
+from hubward.operators.scoring import mark_outliers, objective
+from hubward.operators.sizing import cached, settle
 from hubward.operators.traversal import coreset
 from hubward.operators.two_round import (
     CORESET_ALPHA,
@@ -18,33 +18,47 @@ from hubward.operators.two_round import (
 from hubward.sources.stored import StoredTable, publish
 
 
-def store_coreset(points: DataFrame, k: int, z: int, num_shards: int, output: str) -> DataFrame:
-    """The coreset stored under ``output``, which is built only if no complete one is there.
+def store_coreset(
+    points: DataFrame, k: int, z: int, num_shards: int, output: str, input_id: str | None = None
+) -> DataFrame:
+    """The coreset of these points under ``output``, which is built unless a complete one is there.
 
-    ``output`` stands for one set of points. Give other points another folder.
+    Points are recognized by their count and a hash of them all, which takes a plain scan. A caller
+    who has a name for this very version of them can give it as ``input_id`` and save the scan.
     """
-    size = coreset_size(k, z)
-    table = StoredTable(points.sparkSession, f"{output}/coreset-{num_shards}x{size}")
+    size, count = coreset_size(k, z), None
+    if input_id is None:
+        deciding = [name for name in ("id", "point", "weight", "shard") if name in points.columns]
+        count, digest = points.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*deciding)))).first()
+        input_id = f"{count}-{digest}"
+    table = StoredTable(points.sparkSession, f"{output}/coreset-{num_shards}x{size}-{input_id}")
     if not table.versions():
-        picks = coreset(points, size, num_shards).select("shard", "pos", "id", "point", "weight")
-        table.replace(picks.hint("rebalance"))
+        picks = coreset(points, size, num_shards, known_rows=count)
+        table.replace(picks.select("shard", "pos", "id", "point", "weight").hint("rebalance"))
     return table.read()
 
 
 def store_centers(
-    points: DataFrame, k: int, z: int, num_shards: int, output: str, alpha: float = CORESET_ALPHA
+    points: DataFrame,
+    k: int,
+    z: int,
+    num_shards: int,
+    output: str,
+    alpha: float = CORESET_ALPHA,
+    input_id: str | None = None,
 ) -> DataFrame:
-    """Write ``output/centers``. After a stop, a stored coreset saves reading the points again."""
-    picks = store_coreset(points, k, z, num_shards, output)
+    """Write ``output/centers``. After a stop, it goes on from the :func:`store_coreset`."""
+    picks = store_coreset(points, k, z, num_shards, output, input_id)
     centers = solve_coreset(picks, k, z, coreset_size(k, z) * num_shards, alpha)
     return publish(centers, f"{output}/centers")
 
 
 def store_labels(points: DataFrame, k: int, z: int, num_shards: int, output: str) -> DataFrame:
     """Write each cluster to a folder of ``output/members``, and the rest to ``output/outliers``."""
-    labeled = label_points(points, kcenter_two_round(points, k, z, num_shards), z)
-    members = publish(labeled.where("NOT is_outlier"), f"{output}/members", ["center_pos"])
-    return members.unionByName(publish(labeled.where("is_outlier"), f"{output}/outliers"))
+    with cached(assign(points, kcenter_two_round(points, k, z, num_shards))) as assigned:
+        labeled = mark_outliers(assigned, z)
+        members = publish(labeled.where("NOT is_outlier"), f"{output}/members", ["center_pos"])
+        return members.unionByName(publish(labeled.where("is_outlier"), f"{output}/outliers"))
 
 
 @dataclass(frozen=True)

@@ -4,34 +4,42 @@ A delivery is stored under its own number. Replaying it therefore changes nothin
 was stopped goes on with the first delivery that is missing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hubward.operators.points import with_shards, with_weights
-from hubward.operators.popularity import PAIR, project_pairs
+from hubward.operators.popularity import project_pairs
 from hubward.operators.traversal import coreset
+from hubward.sources.folders import Folder, scratch_folder
+from hubward.sources.ledger import PairLedger
 from hubward.sources.stored import StoredTable
 
 
-def _delivery_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(sorted(rows.groupBy("batch_no").count().collect()))
-
+def _deliveries(rows: DataFrame, merged: list[int]) -> Iterator[tuple[int, DataFrame, int]]:
+    """The number and the rows of each delivery not yet merged, in order, and a bound on its size.
 
-def _unseen(pairs: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each new pair once. An aggregate needs one shuffle, and never broadcasts the ledger."""
-    both = pairs.selectExpr("*", "true AS is_new").union(seen.selectExpr("*", "false"))
-    flagged = both.groupBy(*PAIR).agg(F.expr("every(is_new) AS is_new"))
-    return flagged.where("is_new").select(*PAIR)
+    One scan lands every delivery in a folder of its own, and its rows read only that folder.
+    """
+    spark, landed = rows.sparkSession, Observation()
+    path = f"{scratch_folder(spark, 'deliveries')}/rows"
+    waiting = rows.where(~F.col("batch_no").isin(merged)).observe(landed, F.expr("count(*) AS n"))
+    waiting.write.partitionBy("batch_no").parquet(path)
+    reader = spark.read.schema(rows.drop("batch_no").schema)
+    for batch_no in Folder(spark, path).partition_numbers("batch_no"):
+        yield batch_no, reader.parquet(f"{path}/batch_no={batch_no}"), landed.get["n"]
 
 
 class StoredPopularity:
     """Each product's ``popularity``, ``first_batch`` and ``last_gain_batch``.
 
-    A ledger of the pairs seen so far stands in for the raw rows of earlier deliveries.
+    A ledger of the pairs seen so far stands in for the raw rows of earlier deliveries. Choose its
+    ``buckets`` for the size that it will reach, since each is read by one task.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._pairs = StoredTable(spark, f"{path}/pairs")
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self._pairs = PairLedger(spark, f"{path}/pairs", buckets)
         self._products = StoredTable(spark, f"{path}/popularity", key=["product_id"])
 
     def read(self) -> DataFrame:
@@ -40,15 +48,13 @@ class StoredPopularity:
 
     def merge(self, transactions: DataFrame, batch_no: int) -> None:
         """Insert the delivery's new products and update those that gained customers."""
-        if batch_no in self._products.versions():
+        if batch_no in (merged := self._products.versions()):
             return
-        if set(self._pairs.versions()) - {*self._products.versions(), batch_no}:
+        if batch_no < max(merged, default=batch_no):
+            raise ValueError(f"delivery {batch_no} is older than one that has been merged")
+        if set(self._pairs.batches()) - {*merged, batch_no}:
             raise ValueError("an earlier delivery was left unfinished and must be merged first")
-        pairs = project_pairs(transactions)
-        seen = self._pairs.read(before=batch_no, schema=pairs.schema)
-        self._pairs.append(_unseen(pairs, seen), batch_no)
-
-        gains = self._pairs.read_version(batch_no).selectExpr(
+        gains = self._pairs.add(project_pairs(transactions), batch_no).selectExpr(
             "product_id",
             "1L AS popularity",
             f"{batch_no} AS first_batch",
@@ -59,8 +65,9 @@ class StoredPopularity:
 
     def merge_all(self, transactions: DataFrame) -> DataFrame:
         """Merge each ``batch_no`` in ascending order, and return the stored table."""
-        for batch_no in _delivery_sizes(transactions):
-            self.merge(transactions.where(F.col("batch_no") == batch_no), batch_no)
+        pairs = project_pairs(transactions, ["batch_no"])
+        for batch_no, delivery, _ in _deliveries(pairs, self._products.versions()):
+            self.merge(delivery, batch_no)
         return self.read()
 
 
@@ -88,6 +95,7 @@ class StoredCoreset:
 
     def merge_all(self, points: DataFrame) -> DataFrame:
         """Merge each ``batch_no`` in ascending order, and return the stored picks."""
-        for batch_no, rows in _delivery_sizes(points).items():
-            self.merge(points.where(F.col("batch_no") == batch_no), batch_no, rows)
+        points = points.select("batch_no", "id", "point")
+        for batch_no, delivery, most_rows in _deliveries(points, self._picks.versions()):
+            self.merge(delivery, batch_no, most_rows)
         return self.read()

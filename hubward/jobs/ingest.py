@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubward.functions.parsing import parse_transactions
 from hubward.operators.file_checks import check_point_files, check_transaction_files
 from hubward.operators.points import invalid_points, valid_points, with_shards
 from hubward.sources.points import ANY_DIM, open_points
 from hubward.sources.stored import StoredTable, publish
 from hubward.sources.text import read_lines
-from hubward.sources.transactions import sift_lines
+from hubward.sources.transactions import COLUMNS, bad_lines, refuse_any
 
 CHECKS = {"transactions": check_transaction_files, "points": check_point_files}
 
@@ -23,10 +24,18 @@ def check_files(spark: SparkSession, kind: str, path: str, output: str) -> DataF
 def load_transactions(
     spark: SparkSession, path: str, output: str, strict: bool = False, line_sep: str | None = None
 ) -> DataFrame:
-    """Replace ``output/transactions`` with the good lines of transaction text files."""
-    lines = sift_lines(read_lines(spark, path, line_sep), strict)
-    StoredTable(spark, f"{output}/quarantine").replace(lines.rejected)
-    return publish(lines.rows, f"{output}/transactions")
+    """Replace ``output/transactions`` with transaction text files, and return the good lines.
+
+    All lines are written in one pass, the good and the bad ones to a folder each by ``status``.
+    """
+    parsed = parse_transactions(read_lines(spark, path, line_sep))
+    if strict:
+        refuse_any(bad_lines(parsed))
+    fault = "if(reason IS NULL, NULL, line) AS line", "reason"
+    rows = parsed.selectExpr(*COLUMNS, *fault, "if(reason IS NULL, 'good', 'bad') AS status")
+    stored = publish(rows, f"{output}/transactions", partition_by=["status"])
+    StoredTable(spark, f"{output}/quarantine").replace(bad_lines(stored.where("status = 'bad'")))
+    return stored.where("status = 'good'").select(*COLUMNS)
 
 
 def load_points(

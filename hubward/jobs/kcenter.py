@@ -1,11 +1,12 @@
 """From point text files to centers, their objective and the time that each phase took."""
 
+import hashlib
 import logging
 import math
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,13 @@ from hubward.operators.two_round import coreset_size, solve_coreset
 from hubward.sources.folders import materialize_counted
 from hubward.sources.points import COMMONEST_DIM, PointFiles, open_points
 from hubward.sources.stored import StoredTable, publish
+from hubward.sources.text import files_identity
 
 log = logging.getLogger(__name__)
 
 RUN_LOG_SCHEMA = """
-    path STRING, k INT, z INT, shards INT, n_points BIGINT, coreset_size INT, num_centers INT,
-    initial_guess DOUBLE, final_guess DOUBLE, num_guesses INT, objective DOUBLE,
+    path STRING, input_id STRING, k INT, z INT, shards INT, n_points BIGINT, coreset_size INT,
+    num_centers INT, initial_guess DOUBLE, final_guess DOUBLE, num_guesses INT, objective DOUBLE,
     reading_seconds DOUBLE, coreset_seconds DOUBLE, solving_seconds DOUBLE, scoring_seconds DOUBLE
 """
 
@@ -37,6 +39,12 @@ class PointInput:
     dim: int | str = COMMONEST_DIM
     strict: bool = False
     line_sep: str | None = None
+    file_order: tuple[str, ...] = ()
+
+    def identity(self, spark: SparkSession) -> str:
+        """What changes whenever the files do, or the way in which they are read."""
+        described = f"{self!r} {files_identity(spark, self.path)}"
+        return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
@@ -68,12 +76,14 @@ def _timed(facts: dict, phase: str) -> Iterator[None]:
 def _reading(
     spark: SparkSession, source: PointInput, k: int, z: int, output: str
 ) -> Iterator[tuple[PointFiles, dict]]:
-    """The cached points and the first facts of a run. Bad lines go to ``output/quarantine``."""
+    """The cached points and the first facts of a run. Any bad lines go to ``output/quarantine``."""
     require_at_least(1, k=k)
     require_at_least(0, z=z)
     start = time.perf_counter()
-    with open_points(spark, source.path, source.dim, source.strict, source.line_sep) as files:
-        StoredTable(spark, f"{output}/quarantine").replace(files.rejected)
+    with open_points(spark, **asdict(source)) as files:
+        quarantine = StoredTable(spark, f"{output}/quarantine")
+        if files.n_rejected or quarantine.versions():
+            quarantine.replace(files.rejected)
         facts = {"path": source.path, "n_points": files.n_points, "k": k, "z": z}
         facts["reading_seconds"] = round(time.perf_counter() - start, 3)
         yield files, facts
@@ -133,13 +143,13 @@ def run_shard_sweep(
 ) -> DataFrame:
     """Cluster once per shard count, and return those rows of ``output/run_log``.
 
-    Each run is logged as soon as it ends, and runs that are already logged are skipped.
+    Each run is logged as soon as it ends, and runs already logged for this input are skipped.
     """
     require_at_least(1, num_shards=min(shard_counts))
-    run_log = StoredTable(spark, f"{output}/run_log")
+    run_log, input_id = StoredTable(spark, f"{output}/run_log"), source.identity(spark)
 
     def logged() -> DataFrame:
-        same_task = (F.col("path") == source.path) & (F.col("k") == k) & (F.col("z") == z)
+        same_task = (F.col("input_id") == input_id) & (F.col("k") == k) & (F.col("z") == z)
         runs = run_log.read(schema=RUN_LOG_SCHEMA)
         return runs.where(same_task & F.col("shards").isin(list(shard_counts)))
 
@@ -148,7 +158,7 @@ def run_shard_sweep(
     if missing := [count for count in dict.fromkeys(shard_counts) if count not in done]:
         with _reading(spark, source, k, z, output) as (files, facts):
             for num_shards in missing:
-                run = _two_round(files, facts, num_shards).facts
+                run = _two_round(files, facts, num_shards).facts | {"input_id": input_id}
                 row = [run.get(name) for name in earlier.columns]
                 run_log.append(local_table(spark, [row], RUN_LOG_SCHEMA))
     return logged()

@@ -36,6 +36,14 @@ def ball_and_cover_radius(guess: float, alpha: float) -> tuple[float, float]:
     return (1 + 2 * alpha) * guess, (3 + 4 * alpha) * guess
 
 
+def covering_center(points: np.ndarray, centers: Sequence[Sequence], reach: float) -> np.ndarray:
+    """The number of the first center within ``reach`` of each point, or else their count."""
+    first = np.full(points.shape[1], len(centers))
+    for number, center in reversed(list(enumerate(centers))):
+        first[distances(np.array(center), points) <= reach] = number
+    return first
+
+
 def radius_guesses(first: float, after_zero: Callable[[], float]) -> Iterator[float]:
     """Doubling radii. Zero cannot be doubled, so ``after_zero`` gives the guess to follow it."""
     yield first

@@ -40,6 +40,14 @@ def _box_distances(block: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, n
     return _length(np.maximum(np.maximum(below, above), 0)), _length(np.minimum(below, above))
 
 
+def box_distances(
+    low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest distance from the box with these corners to each of some boxes."""
+    gaps = np.maximum(np.maximum(low - highs, lows - high), 0)
+    return _length(gaps), _length(np.maximum(high - lows, highs - low))
+
+
 def _is_cheap(rows: np.ndarray, others: np.ndarray) -> bool:
     return len(rows) == 1 or len(rows) * len(others) <= BLOCK
 
@@ -189,3 +197,37 @@ def separated_subset(points: np.ndarray, radius: float) -> np.ndarray:
     early = separated_subset(points[:, :middle], radius)
     rest = middle + np.flatnonzero(nearest(points[:, middle:], points[:, early])[1] > radius)
     return np.concatenate([early, rest[separated_subset(points.take(rest, axis=1), radius)]])
+
+
+def have_site_in_reach(queries: np.ndarray, sites: np.ndarray, radius: float) -> np.ndarray:
+    """Whether each query has a site within ``radius``. One site often settles a whole block."""
+    found = np.zeros(queries.shape[1], bool)
+    pending = [(np.flatnonzero(_box_distances(sites, queries)[0] <= radius), sites)]
+    while pending:
+        rows, near = pending.pop()
+        if not len(rows) or not near.size:
+            continue
+        block = queries.take(rows, axis=1)
+        if _is_cheap(rows, near.T):
+            found[rows] = (distances(block, near) <= radius).any(axis=1)
+            continue
+        least, greatest = _box_distances(block, near)
+        if greatest.min() <= radius:
+            found[rows] = True
+        else:
+            near = near.compress(least <= radius, axis=1)
+            pending += [(half, near) for half in _halves(block, rows)]
+    return found
+
+
+def chained_groups(points: np.ndarray, radius: float) -> np.ndarray:
+    """For each point, the first one that steps of at most ``radius`` lead to from it."""
+    first, waiting = np.arange(points.shape[1]), np.arange(points.shape[1])
+    while len(waiting):
+        seed, front, waiting = waiting[0], waiting[:1], waiting[1:]
+        while len(front) and len(waiting):
+            sides = points.take(waiting, axis=1), points.take(front, axis=1)
+            is_reached = have_site_in_reach(*sides, radius)
+            front, waiting = waiting[is_reached], waiting[~is_reached]
+            first[front] = seed
+    return first

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubward.functions.expressions import case_sql, computed_once, constant, least_sql
+from hubward.functions.expressions import case_sql, computed_once, least_sql
 from hubward.functions.geometry import (
     UNROLLED_TERMS,
     coordinates_sql,
@@ -28,8 +28,8 @@ from hubward.operators.grouped import Kernel, apply_to_chunks, to_numpy
 from hubward.operators.nearest import nearest_join
 from hubward.operators.points import center_order, dimension
 from hubward.operators.ranking import number_rows
-from hubward.operators.sizing import collect_if_small, local_table, union_all, with_keys
-from hubward.operators.skew import lookup_join
+from hubward.operators.sizing import collect_if_small, local_table, settle, with_keys
+from hubward.operators.skew import each_with_each, lookup_join
 from hubward.settings import COLLECT_VALUES, TASK_VALUES
 from hubward.sources.folders import materialize
 
@@ -219,17 +219,6 @@ def assign_within_groups(
 
 
 def distances_to_centers(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """One row per point and center, with ``center_id`` and ``dist``.
-
-    The centers reach the points as constants, in batches within the collect limit.
-    """
-    dim = dimension(points)
-    listed = centers.select("center_id", "center")
-    max_rows = COLLECT_VALUES.rows(centers, dim + 1)
-    if (few := collect_if_small(listed, max_rows)) is not None:
-        batches = [few.to_pylist()]
-    else:
-        batches = itertools.batched((row.asDict() for row in listed.toLocalIterator()), max_rows)
-    data_type = f"array<{listed.schema.simpleString()}>"
-    paired = union_all(points.select("*", F.inline(constant(each, data_type))) for each in batches)
-    return paired.withColumn("dist", distance("point", "center", dim)).drop("center")
+    """One row per point and center, with ``center_id`` and ``dist``."""
+    paired = each_with_each(points, *settle(centers.select("center_id", "center")))
+    return paired.withColumn("dist", distance("point", "center", dimension(points))).drop("center")

@@ -6,55 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
+from hubward.functions.expressions import constant
 from hubward.operators.points import as_point
 from hubward.operators.popularity import (
     filter_sales,
     identified,
-    most_popular_first,
     popularity,
     popularity_from_pairs,
     product_customers,
+    top_products,
 )
 from hubward.operators.scoring import label_points
-from hubward.operators.sizing import local_table
+from hubward.operators.sizing import cached, local_table
 from hubward.operators.skew import lookup_join
 from hubward.operators.two_round import kcenter_two_round
 from hubward.sources.folders import materialize
 
-_MASK_BITS = 64
+# Products whose customers are followed from one choice to the next without counting all again.
+_SHORTLIST = 128
+
+
+def _baskets(pairs: DataFrame, products: list) -> DataFrame:
+    """How many ``customers`` have each ``basket``: the places from 0 of their listed products."""
+    listed = constant(products, f"array<{pairs.schema['product_id'].dataType.simpleString()}>")
+    place = F.array_position(listed, F.col("product_id")).cast("int") - 1
+    return (
+        pairs.where(F.col("product_id").isin(products))
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_set(place)).alias("basket"))
+        .groupBy("basket")
+        .agg(F.count("*").alias("customers"))
+    )
 
 
 def top_product_overlap(transactions: DataFrame, h: int) -> DataFrame:
     """``shared_customers`` and their share of either's, ``overlap``, for each two of the top ``h``.
 
-    A customer's top products are one bit mask, and equal masks are counted together, so no
-    customer is ever expanded into pairs of products.
+    Customers with the same top products are counted together before these are paired.
     """
-    if not 1 <= h <= _MASK_BITS:
-        raise ValueError(f"h must be between 1 and {_MASK_BITS}, not {h}")
-    top = sorted(popularity(transactions).orderBy(*most_popular_first()).take(h))
+    require_at_least(1, h=h)
+    top = sorted(top_products(popularity(transactions), h).drop("place").collect())
+    names = [row.product_id for row in top]
     product_type = transactions.schema["product_id"].dataType.simpleString()
-    products = F.lit([row.product_id for row in top]).cast(f"array<{product_type}>")
+    products = F.lit(names).cast(f"array<{product_type}>")
     sizes = F.lit([row.popularity for row in top]).cast("array<bigint>")
 
-    masks = (
-        identified(transactions)
-        .where(F.col("product_id").isin([row.product_id for row in top]))
-        .withColumn("bit", F.array_position(products, F.col("product_id")).cast("int") - 1)
-        .groupBy("customer_id")
-        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
-        .groupBy("mask")
-        .agg(F.count("*").alias("customers"))
-    )
-    shared_with_each = F.array(*(F.expr(f"sum(customers * getbit(mask, {b}))") for b in range(h)))
+    baskets = _baskets(identified(transactions), names)
+    # A basket of everything, which nobody has, gives each two products a row.
+    everything = local_table(baskets.sparkSession, [(list(range(len(top))), 0)], baskets.schema)
     either = F.get(sizes, "a") + F.get(sizes, "b") - F.col("shared_customers")
     return (
-        masks.withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(h - 1))))
-        .where("getbit(mask, a) = 1")
-        .groupBy("a")
-        .agg(shared_with_each.alias("shared"))
-        .select("a", F.posexplode("shared").alias("b", "shared_customers"))
-        .where((F.col("a") < F.col("b")) & (F.col("b") < len(top)))
+        baskets.union(everything)
+        .withColumn("a", F.explode("basket"))
+        .withColumn("b", F.explode("basket"))
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.sum("customers").alias("shared_customers"))
         .select(
             F.get(products, "a").alias("product_a"),
             F.get(products, "b").alias("product_b"),
@@ -64,23 +71,44 @@ def top_product_overlap(transactions: DataFrame, h: int) -> DataFrame:
     )
 
 
+def _certain_choices(open_pairs: DataFrame, wanted: int) -> dict:
+    """At least one more greedy choice, if there is any, each with the customers that it adds.
+
+    Gains only fall. So the choices can be followed on the baskets of the best products alone, for
+    as long as they gain more than the best product off that list did at the start.
+    """
+    best = sorted(top_products(popularity_from_pairs(open_pairs), _SHORTLIST + 1).collect())
+    bar = best.pop().popularity if len(best) > _SHORTLIST else 0
+    listed = sorted(row.product_id for row in best)
+    gains = {row.product_id: row.popularity for row in best[:1]}
+    with cached(_baskets(open_pairs, listed)) as baskets:
+        while 0 < len(gains) < wanted:
+            chosen = constant([listed.index(product) for product in gains], "array<int>")
+            unreached = baskets.where(~F.arrays_overlap("basket", chosen))
+            counts = unreached.withColumn("place", F.explode("basket")).groupBy("place")
+            left = dict(counts.sum("customers").collect())
+            place = min(left, key=lambda each: (-left[each], each), default=None)
+            if left.get(place, 0) <= bar:
+                break
+            gains[listed[place]] = left[place]
+    return gains
+
+
 def greedy_product_reach(transactions: DataFrame, k: int) -> DataFrame:
     """Up to ``k`` products, each the one with the most customers that no earlier one has.
 
     Returns ``place``, ``product_id``, ``popularity``, ``new_customers`` and the running total
-    ``reached``. Each step drops the pairs of the customers it reached, so later steps read less.
+    ``reached``. The pairs are stored once, and counted again only when a shortlist runs out.
     """
     require_at_least(1, k=k)
     pairs = open_pairs = materialize(product_customers(transactions))
     gains = {}
-    while best := popularity_from_pairs(open_pairs).orderBy(*most_popular_first()).first():
-        gains[best.product_id] = best.popularity
-        if len(gains) == k:
-            break
-        reached = open_pairs.where(F.col("product_id") == best.product_id).select("customer_id")
-        open_pairs = materialize(
-            lookup_join(open_pairs, reached, ["customer_id"], "left_anti", best.popularity)
-        )
+    while len(gains) < k and (more := _certain_choices(open_pairs, k - len(gains))):
+        gains |= more
+        reached = pairs.where(
+            F.col("product_id").isin(list(gains))
+        ).select("customer_id").distinct()
+        open_pairs = lookup_join(pairs, reached, ["customer_id"], "left_anti", sum(gains.values()))
 
     product_type = pairs.schema["product_id"].dataType.simpleString()
     chosen = local_table(

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
 from hubward.kernels.geometry import first_of_each_position, largest, nearest
-from hubward.operators.assign import HeldCenters, PreparedCenters, prepare
+from hubward.operators.assign import HeldCenters
 from hubward.operators.grouped import Kernel, apply_to_chunks
+from hubward.operators.nearest import nearest_join
 from hubward.operators.points import dimension
-from hubward.operators.ranking import top_rows
-from hubward.operators.sizing import collect_if_small, local_table, union_all, with_keys
+from hubward.operators.ranking import number_rows, top_rows
+from hubward.operators.sizing import collect_if_small, local_table, with_keys
+from hubward.operators.skew import lookup_join
 from hubward.settings import COLLECT_VALUES, TASK_VALUES
 
 PLAN = "plan_no"
@@ -27,45 +29,54 @@ class Plans:
         centers = with_keys(centers, by).select(*by, "center_id", "center")
         width = dimension(centers, "center") + len(by) + 1
         held = collect_if_small(centers, COLLECT_VALUES.rows(centers, width))
-        self._fit_in_memory = held is not None
-        plans: dict[tuple, PreparedCenters] = {}
-        if self._fit_in_memory:
-            members = defaultdict(list)
-            for row, key in enumerate(zip(*(held[name].to_pylist() for name in by), strict=True)):
-                members[key].append(row)
-            plans = {key: HeldCenters.from_arrow(held.take(rows)) for key, rows in members.items()}
-        else:
-            for key in centers.select(*by).distinct().toLocalIterator():
-                own_key = F.struct(*(F.lit(key[name]).alias(name) for name in by))
-                plans[tuple(key)] = prepare(centers.where(F.struct(*by) == own_key))
-        keys = sorted(plans)
-        self._plans = [plans[key] for key in keys]
+        if held is None:
+            sizes = centers.groupBy(*by).agg(F.expr("int(count(*)) AS num_centers"))
+            number = F.expr(f"int(place - 1) AS {PLAN}")
+            self.table = number_rows(sizes, by).select(*by, number, "num_centers")
+            self._held, self._centers = None, lookup_join(centers, self.table, by)
+            return
+        members = defaultdict(list)
+        for row, key in enumerate(zip(*(held[name].to_pylist() for name in by), strict=True)):
+            members[key].append(row)
+        keys = sorted(members)
+        self._held = [HeldCenters.from_arrow(held.take(members[key])) for key in keys]
         schema = centers.select(*by, F.lit(0).alias(PLAN), F.lit(0).alias("num_centers")).schema
-        rows = ((*key, number, len(plans[key])) for number, key in enumerate(keys))
+        rows = ((*key, number, len(members[key])) for number, key in enumerate(keys))
         self.table = local_table(centers.sparkSession, rows, schema)
 
-    def far_distances(self, points: DataFrame, count: int) -> DataFrame:
-        """Rows of ``id``, plan number and ``dist`` that include each plan's ``count`` largest."""
+    def assign(self, points: DataFrame, farthest: int | None = None) -> DataFrame:
+        """For each point and plan: ``id``, ``point``, the plan number, ``center_id`` and ``dist``.
+
+        Given ``farthest``, rows may be left out that are not among a plan's so many largest. Plans
+        that fit in memory are sent to the points, and the others are joined with them.
+        """
         points = points.select("id", "point")
-        if not self._fit_in_memory:
-            return union_all(
-                plan.assign(points).select("id", F.lit(number).alias(PLAN), "dist")
-                for number, plan in enumerate(self._plans)
-            )
+        if self._held is None:
+            numbers = F.explode(F.sequence(F.lit(0), F.lit(self.table.count() - 1)))
+            return nearest_join(points.withColumn(PLAN, numbers), self._centers, [PLAN])
+        distinct = ((plan, first_of_each_position(plan.points)) for plan in self._held)
         shared = points.sparkSession.sparkContext.broadcast(
-            [plan.points.take(first_of_each_position(plan.points), axis=1) for plan in self._plans]
+            [(plan.ids[first], plan.points.take(first, axis=1)) for plan, first in distinct]
         )
 
-        def farthest(queries: np.ndarray):
+        def search(queries: np.ndarray):
             lists = []
-            for number, centers in enumerate(shared.value):
-                dist = nearest(queries, centers)[1]
-                rows = largest(dist, count)
-                lists.append((rows, np.full(len(rows), number), dist[rows]))
+            for number, (ids, centers) in enumerate(shared.value):
+                owner, dist = nearest(queries, centers)
+                rows = largest(dist, farthest or len(dist))
+                lists.append((rows, np.full(len(rows), number), ids[owner[rows]], dist[rows]))
             return tuple(np.concatenate(column) for column in zip(*lists, strict=True))
 
-        kernel = Kernel(farthest, ["point"], ["id"], f"{PLAN} INT, dist DOUBLE")
-        return apply_to_chunks(points, (), kernel, TASK_VALUES.rows(points, dimension(points) + 2))
+        kernel = Kernel(
+            search, ["point"], points.columns, f"{PLAN} INT, center_id BIGINT, dist DOUBLE"
+        )
+        copies = 1 if farthest else len(self._held) + 1
+        max_rows = TASK_VALUES.rows(points, copies * (dimension(points) + 2))
+        return apply_to_chunks(points, (), kernel, max_rows)
+
+    def far_distances(self, points: DataFrame, count: int) -> DataFrame:
+        """Rows of ``id``, plan number and ``dist`` that include each plan's ``count`` largest."""
+        return self.assign(points, farthest=count).select("id", PLAN, "dist")
 
     @staticmethod
     def ranked(distances: DataFrame, count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from hubward.sources.folders import materialize_counted, materialize_measured
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links from a ``high`` to a lower ``low`` node, the least ``root`` that a ``node`` reaches.
+    """For links from ``high`` down to ``low``, the least ``root`` that each ``node`` reaches.
 
     Roots themselves are not listed. The links stay on the executors and never grow in number. They
     are stored after each step, and the steps needed grow with the logarithm of a component's size.

@@ -1,33 +1,36 @@
-"""Greedy ball cover across the cluster. Only candidates for the next few centers are collected.
+"""Greedy ball cover across the cluster, for any radius and however dense the points.
 
-In each pass, every tile runs the greedy cover as if it were alone. The tiles' choices are merged by
-weight, and they stand until one lies so near a center from another tile that its ball may have
-lost weight. The next pass goes on from there.
+Candidates and points are cut into regions once. Each region of candidates has a bound on the weight
+of its balls, and only the regions whose bound could win are searched, one to a task. A search is
+sent the regions on the rim of its balls, and just the total of those inside. A new center changes
+only the balls near it, so all other results stand and one pass may settle several centers.
 """
 
-import math
+import itertools
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.functions.expressions import computed_once, constant
-from hubward.functions.geometry import distances_to
 from hubward.functions.grid import widened
-from hubward.kernels.cover import ball_and_cover_radius, greedy_steps
-from hubward.operators.heaviest import RADIUS, heaviest_first, heavy_balls
-from hubward.operators.points import dimension, merge_positions
-from hubward.operators.ranking import top_rows
+from hubward.kernels.cover import ball_and_cover_radius, covering_center
+from hubward.kernels.geometry import ball_sums, box_distances, heaviest
+from hubward.operators.points import merge_positions
+from hubward.operators.regions import Members, Regions
 from hubward.operators.sizing import GROUP, local_table
-from hubward.operators.tiles import Tiles
-from hubward.settings import SEARCH_ROWS, TOP_ROWS
+from hubward.settings import COLLECT_VALUES, TASK_VALUES
 from hubward.sources.folders import materialize_counted
 
+# Regions searched per cover in a pass. It widens for as long as passes settle no center.
+_FIRST_WIDTH, _WIDENING = 32, 4
+_FOUND = "search BIGINT, id BIGINT, point ARRAY<DOUBLE>, ball_weight BIGINT"
+
 
 @dataclass
 class Cover:
@@ -37,101 +40,187 @@ class Cover:
     ball: float
     reach: float
     centers: list[Row] = field(default_factory=list)
-    exhausted: bool = False
-
-    def take_certain(self, choices: list[Row], asked_for: int, k: int) -> None:
-        """Take the tiles' choices, heaviest first, for as long as their weights are certain."""
-        fresh, influence = [], widened(self.ball + self.reach)
-        for choice in choices[: k - len(self.centers)]:
-            others = (center for center in fresh if center.tile != choice.tile)
-            if any(math.dist(choice.point, other.point) <= influence for other in others):
-                break
-            fresh.append(choice)
-        self.centers += fresh
-        self.exhausted = len(fresh) == len(choices) < asked_for
-
-
-def _per_cover(table: DataFrame, covers: list[Cover]) -> DataFrame:
-    """Repeat each row for every cover of its group, with that cover's radii and centers."""
-    states = [[] for _ in range(max(cover.group for cover in covers) + 1)]
-    for number, cover in enumerate(covers):
-        state = {"_cover": number, RADIUS: cover.ball, "_covers_to": cover.reach}
-        states[cover.group].append(state | {"_centers": [c.point for c in cover.centers]})
-    fields = f"_cover INT, {RADIUS} DOUBLE, _covers_to DOUBLE, _centers ARRAY<ARRAY<DOUBLE>>"
-    own = F.get(constant(states, f"ARRAY<ARRAY<STRUCT<{fields}>>>"), F.col(GROUP))
-    return table.select("*", F.inline(own))
-
-
-def _with_covering_center(points: DataFrame, covers: list[Cover]) -> DataFrame:
-    """Per cover, ``_covered_by``: the place from 1 of the first center in reach, or else 0."""
-    most = max(1, *(len(cover.centers) for cover in covers))
-    reached = distances_to("point", "_centers", most, dimension(points), "{} <= _covers_to")
-    first = F.array_position(reached, True)
+
+    def covering(self, points: np.ndarray) -> np.ndarray:
+        return covering_center(points, [center.point for center in self.centers], self.reach)
+
+
+class _Search(NamedTuple):
+    progress: "_Progress"
+    own: int  # the candidates' region, counted within the group
+    inside: int  # the weight that all of their balls hold
+    regions: list[int]  # the stored numbers of that region, and of the point regions on the rim
+
+
+class _Progress:
+    """What is known about one cover's regions: weight bounds, and the heaviest balls found."""
+
+    def __init__(self, cover: Cover, candidates: Regions, points: Regions, k: int):
+        self.cover, self._k, self._width = cover, k, _FIRST_WIDTH
+        own, around = candidates.groups == cover.group, points.groups == cover.group
+        self._numbers, self._point_numbers = candidates.numbers[own], points.numbers[around]
+        self._boxes = candidates.low[:, own], candidates.high[:, own]
+        self._point_boxes = points.low[:, around], points.high[:, around]
+        # The weight of a region that is covered in part is only an upper bound.
+        self._open_weights, self._is_touched = points.weights[around], np.zeros(around.sum(), bool)
+        self._bounds = np.array([self._bound(i) for i in range(own.sum())], np.int64)
+        self._found: dict[int, Row] = {}
+
+    @property
+    def is_done(self) -> bool:
+        return len(self.cover.centers) == self._k or not self._bounds.any()
+
+    def searches(self) -> Iterator[_Search]:
+        for own in self._rivals()[: self._width].tolist():
+            least, greatest = self._distances(own)
+            is_inside = (greatest <= self.cover.ball) & ~self._is_touched
+            on_rim = (least <= self.cover.ball) & ~is_inside & (self._open_weights > 0)
+            regions = [int(self._numbers[own]), *self._point_numbers[on_rim].tolist()]
+            yield _Search(self, own, int(self._open_weights[is_inside].sum()), regions)
+
+    def note(self, own: int, heaviest_ball: Row) -> None:
+        self._found[own], self._bounds[own] = heaviest_ball, heaviest_ball.ball_weight
+
+    def take_certain(self) -> None:
+        """Take the heaviest ball found, for as long as no unsearched region could match it."""
+        self._width = min(self._width * _WIDENING, len(self._bounds))
+        while not self.is_done and not len(self._rivals()):
+            self._take(min(self._found.values(), key=lambda row: (-row.ball_weight, row.id)))
+            self._width = _FIRST_WIDTH
+
+    def _take(self, center: Row) -> None:
+        self.cover.centers.append(center)
+        place = np.array(center.point)[:, None]
+        least, greatest = box_distances(place, place, *self._point_boxes)
+        self._is_touched |= least <= self.cover.reach
+        self._open_weights[greatest <= self.cover.reach] = 0
+        influence = widened(self.cover.ball + self.cover.reach)
+        for own in np.flatnonzero(box_distances(place, place, *self._boxes)[0] <= influence):
+            self._found.pop(own, None)
+            self._bounds[own] = min(self._bounds[own], self._bound(own))
+
+    def _rivals(self) -> np.ndarray:
+        """The unsearched regions that may hold the next center, likeliest first."""
+        to_match = max([1, *(row.ball_weight for row in self._found.values())])
+        rivals = np.setdiff1d(np.flatnonzero(self._bounds >= to_match), list(self._found))
+        return rivals[np.argsort(-self._bounds[rivals], kind="stable")]
+
+    def _distances(self, own: int) -> tuple[np.ndarray, np.ndarray]:
+        return box_distances(*(corner[:, [own]] for corner in self._boxes), *self._point_boxes)
+
+    def _bound(self, own: int) -> int:
+        return self._open_weights[self._distances(own)[0] <= self.cover.ball].sum()
+
+
+def _heaviest_in_region(
+    cover: Cover, candidates: Members, rim: Iterator[Members], max_rows: int
+) -> tuple[int, int]:
+    """The candidate with the most uncovered weight of the rim in its ball, and that weight.
+
+    A rim that fits in memory is searched by branch and bound. A longer one is added up in parts.
+    """
+    sums, points, weights = np.zeros(len(candidates.ids), np.int64), [], []
+    for region in rim:
+        if sum(map(len, weights)) > max_rows:
+            sums += ball_sums(candidates.points, np.hstack(points), np.hstack(weights), cover.ball)
+            points, weights = [], []
+        is_open = cover.covering(region.points) == len(cover.centers)
+        points.append(region.points.compress(is_open, axis=1))
+        weights.append(region.weights[is_open])
+    if points:
+        rest = candidates.points, np.hstack(points), np.hstack(weights), cover.ball
+        if not sums.any():
+            return heaviest(*rest, limits=sums + rest[2].sum())
+        sums += ball_sums(*rest)
+    return int(sums.argmax()), int(sums.max())
+
+
+def _run_searches(candidates: Regions, points: Regions, searches: list[_Search]) -> list[Row]:
+    """One pass: each search meets its candidates and then its rim, and returns one row."""
+    spark, dim = points.table.sparkSession, points.dim
+    max_rows = TASK_VALUES.rows(points.table, 8 * (dim + 1))
+    tasks = [(search.progress.cover, search.inside) for search in searches]
+
+    def search_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for number, own in itertools.groupby(rows, key=lambda row: row[0].as_py()):
+            regions = (Members.unpacked(members.as_py(), dim) for _, members in own)
+            (cover, inside), asking = tasks[number], next(regions)
+            with np.errstate(over="ignore", invalid="ignore"):
+                best, weight = _heaviest_in_region(cover, asking, regions, max_rows)
+            found = {"search": number, "id": asking.ids[best], "point": asking.points[:, best]}
+            yield pa.RecordBatch.from_pylist([found | {"ball_weight": inside + weight}])
+
+    visits = (
+        (number, place > 0, region)
+        for number, search in enumerate(searches)
+        for place, region in enumerate(search.regions)
+    )
+    sides = candidates.table.withColumn("is_rim", F.lit(False)).union(
+        points.table.withColumn("is_rim", F.lit(True))
+    )
+    wanted = local_table(spark, visits, "search INT, is_rim BOOLEAN, region BIGINT")
+    partitions = min(len(searches), spark.sparkContext.defaultParallelism)
     return (
-        _per_cover(points.where("weight > 0"), covers)
-        .withColumn("_covered_by", first)
-        .withColumn("_covered_by", F.expr(computed_once("_covered_by")))
+        sides.join(F.broadcast(wanted), ["is_rim", "region"])
+        .repartitionById(partitions, F.col("search"))
+        .sortWithinPartitions("search", "is_rim")
+        .select("search", "members")
+        .mapInArrow(search_regions, _FOUND)
+        .collect()
     )
 
 
-def _cover_tile(
-    candidates: np.ndarray,
-    points: np.ndarray,
-    ball: float,
-    weights: np.ndarray,
-    reach: np.ndarray,
-    count: int,
-):
-    if not len(weights):
-        return None
-    steps = list(islice(greedy_steps(candidates, points, weights, ball, reach[0]), count))
-    choices, gains = [step.choice for step in steps], [step.gain for step in steps]
-    return np.array(choices, dtype=np.int64), np.array(gains, dtype=np.int64)
-
-
-def _advance(
-    candidates: DataFrame, points: DataFrame, covers: list[Cover], k: int, known_rows: int
-) -> bool:
-    """One pass, which adds at least one center to each cover. Tells if any tile was crowded."""
-    by = ["_cover", RADIUS]
-    candidates = _per_cover(candidates, covers).select(*by, "id", "point")
-    remaining = _with_covering_center(points, covers).where("_covered_by = 0")
-    tiles = Tiles(candidates, remaining, RADIUS, by, SEARCH_ROWS.of(points), known_rows)
-    if tiles.points_are_crowded:
-        count, choices = 1, heavy_balls(candidates, remaining, by).withColumn("tile", F.lit(0))
-    else:
-        count = min(TOP_ROWS.of(points), k - min(len(cover.centers) for cover in covers))
-        search = partial(_cover_tile, count=count)
-        choices = tiles.answer(
-            search, ["weight", "_covers_to"], "ball_weight BIGINT", tiles.tile_columns
-        ).withColumn("tile", F.struct(tiles.tile_columns))
-
-    by_cover = defaultdict(list)
-    best = top_rows(choices.where("ball_weight > 0"), heaviest_first(), count, ["_cover"])
-    for choice in sorted(best.collect(), key=lambda row: row.place):
-        by_cover[choice["_cover"]].append(choice)
+def _advance(candidates: Regions, points: Regions, unfinished: list[_Progress]) -> None:
+    """Run as many of the wanted searches as one broadcast can list."""
+    searches, room = [], COLLECT_VALUES.rows(points.table, 3)
+    for search in itertools.chain.from_iterable(each.searches() for each in unfinished):
+        searches.append(search)
+        if (room := room - len(search.regions)) <= 0:
+            break
+    for found in _run_searches(candidates, points, searches):
+        searches[found.search].progress.note(searches[found.search].own, found)
+    for progress in unfinished:
+        progress.take_certain()
+
+
+def _covered_weights(points: Regions, covers: list[Cover]) -> list[list[int]]:
+    dim, of_group = points.dim, defaultdict(list)
     for number, cover in enumerate(covers):
-        cover.take_certain(by_cover[number], count, k)
-    return tiles.points_are_crowded or tiles.queries_are_crowded
+        of_group[cover.group].append((number, cover))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, members in (
+            row for batch in batches for row in zip(*batch.columns, strict=True)
+        ):
+            region = Members.unpacked(members.as_py(), dim)
+            for number, cover in of_group[group.as_py()]:
+                places = np.arange(len(cover.centers) + 1)
+                np.add.at(sums := 0 * places, cover.covering(region.points), region.weights)
+                yield pa.record_batch(
+                    {"cover": 0 * places + number, "place": places, "weight": sums}
+                )
+
+    schema = "cover BIGINT, place BIGINT, weight BIGINT"
+    tallies = points.table.select(GROUP, "members").mapInArrow(tally, schema)
+    weights = [[0] * (len(cover.centers) + 1) for cover in covers]
+    for number, place, weight in tallies.groupBy("cover", "place").sum("weight").collect():
+        weights[number][place] = weight
+    return weights
 
 
 def run_covers(
-    candidates: DataFrame, points: DataFrame, covers: list[Cover], k: int, known_rows: int
+    candidates: Regions, points: Regions, covers: list[Cover], k: int
 ) -> list[list[int]]:
     """Choose up to ``k`` centers for each cover, advancing all of them in the same passes.
 
-    Both tables carry ``_group``, and neither has more than ``known_rows`` rows. For each cover,
-    returns the weight that each center newly covered, followed by the weight that is left.
+    For each cover, returns the weight that each center newly covered, and then what is left.
     """
-    while unfinished := [c for c in covers if len(c.centers) < k and not c.exhausted]:
-        if not _advance(candidates, points, unfinished, k, known_rows):
-            known_rows = SEARCH_ROWS.of(points)  # tiles only shrink from here on
-
-    totals = _with_covering_center(points, covers).groupBy("_cover", "_covered_by").sum("weight")
-    weights = [[0] * (len(cover.centers) + 1) for cover in covers]
-    for number, place, weight in totals.collect():
-        weights[number][place - 1] = weight
-    return weights
+    with np.errstate(over="ignore", invalid="ignore"):
+        unfinished = [_Progress(cover, candidates, points, k) for cover in covers]
+        while unfinished := [progress for progress in unfinished if not progress.is_done]:
+            _advance(candidates, points, unfinished)
+    return _covered_weights(points, covers)
 
 
 def greedy_cover(
@@ -146,11 +235,11 @@ def greedy_cover(
     require_at_least(1, k=k)
     require_at_least(0, radius=radius, alpha=alpha)
     cover = Cover(0, *ball_and_cover_radius(radius, alpha))
-    (places, n_places), (masses, n_masses) = (
-        materialize_counted(merge_positions(side).withColumn(GROUP, F.lit(0)))
+    places, masses = (
+        Regions(*materialize_counted(merge_positions(side).withColumn(GROUP, F.lit(0))))
         for side in (candidates.select("id", "point"), points)
     )
-    (weights,) = run_covers(places, masses, [cover], k, max(n_places, n_masses))
+    (weights,) = run_covers(places, masses, [cover], k)
     rows = (
         (position, center.id, center.ball_weight, weights[position], sum(weights[position + 1 :]))
         for position, center in enumerate(cover.centers)

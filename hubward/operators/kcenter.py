@@ -19,17 +19,18 @@ from hubward.functions.grid import widened
 from hubward.kernels.cover import ball_and_cover_radius, least_cover_radius, radius_guesses, solve
 from hubward.operators.cover import Cover, run_covers
 from hubward.operators.grouped import Kernel, apply_to_chunks, apply_to_groups
-from hubward.operators.points import as_point, dimension, merge_positions, weighted
+from hubward.operators.nearest import nearest_join
+from hubward.operators.points import as_centers, as_point, dimension, merge_positions, weighted
 from hubward.operators.ranking import top_rows
+from hubward.operators.regions import Regions
 from hubward.operators.sizing import GROUP, local_table, route_by_size, union_all, with_keys
-from hubward.settings import COLLECT_VALUES, SEARCH_ROWS, SOLVER_ROWS, TASK_VALUES
+from hubward.settings import COLLECT_VALUES, SEARCH_ROWS, SOLVER_ROWS, TASK_VALUES, TOP_ROWS
 from hubward.sources.folders import materialize_counted
 
 # A run's guesses, with their values for no points, where a first guess of zero is accepted.
 GUESSES = {"initial_guess": 0.0, "final_guess": 0.0, "num_guesses": 1}
 _FIGURES = "center_pos INT, initial_guess DOUBLE, final_guess DOUBLE, num_guesses INT"
-# Successive guesses that share the passes over a large group. The last is seldom needed, so it is
-# left out where the rows cost more than the passes.
+# Successive guesses that share their passes, unless the rows cost more than the passes do.
 _GUESSES_AT_ONCE = 4
 _GROUPS_AT_ONCE = 256
 _HALOS = (0, 2, 1, 1 / 2, 1 / 4, 1 / 16)
@@ -38,6 +39,8 @@ _HALOS = (0, 2, 1, 1 / 2, 1 / 4, 1 / 16)
 def _half_least_distance(points: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
     """Half the least distance among each group's first ``count`` points, as ``radius``."""
     first = top_rows(points.select(*by, "id", "point"), ["id"], count, by)
+    if count > TOP_ROWS.of(points):
+        return _half_least_distance_of_many(first, count, by)
     between = distance_sql("_a", "_b", dimension(points))
     to_earlier = f"array_min(transform(slice(_first, 1, _i), _b -> {between}))"
     least = F.expr(f"array_min(transform(_first, (_a, _i) -> {to_earlier}))")
@@ -45,6 +48,14 @@ def _half_least_distance(points: DataFrame, count: int, by: Sequence[str]) -> Da
     return gathered.select(*by, F.coalesce(least / 2, F.lit(0.0)).alias("radius"))
 
 
+def _half_least_distance_of_many(first: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
+    """Any two places differ in some bit, so one join per bit, across it, finds the closest pair."""
+    sides = first.selectExpr("*", f"explode(sequence(0, {count.bit_length() - 1})) AS _bit")
+    is_set = F.expr("getbit(place, _bit) = 1")
+    found = nearest_join(sides.where(is_set), as_centers(sides.where(~is_set)), [*by, "_bit"])
+    return found.groupBy(*by).agg(F.expr("coalesce(min(dist) / 2, 0D) AS radius"))
+
+
 def _side_by_side(figures: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
     """One row per group from tables of one figure each, with the largest value of each figure."""
     stacked = union_all((table.toDF(*by, name) for name, table in figures.items()), fill=True)
@@ -145,10 +156,11 @@ def _solve_across_tasks(points: DataFrame, k: int, z: int, alpha: float) -> Data
     }
     starts = {start[GROUP]: start for start in _side_by_side(radii, [GROUP]).collect()}
     unsolved, rows = {group: _hopeful_guesses(start, alpha) for group, start in starts.items()}, []
-    at_once = _GUESSES_AT_ONCE - (count > SEARCH_ROWS.of(points))
+    regions = Regions(positions, count)
+    at_once = 1 if count > SEARCH_ROWS.of(points) else _GUESSES_AT_ONCE
     while unsolved:
         wave = [each for rest in unsolved.values() for each in islice(rest, at_once)]
-        outcomes = run_covers(positions, positions, [cover for _, _, cover in wave], k, count)
+        outcomes = run_covers(regions, regions, [cover for _, _, cover in wave], k)
         for (number, guess, cover), weights in zip(wave, outcomes, strict=True):
             if weights[-1] <= z and unsolved.pop(cover.group, None):
                 run = starts[cover.group].initial, guess, number

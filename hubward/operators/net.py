@@ -1,38 +1,45 @@
 """Well-separated centers that cover every point within a radius."""
 
-from functools import partial
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.functions.grid import cell_names, with_own_cell
 from hubward.kernels.geometry import separated_subset
 from hubward.operators.assign import assign
 from hubward.operators.balls import ball_join
-from hubward.operators.grouped import Kernel, apply_to_chunks, apply_to_groups
+from hubward.operators.grouped import Kernel, apply_to_groups
 from hubward.operators.points import as_centers, dimension
 from hubward.operators.sizing import settle, union_all
-from hubward.operators.tiles import TILE_WIDTH
 from hubward.settings import TASK_VALUES
-from hubward.sources.folders import materialize
+from hubward.sources.folders import materialize_counted
+
+_FIRST_LOT, _LAST_LOT = -(2**63), 2**63 - 1
+_FIRST_BATCH = 2048
 
 
 def radius_net(points: DataFrame, radius: float) -> DataFrame:
     """Centers more than ``radius`` apart, such that every point is within ``radius`` of one.
 
-    Each pass takes a separated subset of the points that are still uncovered.
+    Points take turns by lot, a hash of the id, and one becomes a center unless an earlier center
+    covers it. That rule alone decides the result. Each pass settles the next batch of turns and
+    drops all that it covers. Random turns thin crowds quickly, and a batch grows only while most
+    of it become centers, so its points have few close pairs.
     """
     require_at_least(0, radius=radius)
     pending = points.select("id", "point")
-    centers = [as_centers(pending.limit(0))]
-    while (fresh := _separated(pending, radius)) is not None:
+    centers, size = [as_centers(pending.limit(0))], _FIRST_BATCH
+    left, next_lot = pending.count(), _FIRST_LOT
+    while left:
+        last_lot = min(next_lot + (_LAST_LOT - next_lot) * size // left, _LAST_LOT)
+        batch, count = settle(pending.where(F.xxhash64("id") <= last_lot))
+        fresh, won = settle(as_centers(_certain_centers(batch, count, radius)))
         centers.append(fresh)
-        beyond = assign(pending, fresh).where(F.col("dist") > radius)
-        pending, left = settle(beyond.select("id", "point"))
-        if not left:
-            break
+        size = 4 * size if 2 * won >= count else max(size // 2, _FIRST_BATCH)
+        if won:
+            beyond = assign(pending, fresh).where(F.col("dist") > radius)
+            pending, left = materialize_counted(beyond.select("id", "point"))
+            (next_lot,) = pending.agg(F.min(F.xxhash64("id"))).first()
     return union_all(centers)
 
 
@@ -45,36 +52,24 @@ def radius_cover(points: DataFrame, radius: float) -> DataFrame:
     )
 
 
-def _keep_separated(points: np.ndarray, radius: float):
-    return (separated_subset(points, radius),)
+def _turn(id_column: str) -> Column:
+    return F.struct(F.xxhash64(id_column).alias("lot"), F.col(id_column).alias("id"))
 
 
-def _separated(points: DataFrame, radius: float) -> DataFrame | None:
-    """Some of the points, no two within ``radius``, as centers; None if there are no points.
+def _certain_centers(batch: DataFrame, count: int, radius: float) -> DataFrame:
+    """Those of the next ``count`` uncovered points that the rule is sure to make centers.
 
-    Tasks thin their own points. The survivors are regrouped by place and thinned again for as
-    long as that pays. If they then fit in a task, it finishes the work; otherwise, of two close
-    survivors the one with the higher hash gives way.
+    A task plays a small batch through to its end. In a larger one, the points with no earlier one
+    in reach are certain, and the others wait for the next pass.
     """
-    dim = dimension(points)
-    max_rows = TASK_VALUES.rows(points, 8 * (dim + 1))
-    keep = partial(_keep_separated, radius=radius)
-    thin = Kernel(keep, ["point"], ["id", "point"], in_id_order=True)
-    survivors = materialize(apply_to_chunks(points, (), thin, max_rows))
-    count, before = survivors.count(), None
-    while count > max_rows and (before is None or 2 * count < before):
-        place = [*cell_names(dim), "point", "id"]
-        placed = with_own_cell(survivors, "point", dim, radius, TILE_WIDTH).orderBy(*place)
-        survivors = materialize(apply_to_chunks(placed, (), thin, max_rows))
-        count, before = survivors.count(), count
-    if not count:
-        return None
-    if count <= max_rows:
-        return as_centers(materialize(apply_to_groups(survivors, (), thin)))
+    if count > TASK_VALUES.rows(batch, 8 * (dimension(batch) + 1)):
+        close = ball_join(batch, as_centers(batch), radius)
+        waiting = close.where(_turn("center_id") < _turn("id")).select("id").distinct()
+        return batch.join(waiting, "id", "left_anti")
 
-    def lot(column: str):
-        return F.struct(F.xxhash64(column).alias("hash"), F.col(column).alias("id"))
+    def play(points: np.ndarray, lots: np.ndarray):
+        turns = np.argsort(lots, kind="stable")
+        return (turns[separated_subset(points.take(turns, axis=1), radius)],)
 
-    close = ball_join(survivors, as_centers(survivors), radius)
-    yielding = close.where(lot("center_id") < lot("id")).select("id").distinct()
-    return as_centers(materialize(survivors.join(yielding, "id", "left_anti")))
+    kernel = Kernel(play, ["point", "lot"], ["id", "point"], in_id_order=True)
+    return apply_to_groups(batch.withColumn("lot", F.xxhash64("id")), (), kernel)

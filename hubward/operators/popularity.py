@@ -19,6 +19,7 @@ ALL_COUNTRIES = "all"
 PAIR = ["product_id", "customer_id"]
 # How a report shows one product and its popularity.
 LABEL_FORMAT = "Product %s Popularity %d; "
+_COUNTS = ("n_rows", "n_kept", "n_pairs")
 
 
 def _is_purchase() -> Column:
@@ -117,20 +118,30 @@ def popularity_and_buyers(transactions: DataFrame) -> DataFrame:
 
 def country_counts(transactions: DataFrame) -> DataFrame:
     """``n_rows``, ``n_kept`` and ``n_pairs`` of :func:`filter_sales`, per country and for all."""
-
-    def totals(rows: DataFrame, is_kept: Column, *by: str) -> DataFrame:
-        pairs = rows.groupBy(*by, *PAIR).agg(
-            F.count("*").alias("n_rows"), F.count_if(is_kept).alias("n_kept")
+    by_country = transactions.groupBy(F.lower("country").alias("country"), *PAIR).agg(
+        F.count("*").alias("n_rows"), F.count_if(_is_purchase()).alias("n_kept")
+    )
+    # A country's pairs are distinct by now. Only the total has to bring equal pairs together again.
+    is_total = F.col("is_total")
+    both = by_country.withColumn("is_total", F.explode(F.array(F.lit(False), F.lit(True))))
+    merged = (
+        both.where("is_total OR country IS NOT NULL")
+        .groupBy(
+            is_total,
+            F.when(is_total, ALL_COUNTRIES).otherwise(F.col("country")).alias("country"),
+            *(F.when(is_total, F.col(name)) for name in PAIR),
         )
-        return pairs.groupBy(*by).agg(
-            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_rows", "n_kept")),
-            F.count_if(_has_pair() & (F.col("n_kept") > 0)).alias("n_pairs"),
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.expr("sum(if(is_total, n_rows, n_kept)) AS n_kept"),
+            F.count_if(_has_pair() & (is_total | (F.col("n_kept") > 0))).alias("n_pairs"),
         )
-
-    named = transactions.where("country IS NOT NULL").withColumn("country", F.lower("country"))
-    each = totals(named, _is_purchase(), "country").select(F.lit(False).alias("is_total"), "*")
-    overall = totals(transactions, F.lit(True)).select(F.lit(True), F.lit(ALL_COUNTRIES), "*")
-    return each.union(overall)
+        .withColumn("n_pairs", F.expr("if(is_total, least(n_pairs, 1), n_pairs)"))
+        .select("is_total", "country", *_COUNTS)
+    )
+    nothing = transactions.sparkSession.sql(f"SELECT true, '{ALL_COUNTRIES}', 0, 0, 0")
+    totals = (F.sum(name).alias(name) for name in _COUNTS)
+    return merged.union(nothing).groupBy("is_total", "country").agg(*totals)
 
 
 def _refusal() -> Column:

@@ -64,11 +64,8 @@ def top_rows(table: DataFrame, order: Order, count: int, by: Sequence[str] = ())
 
 
 def row_at(table: DataFrame, order: Order, place: int) -> Row | None:
-    """The row at a place from 1 in ``order``, or None if the table is shorter."""
-    if place > TOP_ROWS.of(table):
-        return number_rows(table, order).where(F.col("place") == place).drop("place").first()
-    rows = table.orderBy(*order).take(place)
-    return rows[-1] if len(rows) == place else None
+    """The row at a place from 1 in ``order``, if there is one. Only that row is fetched."""
+    return top_rows(table, order, place).where(F.col("place") == place).drop("place").first()
 
 
 class OrderStatistics:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.functions.expressions import constant
 from hubward.operators.assign import (
     Centers,
     assign,
@@ -22,8 +21,9 @@ from hubward.operators.assign import (
 from hubward.operators.nearest import nearest_join
 from hubward.operators.points import weighted
 from hubward.operators.ranking import OrderStatistics, row_at, top_rows
-from hubward.operators.sizing import cached, local_table, union_all, with_keys
-from hubward.settings import COLLECT_VALUES, TOP_ROWS
+from hubward.operators.sizing import cached, local_table, settle, union_all, with_keys
+from hubward.operators.skew import each_with_each
+from hubward.settings import TOP_ROWS
 from hubward.sources.folders import materialize
 
 
@@ -76,12 +76,16 @@ def objective_by_share(points: DataFrame, centers: Centers, per_mille: Sequence[
 
 
 def label_points(points: DataFrame, centers: Centers, z: int) -> DataFrame:
-    """:func:`assign`, and ``is_outlier`` for the ``z`` farthest points, lowest ids first.
+    """:func:`assign`, and :func:`mark_outliers`."""
+    return mark_outliers(assign(points, centers), z)
+
+
+def mark_outliers(assigned: DataFrame, z: int) -> DataFrame:
+    """Add ``is_outlier`` for the ``z`` points with the largest ``dist``, lowest ids first.
 
     Only the first point that is no outlier is fetched; the rest compare themselves with it.
     """
     require_at_least(0, z=z)
-    assigned = assign(points, centers)
     edge = row_at(assigned.select("id", "dist"), _farthest_first(), z + 1)
     if edge is None:
         return assigned.withColumn("is_outlier", F.lit(True))
@@ -128,25 +132,20 @@ def removal_impact(points: DataFrame, centers: Centers, z: int) -> DataFrame:
     the old one and from the center's own points with the farthest runner-up.
     """
     require_at_least(0, z=z)
-    if z >= COLLECT_VALUES.rows(points, 2):
-        raise ValueError(f"a top list of {z + 1} rows exceeds {COLLECT_VALUES.key}")
     centers = prepare(centers)
     assigned = materialize(assign_with_runner_up(points, centers))
-    farthest = top_rows(assigned, _farthest_first(), z + 1).select("center_id", "dist")
-    before = constant(farthest.toArrow().to_pylist(), f"array<{farthest.schema.simpleString()}>")
-    staying = F.filter(before, lambda row: row.center_id != F.col("center_id"))["dist"]
+    counts = _with_idle_centers(assigned, centers).groupBy("center_id")
+    counts, _ = settle(counts.agg(F.count("id").alias("n_moved")))
 
-    counts = _with_idle_centers(assigned, centers).groupBy("center_id").agg(
-        F.count("id").alias("n_moved")
-    )
-    moved = (
-        top_rows(assigned, [F.desc("runner_up"), "id"], z + 1, ["center_id"])
-        .groupBy("center_id")
-        .agg(F.collect_list("runner_up").alias("moved"))
+    farthest = top_rows(assigned, _farthest_first(), z + 1).selectExpr(
+        "id", "dist", "center_id AS own"
     )
-    after = F.sort_array(F.concat(staying, F.coalesce("moved", F.array())), asc=False)
-    without = F.when(F.lit(len(centers) > 1), F.coalesce(F.get(after, z), F.lit(0.0)))
-    return counts.join(moved, "center_id", "left").select(
+    staying = each_with_each(farthest, counts.select("center_id"), len(centers))
+    moved = assigned.select("id", F.col("runner_up").alias("dist"), "center_id")
+    after = staying.where("own <> center_id").drop("own").union(moved)
+    edges = top_rows(after, _farthest_first(), z + 1, ["center_id"]).where(F.col("place") == z + 1)
+    without = F.when(F.lit(len(centers) > 1), F.coalesce("dist", F.lit(0.0)))
+    return counts.join(edges, "center_id", "left").select(
         "center_id", "n_moved", without.alias("objective_without")
     )
 

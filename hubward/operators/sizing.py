@@ -1,24 +1,26 @@
 """Size checks that stand in front of every collect, broadcast and single-task step."""
 
-import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hubward.settings import COLLECT_VALUES
-from hubward.sources.folders import materialize_counted
+from hubward.sources.folders import materialize_by, materialize_counted
 
 GROUP = "_group"
 # Tables up to this size are fetched by the very job that measures them.
 _PEEK_ROWS = 5_000
 _LEAST_PARTITION_BYTES = 4 << 20
+# More large groups than this are shuffled once, or every task would hold only crumbs of each.
+_INTERLEAVED_GROUPS = 8
 
 
 def local_table(
@@ -119,14 +121,37 @@ def route_by_size(
     if not by:
         return across_tasks(table.withColumn(GROUP, F.lit(0))).drop(GROUP)
     sizes = table.groupBy(*by).agg(F.count("*").alias("_rows"))
-    large, count = settle(sizes.where(F.col("_rows") > max_rows).select(*by))
+    groups = Observation()
+    sizes = sizes.observe(groups, F.expr("count(*) AS n"))
+    large, count = materialize_counted(sizes.where(F.col("_rows") > max_rows).select(*by))
     if not count:
         return in_tasks(table)
-    results = [in_tasks(table.join(broadcast_if_small(large, count), by, "left_anti"))]
-    schema = large.withColumn(GROUP, F.lit(0)).schema
-    for batch in itertools.batched(large.toLocalIterator(), batch_size):
-        numbered = ((*key, number) for number, key in enumerate(batch))
-        keys = F.broadcast(local_table(table.sparkSession, numbered, schema))
-        result = across_tasks(table.join(keys, by).drop(*by))
-        results.append(result.join(keys, GROUP).drop(GROUP))
+    results = []
+    if count < groups.get["n"]:
+        results.append(in_tasks(table.join(broadcast_if_small(large, count), by, "left_anti")))
+    for rows, keys in _batches(table, large, count, batch_size):
+        results.append(across_tasks(rows).join(F.broadcast(keys), GROUP).drop(GROUP))
     return union_all(results)
+
+
+def _batches(
+    table: DataFrame, large: DataFrame, count: int, batch_size: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The numbered rows and keys of each batch of large groups, from one scan of the table.
+
+    Large groups are few, since each fills a task, so one task can number them.
+    """
+    by = large.columns
+    number = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*by)) - 1
+    numbers = {"_batch": F.floor(number / batch_size), GROUP: (number % batch_size).cast("int")}
+    keys, _ = settle(large.coalesce(1).withColumns(numbers))
+    rows = table.join(broadcast_if_small(keys, count), by).drop(*by)
+    if count > batch_size:
+        rows = materialize_by(rows, "_batch")
+    for batch in range(math.ceil(count / batch_size)):
+        own, own_keys = (
+            side.where(F.col("_batch") == batch).drop("_batch") for side in (rows, keys)
+        )
+        if min(count, batch_size) > _INTERLEAVED_GROUPS:
+            own = own.hint("rebalance", GROUP).sortWithinPartitions(GROUP)
+        yield own, own_keys

@@ -1,5 +1,6 @@
 """Salting, so that no join key sends more than a bounded number of rows to one task."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -85,3 +86,14 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     spread = spread_hot_keys(rows, lookup, keys, HOT_KEY_ROWS.of(rows), split_right=False)
     return spread.left.join(spread.right, spread.keys, how).drop(*PARTS)
+
+
+def each_with_each(rows: DataFrame, others: DataFrame, other_rows: int) -> DataFrame:
+    """Every row with each of ``other_rows`` distinct others, for results that are such a table.
+
+    The others are dealt into small parts, and each row looks up every part.
+    """
+    parts = other_rows // math.isqrt(HOT_KEY_ROWS.of(rows)) + 1
+    copies = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = others.withColumn("_part", F.pmod(F.hash(*others.columns), F.lit(parts)))
+    return lookup_join(copies, dealt, ["_part"], lookup_rows=other_rows).drop("_part")

@@ -1,5 +1,6 @@
 """Centers from a small stand-in for the points: a one-pass summary or a random sample."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,13 +12,17 @@ from hubward.errors import require_at_least
 from hubward.kernels.cover import best_cover
 from hubward.kernels.geometry import nearest
 from hubward.kernels.traversal import traverse
-from hubward.operators.grouped import Kernel, apply_to_chunks, apply_to_groups
-from hubward.operators.points import as_centers, dimension, weighted, with_weights
-from hubward.operators.traversal import picking_kernel
+from hubward.operators.grouped import Kernel, apply_to_groups
+from hubward.operators.points import as_centers, with_shards
+from hubward.operators.traversal import coreset, farthest_first
 from hubward.operators.two_round import coreset_size
-from hubward.settings import TASK_VALUES
+from hubward.sources.folders import materialize_counted
 
 SUMMARY_COLUMNS = "id BIGINT, point ARRAY<DOUBLE>, weight BIGINT, scale DOUBLE"
+# The parameters may not ask one task to merge more rows than this.
+MAX_MERGED_ROWS = 1_000_000
+# Centers are chosen among this many times the picks of a plain coreset.
+_PICKS_PER_CORESET = 4
 
 
 def _absorb(points: np.ndarray, weights: np.ndarray, scales: np.ndarray, capacity: int):
@@ -46,20 +51,26 @@ def _absorb(points: np.ndarray, weights: np.ndarray, scales: np.ndarray, capacit
 
 
 def extend_summary(
-    summary: DataFrame, points: DataFrame, capacity: int, by: Sequence[str] = ()
+    summary: DataFrame,
+    points: DataFrame,
+    capacity: int,
+    by: Sequence[str] = (),
+    num_shards: int = 16,
+    known_rows: int | None = None,
 ) -> DataFrame:
-    """Add points, read once, to a weighted summary of at most ``capacity`` rows per group.
+    """Add points to a weighted summary of at most ``capacity`` rows per group.
 
-    Each task shrinks its own points, and the picks are shrunk again after a shuffle, before they
-    meet the summary. A point ends within eight times the best radius that ``capacity // 8``
-    centers can reach from the row that stands for it.
+    A hash of the ids deals the points into ``num_shards`` shards, whose exact coresets then meet
+    the summary. So the result depends on the points and the parameters, never on partitions or
+    memory limits. A point ends within eight times the best radius that ``capacity // 8`` centers
+    can reach from the row that stands for it. ``known_rows`` bounds the number of points.
     """
     require_at_least(8, capacity=capacity)
-    shrink = picking_kernel(capacity // 8, by)
-    max_rows = TASK_VALUES.rows(points, dimension(points) + 2)
-    picks = apply_to_chunks(weighted(points), by, shrink, max_rows)
-    regrouped = picks.hint("rebalance", *by, "id").sortWithinPartitions(*by, "id")
-    picks = apply_to_chunks(regrouped, by, shrink, max_rows).select(*by, "id", "point", "weight")
+    if capacity + num_shards * (capacity // 8) > MAX_MERGED_ROWS:
+        raise ValueError(f"capacity and num_shards would merge over {MAX_MERGED_ROWS} rows at once")
+    sharded = with_shards(points, num_shards, F.xxhash64("id"))
+    picks = coreset(sharded, capacity // 8, num_shards, by, known_rows)
+    picks = picks.select(*by, "id", "point", "weight")
     merge = Kernel(
         partial(_absorb, capacity=capacity),
         inputs=["point", "weight", "scale"],
@@ -77,24 +88,33 @@ def _choose_centers(points: np.ndarray, weights: np.ndarray, k: int, z: int, siz
 
 def centers_of_summary(summary: DataFrame, k: int, z: int) -> DataFrame:
     """At most ``k`` centers for a weighted point table whose size its maker has bounded."""
-    choose = partial(_choose_centers, k=k, z=z, size=4 * coreset_size(k, z))
+    choose = partial(_choose_centers, k=k, z=z, size=_PICKS_PER_CORESET * coreset_size(k, z))
     kernel = Kernel(choose, ["point", "weight"], ["id", "point"], in_id_order=True)
     return as_centers(apply_to_groups(summary, (), kernel))
 
 
+def sampling_rate(n_points: int, k: int, outlier_share: float) -> float:
+    """The share of the points to sample, so that ``k ln n`` of the sample are outliers.
+
+    There are about ``n ** k`` sets of centers. With so many outliers expected, it is unlikely that
+    any set leaves out a much larger share of the table than of the sample (Charikar, O'Callaghan
+    and Panigrahy, 2003).
+    """
+    return min(1.0, k * math.log(n_points + 2) / max(outlier_share * n_points, 1e-9))
+
+
 def kcenter_from_sample(
-    points: DataFrame, k: int, outlier_share: float, sample_size: int = 12_000, seed: int = 0
+    points: DataFrame, k: int, outlier_share: float, seed: int = 0
 ) -> DataFrame:
     """Centers that ignore about ``outlier_share`` of the points, found on a uniform sample.
 
-    The sample is the rows with the lowest seeded hash, so it is the same on every run. Its
-    outliers are few enough for a coreset even where those of the table are not.
+    A seeded hash keeps each row at the :func:`sampling_rate`, so the sample is the same on every
+    run and nothing else is shuffled. Its outliers are few enough for a coreset even where those of
+    the table are not.
     """
-    sample = points.select("id", "point").orderBy(F.xxhash64("id", F.lit(seed)), "id")
-    size = 4 * coreset_size(k, int(outlier_share * sample_size))
-
-    def choose(sampled: np.ndarray, weights: np.ndarray):
-        return _choose_centers(sampled, weights, k, int(outlier_share * len(weights)), size)
-
-    kernel = Kernel(choose, ["point", "weight"], ["id", "point"], in_id_order=True)
-    return as_centers(apply_to_groups(with_weights(sample.limit(sample_size)), (), kernel))
+    rate = sampling_rate(points.count(), k, outlier_share)
+    draw = F.xxhash64("id", F.lit(seed)) / 2.0**64 + 0.5
+    sample, count = materialize_counted(points.select("id", "point").where(draw <= rate))
+    z = int(outlier_share * count)
+    picks = farthest_first(sample, _PICKS_PER_CORESET * coreset_size(k, z), known_rows=count)
+    return centers_of_summary(picks, k, z)

@@ -1,6 +1,6 @@
 """Exact farthest-first traversal and weighted coresets, for groups of any size.
 
-A group that fits in a task is traversed there. A larger one is never moved: its tasks propose
+A group that fits in a task is traversed there. A larger one stays spread out: its tasks propose
 picks, a traversal of the proposals is taken as a guess, and each further pass finds the points
 that would have been picked ahead of the guess, or nearly so. A guess that no point beats is the
 exact answer. Every pass settles at least one more pick and usually settles many.
@@ -8,11 +8,11 @@ exact answer. Every pass settles at least one more pick and usually settles many
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +25,19 @@ from hubward.operators.grouped import (
     apply_to_groups,
     to_numpy,
 )
-from hubward.operators.points import as_point, dimension, weighted, with_shards
+from hubward.operators.points import as_point, dimension, weighted, with_shards, with_weights
 from hubward.operators.sizing import GROUP, local_table, route_by_size
 from hubward.settings import COLLECT_VALUES, TASK_VALUES
 
 _FIGURES = "pos INT, gap DOUBLE, weight BIGINT, radius DOUBLE, total_dist DOUBLE"
 # Proposals compete in numbered contests, two for each pick. A contest is split into lanes by id,
-# and only the winner of each lane is collected, however many tasks there are.
+# and only the winner of each lane goes on, however many tasks there are.
 _PROPOSAL = "contest INT, score DOUBLE"
 _LANES = 32
 # Points per pick that a chunk proposes for coming close to beating the guess.
 _NEAR_MISSES = 2
+# Points per pick that are carried from one pass to the next. Only they are collected.
+_MEMORY = 3
 
 
 def _pick(points: np.ndarray, weights: np.ndarray, count: int):
@@ -69,34 +71,24 @@ def farthest_first(
         in_tasks=lambda rows: apply_to_groups(rows, by, picking_kernel(count, by)),
         across_tasks=lambda rows: _traverse_across_tasks(rows, count),
         max_rows=TASK_VALUES.rows(points, dim + 2),
-        batch_size=COLLECT_VALUES.rows(points, 2 * count * _LANES * (dim + 2)),
+        batch_size=COLLECT_VALUES.rows(points, _MEMORY * count * (dim + 2)),
         known_rows=known_rows,
     )
     return picks.select(*by, "pos", "id", point, "gap", "weight", "radius", "total_dist")
 
 
+@dataclass(frozen=True)
 class _Guess:
     """The traversal of the points that have lately been proposed for one group."""
 
-    def __init__(self, count: int, dim: int):
-        self._count = count
-        self._last_ids, self._last = np.empty(0, dtype=np.int64), np.empty((dim, 0))
-        self.ids, self.points = self._last_ids, self._last
-        self.radii = np.empty(0)  # after each pick, the distance that a point has to reach
-
-    def revise(self, proposals: pa.Table) -> bool:
-        """Take in more proposals, and tell whether they changed the picks."""
-        new_ids, new = to_numpy(proposals["id"]), to_numpy(proposals["point"])
-        ids, first = np.unique(np.hstack([self.ids, self._last_ids, new_ids]), return_index=True)
-        points = np.hstack([self.points, self._last, new]).take(first, axis=1)
-        with np.errstate(over="ignore", invalid="ignore"):
-            walk = traverse(points, 1, self._count)
-        changed = not np.array_equal(self.ids, ids[walk.picks])
-        self.ids, self.points, self.radii = ids[walk.picks], points[:, walk.picks], walk.radius
-        if len(self.ids) == self._count:
-            self.radii[-1] = np.inf
-        self._last_ids, self._last = new_ids, new
-        return changed
+    ids: np.ndarray
+    points: np.ndarray
+    radii: np.ndarray  # after each pick, the distance that a point has to reach
+
+    @classmethod
+    def of(cls, walk: pa.Table, count: int) -> "_Guess":
+        ids, points, radii = (to_numpy(walk[name][:count]) for name in ("id", "point", "radius"))
+        return cls(ids, points, np.where(np.arange(len(ids)) == count - 1, np.inf, radii))
 
     def rows(self, tallies: list[tuple]) -> Iterator[tuple]:
         """The picks with their figures, given each one's weight, radius and total distance."""
@@ -126,10 +118,18 @@ def _proposing_kernel(guesses: dict[int, _Guess], count: int) -> Kernel:
     return Kernel(propose, [GROUP, "point"], [GROUP, "id", "point"], _PROPOSAL, in_id_order=True)
 
 
-def _lane_winners(proposals: DataFrame) -> pa.Table:
+def _new_walks(proposals: DataFrame, last_walks: DataFrame | None, count: int) -> pa.Table:
+    """Per group, a traversal of the lane winners and the last walk, made on the executors.
+
+    It goes on past ``count`` picks, so that the next pass remembers the runners-up.
+    """
     lanes = proposals.groupBy(GROUP, "contest", F.expr(f"pmod(xxhash64(id), {_LANES})"))
     winners = lanes.agg(F.expr("min(struct(-score, id, point)) AS winner"))
-    return winners.select(GROUP, "winner.id", "winner.point").toArrow()
+    pool = winners.select(GROUP, "winner.id", "winner.point")
+    if last_walks is not None:
+        pool = pool.union(last_walks.select(*pool.columns))
+    walks = apply_to_groups(with_weights(pool), [GROUP], picking_kernel(_MEMORY * count, [GROUP]))
+    return walks.select(GROUP, "id", "point", "radius").toArrow()
 
 
 def _tallies(chunks: CachedChunks, guesses: dict[int, _Guess]) -> dict[int, list[tuple]]:
@@ -154,19 +154,22 @@ def _tallies(chunks: CachedChunks, guesses: dict[int, _Guess]) -> dict[int, list
 
 def _traverse_across_tasks(points: DataFrame, count: int) -> DataFrame:
     dim = dimension(points)
-    guesses = defaultdict(partial(_Guess, count, dim))
+    guesses: dict[int, _Guess] = {}
     with CachedChunks(points, [GROUP], TASK_VALUES.rows(points, 4 * (dim + 2))) as chunks:
-        unsettled = None
+        unsettled = last_walks = None
         while True:
-            proposals = _lane_winners(chunks.apply(_proposing_kernel(guesses, count), unsettled))
-            changed = [
-                group
-                for group in proposals[GROUP].unique().to_pylist()
-                if guesses[group].revise(proposals.filter(pc.field(GROUP) == group))
-            ]
+            proposals = chunks.apply(_proposing_kernel(guesses, count), unsettled)
+            walks, changed = _new_walks(proposals, last_walks, count), []
+            groups = np.unique(to_numpy(walks[GROUP]), return_index=True, return_counts=True)
+            for group, start, size in np.transpose(groups).tolist():
+                guess = _Guess.of(walks.slice(start, size), count)
+                if group not in guesses or not np.array_equal(guesses[group].ids, guess.ids):
+                    changed.append(group)
+                guesses[group] = guess
             if not changed:
                 break
             unsettled = F.col(GROUP).isin(changed)
+            last_walks = points.sparkSession.createDataFrame(walks).where(unsettled)
         tallies = _tallies(chunks, guesses)
     rows = [(group, *row) for group, guess in guesses.items() for row in guess.rows(tallies[group])]
     schema = f"{GROUP} INT, id BIGINT, point ARRAY<DOUBLE>, {_FIGURES}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hubward.errors import require_at_least
 from hubward.operators.comparison import plan_objectives
 from hubward.operators.kcenter import GUESSES, kcenter
-from hubward.operators.points import with_shards
+from hubward.operators.points import weighted, with_shards
 from hubward.operators.ranking import top_rows
 from hubward.operators.scoring import farthest_in_groups, objective
 from hubward.operators.sizing import local_table, settle, union_all
@@ -135,12 +135,19 @@ def random_split_trials(
 ) -> DataFrame:
     """Cluster over several random splits: ``trial``, ``center_ids``, ``objective``, ``is_best``.
 
-    A split is a seeded hash of the ids, so a rerun or a retried task draws the same one.
+    A split is a seeded hash of the ids, so a rerun or a retried task draws the same one. The source
+    is read once, and all trials work from that one stored copy.
     """
     require_at_least(1, trials=trials)
-    repeated = points.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-    split = with_shards(repeated, num_shards, F.xxhash64("id", "trial", F.lit(seed)))
-    centers = materialize(kcenter_two_round(split, k, z, num_shards, by=["trial"]))
+    points, count = materialize_counted(weighted(points).select("id", "point", "weight"))
+    size = coreset_size(k, z)
+
+    def picks_of(trial: int) -> DataFrame:
+        split = with_shards(points, num_shards, F.xxhash64("id", F.lit(trial), F.lit(seed)))
+        return coreset(split, size, num_shards, known_rows=count).withColumn("trial", F.lit(trial))
+
+    picks = union_all(map(picks_of, range(1, trials + 1)))
+    centers = materialize(solve_coreset(picks, k, z, size * num_shards, by=["trial"]))
     in_order = F.sort_array(F.collect_list(F.struct("center_pos", "center_id")))["center_id"]
     listed = centers.groupBy("trial").agg(in_order.alias("center_ids"))
     scored = listed.join(plan_objectives(points, centers, ["trial"], [z]), "trial")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubward.operators import balls, heaviest, kcenter
+from hubward.operators import balls, density, heaviest, kcenter
 from hubward.operators.assign import assign
 from hubward.operators.cover import greedy_cover
 from hubward.operators.points import as_centers, merge_positions, with_weights
 from hubward.operators.scoring import weighted_objective
 from hubward.plans.inputs import SITE_RADIUS, pickups, sites, weighted_pickups
+from hubward.sources.folders import scratch_folder
+from hubward.sources.stored import publish
 
 # Passengers per city who may stay out of reach.
 _SPARE_WEIGHT = 150
@@ -98,3 +100,9 @@ def greedy_site_cover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten sites to open, each where the most passengers are still unserved."""
     opened = greedy_cover(sites(spark, sf_dir), weighted_pickups(spark, sf_dir), 10, SITE_RADIUS)
     return opened.withColumnRenamed("center_id", "site_id")
+
+
+def density_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every pickup as stored with its demand area, which chains balls of ten passengers or more."""
+    labeled = density.density_clusters(weighted_pickups(spark, sf_dir), 1 / 512, min_weight=10)
+    return publish(labeled.withColumnRenamed("id", "pickup_id"), scratch_folder(spark, "areas"))

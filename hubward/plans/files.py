@@ -73,9 +73,11 @@ def popularity_listing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _point_input(spark: SparkSession, sf_dir: str, name: str, dim: int) -> PointInput:
-    """The lines as one logical file, so that ``line_id`` alone decides which point is first."""
-    lines = load_table(spark, sf_dir, name).withColumn("file_name", F.lit(name))
-    return PointInput(text_files(lines), dim, line_sep=LINE_SEP)
+    """The lines as files under their own names, to be read in the order of their first lines."""
+    lines = load_table(spark, sf_dir, name)
+    firsts = dict(lines.groupBy("file_name").agg(F.min("line_id")).collect())
+    order = tuple(sorted(firsts, key=firsts.get))
+    return PointInput(text_files(lines), dim, line_sep=LINE_SEP, file_order=order)
 
 
 def kcenter_direct_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubward.jobs.country_tables import CountryPopularity
 from hubward.jobs.incremental import StoredPopularity
-from hubward.operators import audiences, sketches, trends
+from hubward.operators import audiences, recommendations, sketches, trends
 from hubward.operators import popularity as counting
+from hubward.operators.sizing import partitions_for
 from hubward.plans.inputs import HOME_COUNTRY, SHARDS, TOP_H
 from hubward.sources.folders import scratch_folder
 from hubward.sources.orders import transactions_from_orders
@@ -121,8 +122,9 @@ def popularity_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def popularity_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Worldwide popularity, as stored after merging the monthly deliveries one by one."""
-    table = StoredPopularity(spark, scratch_folder(spark, "popularity"))
-    return table.merge_all(_rows(spark, sf_dir))
+    rows = _rows(spark, sf_dir)
+    table = StoredPopularity(spark, scratch_folder(spark, "popularity"), partitions_for(rows))
+    return table.merge_all(rows)
 
 
 def top_products_from_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,6 +154,14 @@ def greedy_product_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audiences.greedy_product_reach(_rows(spark, sf_dir), k=10)
 
 
+def recommend_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored offer of five new products to each buyer, from what like buyers have bought."""
+    purchases = counting.filter_sales(_rows(spark, sf_dir), "all", all_keeps_returns=False)
+    pairs = counting.product_customers(purchases)
+    offers = recommendations.recommend_products(pairs, per_customer=5, per_product=10)
+    return publish(offers, scratch_folder(spark, "offers"))
+
+
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to five segments of buying behavior, which the ten oddest accounts do not shape."""
     return audiences.customer_segments(_rows(spark, sf_dir), k=5, z=10, num_shards=SHARDS)

@@ -134,3 +134,24 @@ SELECT a.product_id AS product_a, b.product_id AS product_b,
        shared_customers / (len(a.customers) + len(b.customers) - shared_customers) AS overlap
 FROM top a JOIN top b ON a.product_id < b.product_id
 """
+
+RECOMMEND_PRODUCTS = """
+    WITH pairs AS (
+        SELECT DISTINCT product_id, customer_id FROM retail_rows
+        WHERE quantity > 0 AND product_id IS NOT NULL AND customer_id IS NOT NULL),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers FROM pairs),
+    companions AS (
+        SELECT a.product_id, b.product_id AS companion, count(*) AS shared
+        FROM sized a JOIN sized b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+        GROUP BY a.product_id, b.product_id, a.buyers, b.buyers HAVING shared >= 2
+        QUALIFY row_number() OVER (
+            PARTITION BY a.product_id
+            ORDER BY shared / (a.buyers + b.buyers - shared) DESC, companion) <= 10),
+    candidates AS (
+        SELECT customer_id, companion AS product_id, sum(shared)::BIGINT AS score
+        FROM pairs JOIN companions USING (product_id) GROUP BY customer_id, companion)
+    SELECT customer_id,
+           row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)::INT
+               AS place,
+           product_id, score
+    FROM candidates ANTI JOIN pairs USING (product_id, customer_id) QUALIFY place <= 5"""

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hubward.operators import refine, scoring
 from hubward.operators.assign import assign, distances_to_centers
+from hubward.operators.balancing import balanced_assignment
 from hubward.operators.comparison import plan_objectives
+from hubward.operators.silhouette import cluster_silhouettes
 from hubward.plans.inputs import Z, plan, plan_centers, readings
 
 
@@ -84,3 +86,15 @@ def kmeans_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tighten_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live centers, moved near the middle of the smallest ball around their members."""
     return refine.tighten_centers(readings(spark, sf_dir), plan(spark, sf_dir), Z)
+
+
+def balanced_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The readings shared among the live centers, none of which takes over twice its fair share."""
+    points, centers = readings(spark, sf_dir), plan(spark, sf_dir)
+    capacity = -(-2 * points.count() // max(centers.count(), 1))
+    return balanced_assignment(points, centers, capacity, Z).withColumnRenamed("id", "point_id")
+
+
+def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each cluster of each plan stands apart. One near 0 is split needlessly."""
+    return cluster_silhouettes(readings(spark, sf_dir), plan_centers(spark, sf_dir), ["plan_name"])

@@ -1,5 +1,8 @@
 """Queries that replay a table through a streaming job and return what the job has stored."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hubward.operators.points import as_centers, valid_points
@@ -23,7 +26,7 @@ from hubward.plans.inputs import (
 from hubward.sources.folders import scratch_folder
 from hubward.sources.tables import load_table
 from hubward.streaming import clustering, monitoring, retail
-from hubward.streaming.replay import replay_lines, replay_table
+from hubward.streaming.replay import replay_lines, replay_seasons, replay_table
 from hubward.streaming.runner import StreamJob
 
 _DELIVERIES = 3
@@ -110,20 +113,28 @@ def stream_objective(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.wait().read("objectives")
 
 
+def _by_season(spark: SparkSession, sf_dir: str, track: Callable, *extra: str) -> StreamJob:
+    """Run a job whose result depends on its deliveries, resuming it for each season's readings."""
+    table = load_table(spark, sf_dir, "feature_points")
+    job = _job_for(table)
+    for rows in replay_seasons(table, ["point_id", "point", *extra], _DELIVERIES):
+        track(job, valid_points(rows, FEATURE_DIM, "point_id")).wait()
+    return job
+
+
 def stream_coreset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A weighted summary of the stream of readings, no larger than their batch coreset."""
-    job, points = _readings(spark, sf_dir)
-    clustering.track_summary(job, points, capacity=SHARDS * coreset_size(K, Z))
-    return job.wait().read("summary").selectExpr("id AS point_id", "point", "weight")
+    track = partial(clustering.track_summary, capacity=SHARDS * coreset_size(K, Z))
+    summary = _by_season(spark, sf_dir, track).read("summary")
+    return summary.selectExpr("id AS point_id", "point", "weight")
 
 
 def stream_kcenter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outlier-tolerant centers for all readings so far."""
-    job, points = _readings(spark, sf_dir)
-    return clustering.track_centers(job, points, K, Z).wait().read("centers")
+    return _by_season(spark, sf_dir, partial(clustering.track_centers, k=K, z=Z)).read("centers")
 
 
 def stream_kcenter_recent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outlier-tolerant centers for the readings of the last 30 days."""
-    job, points = _readings(spark, sf_dir, "measured_at")
-    return clustering.track_recent_centers(job, points, K, Z, days=30).wait().read("centers")
+    track = partial(clustering.track_recent_centers, k=K, z=Z, days=30)
+    return _by_season(spark, sf_dir, track, "measured_at").read("centers")

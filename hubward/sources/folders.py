@@ -25,6 +25,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._root).toString()
+
+    def partition_numbers(self, column: str) -> list[int]:
+        """The values, in ascending order, of the integer column that a table here is cut by."""
+        names = (name.partition("=") for name in self.names())
+        return sorted(int(value) for name, _, value in names if name == column)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -34,14 +43,16 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._files.create(draft, False)
+        stream = self._files.create(self._child(f"{name}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.move(f"{name}.draft", f"{self.path}/{name}")
+
+    def move(self, name: str, target: str) -> None:
+        if not self._files.rename(self._child(name), self._path_class(target)):
+            raise OSError(f"could not create {target}")
 
     def create_until_exit(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
@@ -103,6 +114,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_by(table: DataFrame, column: str) -> DataFrame:
+    """Store a table with a folder per value of a column, so that a filter on it opens just one."""
+    path = f"{scratch_folder(table.sparkSession, 'parts')}/table"
+    table.write.partitionBy(column).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def materialize_measured(table: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """:func:`materialize`, and a SQL aggregate of the rows, taken in the same pass."""
     measure = Observation()

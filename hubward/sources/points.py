@@ -4,7 +4,8 @@ Lines are numbered where they are read. A table with one row per file block then
 where its numbers start, so the lines themselves are neither sorted nor shuffled.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,12 +16,33 @@ from hubward.errors import BadLinesError
 from hubward.functions.parsing import parse_points
 from hubward.operators.points import as_point
 from hubward.operators.ranking import ROW_BITS
-from hubward.operators.sizing import broadcast_if_small, cached, settle
+from hubward.operators.sizing import broadcast_if_small, cached, local_table
 from hubward.sources.folders import materialize
-from hubward.sources.text import list_files, read_lines
+from hubward.sources.text import logical_name, read_lines
 
 ANY_DIM, COMMONEST_DIM = "any", "commonest"
 _BLOCK = ["file_key", "block_start"]
+_SHIFTS = "file_name STRING, file_key BIGINT, block_start BIGINT, _to_line BIGINT, _to_id BIGINT"
+
+
+@dataclass(frozen=True)
+class _Block:
+    """The part of a stored file that one task reads. Bad lines are counted under no dimension."""
+
+    file_name: str
+    file_path: str
+    file_key: int
+    start: int
+    first_seq: int
+    lines_by_dim: Counter
+
+    @property
+    def place(self) -> tuple:
+        return self.file_name, len(self.file_path), self.file_path, self.start
+
+    def good_lines(self, dim: int | None) -> int:
+        lines = self.lines_by_dim
+        return lines.total() - lines[None] if dim is None else lines[dim]
 
 
 @dataclass(frozen=True)
@@ -39,20 +61,23 @@ def open_points(
     dim: int | str = COMMONEST_DIM,
     strict: bool = False,
     line_sep: str | None = None,
+    file_order: Sequence[str] = (),
 ) -> Iterator[PointFiles]:
     """Parse a file or a folder once, and keep it cached for the length of a block.
 
-    Ids run from 0 over the good lines, by file name and then by line. ``dim`` is the number of
-    coordinates that a good line has: a number, ``"commonest"`` or ``"any"``. A ``strict`` read
-    refuses any bad line. The tables must not be used after the block.
+    Ids run from 0 over the good lines, file after file: first those named in ``file_order``, then
+    the others by name. ``dim`` is the number of coordinates that a good line has: a number,
+    ``"commonest"`` or ``"any"``. A ``strict`` read refuses any bad line. The tables must not be
+    used after the block.
     """
     lines = read_lines(spark, path, line_sep).withColumn("_seq", F.monotonically_increasing_id())
     is_bad = f"NOT dim <=> {dim}" if isinstance(dim, int) else "dim IS NULL"
     parsed = parse_points(lines).withColumn("line", F.expr(f"if({is_bad}, line, NULL)"))
     with cached(parsed.drop("file_name")) as parsed:
+        blocks = _count_blocks(parsed)
         if not isinstance(dim, int):
-            dim = None if dim == ANY_DIM else _commonest_dim(parsed)
-        files = _numbered(parsed, list_files(spark, path), dim)
+            dim = None if dim == ANY_DIM else _commonest_dim(blocks)
+        files = _numbered(parsed, blocks, dim, file_order)
         if strict and files.n_rejected:
             first = files.rejected.orderBy("file_name", "line_no").first()
             raise BadLinesError(first.file_name, first.line, first.reason)
@@ -67,43 +92,47 @@ def read_points(
         return materialize(files.points.select("id", "point"))
 
 
-def _commonest_dim(parsed: DataFrame) -> int:
-    lines = parsed.where("dim IS NOT NULL").groupBy("dim").count()
-    commonest = lines.orderBy(F.desc("count"), "dim").first()
-    return commonest.dim if commonest else 1
-
-
-def _block_shifts(parsed: DataFrame, names: DataFrame, is_good: str) -> DataFrame:
-    """Per block, what turns a task's running numbers into line numbers and into point ids.
-
-    The running sums share one partition, whose rows are as many as the splits of the scan.
-    """
-    in_file = "length(file_path), file_path, block_start"
-    task_start = f"shiftleft(shiftright(first_seq, {ROW_BITS}), {ROW_BITS})"
-    lines_so_far = f"sum(lines) OVER (PARTITION BY file_name ORDER BY {in_file})"
-    good_so_far = f"sum(good) OVER (ORDER BY file_name, {in_file})"
-    good_in_task = f"sum(good) OVER (PARTITION BY {task_start} ORDER BY first_seq)"
-    sizes = "count(*) AS lines", f"count_if({is_good}) AS good", "min(_seq) AS first_seq"
-    return (
-        parsed.groupBy(*_BLOCK)
-        .agg(*map(F.expr, sizes))
-        .join(names, "file_key")
-        .coalesce(1)
-        .selectExpr(
-            "file_name",
-            *_BLOCK,
-            f"{lines_so_far} - lines - first_seq AS _to_line",
-            f"{good_so_far} - {good_in_task} - {task_start} AS _to_id",
-            "sum(good) OVER () AS n_points",
-            "sum(lines - good) OVER () AS n_rejected",
-        )
-    )
-
-
-def _numbered(parsed: DataFrame, names: DataFrame, dim: int | None) -> PointFiles:
+def _count_blocks(parsed: DataFrame) -> list[_Block]:
+    """The one job of a read, which also fills the cache. It fetches a few rows per split."""
+    counts = parsed.groupBy(*_BLOCK, "file_path", "dim").agg(F.min("_seq"), F.count("*"))
+    blocks: dict[tuple, _Block] = {}
+    for key, start, path, dim, first_seq, lines in sorted(counts.collect(), key=lambda row: row[4]):
+        block = _Block(logical_name(path), path, key, start, first_seq, Counter())
+        blocks.setdefault((key, start), block).lines_by_dim[dim] = lines
+    return list(blocks.values())
+
+
+def _commonest_dim(blocks: list[_Block]) -> int:
+    lines = sum((block.lines_by_dim for block in blocks), Counter())
+    return min(filter(None, lines), key=lambda dim: (-lines[dim], dim), default=1)
+
+
+def _block_shifts(
+    blocks: list[_Block], dim: int | None, file_order: Sequence[str]
+) -> Iterator[tuple]:
+    """Per block, what turns a task's running numbers into line numbers and into point ids."""
+    good_in_task, good_before = Counter(), {}
+    for block in blocks:
+        good_before[block.first_seq] = good_in_task[block.first_seq >> ROW_BITS]
+        good_in_task[block.first_seq >> ROW_BITS] += block.good_lines(dim)
+
+    rank = {name: place for place, name in enumerate(file_order)}
+    lines_in_file, next_id = Counter(), 0
+    for block in sorted(blocks, key=lambda b: (rank.get(b.file_name, len(rank)), b.place)):
+        task_start = block.first_seq >> ROW_BITS << ROW_BITS
+        to_line = lines_in_file[block.file_name] - block.first_seq
+        to_id = next_id - good_before[block.first_seq] - task_start
+        yield block.file_name, block.file_key, block.start, to_line, to_id
+        lines_in_file[block.file_name] += block.lines_by_dim.total()
+        next_id += block.good_lines(dim)
+
+
+def _numbered(
+    parsed: DataFrame, blocks: list[_Block], dim: int | None, file_order: Sequence[str]
+) -> PointFiles:
     is_good = "dim IS NOT NULL" if dim is None else f"dim <=> {dim}"
-    blocks, n_blocks = settle(_block_shifts(parsed, names, is_good))
-    shifts = broadcast_if_small(blocks, n_blocks)
+    shifts = local_table(parsed.sparkSession, _block_shifts(blocks, dim, file_order), _SHIFTS)
+    shifts = broadcast_if_small(shifts, len(blocks))
     point = "point" if dim is None else as_point(F.col("point"), dim)
     line_no = "_seq + _to_line AS line_no"
     good = parsed.where(is_good)
@@ -119,7 +148,8 @@ def _numbered(parsed: DataFrame, names: DataFrame, dim: int | None) -> PointFile
         .join(shifts, _BLOCK)
         .selectExpr("file_name", line_no, text, "coalesce(reason, 'wrong_dim') AS reason")
     )
-    n_points, n_rejected = blocks.select("n_points", "n_rejected").first() or (0, 0)
+    n_points = sum(block.good_lines(dim) for block in blocks)
+    n_rejected = sum(block.lines_by_dim.total() for block in blocks) - n_points
     if not n_rejected:
         rejected = rejected.limit(0)
     return PointFiles(points, good.select(point), rejected, n_points, n_rejected)

@@ -4,6 +4,8 @@ A folder named ``file=...`` holds one logical file cut into ordered parts, so th
 has to write a huge file. Plain files are read under their own names.
 """
 
+from urllib.parse import unquote, unquote_plus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +14,17 @@ _FILE = "file"
 _NAME_PREFIX = "f-"
 # Stands in for the percent sign, which Spark would escape once more in a folder name.
 _ESCAPE = "~"
-# A path is often longer than a line, so lines carry its hash instead.
+# A path is often longer than a line, so lines are joined on its hash.
 _FILE_KEY = "xxhash64(_metadata.file_path) AS file_key"
 
 
 def write_text_files(
-    lines: DataFrame, path: str, in_order: bool = True, parts: int | None = None
+    lines: DataFrame, path: str, in_order: bool = True, parts: int | None = None, max_lines: int = 0
 ) -> str:
     """Write ``line`` to one logical file per ``file_name``.
 
     Putting the lines ``in_order`` of their ``line_id`` takes a shuffle, into so many ``parts``.
+    ``max_lines``, unless 0, bounds the lines of a stored part.
     """
     encoded = f"replace(url_encode(file_name), '%', '{_ESCAPE}')"
     folder = F.expr(f"concat('{_NAME_PREFIX}', {encoded}) AS {_FILE}")
@@ -30,7 +33,7 @@ def write_text_files(
         sizing = [parts] if parts else []
         named = named.repartitionByRange(*sizing, _FILE, "line_id")
         named = named.sortWithinPartitions(_FILE, "line_id")
-    named.drop("line_id").write.partitionBy(_FILE).text(path)
+    named.drop("line_id").write.option("maxRecordsPerFile", max_lines).partitionBy(_FILE).text(path)
     return path
 
 
@@ -43,18 +46,26 @@ def _file_name(files: DataFrame) -> str:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    block_start = "_metadata.file_block_start AS block_start"
-    return text.selectExpr(_file_name(text), _FILE_KEY, block_start, "value AS line")
+    place = "_metadata.file_path", _FILE_KEY, "_metadata.file_block_start AS block_start"
+    return text.selectExpr(_file_name(text), *place, "value AS line")
+
+
+def logical_name(file_path: str) -> str:
+    """The ``file_name`` of the lines at a ``file_path``."""
+    *_, folder, name = map(unquote, file_path.split("/"))
+    if not folder.startswith(prefix := f"{_FILE}={_NAME_PREFIX}"):
+        return name
+    return unquote_plus(unquote(folder.removeprefix(prefix)).replace(_ESCAPE, "%"))
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored file's ``file_name``, ``file_key`` and ``file_path``. No file is read."""
+def files_identity(spark: SparkSession, path: str) -> int:
+    """A hash of the paths, sizes and times of the stored files. No file is read."""
     files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr(_file_name(files), _FILE_KEY, "_metadata.file_path AS file_path")
+    return files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0] or 0
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
-    """``line`` with its ``file_name``, and the ``file_key`` and ``block_start`` it was read at.
+    """``line`` with its ``file_name``, and its ``file_path``, ``file_key`` and ``block_start``.
 
     Without ``line_sep``, a line ends at any of ``\\n``, ``\\r\\n`` and ``\\r``.
     """

@@ -30,7 +30,7 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*_BAD_LINE)
 
 
-def _refuse_any(rejected: DataFrame) -> None:
+def refuse_any(rejected: DataFrame) -> None:
     if bad := rejected.first():
         raise BadLinesError(*bad)
 
@@ -39,7 +39,7 @@ def read_transactions(spark: SparkSession, path: str, strict: bool = True) -> Da
     """The typed rows of a file or a folder. A ``strict`` read refuses any bad line."""
     parsed = parse_transactions(read_lines(spark, path))
     if strict:
-        _refuse_any(bad_lines(parsed))
+        refuse_any(bad_lines(parsed))
     return good_transactions(parsed)
 
 
@@ -58,5 +58,5 @@ def sift_lines(
     kept = materialize(parsed.selectExpr(*columns, fault))
     rejected = kept.where("_fault IS NOT NULL").select("_fault.*")
     if strict:
-        _refuse_any(rejected)
+        refuse_any(rejected)
     return SiftedLines(kept.where("_fault IS NULL").drop("_fault"), rejected, seen.get["n_lines"])

@@ -1,11 +1,15 @@
 """Summaries and centers of an endless point stream, in state of a fixed size."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
+from hubward.operators.sizing import cached
 from hubward.operators.summaries import SUMMARY_COLUMNS, centers_of_summary, extend_summary
 from hubward.operators.two_round import coreset_size
+from hubward.sources.stored import StoredTable
 from hubward.streaming.runner import StreamJob
 
 _CENTER_COLUMNS = "center_id BIGINT, center ARRAY<DOUBLE>"
@@ -14,14 +18,17 @@ _WHOLE_STREAM_ROOM = 16
 _DAILY_ROOM = 8
 
 
+def _absorb(summary: StoredTable, capacity: int, delivered: DataFrame, number: int) -> None:
+    stored = summary.read(before=number, schema=SUMMARY_COLUMNS)
+    with cached(delivered):
+        extended = extend_summary(stored, delivered, capacity, known_rows=delivered.count())
+        summary.replace(extended, number)
+
+
 def track_summary(job: StreamJob, points: DataFrame, capacity: int) -> StreamJob:
     """Keep at most ``capacity`` weighted points in ``summary``, which stand for all so far."""
     summary = job.table("summary", SUMMARY_COLUMNS)
-
-    def absorb(delivered: DataFrame, number: int) -> None:
-        stored = summary.read(before=number, schema=SUMMARY_COLUMNS)
-        summary.replace(extend_summary(stored, delivered, capacity), number)
-
+    absorb = partial(_absorb, summary, capacity)
     job.for_each_delivery("summary", points.select("id", "point"), absorb, [summary])
     return job
 
@@ -33,8 +40,7 @@ def track_centers(job: StreamJob, points: DataFrame, k: int, z: int) -> StreamJo
     centers = job.table("centers", _CENTER_COLUMNS)
 
     def recluster(delivered: DataFrame, number: int) -> None:
-        stored = summary.read(before=number, schema=SUMMARY_COLUMNS)
-        summary.replace(extend_summary(stored, delivered, capacity), number)
+        _absorb(summary, capacity, delivered, number)
         centers.replace(centers_of_summary(summary.read(), k, z), number)
 
     job.for_each_delivery("centers", points.select("id", "point"), recluster, [summary, centers])
@@ -53,11 +59,12 @@ def track_recent_centers(job: StreamJob, points: DataFrame, k: int, z: int, days
 
     def recluster(delivered: DataFrame, number: int) -> None:
         stored = summaries.read(before=number, schema=schema)
-        all_days = delivered.select("day").union(stored.select("day"))
-        (today,) = all_days.agg(F.max(F.unix_date("day"))).first()
-        recent = F.unix_date("day") > (today or 0) - days
-        current = extend_summary(stored.where(recent), delivered.where(recent), capacity, ["day"])
-        summaries.replace(current, number)
+        with cached(delivered):
+            all_days = delivered.select("day").union(stored.select("day"))
+            today, rows = all_days.agg(F.max(F.unix_date("day")), F.count("*")).first()
+            is_recent = F.unix_date("day") > (today or 0) - days
+            recent = stored.where(is_recent), delivered.where(is_recent)
+            summaries.replace(extend_summary(*recent, capacity, ["day"], known_rows=rows), number)
         centers.replace(centers_of_summary(summaries.read(), k, z), number)
 
     dated = points.select("id", "point", F.to_date("measured_at").alias("day"))

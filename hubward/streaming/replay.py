@@ -1,13 +1,12 @@
 """Feed stored history to a streaming job in several deliveries, as a backfill does."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubward.operators.sizing import partitions_for
-from hubward.sources.folders import scratch_folder
+from hubward.sources.folders import Folder, scratch_folder
 from hubward.sources.tables import load_table, table_path
 from hubward.sources.text import stream_lines, write_text_files
 
@@ -16,8 +15,12 @@ def _files_per_delivery(stored: DataFrame, deliveries: int) -> int:
     return max(1, math.ceil(len(stored.inputFiles()) / deliveries))
 
 
-def _inbox(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark, 'inbox')}/files"
+def _copy_by_season(table: DataFrame, columns: Sequence[str], seasons: int) -> str:
+    """Write one folder for each part of the year of ``received_at``, without a shuffle."""
+    path = f"{scratch_folder(table.sparkSession, 'seasons')}/files"
+    season = F.expr(f"(month(received_at) - 1) * {seasons} DIV 12 AS season")
+    table.select(*columns, season).write.partitionBy("season").parquet(path)
+    return path
 
 
 def replay_table(
@@ -25,14 +28,13 @@ def replay_table(
 ) -> DataFrame:
     """Stream some columns of a table, a share of its files at a time and in no set order.
 
-    A table with too few files is first copied, split by the season of ``received_at``.
+    A table with too few files is first copied, split by season. This suits jobs whose result is the
+    same however the stream is cut; the others need :func:`replay_seasons`.
     """
     table, path = load_table(spark, folder, name), table_path(folder, name)
     if len(table.inputFiles()) < deliveries:
-        season = F.expr(f"(month(received_at) - 1) * {deliveries} DIV 12 AS season")
-        copy, path = table.select(*columns, season), _inbox(spark)
-        copy.write.partitionBy("season").parquet(path)
-        table = spark.read.schema(copy.schema).parquet(path)
+        path = _copy_by_season(table, columns, deliveries)
+        table = spark.read.schema(table.select(*columns).schema.add("season", "long")).parquet(path)
     return (
         spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", _files_per_delivery(table, deliveries))
@@ -41,9 +43,26 @@ def replay_table(
     )
 
 
+def replay_seasons(table: DataFrame, columns: Sequence[str], seasons: int) -> Iterator[DataFrame]:
+    """Land one season of ``received_at`` after another in an inbox, and yield its stream each time.
+
+    A job that is run to its end on each of them gets the same deliveries in the same order,
+    whatever files the table is stored in.
+    """
+    spark = table.sparkSession
+    waiting = Folder(spark, _copy_by_season(table, columns, seasons))
+    inbox = scratch_folder(spark, "inbox")
+    reader = spark.readStream.schema(table.select(*columns).schema)
+    for season in (f"season={number}" for number in range(seasons)):
+        if season in waiting.names():
+            waiting.move(season, f"{inbox}/{season}")
+        yield reader.option("recursiveFileLookup", True).parquet(inbox)
+
+
 def replay_lines(lines: DataFrame, deliveries: int, line_sep: str) -> DataFrame:
-    """Write a table of lines out as text files, and stream them."""
-    spark, parts = lines.sparkSession, max(deliveries, partitions_for(lines))
-    path = write_text_files(lines, _inbox(spark), parts=parts)
+    """Write a table of lines out as text files, without a shuffle, and stream them."""
+    spark = lines.sparkSession
+    path = f"{scratch_folder(spark, 'inbox')}/files"
+    write_text_files(lines, path, in_order=False, max_lines=lines.count() // deliveries + 1)
     files_per_delivery = _files_per_delivery(spark.read.text(path), deliveries)
     return stream_lines(spark, path, files_per_delivery, line_sep)

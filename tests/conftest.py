@@ -10,6 +10,7 @@ from tests.support import Tables
 
 LOW_LIMITS = {
     "TASK_VALUES": 2400,
+    "COLLECT_VALUES": 20_000,
     "SOLVER_ROWS": 300,
     "TILE_ROWS": 300,
     "SEARCH_ROWS": 400,

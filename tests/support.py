@@ -91,3 +91,27 @@ def lose_cached_blocks(spark):
 
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def record_calls(monkeypatch, owner, name):
+    """A list that receives the positional arguments of each call of a function."""
+    calls, function = [], getattr(owner, name)
+
+    def recorded(*arguments, **options):
+        calls.append(arguments)
+        return function(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
+
+
+def counting_reads(table):
+    """The same table, and a counter of the rows that have been read from it."""
+    rows = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows

@@ -37,14 +37,15 @@ def test_assign(spark, centers):
     assert_rows(assigned.drop("point"), expected)
 
 
-def test_removal_impact(spark, centers):
+@pytest.mark.parametrize("z", [4, 80])
+def test_removal_impact(spark, centers, z):
     owner, _ = brute.nearest(POINTS.xs, centers.xs)
     expected = [
-        (i, (owner == pos).sum(), brute.objective(POINTS.xs, np.delete(centers.xs, pos, 0), 4))
+        (i, (owner == pos).sum(), brute.objective(POINTS.xs, np.delete(centers.xs, pos, 0), z))
         for pos, i in enumerate(centers.ids)
     ]
     tables = point_table(spark, POINTS), center_table(spark, centers)
-    assert_rows(scoring.removal_impact(*tables, z=4), expected)
+    assert_rows(scoring.removal_impact(*tables, z), expected)
 
 
 def test_distances_to_centers(spark, centers):

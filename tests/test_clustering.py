@@ -5,16 +5,26 @@ import math
 import numpy as np
 import pytest
 
+from hubward.operators import cover, summaries, traversal
 from hubward.operators.grouped import CachedChunks
-from hubward.operators.kcenter import kcenter
+from hubward.operators.kcenter import initial_radius, kcenter
+from hubward.operators.regions import Members
 from hubward.operators.scoring import farthest_points, objective
 from hubward.operators.sizing import local_table, settle
-from hubward.operators.summaries import SUMMARY_COLUMNS, extend_summary
+from hubward.operators.summaries import SUMMARY_COLUMNS, extend_summary, kcenter_from_sample
 from hubward.operators.traversal import coreset, farthest_first
-from hubward.operators.two_round import kcenter_two_round
+from hubward.operators.two_round import kcenter_two_round, random_split_trials
 from tests import brute_force as brute
 from tests.brute_force import Points
-from tests.support import assert_rows, lose_cached_blocks, point_table, rows_of, scattered
+from tests.support import (
+    assert_rows,
+    counting_reads,
+    lose_cached_blocks,
+    point_table,
+    record_calls,
+    rows_of,
+    scattered,
+)
 
 
 def clusters_and_strays(hubs, strays):
@@ -157,3 +167,61 @@ def test_summary_stays_small_and_close_while_the_points_drift(spark, limits):
         assert size <= 32 and kept.weights.sum() == len(points)
         best_radius_is_at_least = brute.objective(points.xs, brute.traverse(points, 4)[0].xs, 0) / 2
         assert brute.objective(points.xs, kept.xs, 0) <= 8 * best_radius_is_at_least
+
+
+def test_a_merge_too_large_for_a_task_is_refused(spark):
+    with pytest.raises(ValueError, match="merge"):
+        extend_summary(local_table(spark, [], SUMMARY_COLUMNS), point_table(spark, WIDE), 10**6)
+
+
+@pytest.mark.parametrize("task_values", [16_000_000, 1000], ids=["rim at once", "rim in parts"])
+def test_solver_spreads_its_candidates_and_stores_nothing_per_center(
+    spark, limits, monkeypatch, task_values
+):
+    limits(TASK_VALUES=task_values)
+    passes = record_calls(monkeypatch, cover, "_run_searches")
+    checkpoints = record_calls(monkeypatch, type(spark.range(0)), "checkpoint")
+    points = scattered(10, 1500, step=0.01)
+    expected = brute.center_rows(*brute.solve(points, 7, 15))
+    assert_rows(kcenter(point_table(spark, points), 7, 15), expected)
+    regions = passes[-1][0].table.collect()
+    share = len(points) / (3 * spark.sparkContext.defaultParallelism)
+    assert max(len(Members.unpacked(row.members, 2).ids) for row in regions) <= share
+    assert len(checkpoints) == 2
+
+
+def test_starting_radius_of_more_points_than_a_row_holds(spark, limits):
+    points = scattered(11, 300, step=0.01)
+    table = point_table(spark, points, g=np.minimum(np.arange(300), 2).tolist())
+    expected = rows_of(initial_radius(table, 3, 40, ["g"]))
+    limits(TOP_ROWS=5)
+    assert_rows(initial_radius(table, 3, 40, ["g"]), expected)
+
+
+def test_source_scans_do_not_grow_with_the_large_shards(spark, limits, monkeypatch):
+    points = scattered(12, 900)
+    table, reads = counting_reads(point_table(spark, points))
+    expected = rows_of(coreset(point_table(spark, points), 3, 9).select("shard", "id", "weight"))
+    limits(TASK_VALUES=200, COLLECT_VALUES=120)
+    batches = record_calls(monkeypatch, traversal, "_traverse_across_tasks")
+    assert_rows(coreset(table, 3, 9).select("shard", "id", "weight"), expected)
+    assert len(batches) == 3 and reads.value == 2 * len(points)
+
+
+def test_trials_read_the_source_once(spark):
+    table, reads = counting_reads(point_table(spark, scattered(13, 400)))
+    assert random_split_trials(table, 3, 5, 4, trials=4).count() == 4
+    assert reads.value == 400
+
+
+def test_a_large_table_is_sampled_and_keeps_the_bound(spark, monkeypatch):
+    rng, count = np.random.default_rng(0), 150_000
+    hubs = rng.uniform(0, 400, (8, 3))
+    xs = hubs[
+        rng.choice(8, count, p=[0.02, 0.03, *[0.1] * 5, 0.45])
+    ] + rng.standard_t(3, (count, 3))
+    table = point_table(spark, Points(np.arange(count), xs, np.ones(count, np.int64)))
+    samples = record_calls(monkeypatch, summaries, "farthest_first")
+    centers = np.array([row.center for row in kcenter_from_sample(table, 8, 0.015).collect()])
+    assert samples[0][0].count() == pytest.approx(8 * math.log(count) / 0.015, rel=0.1)
+    assert brute.objective(xs, centers, count // 50) <= 3 * brute.objective(xs, hubs, count // 100)

@@ -4,17 +4,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubward.cli import main
-from hubward.jobs import ingest
+from hubward.jobs import clustering, ingest
 from hubward.jobs.clustering import NoveltyModel, store_centers, store_coreset, store_labels
 from hubward.jobs.country_tables import CountryPopularity
 from hubward.jobs.incremental import StoredCoreset, StoredPopularity
 from hubward.jobs.kcenter import PointInput, run_shard_sweep
 from hubward.operators.popularity import filter_sales, popularity, refused_requests
 from hubward.operators.sizing import local_table
+from hubward.plans import files
 from hubward.settings import session_settings
+from hubward.sources.ledger import PairLedger
 from hubward.sources.stored import StoredTable
 from hubward.sources.transactions import read_transactions
-from tests.support import assert_rows, point_table, rows_of, scattered
+from tests import brute_force as brute
+from tests.support import (
+    assert_rows,
+    counting_reads,
+    physical_plan,
+    point_table,
+    record_calls,
+    rows_of,
+    scattered,
+)
 from tests.test_clustering import CLOSE, WIDE
 
 SALES = """\
@@ -155,11 +166,31 @@ def test_sweep_skips_logged_runs(spark, tmp_path):
     assert stored(spark, f"{output}/run_log").count() == 2
 
 
-def test_reloading_transactions_doubles_nothing(spark, tmp_path):
+def test_sweep_runs_again_on_changed_input(spark, tmp_path):
+    def size(points, **reading):
+        source = PointInput(point_file(tmp_path, points, "1,2,3\n"), **reading)
+        return rows_of(
+            run_shard_sweep(spark, source, 3, 2, [1], f"{tmp_path}/out").select("n_points")
+        )
+
+    assert (size(WIDE), size(CLOSE), size(CLOSE, dim=3)) == ([(16,)], [(15,)], [(1,)])
+
+
+def test_bad_lines_of_a_table_keep_their_file_and_line(spark, tmp_path, monkeypatch):
+    rows = [(1, "z.csv", "9,9"), (2, "z.csv", "1,1"), (3, "a.csv", "2,2"), (4, "a.csv", "oops")]
+    lines = local_table(spark, rows, "line_id LONG, file_name STRING, line STRING")
+    lines.write.parquet(str(tmp_path / "location_text.parquet"))
+    monkeypatch.setattr(files, "scratch_folder", lambda *_: str(tmp_path / "out"))
+    assert min(files.kcenter_direct_job(spark, str(tmp_path)).collect()).center == [9, 9]
+    assert_rows(stored(spark, tmp_path / "out/quarantine"), [("a.csv", 1, "oops", "not_numeric")])
+
+
+def test_reloading_transactions_doubles_nothing(spark, tmp_path, monkeypatch):
+    checkpoints = record_calls(monkeypatch, type(spark.range(0)), "checkpoint")
     (tmp_path / "sales.csv").write_text(SALES + "cut,short\n")
     for _ in range(2):
         rows = ingest.load_transactions(spark, str(tmp_path / "sales.csv"), str(tmp_path / "out"))
-        assert rows.count() == 9
+        assert rows.count() == 9 and not checkpoints
         quarantine = stored(spark, tmp_path / "out/quarantine")
         assert_rows(quarantine, [("sales.csv", "cut,short", "short")])
 
@@ -214,15 +245,53 @@ def test_coreset_merge_resumes_and_ignores_replays(spark, tmp_path):
     assert_rows(StoredCoreset(spark, str(tmp_path / "twice"), 5, 2).merge_all(table), expected)
 
 
+def test_each_merge_opens_only_its_own_delivery(spark, tmp_path, monkeypatch):
+    points = scattered(1, 90)
+    table = point_table(spark, points, batch_no=points.ids % 3)
+    table = table.selectExpr("*", "'A' AS product_id", "id AS customer_id")
+    for job in (
+        StoredCoreset(spark, f"{tmp_path}/c", 5, 2),
+        StoredPopularity(spark, f"{tmp_path}/p", 2),
+    ):
+        merges, (rows, reads) = record_calls(monkeypatch, job, "merge"), counting_reads(table)
+        job.merge_all(rows)
+        folders = [{path.split("/")[-2] for path in call[0].inputFiles()} for call in merges]
+        assert folders == [{"batch_no=0"}, {"batch_no=1"}, {"batch_no=2"}]
+        assert reads.value == len(points)
+
+
+def test_ledger_is_not_shuffled_and_outlives_its_catalog_entry(spark, tmp_path):
+    def pairs(count):
+        return spark.range(count).selectExpr("string(id % 7) AS product_id", "id AS customer_id")
+
+    path = str(tmp_path / "it's here")
+    assert PairLedger(spark, path, buckets=3).add(pairs(50), 1).count() == 50
+    for table in spark.catalog.listTables(pattern="pair_ledger_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    unseen = PairLedger(spark, path, buckets=5).unseen(pairs(60))
+    assert physical_plan(unseen).count("Exchange") == 1
+    assert_rows(unseen.select("customer_id"), [(customer,) for customer in range(50, 60)])
+
+
+def test_a_stored_coreset_serves_only_its_own_points(spark, tmp_path, monkeypatch):
+    built = record_calls(monkeypatch, clustering, "coreset")
+    for points, builds in ((WIDE, 1), (WIDE, 1), (WIDE[4:], 2)):
+        centers = store_centers(point_table(spark, points), 3, 2, 1, str(tmp_path))
+        assert_rows(centers.select("center_id"), zip(brute.two_round(points, 3, 2, 1)[0].ids))
+        assert len(built) == builds
+
+
 def test_clustering_resumes_from_a_stored_coreset(spark, tmp_path):
     points = point_table(spark, WIDE)
-    store_coreset(points, 3, 2, 1, str(tmp_path))
-    centers = store_centers(unreadable(points), 3, 2, 1, str(tmp_path))
+    store_coreset(points, 3, 2, 1, str(tmp_path), input_id="wide")
+    centers = store_centers(unreadable(points), 3, 2, 1, str(tmp_path), input_id="wide")
     assert_rows(centers.select("center_id"), [(0,), (5,), (9,)])
 
 
 def test_labels_are_stored_by_cluster(spark, tmp_path):
-    assert store_labels(point_table(spark, WIDE), 3, 2, 1, str(tmp_path)).count() == 16
+    points, reads = counting_reads(point_table(spark, WIDE))
+    assert store_labels(points, 3, 2, 1, str(tmp_path)).count() == 16
+    assert reads.value == 3 * 16
     assert len(list(tmp_path.glob("members/*/center_pos=*"))) == 3
     assert_rows(stored(spark, tmp_path / "outliers").select("id"), [(14,), (15,)])
 

@@ -1,9 +1,11 @@
-"""Each query that SQL can state returns the same columns and rows as its SQL."""
+"""Each query that SQL can state returns the same columns, types and rows as its SQL."""
 
 import importlib
 import inspect
+import re
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import assert_rows
 
@@ -24,5 +26,8 @@ def queries_with_sql():
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_query_matches_its_sql(tables, query, sql):
     result, expected = tables.run(query), tables.duck.sql(sql)
-    assert result.columns == expected.columns
+    kinds = (str(kind).replace("VARCHAR", "STRING") for kind in expected.types)
+    fields = (f"`{name}` {kind}" for name, kind in zip(expected.columns, kinds, strict=True))
+    wanted = StructType.fromDDL(re.sub(r"(\w+)\[\]", r"ARRAY<\1>", ", ".join(fields)))
+    assert result.schema.simpleString() == wanted.simpleString()
     assert_rows(result, expected.fetchall(), 1e-9 if query.__name__ in AVERAGING else 0)

@@ -9,7 +9,8 @@ from hubward.plans import clustering, coverage, retail, scoring, streams
 from hubward.plans.inputs_sql import IDENTIFIED_ROWS, PURCHASES, READINGS, WEIGHTED_PICKUPS
 from hubward.plans.retail_sql import POPULARITY_BY_COUNTRY
 from tests import brute_force as brute
-from tests.support import assert_rows
+from tests.brute_force import Points
+from tests.support import Tables, assert_rows, point_table
 from tests.test_queries_against_brute_force import live_centers, readings
 
 
@@ -184,3 +185,41 @@ def test_stream_kcenter(tables):
 def test_stream_kcenter_recent(tables):
     recent = f"measured_at::DATE > (SELECT max(measured_at)::DATE - 30 FROM {READINGS})"
     assert_good_centers(tables.run(streams.stream_kcenter_recent), readings(tables, recent))
+
+
+def test_sketches_of_a_product_with_very_many_customers(spark, tmp_path):
+    spark.range(600_000).selectExpr(
+        "if(id % 3 = 0, 'rare', 'common') AS product_id",
+        "if(id % 3 = 0, id % 90, id DIV 2) AS customer_id",
+        "1 AS quantity",
+        "'Peru' AS country",
+        "make_timestamp_ntz(2025, int(1 + id % 5), 1, 0, 0, 0) AS sold_at",
+    ).toPandas().to_parquet(tmp_path / "retail_rows.parquet", coerce_timestamps="us")
+    large = Tables(spark, str(tmp_path))
+    test_approx_popularity(large)
+    test_approx_pair_count(large)
+    test_approx_popularity_rollup(large)
+    test_approx_top_products(large)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        clustering.radius_cover,
+        streams.stream_coreset,
+        streams.stream_kcenter,
+        streams.stream_kcenter_recent,
+    ],
+)
+def test_limits_and_files_do_not_choose_among_right_answers(spark, limits, tmp_path, query):
+    rng = np.random.default_rng(0)
+    xs = rng.standard_t(3, (9000, 7)) * 4 + rng.integers(0, 5, (9000, 1)) * 100
+    arrived = "make_timestamp_ntz(2025, 1, 1, 0, 0, 0) + make_dt_interval(int(id % 360))"
+    rows = point_table(spark, Points.of(enumerate(xs))).selectExpr(
+        "id AS point_id", "point", f"{arrived} AS received_at", f"{arrived} AS measured_at"
+    )
+    for files in (1, 5):
+        rows.repartition(files).write.parquet(f"{tmp_path}/{files}/feature_points.parquet")
+    expected = query(spark, f"{tmp_path}/1").collect()
+    limits(TASK_VALUES=1500)
+    assert_rows(query(spark, f"{tmp_path}/5"), expected)

@@ -7,11 +7,18 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from hubward.operators import audiences
 from hubward.operators.audiences import greedy_product_reach, top_product_overlap
-from hubward.operators.popularity import answer_requests, filter_sales, popularity, top_products
+from hubward.operators.popularity import (
+    answer_requests,
+    country_counts,
+    filter_sales,
+    popularity,
+    top_products,
+)
 from hubward.operators.sizing import local_table
 from hubward.operators.trends import rolling_popularity
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, record_calls
 
 SCHEMA = "product_id STRING, customer_id LONG, quantity INT, country STRING, sold_at TIMESTAMP_NTZ"
 
@@ -44,7 +51,7 @@ def test_rolling_windows_of_any_length(sales, weeks):
     assert_rows(rolling_popularity(sales, weeks), expected)
 
 
-@pytest.mark.parametrize("h", [1, 64])
+@pytest.mark.parametrize("h", [1, 64, 80])
 def test_overlap_of_few_and_of_many_products(sales, h):
     top = sorted(sorted(CUSTOMERS, key=lambda product: -len(CUSTOMERS[product]))[:h])
     expected = []
@@ -54,6 +61,24 @@ def test_overlap_of_few_and_of_many_products(sales, h):
     assert_rows(top_product_overlap(sales, h), expected)
 
 
+@pytest.mark.parametrize("shortlist", [2, 128])
+def test_reach_stores_the_pairs_once_however_short_the_shortlist(sales, monkeypatch, shortlist):
+    monkeypatch.setattr(audiences, "_SHORTLIST", shortlist)
+    stored, reached, expected = record_calls(monkeypatch, audiences, "materialize"), set(), []
+    for place in range(1, 7):
+        best = max((p for p in CUSTOMERS if p > "3"), key=lambda p: len(CUSTOMERS[p] - reached))
+        gain, reached = len(CUSTOMERS[best] - reached), reached | CUSTOMERS[best]
+        expected.append((place, best, len(CUSTOMERS[best]), gain, len(reached)))
+    assert_rows(greedy_product_reach(sales.where("product_id > '3'"), 6), expected)
+    assert len(stored) == 1
+
+
+def test_country_counts_scan_once(spark, sales, tmp_path):
+    sales.write.parquet(str(tmp_path / "sales"))
+    counts = country_counts(spark.read.parquet(str(tmp_path / "sales")))
+    assert physical_plan(counts).count("FileScan") == 1
+
+
 def test_results_are_the_same_without_broadcasts(spark, sales, limits):
     rows = [(1, 3, "aLl"), (2, 0, "italy"), (3, 2, "ITALY"), (4, 2, "Spain")]
     requests = local_table(spark, rows, "request_id LONG, top_h INT, country STRING")
