@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from hubward.errors import require_at_least
 from hubward.llm.batches import Words, chunks, readable_text
 from hubward.llm.exchange import class_pairs, exchange_classes
-from hubward.sources.folders import materialize_counted
+from hubward.sources.folders import materialize, materialize_counted
 
 # Units are what is clustered: the end, all words without a unit, single words, and word endings.
 END, REST, _FIRST_WORD = 0, 1, 2
 _ENDING_CHARS = 3
+_BANDS_PER_DOUBLING = 32
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def fit_class_model(
 ) -> ClassModel:
     """Count every token of every text, and cluster the vocabulary into ``n_classes``.
 
-    The commonest ``single_words`` words are clustered one by one. A rarer word has too few
+    Up to ``single_words`` of the commonest words are clustered one by one. A rarer word has too few
     neighbors to be placed alone, and is placed together with all words that end like it; endings
     beyond the commonest ``endings`` share a unit. That bounds the pair counts that are collected,
     while every word gets a class and keeps its exact count in a distributed table.
@@ -83,8 +84,8 @@ def fit_class_model(
     Transitions are smoothed toward the frequencies of the classes. Emissions add one to each count,
     and a class that unseen words can fall into keeps one such count for them.
 
-    A null or empty text is just an end. Repeated rows count each time, ties in frequency go by
-    spelling, and other columns are ignored. An empty table gives a model that knows no words.
+    A null or empty text is just an end. Repeated rows count each time, words of equal frequency are
+    treated alike, and other columns are ignored. An empty table gives a model that knows no words.
     """
     require_at_least(1, n_classes=n_classes)
     require_at_least(0, single_words=single_words, endings=endings)
@@ -116,6 +117,22 @@ def fit_class_model(
     )
 
 
+def split_by_frequency(counts: DataFrame, max_common: int) -> tuple[pa.Table, DataFrame]:
+    """At most ``max_common`` rows whose ``count`` is above some bar, collected, and the rest.
+
+    The bar comes from a histogram, so no task has to merge a top list from every partition.
+    """
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    bands = counts.groupBy(band).agg(F.max("count"), F.count("*")).collect()
+    bar, taken = 0, 0
+    for _, highest, rows in sorted(bands, reverse=True):
+        if (taken := taken + rows) > max_common:
+            bar = highest
+            break
+    is_common = F.col("count") > bar
+    return counts.where(is_common).toArrow(), counts.where(~is_common)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, words in lowered_words(batch["text"]):
@@ -126,16 +143,11 @@ def _choose_units(
     word_counts: DataFrame, n_distinct: int, single_words: int, endings: int
 ) -> tuple[Units, np.ndarray]:
     """The units, and how many different training words each stands for."""
-    singles = word_counts.orderBy(F.desc("count"), "word").limit(single_words).toArrow()
-    chosen = word_counts.sparkSession.createDataFrame(singles, word_counts.schema)
-    groups = (
-        word_counts.join(F.broadcast(chosen), "word", "left_anti")
-        .groupBy(F.right("word", F.lit(_ENDING_CHARS)).alias("ending"))
-        .agg(F.sum("count").alias("count"), F.count("*").alias("words"))
-        .orderBy(F.desc("count"), "ending")
-        .limit(endings)
-        .toArrow()
-    )
+    singles, others = split_by_frequency(word_counts, single_words)
+    by_ending = others.groupBy(F.right("word", F.lit(_ENDING_CHARS)).alias("ending"))
+    totals = by_ending.agg(F.sum("count").alias("count"), F.count("*").alias("words"))
+    groups, _ = split_by_frequency(materialize(totals), endings)
+    singles, groups = singles.sort_by("word"), groups.sort_by("ending")
     sizes = np.concatenate([np.zeros(_FIRST_WORD), np.ones(len(singles)), groups["words"]])
     sizes[REST] = n_distinct - sizes.sum()
     return Units(singles["word"].combine_chunks(), groups["ending"].combine_chunks()), sizes

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.llm.batches import offsets_of, readable_text, sums_between
-from hubward.llm.class_model import ClassModel, lowered_words
+from hubward.llm.class_model import ClassModel, lowered_words, split_by_frequency
 from hubward.operators.skew import lookup_join
 from hubward.sources.folders import materialize
 
 _PARTIAL_SCORES = """
     doc_id BIGINT, n_tokens BIGINT, class_score DOUBLE, n_known BIGINT, word_score DOUBLE,
     rare_words ARRAY<STRING>"""
-_BANDS_PER_DOUBLING = 8
 
 
 def score_documents(
@@ -38,7 +37,7 @@ def score_documents(
     A null or empty text is just an end. Every row is scored on its own, whether or not its id is
     null or repeated. Other columns are ignored, and an empty table stays empty.
     """
-    common, rare = _split_by_frequency(model.word_counts, common_words)
+    common, rare = split_by_frequency(model.word_counts, common_words)
     texts = docs.select(F.col(id_column).cast("long"), readable_text(text_column))
     partial = _score_in_tasks(texts.toDF("doc_id", "text"), model, common)
     partial = materialize(partial.withColumn("serial", F.monotonically_increasing_id()))
@@ -63,19 +62,6 @@ def score_documents(
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _split_by_frequency(word_counts: DataFrame, max_common: int) -> tuple[pa.Table, DataFrame]:
-    """Collect the words above the lowest count that leaves at most ``max_common`` of them."""
-    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
-    bands = word_counts.groupBy(band).agg(F.max("count"), F.count("*")).collect()
-    rare_up_to, taken = 0, 0
-    for _, highest, words in sorted(bands, reverse=True):
-        if (taken := taken + words) > max_common:
-            rare_up_to = highest
-            break
-    is_common = F.col("count") > rare_up_to
-    return word_counts.where(is_common).toArrow(), word_counts.where(~is_common)
-
-
 def _score_in_tasks(texts: DataFrame, model: ClassModel, common: pa.Table) -> DataFrame:
     """All of a score but the counts of the ``rare_words``.
 
