@@ -37,7 +37,7 @@ def pack_documents(
     length: int = 2048,
     open_windows: int = 64,
     max_padding: int = 16,
-    partitions_per_merge: int = 32,
+    partitions_per_merge: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
