@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hubward.errors import require_at_least
 from hubward.llm.columns import text_or_empty
 
 # A turn is written as TURN_OPEN, its role, ROLE_CLOSE, its text and TURN_CLOSE.
@@ -38,7 +39,10 @@ def unescape(text: Column) -> Column:
 
 
 def expand_replies(
-    turns: DataFrame, reply_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    reply_role: str = "assistant",
+    keep_unanswered: bool = False,
+    turns_per_task: int = 1000,
 ) -> DataFrame:
     """One example for each reply in a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -49,23 +53,15 @@ def expand_replies(
     whole and with nothing trainable, so that every turn is in the output.
 
     The turns are shuffled once and expanded afterwards, one example at a time. An example is one
-    value, so a conversation must fit in a row.
+    value, so a conversation must fit in a row. Its examples grow with the square of its length, and
+    those of a conversation with more than ``turns_per_task`` turns are made by several tasks.
 
     A null role or text is empty. Turns are ordered by ``turn``, nulls last, and then by role and
     text; repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation.
     Other columns are ignored, and no turns give no examples.
     """
-    said = F.struct(
-        F.isnull("turn").alias("is_unnumbered"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
-    targets = conversations.withColumn("written", F.transform("turns", _write_turn)).select(
-        "conv_id", "written", F.posexplode("turns").alias("place", "target")
-    )
-
+    require_at_least(1, turns_per_task=turns_per_task)
+    targets = _targets(turns, turns_per_task)
     n_turns = F.col("place") + 1
     is_reply, is_whole = F.col("target.role") == reply_role, n_turns == F.size("written")
     examples = targets.where(is_reply | (is_whole & F.lit(keep_unanswered))).select(
@@ -114,6 +110,30 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     )
 
 
+def _targets(turns: DataFrame, turns_per_task: int) -> DataFrame:
+    """Each turn as ``target``, with its ``place`` and all of its conversation as ``written``."""
+    said = F.struct(
+        F.isnull("turn").alias("is_unnumbered"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        text_or_empty("text").alias("text"),
+    )
+    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
+    shares = conversations.withColumn("first", F.lit(0))
+    if not turns.groupBy("conv_id").count().where(F.col("count") > turns_per_task).isEmpty():
+        firsts = F.sequence(F.lit(turns_per_task), F.size("turns") - 1, F.lit(turns_per_task))
+        long = conversations.where(F.size("turns") > turns_per_task)
+        shares = shares.union(
+            long.withColumn("first", F.explode(firsts)).repartition("conv_id", "first")
+        )
+    own = F.posexplode(F.slice("turns", F.col("first") + 1, turns_per_task)).alias("step", "target")
+    return (
+        shares.withColumn("written", F.transform("turns", _write_turn))
+        .select("conv_id", "written", "first", own)
+        .withColumn("place", F.col("first") + F.col("step"))
+    )
+
+
 def _write_turn(turn: Column) -> Column:
     role, text = escape(turn.role), escape(turn.text)
     return F.concat(F.lit(TURN_OPEN), role, F.lit(ROLE_CLOSE), text, F.lit(TURN_CLOSE))

@@ -13,6 +13,7 @@ from hubward.llm.chat import (
     read_turns,
     unescape,
 )
+from hubward.settings import session_settings
 from tests.llm.support import assert_native, documents, numbered, with_clashing_columns
 from tests.support import assert_rows, physical_plan
 
@@ -87,6 +88,15 @@ def test_odd_conversations_read_back_exactly(spark):
     assert audit_examples(expand_replies(turns.limit(0))).collect() == []
 
 
+def test_a_long_conversation_is_expanded_by_several_tasks(spark):
+    rows = [(i // 90, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(95)]
+    turns = documents(spark, rows, schema=TURNS)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spread = expand_replies(turns, keep_unanswered=True, turns_per_task=7)
+        assert_rows(spread, expand_replies(turns, keep_unanswered=True).collect())
+        assert spread.where("conv_id = 0").select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_given_conversations_round_trip_in_one_shuffle(spark, corpus_folder):
     turns, said = spark.read.parquet(f"{corpus_folder}/conversations.parquet"), {}
     for row in turns.orderBy("turn").collect():
