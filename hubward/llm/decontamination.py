@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from hubward.errors import require_at_least
 from hubward.llm.columns import document_key, keyed_rows
 from hubward.llm.templates import template_windows
-from hubward.operators.sizing import broadcast_if_small
+from hubward.operators.sizing import broadcast_if_small, is_small
 from hubward.operators.skew import lookup_join
-from hubward.sources.folders import materialize_counted
+from hubward.settings import COLLECT_VALUES
+from hubward.sources.folders import materialize, materialize_counted
 
 
 def find_contamination(
@@ -101,8 +102,8 @@ def _leaks(
 def _matches(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Pairs of a document window and an item window with the same signature.
 
-    The item windows are counted. Few are broadcast, so that the corpus is not shuffled; many are
-    joined through a shuffle in which common signatures are salted.
+    The item windows are counted. Few are broadcast, so that the corpus is not shuffled. Many are
+    joined, with common signatures salted, to those document windows that pass a filter.
     """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     # A copy in capitals or small letters shows no names, so each item is also indexed without any.
@@ -115,10 +116,26 @@ def _matches(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         .distinct()
         .toDF("item", "item_tokens", "item_start", "item_words", "codes", "signature")
     )
+    for name in ("item_words", "codes"):
+        index = index.withMetadata(name, {"dim": window})
     windows = template_windows(texts, window).drop("n_tokens", "codes")
+    if not is_small(index, count):
+        windows = materialize(_maybe_indexed(windows, index))
     return lookup_join(windows, index, ["signature"], lookup_rows=count)
 
 
+def _maybe_indexed(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the index, whose size is fixed by the collect limit.
+
+    A signature picks one 64-bit cell and four bits in it. No indexed signature is ever lost.
+    """
+    cell = F.pmod("signature", F.lit(COLLECT_VALUES.rows(index, 2)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(signature >> {at}))" for at in (40, 46, 52, 58)))
+    cells = F.broadcast(index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")))
+    has_bits = F.col("bits").bitwiseAND(bits) == bits
+    return windows.join(cells, (cell == F.col("cell")) & has_bits, "left_semi")
+
+
 def _counted_windows(matches: DataFrame) -> DataFrame:
     """The matches that are verbatim or lie in a consistent alignment."""
     tokens = F.arrays_zip("codes", "item_words", "words")

@@ -16,7 +16,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, record_calls
 
 ITEMS = "item_id BIGINT, text STRING"
 WALK = (
@@ -109,3 +109,11 @@ def test_windows_of_the_corpus_are_not_shuffled(spark, corpus_folder, benchmark)
     matches = decontamination._matches(texts, benchmark, 8)
     assert "hashpartitioning" not in physical_plan(matches)
     assert_native(matches)
+
+
+def test_few_windows_are_shuffled_for_a_large_benchmark(spark, benchmark, limits, monkeypatch):
+    limits(COLLECT_VALUES=40)
+    stored = record_calls(monkeypatch, decontamination, "materialize")
+    found = find_contamination(numbered(spark, [prose(1, 20_000), QUESTION]), benchmark)
+    assert column_by_id(found, "contaminated") == {0: False, 1: True}
+    assert stored[0][0].count() < 400
