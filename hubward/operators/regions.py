@@ -58,7 +58,8 @@ class Regions:
         across, along = map(F.expr, (coordinates_sql("point", self.dim) * 2)[:2])
         strips = positions.repartitionByRange(math.isqrt(count // rows) + 1, GROUP, across, along)
         kernel = Kernel(_describe, ["id", "weight", "point"], [GROUP], _STORED, in_id_order=True)
-        cut = apply_to_chunks(strips.sortWithinPartitions(GROUP, along), [GROUP], kernel, rows)
+        strips = strips.sortWithinPartitions(GROUP, along, across, "id")
+        cut = apply_to_chunks(strips, [GROUP], kernel, rows)
         self.table, listed = materialize_measured(
             cut.withColumn("region", F.monotonically_increasing_id()),
             f"collect_set(struct(region, {GROUP}, weight, low, high))",

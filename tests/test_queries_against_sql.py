@@ -12,6 +12,7 @@ from tests.support import assert_rows
 AREAS = ["files", "retail", "scoring", "coverage", "clustering", "streams"]
 # The last bits of a mean depend on the order of its sum.
 AVERAGING = {"cluster_profile"}
+SPARK_TYPES = {"VARCHAR": "STRING", "TIMESTAMP": "TIMESTAMP_NTZ"}
 
 
 def queries_with_sql():
@@ -26,7 +27,7 @@ def queries_with_sql():
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_query_matches_its_sql(tables, query, sql):
     result, expected = tables.run(query), tables.duck.sql(sql)
-    kinds = (str(kind).replace("VARCHAR", "STRING") for kind in expected.types)
+    kinds = (SPARK_TYPES.get(str(kind), kind) for kind in expected.types)
     fields = (f"`{name}` {kind}" for name, kind in zip(expected.columns, kinds, strict=True))
     wanted = StructType.fromDDL(re.sub(r"(\w+)\[\]", r"ARRAY<\1>", ", ".join(fields)))
     assert result.schema.simpleString() == wanted.simpleString()
