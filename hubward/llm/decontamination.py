@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
 from hubward.llm.columns import document_key, keyed_rows
-from hubward.llm.templates import template_windows
+from hubward.llm.templates import NAME, UNIT, template_windows
 from hubward.operators.sizing import broadcast_if_small, is_small
 from hubward.operators.skew import lookup_join
 from hubward.settings import COLLECT_VALUES
@@ -23,11 +23,11 @@ def find_contamination(
     """Judge every document against a ``benchmark`` of ``item_id`` and ``text``.
 
     Both sides become templates, whose windows of ``window`` tokens are joined by hash. Matches with
-    one item at one offset form an alignment. It is *consistent* if it fills the item's slots one to
-    one: equal values stay equal and different ones stay different. A window counts if it is
-    verbatim or its alignment is consistent. An item has leaked into a document if such windows
-    cover ``min_tokens`` of its tokens, or all of a shorter item. Punctuation and spacing are
-    ignored, and so is a change of the whole passage to capitals or small letters.
+    one item at about one offset form an alignment. It is *consistent* if slots that are equal in
+    the item are filled alike, and different names stay different; otherwise only its verbatim
+    windows count. An item has leaked into a document if an alignment covers ``min_tokens`` of its
+    tokens, or all of a shorter item. Punctuation and spacing are ignored, and so is a change of the
+    whole passage to capitals or small letters.
 
     Returns ``doc_id``, ``contaminated``, the number of different leaked texts ``n_items`` and, for
     the best covered one, ``item_id``, ``matched_tokens`` and ``reparameterised``, which says that
@@ -73,21 +73,12 @@ def _leaks(
     """One stored row for the ``key`` of each contaminated document, ready to be joined."""
     require_at_least(1, window=window, min_tokens=min_tokens)
     texts = docs.select(document_key(id_column, text_column), text_column).toDF("key", "text")
-    counted = _counted_windows(_matches(texts, benchmark, window))
-
-    def covered(starts: Column) -> Column:
-        tokens = F.transform(starts, lambda start: F.sequence(start, start + window - 1))
-        return F.size(F.array_distinct(F.flatten(tokens)))
-
-    items = counted.groupBy("key", "item", "item_tokens").agg(
-        covered(F.collect_set("item_start")).alias("matched"),
-        covered(F.collect_set(F.when(F.col("is_verbatim"), F.col("item_start")))).alias("verbatim"),
-    )
-    best_first = F.struct((-F.col("matched")).alias("rank"), "item", "matched", "verbatim")
+    alignments = _alignments(_matches(texts, benchmark, window), window)
+    best_first = F.struct(-F.col("matched"), "item", -F.col("verbatim"), "matched", "verbatim")
     leaks = (
-        items.where(F.col("matched") >= F.least("item_tokens", F.lit(min_tokens)))
+        alignments.where(F.col("matched") >= F.least("item_tokens", F.lit(min_tokens)))
         .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min(best_first).alias("best"))
+        .agg(F.count_distinct("item").alias("n_items"), F.min(best_first).alias("best"))
         .select(
             "key",
             "n_items",
@@ -136,22 +127,46 @@ def _maybe_indexed(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(cells, (cell == F.col("cell")) & has_bits, "left_semi")
 
 
-def _counted_windows(matches: DataFrame) -> DataFrame:
-    """The matches that are verbatim or lie in a consistent alignment."""
-    tokens = F.arrays_zip("codes", "item_words", "words")
-    match = F.struct("item_start", (F.col("words") == F.col("item_words")).alias("is_verbatim"))
-    slots = F.collect_set(F.filter(tokens, lambda token: token.codes >= 0))
-    alignments = matches.groupBy(
-        "key", "item", "item_tokens", (F.col("start") - F.col("item_start")).alias("offset")
-    ).agg(
-        F.collect_set(match).alias("windows"), F.array_distinct(F.flatten(slots)).alias("fillings")
-    )
+def _alignments(matches: DataFrame, window: int) -> DataFrame:
+    """Per alignment, the item's tokens that count as ``matched`` and those that are ``verbatim``.
+
+    An alignment gathers the matches at one offset. So that an added word or a longer name does not
+    break it, the matches in overlapping bands of four offsets form alignments too.
+    """
+    offset = F.col("start") - F.col("item_start")
+    bands = F.posexplode(F.array(offset, F.shiftright(offset, 2), F.shiftright(offset + 2, 2)))
+    slots = F.filter(F.arrays_zip("codes", "item_words", "words"), lambda token: token.codes >= 0)
 
-    def fills_once(side: str) -> Column:
-        values = F.transform("fillings", lambda slot: F.struct(slot.codes, slot[side]))
-        return F.size(F.array_distinct(values)) == F.size("fillings")
+    def covered(start: Column) -> Column:
+        tokens = F.transform(F.collect_set(start), lambda at: F.sequence(at, at + window - 1))
+        return F.size(F.array_distinct(F.flatten(tokens)))
 
-    counted = F.when(fills_once("item_words") & fills_once("words"), F.col("windows")).otherwise(
-        F.filter("windows", lambda found: found.is_verbatim)
+    alignments = (
+        matches.withColumn("fillings", F.transform(slots, _filling))
+        .select("*", bands.alias("grid", "band"))
+        .groupBy("key", "item", "item_tokens", "grid", "band")
+        .agg(
+            covered(F.col("item_start")).alias("in_template"),
+            covered(F.expr("if(words = item_words, item_start, NULL)")).alias("verbatim"),
+            F.array_distinct(F.flatten(F.collect_set("fillings"))).alias("fillings"),
+        )
     )
-    return alignments.select("key", "item", "item_tokens", F.inline(counted))
+    names = F.filter("fillings", lambda slot: slot.kind == NAME)
+    is_consistent = _each_once(F.col("fillings"), "original") & _each_once(names, "found")
+    matched = F.when(is_consistent, F.col("in_template")).otherwise(F.col("verbatim"))
+    return alignments.withColumn("matched", matched)
+
+
+def _filling(token: Column) -> Column:
+    """A slot's ``kind``, its ``original`` value and the one ``found``. Units lose their plural."""
+
+    def value(word: Column) -> Column:
+        return F.when(token.codes == UNIT, F.rtrim(word, F.lit("s"))).otherwise(word)
+
+    values = value(token.item_words).alias("original"), value(token.words).alias("found")
+    return F.struct(token.codes.alias("kind"), *values)
+
+
+def _each_once(fillings: Column, side: str) -> Column:
+    values = F.transform(fillings, lambda slot: F.struct(slot.kind, slot[side]))
+    return F.size(F.array_distinct(values)) == F.size(fillings)

@@ -42,8 +42,8 @@ def template_windows(texts: DataFrame, width: int) -> DataFrame:
 
     A window has the ``key`` and ``n_tokens`` of its text, its ``start`` from 0, its lower-cased
     ``words``, their ``codes`` in the template, and a ``signature`` to join on. The signature is a
-    hash of the codes. A window that is mostly slots says too little as a template, since any row of
-    figures would match it, so its signature is a hash of its words.
+    hash of the codes. A window that is over three quarters slots says too little as a template,
+    since any row of figures would match it, so its signature is a hash of its words.
     """
     # A sharp s becomes SS in capitals, so both spellings must read alike.
     spelled = F.replace(text_or_empty("text"), F.lit("ß"), F.lit("ss"))
@@ -57,7 +57,7 @@ def template_windows(texts: DataFrame, width: int) -> DataFrame:
     codes = [F.get("codes", start + step) for step in range(width)]
     literals = functools.reduce(operator.add, (F.shiftrightunsigned(code, 63) for code in codes))
     words = F.slice("words", start + 1, width)
-    signature = F.when(2 * literals >= width, F.xxhash64(*codes)).otherwise(F.xxhash64(words))
+    signature = F.when(4 * literals >= width, F.xxhash64(*codes)).otherwise(F.xxhash64(words))
     return templates.withColumn("start", F.explode(starts)).select(
         "key",
         n_tokens.alias("n_tokens"),

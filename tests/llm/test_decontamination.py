@@ -24,6 +24,7 @@ WALK = (
     "So how much further did {5} walk than {1}?"
 )
 QUESTION = WALK.format("Tom", "Mary", 12, 7, "miles", "Tom")
+RACE = "{} drives {} {} in {} {}. {} drives {} {} in {} {}. Who is faster?"
 SHORT = "Which of these rivers flows into the northern sea?"
 FIGURES = " ".join(map(str, range(100, 130)))
 
@@ -40,6 +41,9 @@ CASES = {
     WALK.format(3, 4, "Rome", "Oslo", "km", 3): (None, False),
     " ".join(QUESTION.split()[:12]): (None, False),
     " ".join(QUESTION.split()[:13]): (1, False),
+    RACE.format("Ann", 5, "miles", 5, "days", "Bob", 7, "miles", 2, "days"): (8, True),
+    RACE.format("Ann", 5, "miles", 5, "days", "Bob", 7, "feet", 2, "days"): (None, False),
+    WALK.format("Ann", "Bob", 5, "two hundred", "km", "Ann"): (1, True),
     SHORT: (3, False),
     FIGURES: (4, False),
     " ".join(map(str, range(200, 230))): (None, False),
@@ -57,6 +61,7 @@ def benchmark(spark):
         (5, "too short"),
         (6, None),
         (7, ""),
+        (8, RACE.format("Tom", 60, "km", 1, "hour", "Mary", 40, "km", 3, "hours")),
     ]
     return with_clashing_columns(documents(spark, rows, schema=ITEMS), "doc_id")
 
