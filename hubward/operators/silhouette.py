@@ -32,7 +32,7 @@ def cluster_silhouettes(
     centers: DataFrame,
     by: Sequence[str],
     scored_points: int = 10_000,
-    stand_in_points: int = 1_000,
+    stand_in_points: int = 500,
 ) -> DataFrame:
     """Per plan ``by`` and ``center_id`` with points: ``n_points`` and their mean ``silhouette``.
 

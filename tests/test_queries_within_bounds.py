@@ -213,7 +213,7 @@ def test_sketches_of_a_product_with_very_many_customers(spark, tmp_path):
 )
 def test_limits_and_files_do_not_choose_among_right_answers(spark, limits, tmp_path, query):
     rng = np.random.default_rng(0)
-    xs = rng.standard_t(3, (9000, 7)) * 4 + rng.integers(0, 5, (9000, 1)) * 100
+    xs = rng.standard_t(3, (2400, 7)) * 4 + rng.integers(0, 5, (2400, 1)) * 100
     arrived = "make_timestamp_ntz(2025, 1, 1, 0, 0, 0) + make_dt_interval(int(id % 360))"
     rows = point_table(spark, Points.of(enumerate(xs))).selectExpr(
         "id AS point_id", "point", f"{arrived} AS received_at", f"{arrived} AS measured_at"
@@ -221,5 +221,5 @@ def test_limits_and_files_do_not_choose_among_right_answers(spark, limits, tmp_p
     for files in (1, 5):
         rows.repartition(files).write.parquet(f"{tmp_path}/{files}/feature_points.parquet")
     expected = query(spark, f"{tmp_path}/1").collect()
-    limits(TASK_VALUES=1500)
+    limits(TASK_VALUES=480)
     assert_rows(query(spark, f"{tmp_path}/5"), expected)
