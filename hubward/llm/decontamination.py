@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
 from hubward.llm.columns import document_key, keyed_rows
-from hubward.llm.templates import NAME, UNIT, template_windows
+from hubward.llm.templates import NAME, UNIT, template_windows, tokens_of
 from hubward.operators.sizing import broadcast_if_small, is_small
 from hubward.operators.skew import lookup_join
 from hubward.settings import COLLECT_VALUES
@@ -17,6 +17,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 8,
     min_tokens: int = 13,
+    shortest_item: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -29,15 +30,19 @@ def find_contamination(
     tokens, or all of a shorter item. Punctuation and spacing are ignored, and so is a change of the
     whole passage to capitals or small letters.
 
+    An item shorter than a window has a template that ordinary prose would match, so it counts only
+    word for word. Such items cost a second pass over the documents.
+
     Returns ``doc_id``, ``contaminated``, the number of different leaked texts ``n_items`` and, for
     the best covered one, ``item_id``, ``matched_tokens`` and ``reparameterised``, which says that
     some of its slots hold other values. Ties, and items with equal texts, go to the lowest id.
 
     Every row gets a row and is judged by its own text, whether or not its id is null or repeated.
-    Null texts and texts shorter than a window match nothing, on either side. Other columns are
-    ignored. An empty benchmark leaves all documents clean, and an empty table stays empty.
+    Null texts match nothing, on either side, and nor do texts with fewer tokens than both a window
+    and ``shortest_item``. Other columns are ignored. An empty benchmark leaves all documents clean,
+    and an empty table stays empty.
     """
-    leaks = _leaks(docs, benchmark, window, min_tokens, id_column, text_column)
+    leaks = _leaks(docs, benchmark, window, min_tokens, shortest_item, id_column, text_column)
     keys = docs.select(document_key(id_column, text_column).alias("key"))
     return keys.join(leaks, "key", "left").select(
         F.col("key.id").alias("doc_id"),
@@ -54,11 +59,12 @@ def drop_contaminated(
     benchmark: DataFrame,
     window: int = 8,
     min_tokens: int = 13,
+    shortest_item: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all of their columns."""
-    leaks = _leaks(docs, benchmark, window, min_tokens, id_column, text_column)
+    leaks = _leaks(docs, benchmark, window, min_tokens, shortest_item, id_column, text_column)
     return keyed_rows(docs, id_column, text_column).join(leaks, "key", "left_anti").select("row.*")
 
 
@@ -67,13 +73,18 @@ def _leaks(
     benchmark: DataFrame,
     window: int,
     min_tokens: int,
+    shortest_item: int,
     id_column: str,
     text_column: str,
 ) -> DataFrame:
     """One stored row for the ``key`` of each contaminated document, ready to be joined."""
-    require_at_least(1, window=window, min_tokens=min_tokens)
+    require_at_least(1, window=window, min_tokens=min_tokens, shortest_item=shortest_item)
     texts = docs.select(document_key(id_column, text_column), text_column).toDF("key", "text")
     alignments = _alignments(_matches(texts, benchmark, window), window)
+    short_items = benchmark.where(F.size(tokens_of("text")).between(shortest_item, window - 1))
+    if not short_items.isEmpty():
+        short = _alignments(_matches(texts, short_items, shortest_item), shortest_item)
+        alignments = alignments.unionByName(short.withColumn("matched", F.col("verbatim")))
     best_first = F.struct(-F.col("matched"), "item", -F.col("verbatim"), "matched", "verbatim")
     leaks = (
         alignments.where(F.col("matched") >= F.least("item_tokens", F.lit(min_tokens)))

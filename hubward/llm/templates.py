@@ -37,6 +37,12 @@ NUMBER, UNIT, NAME = 0, 1, 2
 _SIGN_BIT = -(2**63)
 
 
+def tokens_of(text_column: str) -> Column:
+    """A text's tokens. A sharp s becomes SS in capitals, so both spellings must read alike."""
+    spelled = F.replace(text_or_empty(text_column), F.lit("ß"), F.lit("ss"))
+    return F.regexp_extract_all(spelled, F.lit(TOKEN), 0)
+
+
 def template_windows(texts: DataFrame, width: int) -> DataFrame:
     """Every run of ``width`` tokens in a table of ``key`` and ``text``.
 
@@ -45,10 +51,8 @@ def template_windows(texts: DataFrame, width: int) -> DataFrame:
     hash of the codes. A window that is over three quarters slots says too little as a template,
     since any row of figures would match it, so its signature is a hash of its words.
     """
-    # A sharp s becomes SS in capitals, so both spellings must read alike.
-    spelled = F.replace(text_or_empty("text"), F.lit("ß"), F.lit("ss"))
     templates = (
-        texts.select("key", F.regexp_extract_all(spelled, F.lit(TOKEN), 0).alias("tokens"))
+        texts.select("key", tokens_of("text").alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .select("key", "words", F.zip_with("tokens", "words", _code).alias("codes"))
     )

@@ -79,6 +79,22 @@ def test_verbatim_and_reparameterised_questions(spark, benchmark, limits, collec
     assert_rows(found.drop("matched_tokens"), expected)
 
 
+@pytest.mark.parametrize("collect_values", [4_000_000, 5], ids=["broadcast", "shuffled"])
+def test_items_shorter_than_a_window_count_word_for_word(spark, limits, collect_values):
+    limits(COLLECT_VALUES=collect_values)
+    items = [(1, "What is 12 times 7?"), (2, "Who first sailed around the northern cape?")]
+    cases = {
+        "what is 12 times 7": 1,
+        f"{prose(1, 40)} WHO FIRST SAILED AROUND THE NORTHERN CAPE {prose(2, 40)}": 2,
+        f"{prose(3, 40)} {QUESTION}": 3,
+        "Area is 3 times 4.": None,
+        "Who first sailed around the northern isles?": None,
+    }
+    benchmark = documents(spark, [*items, (3, QUESTION)], schema=ITEMS)
+    found = find_contamination(numbered(spark, cases), benchmark)
+    assert column_by_id(found, "item_id") == dict(enumerate(cases.values()))
+
+
 def test_odd_rows(spark, benchmark):
     leaked = [(1, QUESTION), (None, SHORT), (None, SHORT), (12, f"{prose(9, 50_000)} {QUESTION}")]
     table = with_clashing_columns(documents(spark, odd_documents() + leaked), "item_id", "n_items")
