@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from hubward.errors import require_at_least
 from hubward.llm.columns import columns_except
 from hubward.llm.repeat_tasks import ANCHORS, PASSAGES, REGION_BITS, SPANS, Block, search_shards
+from hubward.settings import HOT_KEY_ROWS
 
 _ADDED = "n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY"
 _LAST_ID = 2**63 - 1
@@ -46,7 +47,7 @@ def remove_repeats(
     """
     require_at_least(2, min_bytes=min_bytes, index_bytes=index_bytes)
     added = StructType.fromDDL(_ADDED)
-    blocks = _deal_blocks(docs, id_column, text_column, added.names, 2 * index_bytes)
+    blocks, n_blocks = _deal_blocks(docs, id_column, text_column, added.names, 2 * index_bytes)
     result = StructType([blocks.schema["row"], *StructType.fromDDL("text STRING"), *added])
     result_types = to_arrow_schema(result)
     read = functools.partial(Block, width=min_bytes, slice_bytes=3 * index_bytes)
@@ -63,7 +64,7 @@ def remove_repeats(
     # This is one plan, so its three passes over the blocks read the same shuffle files.
     by_block = blocks.groupBy("block")
     anchors = by_block.applyInArrow(list_anchors, from_arrow_schema(ANCHORS))
-    routes = _route(anchors, max_runs=index_bytes // min_bytes)
+    routes = _route(anchors, n_blocks, max_runs=index_bytes // min_bytes)
     spans = (
         by_block.cogroup(routes.groupBy("block"))
         .applyInArrow(list_passages, from_arrow_schema(PASSAGES))
@@ -92,8 +93,8 @@ def drop_repeats(
 
 def _deal_blocks(
     docs: DataFrame, id_column: str, text_column: str, replaced: list[str], block_bytes: int
-) -> DataFrame:
-    """Number each document's ``block`` by a hash, which scatters groups of copies and sources."""
+) -> tuple[DataFrame, int]:
+    """Each document with its ``block``, and their number. A hash scatters copies and sources."""
     rows = docs.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),
         F.xxhash64(text_column).alias("text_hash"),
@@ -103,10 +104,10 @@ def _deal_blocks(
     (total,) = rows.agg(F.sum(F.zeroifnull(F.length("text")) + _ROW_OVERHEAD_BYTES)).first()
     count = (total or 0) // block_bytes + 1
     numbered = rows.withColumn("block", F.pmod(F.xxhash64("id", "text_hash"), F.lit(count)))
-    return numbered.repartition("block")
+    return numbered.repartition("block"), count
 
 
-def _route(anchors: DataFrame, max_runs: int) -> DataFrame:
+def _route(anchors: DataFrame, n_blocks: int, max_runs: int) -> DataFrame:
     """For each ``block``, the ``shard`` of each ``anchor`` that occurs in more than one slice.
 
     A rare anchor goes to the region in which it is first listed. So do its neighbors, and a long
@@ -114,7 +115,10 @@ def _route(anchors: DataFrame, max_runs: int) -> DataFrame:
     ``max_runs`` runs would overfill a suffix array: its shard is null, and each of its windows goes
     where its own hash says.
     """
-    everywhere = Window.partitionBy("anchor")
+    anchors, everywhere = anchors.withColumn("slices", F.lit(1)), Window.partitionBy("anchor")
+    if n_blocks > (blocks_per_group := HOT_KEY_ROWS.of(anchors)):
+        anchors = _salt_crowded(anchors, blocks_per_group, max_runs)
+        everywhere = Window.partitionBy("anchor", "salt")
     runs = F.sum("runs").over(everywhere)
     shard = F.when(runs <= max_runs // 16, F.min("region").over(everywhere))
     return (
@@ -122,8 +126,27 @@ def _route(anchors: DataFrame, max_runs: int) -> DataFrame:
             F.shiftright("region", REGION_BITS).alias("block"),
             "anchor",
             shard.when(runs <= max_runs, F.col("anchor")).alias("shard"),
-            F.count("*").over(everywhere).alias("slices"),
+            F.sum("slices").over(everywhere).alias("slices"),
         )
         .where("slices > 1")
         .drop("slices")
     )
+
+
+def _salt_crowded(anchors: DataFrame, blocks_per_group: int, max_runs: int) -> DataFrame:
+    """Add a ``salt`` that keeps an anchor of very many blocks from gathering in one task.
+
+    A group of blocks that has over ``max_runs`` runs of an anchor knows its route already. Its rows
+    take on the group's totals and stay apart, but for the first, which tells the other groups.
+    """
+    group = F.expr(f"shiftright(region, {REGION_BITS}) DIV {blocks_per_group}")
+    nearby = Window.partitionBy("anchor", "group")
+    runs, slices = F.sum("runs").over(nearby), F.count("*").over(nearby)
+    is_crowded, is_first = runs > max_runs, F.col("region") == F.min("region").over(nearby)
+    return anchors.withColumn("group", group).select(
+        "region",
+        "anchor",
+        F.when(is_crowded, runs).otherwise(F.col("runs")).alias("runs"),
+        F.when(is_crowded, slices).otherwise(1).alias("slices"),
+        F.when(is_crowded & ~is_first, F.col("group")).alias("salt"),
+    )

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hubward.llm import queries, repeat_tasks
+from hubward.llm import queries, repeat_tasks, repeats
 from hubward.llm.anchors import anchored_runs
 from hubward.llm.batches import offsets_of, spread
 from hubward.llm.repeats import drop_repeats, remove_repeats
@@ -65,9 +65,11 @@ def test_equal_windows_have_one_anchor_and_different_runs(texts, width):
 
 
 @pytest.mark.parametrize(
-    ("width", "index_bytes"), [(100, 1 << 20), (100, 2000), (20, 600), (3, 900)]
+    ("width", "index_bytes", "hot_key_rows"),
+    [(100, 1 << 20, 999), (100, 2000, 999), (20, 600, 999), (3, 900, 999), (20, 200, 70)],
 )
-def test_removals_are_exact_for_any_index_size(spark, width, index_bytes):
+def test_removals_are_exact_for_any_index_size(spark, limits, width, index_bytes, hot_key_rows):
+    limits(HOT_KEY_ROWS=hot_key_rows)
     rng, passage, line = random.Random(width), prose(0, 60), prose(1, 9)
     texts = [prose(10 + i, 30) + line + prose(200 + i, 20) for i in range(60)]
     texts += [passage[:at] + "é" + passage[at:] for at in rng.sample(range(len(passage)), 20)]
@@ -100,6 +102,19 @@ def test_copies_do_not_pile_up_in_a_shard(monkeypatch):
     assert max(indexed) <= 5000
 
 
+def test_an_anchor_of_most_blocks_is_salted_and_keeps_its_route(spark, limits):
+    listed = [(1, block, 1) for block in [*range(900), 950]]
+    listed += [(2, block, 1) for block in range(0, 1000, 20)]
+    listed += [(3, 5, 1), (3, 700, 1), (4, 5, 90), (4, 700, 1), (5, 8, 90), (6, 1, 90), (6, 2, 1)]
+    rows = [(anchor, block << repeat_tasks.REGION_BITS, runs) for anchor, block, runs in listed]
+    anchors = documents(spark, rows, schema="anchor BIGINT, region BIGINT, runs BIGINT")
+    unsalted = repeats._route(anchors, 1000, max_runs=32).collect()
+    limits(HOT_KEY_ROWS=100)
+    assert_rows(repeats._route(anchors, 1000, max_runs=32), unsalted)
+    sizes = repeats._salt_crowded(anchors, 100, max_runs=32).groupBy("anchor", "salt").count()
+    assert sizes.where("count > 100").isEmpty()
+
+
 def test_odd_rows(spark):
     rows = odd_documents()
     table = with_clashing_columns(documents(spark, rows), "removed", "N_BYTES", "text_hash")
