@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.operators.popularity import PAIR, popularity_from_pairs
-from hubward.operators.ranking import top_rows
+from hubward.operators.popularity import PAIR
+from hubward.operators.ranking import row_at, top_rows
 from hubward.operators.skew import lookup_join
 from hubward.sources.folders import materialize, materialize_counted
 
@@ -20,13 +20,19 @@ def companions(pairs: DataFrame, per_product: int) -> DataFrame:
 
     Returns each ``companion`` and the number of ``shared`` customers, which is at least two. The
     overlap is their share of the customers of either, and the lower id wins a tie.
+
+    Two products that share enough customers also meet outside the largest basket. That one, often
+    a house account that has bought nearly everything, is never paired: it only marks its products.
     """
     require_at_least(1, per_product=per_product)
-    sizes = popularity_from_pairs(pairs).where(F.col("popularity") >= MIN_SHARED)
-    sizes, count = materialize_counted(sizes)
-    items = lookup_join(pairs, sizes, ["product_id"], lookup_rows=count).select(
-        "customer_id", F.struct("product_id", "popularity").alias("item")
+    largest = row_at(pairs.groupBy("customer_id").count(), [F.desc("count"), "customer_id"], 1)
+    in_largest = F.col("customer_id") == largest.customer_id if largest else F.lit(False)
+    products = pairs.groupBy("product_id").agg(
+        F.count("*").alias("popularity"), F.bool_or(in_largest).alias("is_marked")
     )
+    products, count = materialize_counted(products.where(F.col("popularity") >= MIN_SHARED))
+    items = lookup_join(pairs.where(~in_largest), products, ["product_id"], lookup_rows=count)
+    items = items.select("customer_id", F.struct(*products.columns).alias("item"))
     overlap = F.expr("shared / (a_size + b_size - shared) AS overlap")
     both_ways = F.expr("stack(2, a, b, b, a) AS (product_id, companion)")
     rated = _shared_counts(items).select(both_ways, "shared", overlap)
@@ -60,7 +66,8 @@ def _shared_counts(items: DataFrame) -> DataFrame:
     """Products ``a`` and ``b`` above it that have enough ``shared`` customers, with their sizes.
 
     The pairs of a basket exist only inside the task that counts them, and are shuffled on both
-    products, so neither a best seller nor a house account gathers in one task.
+    products, so neither a best seller nor a large basket gathers in one task. Two marked products
+    share one customer more than the ``items`` show.
     """
     baskets = items.groupBy("customer_id").agg(
         F.expr(f"count(*) DIV {_PART_PRODUCTS} AS last_part")
@@ -83,13 +90,14 @@ def _shared_counts(items: DataFrame) -> DataFrame:
     sides = (
         F.expr(f"if({is_ascending}, {first}.{field}, {second}.{field}) AS {side}{suffix}")
         for side, first, second in (("a", "one", "two"), ("b", "two", "one"))
-        for field, suffix in (("product_id", ""), ("popularity", "_size"))
+        for field, suffix in (("product_id", ""), ("popularity", "_size"), ("is_marked", "_marked"))
     )
     return (
         meetings.withColumn("one", F.explode("ones"))
         .withColumn("two", F.explode("others"))
         .where(f"is_across OR {is_ascending}")
-        .groupBy(*sides)
-        .agg(F.count("*").alias("shared"))
+        .select(*sides)
+        .groupBy("a", "a_size", "a_marked", "b", "b_size", "b_marked")
+        .agg(F.expr("count(*) + int(a_marked AND b_marked) AS shared"))
         .where(F.col("shared") >= MIN_SHARED)
     )

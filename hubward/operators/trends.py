@@ -1,13 +1,16 @@
 """Popularity over time, by ``sold_at``. Undated rows are left out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.operators.popularity import PAIR, identified, most_popular_first, popularity
-from hubward.operators.ranking import number_rows
+from hubward.operators.popularity import PAIR, identified, popularity, top_products
+from hubward.operators.sizing import broadcast_if_small, settle
+from hubward.operators.skew import lookup_join
+from hubward.sources.folders import materialize
 
 _A_MONDAY = "DATE '1970-01-05'"
+_ENTRY = ["month_start", "product_id"]
 
 
 def with_period(transactions: DataFrame, unit: str) -> DataFrame:
@@ -19,20 +22,42 @@ def with_period(transactions: DataFrame, unit: str) -> DataFrame:
 def monthly_top_products(transactions: DataFrame, h: int) -> DataFrame:
     """Each month's top ``h``, with every product's place and popularity the month before."""
     require_at_least(1, h=h)
-    counts = popularity(with_period(transactions, "month"), ["month_start"])
-    ranked = number_rows(counts, most_popular_first(), ["month_start"])
-    top = ranked.where(F.col("place") <= h).withColumn("place", F.col("place").cast("int"))
-    month_before = ranked.select(
+    counts = materialize(popularity(with_period(transactions, "month"), ["month_start"]))
+    top, size = settle(top_products(counts, h, ["month_start"]))
+    asked = top.select(F.add_months("month_start", -1).alias("month_start"), "product_id")
+    entries = counts.join(broadcast_if_small(asked, size), _ENTRY, "left_semi")
+    month_before = _with_places(entries, size, counts).select(
         F.add_months("month_start", 1).alias("month_start"),
         "product_id",
         F.col("place").alias("previous_place"),
         F.col("popularity").alias("previous_popularity"),
     )
-    return top.join(month_before, ["month_start", "product_id"], "left").select(
+    return top.join(month_before, _ENTRY, "left").select(
         "month_start", "place", "product_id", "popularity", "previous_place", "previous_popularity"
     )
 
 
+def _with_places(entries: DataFrame, max_entries: int, counts: DataFrame) -> DataFrame:
+    """Some of the monthly ``counts`` with their ``place``, found without sorting the others.
+
+    The more popular products are summed from a histogram. A month of ``n`` pairs has fewer than
+    ``sqrt(2 * n)`` different counts, so that is small. Only tied products are compared one by one.
+    """
+    level = ["month_start", "popularity"]
+    from_the_top = Window.partitionBy("month_start").orderBy(F.desc("popularity"))
+    ahead = F.sum("count").over(from_the_top) - F.col("count")
+    levels = counts.groupBy(*level).count().select(*level, ahead.alias("ahead"))
+    rivals = counts.withColumnRenamed("product_id", "rival")
+    return (
+        lookup_join(rivals, entries, level, lookup_rows=max_entries)
+        .where("rival <= product_id")
+        .groupBy(*level, "product_id")
+        .count()
+        .join(levels, level)
+        .withColumn("place", F.col("ahead") + F.col("count"))
+    )
+
+
 def rolling_popularity(transactions: DataFrame, weeks: int) -> DataFrame:
     """Popularity in windows of ``weeks`` weeks, one of which starts every Monday.
 

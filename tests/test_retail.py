@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from hubward.operators import audiences
+from hubward.operators import audiences, ranking, recommendations
 from hubward.operators.audiences import greedy_product_reach, top_product_overlap
 from hubward.operators.popularity import (
     answer_requests,
@@ -17,7 +17,7 @@ from hubward.operators.popularity import (
     top_products,
 )
 from hubward.operators.sizing import local_table
-from hubward.operators.trends import rolling_popularity
+from hubward.operators.trends import monthly_top_products, rolling_popularity
 from tests.support import assert_rows, physical_plan, record_calls
 
 SCHEMA = "product_id STRING, customer_id LONG, quantity INT, country STRING, sold_at TIMESTAMP_NTZ"
@@ -51,6 +51,42 @@ def test_rolling_windows_of_any_length(sales, weeks):
     assert_rows(rolling_popularity(sales, weeks), expected)
 
 
+@pytest.mark.parametrize("collect_values", [4_000_000, 1], ids=["broadcast", "shuffled"])
+def test_places_of_the_month_before_need_no_full_ranking(
+    sales, limits, monkeypatch, collect_values
+):
+    limits(COLLECT_VALUES=collect_values, HOT_KEY_ROWS=3)
+    months = defaultdict(lambda: defaultdict(set))
+    for product, customer, _, _, sold_at in SALES:
+        months[sold_at.date().replace(day=1)][product].add(customer)
+    charts = {
+        (month, product): (place, len(own[product]))
+        for month, own in months.items()
+        for place, product in enumerate(sorted(own, key=lambda p: (-len(own[p]), p)), 1)
+    }
+    expected = [
+        (month, place, product, size, *charts.get((before, product), (None, None)))
+        for (month, product), (place, size) in charts.items()
+        for before in [(month - timedelta(days=1)).replace(day=1)]
+        if place <= 3
+    ]
+    sorts = record_calls(monkeypatch, ranking, "materialize_measured")
+    assert_rows(monthly_top_products(sales, 3), expected)
+    assert not sorts
+
+
+def test_a_house_account_counts_without_being_paired(spark, monkeypatch):
+    buyers = {product: customers | {-1} for product, customers in CUSTOMERS.items()}
+    buyers["only elsewhere"] = {1, 2, 3}
+    rows = [(product, customer) for product, own in buyers.items() for customer in own]
+    pairs = local_table(spark, rows, "product_id STRING, customer_id LONG")
+    shared = [(a, b, len(buyers[a] & buyers[b])) for a, b in itertools.permutations(buyers, 2)]
+    paired = record_calls(monkeypatch, recommendations, "_shared_counts")
+    assert_rows(recommendations.companions(pairs, 100), [row for row in shared if row[2] >= 2])
+    assert paired[0][0].where("customer_id = -1").isEmpty()
+    assert recommendations.companions(pairs.limit(0), 100).isEmpty()
+
+
 @pytest.mark.parametrize("h", [1, 64, 80])
 def test_overlap_of_few_and_of_many_products(sales, h):
     top = sorted(sorted(CUSTOMERS, key=lambda product: -len(CUSTOMERS[product]))[:h])
