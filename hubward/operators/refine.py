@@ -1,40 +1,36 @@
 """Move centers off the input points, to the mean or to the middle of their clusters.
 
-The centers are a model that is kept in memory. Each step is an aggregate over the points.
+Each step is an aggregate over the points. Centers that move to their means are kept in memory if
+they fit the collect limit. Otherwise, and in the search for smallest balls, they are a table.
 """
 
 import math
-from collections import defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.functions.expressions import constant
 from hubward.functions.geometry import coordinates_sql, distance
 from hubward.kernels.enclosing import enclosing_ball
 from hubward.kernels.geometry import largest, nearest
-from hubward.operators.assign import HeldCenters, assign, hold
+from hubward.operators import lloyd
+from hubward.operators.assign import HeldCenters, assign, hold, prepare
 from hubward.operators.grouped import CachedChunks, Kernel
-from hubward.operators.points import dimension
+from hubward.operators.points import as_point, dimension
 from hubward.operators.ranking import row_at
 from hubward.operators.scoring import label_points
 from hubward.operators.sizing import cached, local_table
-from hubward.settings import COLLECT_VALUES, TASK_VALUES
+from hubward.operators.skew import lookup_join
+from hubward.settings import TASK_VALUES
+from hubward.sources.folders import materialize_measured
 
-_MOST_RESEEDINGS = 3
-# Each pass fetches a cluster's farthest member in each orthant of up to this many axes.
+# Each pass finds a cluster's farthest member in each orthant of up to this many axes.
 _ORTHANT_AXES = 7
 
 
-def _model(centers: DataFrame) -> HeldCenters:
-    if (held := hold(centers)) is None:
-        raise ValueError(f"centers that are to be moved must fit within {COLLECT_VALUES.key}")
-    return held
-
-
 def _axes(column: str, dim: int) -> list[Column]:
     return [F.expr(x) for x in coordinates_sql(column, dim)]
 
@@ -91,7 +87,8 @@ def trimmed_kmeans(points: DataFrame, centers: DataFrame, z: int, iterations: in
     """
     require_at_least(1, iterations=iterations)
     require_at_least(0, z=z)
-    model = _model(centers)
+    if (model := hold(centers)) is None:
+        return lloyd.trimmed_kmeans(points, centers, z, iterations)
     means, counts = model.points, np.zeros(0)
     with _chunks(points) as chunks:
         for _ in range(iterations if len(model) else 0):
@@ -104,31 +101,28 @@ def trimmed_kmeans(points: DataFrame, centers: DataFrame, z: int, iterations: in
     return local_table(points.sparkSession, rows, schema)
 
 
-def _draw_by_squared_distance(assigned: DataFrame, count: int, seed: int) -> list[list[float]]:
-    uniform = f"(shiftrightunsigned(xxhash64(id, {seed}), 12) + 0.5D) / pow(2, 52)"
-    wait = F.expr(f"-ln({uniform}) / dist / dist")
-    return [row.point for row in assigned.where("dist > 0").orderBy(wait, "id").take(count)]
-
-
 def kmeans(points: DataFrame, centers: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Lloyd's steps from the given centers, until one would gain less than ``tolerance``.
 
     An idle center restarts at a point drawn as in k-means++, so the error never rises. Returns
     ``center_id`` from 0, ``center``, ``n_points`` and ``sse`` for the centers that have points.
     """
-    model, counts, reseedings, last_error = _model(centers), [], 0, math.inf
+    if (model := hold(centers)) is None:
+        return lloyd.kmeans(points, centers, tolerance)
+    counts, reseedings, last_error = [], 0, math.inf
     with _chunks(points) as chunks:
         while len(model):
             counts, means, sse = _moments(chunks, model.points)
             gain = counts @ ((means - model.points) ** 2).sum(axis=0)
-            idle = np.flatnonzero(counts == 0) if reseedings < _MOST_RESEEDINGS else []
+            idle = np.flatnonzero(counts == 0) if reseedings < lloyd.MOST_RESEEDINGS else []
             error = sse.sum()
             if not 0 < error < last_error or (gain <= tolerance * error and not len(idle)):
                 break
             if len(idle):
                 reseedings += 1
                 assigned = assign(points.select("id", "point"), model)
-                seeds = _draw_by_squared_distance(assigned, len(idle), reseedings)
+                drawn = lloyd.draw_by_squared_distance(assigned, len(idle), reseedings)
+                seeds = [point for _, point in sorted(drawn.collect())]
                 means[:, idle[: len(seeds)]] = np.array(seeds).T
             model, last_error = HeldCenters(model.ids, means), error
     rows = (
@@ -139,47 +133,42 @@ def kmeans(points: DataFrame, centers: DataFrame, tolerance: float = 0.005) -> D
     return local_table(points.sparkSession, rows, schema)
 
 
-@dataclass
-class _Ball:
-    """The search for one cluster's smallest ball."""
-
-    n_members: int
-    old_radius: float
-    center: list[float] | None = None
-    radius: float = math.inf
-    extremes: list[list[float]] = field(default_factory=list)
-
-    def next_trial(self, trial: list[float], rim: list[Row], error: float) -> list[float] | None:
-        """Note how a trial center fared. Returns another, or None once the best is good enough."""
-        if (radius := max(row.dist for row in rim)) <= self.radius:
-            self.center, self.radius = trial, radius
-        unseen = [row.point for row in rim if row.point not in self.extremes]
-        self.extremes += unseen
-        center, least_radius = enclosing_ball(np.array(self.extremes).T, error / 5)
-        return center.tolist() if unseen and self.radius > (1 + error) * least_radius else None
-
-
-def _rims(members: DataFrame, trials: list[list[float] | None], dim: int) -> dict[int, list[Row]]:
-    """Per cluster with a trial center, the farthest member in each direction from it."""
-    directions = COLLECT_VALUES.rows(members, len(trials) * (dim + 4))
-    axes = min(_ORTHANT_AXES, directions.bit_length() - 1)
+def _rims(members: DataFrame, balls: DataFrame, n_trials: int, dim: int) -> DataFrame:
+    """Per ball with a ``trial`` center, its ``rim``: the farthest member in each direction."""
     own = _axes("point", dim)
-    sides = [x > c for x, c in zip(own[:axes], _axes("_trial", dim), strict=False)]
-    farthest = (
-        members.withColumn("_trial", F.get(constant(trials, "array<array<double>>"), "center_pos"))
-        .where("_trial IS NOT NULL")
-        .withColumn("dist", distance("point", "_trial", dim))
+    sides = [x > c for x, c in zip(own[:_ORTHANT_AXES], _axes("trial", dim), strict=False)]
+    trials = balls.where("trial IS NOT NULL").select(
+        "center_pos", as_point(F.col("trial"), dim, "trial")
+    )
+    return (
+        lookup_join(members, trials, ["center_pos"], lookup_rows=n_trials)
+        .withColumn("dist", distance("point", "trial", dim))
         .groupBy("center_pos", *(side.alias(f"_side{i}") for i, side in enumerate(sides)))
         .agg(
             F.count("*").alias("n_members"),
             F.max("dist").alias("dist"),
             F.array(*(F.max_by(x, "dist") for x in own)).alias("point"),
         )
+        .groupBy("center_pos")
+        .agg(F.expr("sort_array(collect_list(struct(dist, point, n_members))) AS rim"))
     )
-    rims = defaultdict(list)
-    for row in sorted(farthest.collect()):
-        rims[row.center_pos].append(row)
-    return rims
+
+
+def _after_trial(ball: dict, error: float) -> dict:
+    """Note how a trial center fared, and propose another unless the best is good enough."""
+    if not (rim := ball["rim"]):
+        return ball | {"trial": None}
+    radius = rim[-1]["dist"]
+    if not ball["n_members"]:
+        ball |= {"n_members": sum(row["n_members"] for row in rim), "old_radius": radius}
+    if radius <= ball["new_radius"]:
+        ball |= {"new_center": ball["trial"], "new_radius": radius}
+    unseen = [row["point"] for row in rim if row["point"] not in ball["extremes"]]
+    extremes = ball["extremes"] + unseen
+    center, least_radius = enclosing_ball(np.array(extremes).T, error / 5)
+    if unseen and ball["new_radius"] > (1 + error) * least_radius:
+        return ball | {"trial": center.tolist(), "extremes": extremes}
+    return ball | {"trial": None, "extremes": []}
 
 
 def tighten_centers(
@@ -191,22 +180,27 @@ def tighten_centers(
     and a pass over the members measures it and finds further extremes. Returns ``center_id``,
     ``n_members``, ``old_radius``, ``new_center`` and ``new_radius``.
     """
-    model = _model(centers)
-    labeled = label_points(points.select("id", "point"), model, z)
-    trials, balls = model.points.T.tolist(), {}
-    with cached(labeled.where("NOT is_outlier").select("center_pos", "point")) as members:
-        while any(trials):
-            tried, trials = trials, [None] * len(model)
-            for pos, rim in _rims(members, tried, len(model.points)).items():
-                first_look = _Ball(sum(row.n_members for row in rim), max(row.dist for row in rim))
-                trials[pos] = balls.setdefault(pos, first_look).next_trial(tried[pos], rim, error)
-    rows = (
-        (int(model.ids[pos]), ball.n_members, ball.old_radius, ball.center, ball.radius)
-        for pos, ball in balls.items()
-    )
-    return local_table(
-        points.sparkSession,
-        rows,
-        "center_id BIGINT, n_members BIGINT, old_radius DOUBLE,"
-        " new_center ARRAY<DOUBLE>, new_radius DOUBLE",
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stepped = [_after_trial(ball, error) for ball in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(stepped, batch.schema)
+
+    dim, model = dimension(points), prepare(centers)
+    labeled, n_trials = label_points(points.select("id", "point"), model, z), len(model)
+    balls = model.table(points.sparkSession).selectExpr(
+        "center_pos",
+        "center_id",
+        "0L AS n_members",
+        "0D AS old_radius",
+        "center AS new_center",
+        "double('Infinity') AS new_radius",
+        "center AS trial",
+        "CAST(array() AS ARRAY<ARRAY<DOUBLE>>) AS extremes",
     )
+    with cached(labeled.where("NOT is_outlier").select("id", "center_pos", "point")) as members:
+        while n_trials:
+            tried = balls.join(_rims(members, balls, n_trials, dim), "center_pos", "left")
+            stepped = tried.mapInArrow(step, tried.schema.toNullable()).drop("rim")
+            balls, n_trials = materialize_measured(stepped, "count(trial)")
+    return balls.where("n_members > 0").drop("center_pos", "trial", "extremes")
