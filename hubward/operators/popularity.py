@@ -160,7 +160,8 @@ def refused_requests(requests: DataFrame) -> DataFrame:
 def answer_requests(transactions: DataFrame, requests: DataFrame) -> DataFrame:
     """A report for each ``request_id``, ``country`` and ``top_h``, from one scan.
 
-    Requests for the same country and kind of report share one ranked list.
+    Requests for the same country and kind of report share one ranked list. The counts are sorted in
+    full only if some request asks for a listing or a long top list.
     """
     kind = ["scope", "is_listing"]
     columns = "request_id", "top_h", "lower(country) AS scope", "top_h = 0 AS is_listing"
@@ -172,8 +173,10 @@ def answer_requests(transactions: DataFrame, requests: DataFrame) -> DataFrame:
     lists = wanted.select(*kind).distinct()
     counts = lookup_join(popularity(scoped, ["scope"]), lists, ["scope"], lookup_rows=count)
     order = [F.expr("if(is_listing, NULL, popularity)").desc(), "product_id"]
+    whole, h = wanted.agg(F.bool_or("is_listing"), F.max("top_h")).first()
+    ranked = number_rows(counts, order, kind) if whole else top_rows(counts, order, h or 1, kind)
     return (
-        lookup_join(number_rows(counts, order, kind), wanted, kind, lookup_rows=count)
+        lookup_join(ranked, wanted, kind, lookup_rows=count)
         .where("is_listing OR place <= top_h")
-        .select("request_id", "place", "product_id", "popularity")
+        .select("request_id", F.col("place").cast("long"), "product_id", "popularity")
     )

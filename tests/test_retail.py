@@ -125,6 +125,17 @@ def test_results_are_the_same_without_broadcasts(spark, sales, limits):
     assert_rows(greedy_product_reach(sales.where("product_id > '3'"), 3), reach)
 
 
+def test_short_reports_need_no_full_ranking(spark, sales, monkeypatch):
+    rows = [(1, 3, "all"), (2, 5, "italy"), (3, 2, "ITALY"), (4, 0, "peru")]
+    requests = local_table(spark, rows, "request_id LONG, top_h INT, country STRING")
+    expected = answer_requests(sales, requests).where("request_id < 4")
+    sorts = record_calls(monkeypatch, ranking, "materialize_measured")
+    answers = answer_requests(sales, requests.where("request_id < 4"))
+    assert_rows(answers, expected.collect())
+    assert answers.dtypes == expected.dtypes and not sorts
+    assert answer_requests(sales, requests.limit(0)).isEmpty()
+
+
 def test_top_products_read_only_what_they_need(spark, sales, tmp_path):
     sales.write.parquet(str(tmp_path / "sales"))
     stored = spark.read.parquet(str(tmp_path / "sales"))
