@@ -1,69 +1,76 @@
-"""Fitting a class bigram model: a word's class follows the class before, and then emits the word.
+"""Fitting a class bigram model: a word's class follows the class before, then emits the word."""
 
-Tokens are the words of a text, split at ASCII white space and lower-cased in A-Z, and one end.
-"""
-
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.llm.batches import Words, chunks, readable_text
+from hubward.llm.batches import readable_text
 from hubward.llm.exchange import class_pairs, exchange_classes
-from hubward.sources.folders import materialize, materialize_counted
-
-# Units are what is clustered: the end, all words without a unit, single words, and word endings.
-END, REST, _FIRST_WORD = 0, 1, 2
-_ENDING_CHARS = 3
-_BANDS_PER_DOUBLING = 32
+from hubward.llm.lexicon import (
+    END,
+    ENDING_CHARS,
+    FIRST_WORD,
+    REST,
+    Lexicon,
+    Units,
+    among_commonest,
+    class_steps,
+    look_up,
+    lowered_words,
+    steps,
+)
+from hubward.llm.word_exchange import exchange_words
+from hubward.sources.folders import materialize, materialize_counted, materialize_measured
+
+COMMON_WORDS = 400_000
+# A token's class is stored in one byte, and the end has a class of its own.
+MAX_CLASSES = 255
+
+_Steps = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
-class Units:
-    """Frequent words are units by themselves. Rarer ones form units by their last characters."""
+class ClassTables:
+    """``transitions[a, b]`` is the probability of class ``b`` after ``a``.
+
+    A class emits a word with probability ``(count + 1) / emission_totals[class]``, and the end's
+    class emits only the end.
+    """
 
-    words: pa.Array
-    endings: pa.Array
+    transitions: np.ndarray
+    emission_totals: np.ndarray
 
-    def __len__(self) -> int:
-        return _FIRST_WORD + len(self.words) + len(self.endings)
+    @classmethod
+    def estimate(cls, pairs: np.ndarray, outcomes: np.ndarray) -> "ClassTables":
+        """From how often each class follows each other one, and how many words each can emit."""
+        tokens = pairs.sum(axis=0)
+        prior = len(pairs) * (tokens + 1) / (tokens + 1).sum()
+        emission_totals = tokens + outcomes
+        emission_totals[END] = 1
+        return cls((pairs + prior) / (tokens + len(pairs))[:, None], emission_totals)
 
-    def pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The unit before each token of some texts, and its own. A text starts from an end."""
-        by_word = pc.add(pc.index_in(words.distinct, self.words), _FIRST_WORD)
-        endings = pc.utf8_slice_codeunits(words.distinct, -_ENDING_CHARS)
-        by_ending = pc.add(pc.index_in(endings, self.endings), _FIRST_WORD + len(self.words))
-        units = pc.coalesce(by_word, by_ending, REST).to_numpy().take(words.codes)
-        tokens = np.insert(units, words.offsets[1:], END)
-        return np.roll(tokens, 1), tokens
+    @property
+    def log_factors(self) -> np.ndarray:
+        """A token's log10 probability by the class before and its own, but for its word's count."""
+        return np.log10(self.transitions / self.emission_totals)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The ``count`` of every training ``word`` in a stored table, and the small tables of classes.
+    """Every training word in a stored table, as a :class:`Lexicon` lists it, and the classes."""
 
-    ``transitions[a, b]`` is the probability of class ``b`` after ``a``. A class emits a word with
-    probability ``(count + 1) / emission_totals[class]``, and the end's class emits only the end.
-    """
-
-    word_counts: DataFrame
+    words: DataFrame
     n_distinct_words: int
     n_texts: int
     n_tokens: int
     units: Units
-    classes: np.ndarray
-    transitions: np.ndarray
-    emission_totals: np.ndarray
-
-
-def lowered_words(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
-    for rows in chunks(texts):
-        yield rows, Words.of(pc.ascii_lower(texts[rows]))
+    unit_classes: np.ndarray
+    tables: ClassTables
 
 
 def fit_class_model(
@@ -72,67 +79,65 @@ def fit_class_model(
     single_words: int = 1500,
     endings: int = 500,
     max_sweeps: int = 8,
+    common_words: int = COMMON_WORDS,
     text_column: str = "text",
 ) -> ClassModel:
-    """Count every token of every text, and cluster the vocabulary into ``n_classes``.
+    """Count every token of every text, and cluster the whole vocabulary into ``n_classes``.
 
-    Up to ``single_words`` of the commonest words are clustered one by one. A rarer word has too few
-    neighbors to be placed alone, and is placed together with all words that end like it; endings
-    beyond the commonest ``endings`` share a unit. That bounds the pair counts that are collected,
-    while every word gets a class and keeps its exact count in a distributed table.
+    1. The classes are shaped by up to ``max_sweeps`` exchange sweeps over a table of pair counts
+       whose size has a bound. Its units are ``single_words`` of the commonest words, and all other
+       words by their commonest ``endings``.
+    2. In one more sweep, on the executors, each of those other words may leave its ending's class.
+    3. The pairs of classes are counted again over all texts. Tasks are sent ``common_words`` words
+       for that and join the rest, so that number does not change the result.
 
     Transitions are smoothed toward the frequencies of the classes. Emissions add one to each count,
-    and a class that unseen words can fall into keeps one such count for them.
+    and a class that unseen words can fall into, by their endings, keeps one such count for them.
 
     A null or empty text is just an end. Repeated rows count each time, words of equal frequency are
     treated alike, and other columns are ignored. An empty table gives a model that knows no words.
     """
-    require_at_least(1, n_classes=n_classes)
-    require_at_least(0, single_words=single_words, endings=endings)
+    require_at_least(0, single_words=single_words, endings=endings, common_words=common_words)
+    if not 1 <= n_classes <= MAX_CLASSES:
+        raise ValueError(f"n_classes must lie between 1 and {MAX_CLASSES}")
     texts = docs.select(readable_text(text_column).alias("text"))
     counted = texts.mapInArrow(_count_words, "word STRING, count BIGINT")
-    word_counts, n_distinct = materialize_counted(
+    counts, n_distinct = materialize_counted(
         counted.groupBy("word").agg(F.sum("count").alias("count"))
     )
-    units, words_per_unit = _choose_units(word_counts, n_distinct, single_words, endings)
-    pairs = _count_pairs(texts, units)
-    classes = exchange_classes(pairs, n_classes, max_sweeps)
-
-    table = class_pairs(pairs, classes, classes.max() + 1)
-    tokens = table.sum(axis=0)
-    prior = len(table) * (tokens + 1) / (tokens + 1).sum()
-    takes_unseen = np.zeros(len(table))
-    takes_unseen[classes[[REST, *range(_FIRST_WORD + len(units.words), len(units))]]] = 1
-    emission_totals = tokens + np.bincount(classes, words_per_unit) + takes_unseen
-    emission_totals[classes[END]] = 1
+    is_single = among_commonest(counts, "word", single_words)
+    singles = counts.where(is_single)
+    units, words_per_unit = _choose_units(singles, counts.where(~is_single), n_distinct, endings)
+    unit_pairs = _count_unit_pairs(texts, units)
+    classes = exchange_classes(unit_pairs, n_classes, max_sweeps).astype(np.uint8)
+
+    outcomes = np.bincount(classes, words_per_unit) + (np.bincount(classes, units.is_shared) > 0)
+    shaped = ClassTables.estimate(class_pairs(unit_pairs, classes, len(outcomes)), outcomes)
+    swept = exchange_words(texts, units, classes, shaped.log_factors)
+    # The size of the moved words is taken in values of eight bytes, so long ones count in full.
+    words, moved_size = materialize_measured(
+        swept.unionByName(singles, allowMissingColumns=True),
+        "nvl(sum(if(moved_to IS NULL, 0, octet_length(word) DIV 8 + 1)), 0)",
+    )
+    moved = words.where("moved_to IS NOT NULL")
+    for source, target, count in moved.groupBy("moved_from", "moved_to").count().collect():
+        outcomes[[source, target]] += -count, count
+
+    is_common = among_commonest(words, "word", common_words)
+    common = words.where(is_common).toArrow()
+    lexicon = Lexicon(units, classes, common, moved.where(~is_common), moved_size)
+    pairs = _count_class_pairs(texts, lexicon, len(outcomes))
     return ClassModel(
-        word_counts,
+        words,
         n_distinct,
         n_texts=int(pairs[END].sum()),
         n_tokens=int(pairs.sum()),
         units=units,
-        classes=classes,
-        transitions=(table + prior) / (tokens + len(table))[:, None],
-        emission_totals=emission_totals,
+        unit_classes=classes,
+        tables=ClassTables.estimate(pairs, outcomes),
     )
 
 
-def split_by_frequency(counts: DataFrame, max_common: int) -> tuple[pa.Table, DataFrame]:
-    """At most ``max_common`` rows whose ``count`` is above some bar, collected, and the rest.
-
-    The bar comes from a histogram, so no task has to merge a top list from every partition.
-    """
-    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
-    bands = counts.groupBy(band).agg(F.max("count"), F.count("*")).collect()
-    bar, taken = 0, 0
-    for _, highest, rows in sorted(bands, reverse=True):
-        if (taken := taken + rows) > max_common:
-            bar = highest
-            break
-    is_common = F.col("count") > bar
-    return counts.where(is_common).toArrow(), counts.where(~is_common)
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, words in lowered_words(batch["text"]):
@@ -140,32 +145,47 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose_units(
-    word_counts: DataFrame, n_distinct: int, single_words: int, endings: int
+    singles: DataFrame, others: DataFrame, n_distinct: int, endings: int
 ) -> tuple[Units, np.ndarray]:
     """The units, and how many different training words each stands for."""
-    singles, others = split_by_frequency(word_counts, single_words)
-    by_ending = others.groupBy(F.right("word", F.lit(_ENDING_CHARS)).alias("ending"))
-    totals = by_ending.agg(F.sum("count").alias("count"), F.count("*").alias("words"))
-    groups, _ = split_by_frequency(materialize(totals), endings)
-    singles, groups = singles.sort_by("word"), groups.sort_by("ending")
-    sizes = np.concatenate([np.zeros(_FIRST_WORD), np.ones(len(singles)), groups["words"]])
+    by_ending = others.groupBy(F.right("word", F.lit(ENDING_CHARS)).alias("ending"))
+    totals = materialize(by_ending.agg(F.sum("count").alias("count"), F.count("*").alias("words")))
+    groups = totals.where(among_commonest(totals, "ending", endings)).toArrow().sort_by("ending")
+    words = singles.toArrow().sort_by("word")["word"]
+    sizes = np.concatenate([np.zeros(FIRST_WORD), np.ones(len(words)), groups["words"]])
     sizes[REST] = n_distinct - sizes.sum()
-    return Units(singles["word"].combine_chunks(), groups["ending"].combine_chunks()), sizes
+    return Units(words.combine_chunks(), groups["ending"].combine_chunks()), sizes
+
+
+def _count_unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
+    def unit_steps(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, words in lowered_words(batch["text"]):
+            yield steps(units.of(words.distinct).take(words.codes), words.offsets)
+
+    return _count_pairs(texts, unit_steps, len(units))
+
+
+def _count_class_pairs(texts: DataFrame, lexicon: Lexicon, n_classes: int) -> np.ndarray:
+    classified = look_up(texts.withColumn("doc_id", F.lit(None).cast("long")), lexicon)
+    return _count_pairs(
+        classified.select("classes", "moves"),
+        lambda batch: ((before, own) for _, before, own in class_steps(batch)),
+        n_classes,
+    )
 
 
-def _count_pairs(texts: DataFrame, units: Units) -> np.ndarray:
-    size = len(units)
+def _count_pairs(table: DataFrame, steps_of: _Steps, size: int) -> np.ndarray:
+    """How often each number below ``size`` follows each other one, summed in the tasks first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size * size, np.int64)
         for batch in batches:
-            for _, words in lowered_words(batch["text"]):
-                before, own = units.pairs(words)
+            for before, own in steps_of(batch):
                 np.add.at(counts, before * size + own, 1)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"pair": seen, "count": counts[seen]})
 
-    counted = texts.mapInArrow(count, "pair BIGINT, count BIGINT")
+    counted = table.mapInArrow(count, "pair BIGINT, count BIGINT")
     totals = counted.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
     pairs = np.zeros(size * size, np.int64)
     pairs[totals["pair"].to_numpy()] = totals["count"].to_numpy()

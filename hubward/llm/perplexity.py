@@ -3,26 +3,22 @@
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.llm.batches import offsets_of, readable_text, sums_between
-from hubward.llm.class_model import ClassModel, lowered_words, split_by_frequency
-from hubward.operators.skew import lookup_join
-from hubward.sources.folders import materialize
+from hubward.llm.class_model import COMMON_WORDS, ClassModel
+from hubward.llm.lexicon import Lexicon, among_commonest, class_steps, look_up
 
-_PARTIAL_SCORES = """
-    doc_id BIGINT, n_tokens BIGINT, class_score DOUBLE, n_known BIGINT, word_score DOUBLE,
-    rare_words ARRAY<STRING>"""
+_SCORE_PARTS = """
+    doc_id BIGINT, n_known BIGINT, word_score DOUBLE, n_tokens BIGINT, class_score DOUBLE"""
 
 
 def score_documents(
     docs: DataFrame,
     model: ClassModel,
-    common_words: int = 400_000,
+    common_words: int = COMMON_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -31,67 +27,39 @@ def score_documents(
     Also returns ``doc_id``, ``n_tokens`` with the end, ``n_known`` of them seen in training, and
     for comparison ``unigram_score``, the log10 probability under add-one word frequencies.
 
-    Tasks are sent the counts of at most ``common_words`` words. All other words are joined to their
-    exact counts, with common unseen ones salted, so that number does not change the result.
+    Tasks are sent at most ``common_words`` short words. All other words are joined to their exact
+    counts and classes, with common unseen ones salted, so that number does not change the result.
 
     A null or empty text is just an end. Every row is scored on its own, whether or not its id is
     null or repeated. Other columns are ignored, and an empty table stays empty.
     """
-    common, rare = split_by_frequency(model.word_counts, common_words)
-    texts = docs.select(F.col(id_column).cast("long"), readable_text(text_column))
-    partial = _score_in_tasks(texts.toDF("doc_id", "text"), model, common)
-    partial = materialize(partial.withColumn("serial", F.monotonically_increasing_id()))
+    is_common = among_commonest(model.words, "word", common_words)
+    common, rare = model.words.where(is_common).toArrow(), model.words.where(~is_common)
+    lexicon = Lexicon(model.units, model.unit_classes, common, rare)
+    log_factors = model.tables.log_factors
+
+    def add_class_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, before, own in class_steps(batch):
+                parts = batch[rows].drop_columns(["classes", "moves"])
+                offsets = offsets_of(parts["n_tokens"].to_numpy())
+                scores = sums_between(log_factors[before, own], offsets)
+                yield parts.append_column("class_score", pa.array(scores))
 
-    wanted = partial.select("serial", F.explode("rare_words").alias("word"))
-    found = (
-        lookup_join(wanted, rare, ["word"])
-        .groupBy("serial")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_score"))
+    texts = docs.select(F.col(id_column).cast("long"), readable_text(text_column))
+    parts = (
+        look_up(texts.toDF("doc_id", "text"), lexicon)
+        .withColumn("n_tokens", F.length("classes").cast("long") + 1)
+        .mapInArrow(add_class_scores, _SCORE_PARTS)
     )
     knows_end = int(model.n_texts > 0)
-    word_score = F.col("word_score") + F.zeroifnull("rare_score")
     unigram_total = model.n_tokens + model.n_distinct_words + knows_end + 1
     unigram_rest = math.log10(model.n_texts + 1) - F.col("n_tokens") * math.log10(unigram_total)
-    scores = partial.join(found, "serial", "left").select(
+    scores = parts.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("n_rare") + knows_end).alias("n_known"),
-        (word_score + unigram_rest).alias("unigram_score"),
-        (word_score + F.col("class_score")).alias("score"),
+        (F.col("n_known") + knows_end).alias("n_known"),
+        (F.col("word_score") + unigram_rest).alias("unigram_score"),
+        (F.col("word_score") + F.col("class_score")).alias("score"),
     )
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
-
-
-def _score_in_tasks(texts: DataFrame, model: ClassModel, common: pa.Table) -> DataFrame:
-    """All of a score but the counts of the ``rare_words``.
-
-    A token's probability is its word's count plus one, times a factor that only classes decide.
-    """
-    units, classes = model.units, model.classes
-    class_factors = np.log10(model.transitions / model.emission_totals)
-    known_words, known_counts = common["word"].combine_chunks(), common["count"].to_numpy()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, words in lowered_words(batch["text"]):
-                matches = pc.index_in(known_words, words.distinct).fill_null(-1).to_numpy()
-                counts = np.zeros(len(words.distinct))
-                counts[matches[matches >= 0]] = known_counts[matches >= 0]
-                word_scores = np.log10(counts + 1).take(words.codes)
-                is_rare = word_scores == 0
-                n_rare = sums_between(is_rare, words.offsets)
-                before, own = units.pairs(words)
-                factors = class_factors[classes.take(before), classes.take(own)]
-                rare_words = words.distinct.take(words.codes[is_rare])
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows],
-                        "n_tokens": words.counts + 1,
-                        "class_score": sums_between(factors, offsets_of(words.counts + 1)),
-                        "n_known": words.counts - n_rare,
-                        "word_score": sums_between(word_scores, words.offsets),
-                        "rare_words": pa.ListArray.from_arrays(offsets_of(n_rare), rare_words),
-                    }
-                )
-
-    return texts.mapInArrow(score, _PARTIAL_SCORES)

@@ -5,20 +5,32 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from hubward.llm import queries
-from hubward.llm.batches import Words
 from hubward.llm.class_model import fit_class_model
 from hubward.llm.exchange import class_pairs, exchange_classes
+from hubward.llm.lexicon import among_commonest
 from hubward.llm.perplexity import score_documents
+from hubward.settings import session_settings
 from tests.llm import brute_force
 from tests.llm.support import documents, numbered, odd_documents, with_clashing_columns
 from tests.support import assert_rows
 
 KINDS = ["the a this".split(), "cat dog fox owl hen".split(), "sees bites follows".split()]
 
+# Invented words of each kind, rarer than the others, whose common ending says nothing about them.
+RARE_KINDS = [[f"{stem}{number}ium" for number in range(12)] for stem in "xyz"]
+
+
+def sentences_with_rare_words(count):
+    rng = random.Random(1)
+
+    def word(kind):
+        return rng.choice((RARE_KINDS if rng.random() < 0.15 else KINDS)[kind])
+
+    return [" ".join(map(word, (0, 1, 2, 0, 1))) for _ in range(count)]
+
 
 def log_likelihood(pairs, classes):
     table = class_pairs(pairs, classes, classes.max() + 1)
@@ -26,23 +38,32 @@ def log_likelihood(pairs, classes):
     return cells @ np.log(cells) - 2 * sizes @ np.log(sizes)
 
 
-def class_scores(model, training_texts, texts):
-    """The model's formulas over plain counts, given only its classes. None is the end token."""
-    own = dict(zip([*model.units.words.to_pylist()], model.classes[2:], strict=False))
-    by_ending = dict(
-        zip(model.units.endings.to_pylist(), model.classes[2 + len(own) :], strict=True)
-    )
+def pairs_of(text):
+    """Each token with the one before it. None is the end token."""
+    return list(itertools.pairwise([None, *brute_force.lower_words(text), None]))
 
-    def class_of(word):
-        return own.get(word, by_ending.get(word[-3:], model.classes[1])) if word else 0
 
-    def pairs_of(text):
-        return list(itertools.pairwise([None, *brute_force.lower_words(text), None]))
+def moves_of(model):
+    return dict(model.words.dropna().select("word", "moved_to").collect())
 
+
+def classifier(model, moves):
+    """The class of any word, given the classes of the units and the words that have left theirs."""
+    classes = model.unit_classes.tolist()
+    own = dict(zip(model.units.words.to_pylist(), classes[2:], strict=False))
+    by_ending = dict(zip(model.units.endings.to_pylist(), classes[2 + len(own) :], strict=True))
+    own |= moves
+    return lambda word: own.get(word, by_ending.get(word[-3:], classes[1])) if word else 0
+
+
+def class_scores(model, training_texts, texts):
+    """The model's formulas over plain counts, given only its classes."""
+    class_of, classes = classifier(model, moves_of(model)), model.unit_classes.tolist()
     seen = [pair for text in training_texts for pair in pairs_of(text)]
     words, steps = Counter(b for _, b in seen), Counter((class_of(a), class_of(b)) for a, b in seen)
     sizes, members = Counter(class_of(b) for _, b in seen), Counter(map(class_of, words))
-    n_classes, open_classes = len(set(model.classes)), {model.classes[1], *by_ending.values()}
+    n_classes = len(set(classes))
+    open_classes = {classes[1], *classes[2 + len(model.units.words) :]}
 
     def chance(before, word):
         a, b = class_of(before), class_of(word)
@@ -71,9 +92,9 @@ def test_words_that_play_one_part_share_a_class(spark):
     rng = random.Random(0)
     texts = [" ".join(rng.choice(KINDS[kind]) for kind in (0, 1, 2, 0, 1)) for _ in range(300)]
     model = fit_class_model(numbered(spark, texts), n_classes=3)
-    class_of = [set(model.classes[model.units.pairs(Words.of(pa.array(k)))[1][::2]]) for k in KINDS]
-    assert sorted(map(tuple, class_of)) == [(1,), (2,), (3,)]
-    assert model.transitions.sum(axis=1) == pytest.approx(1)
+    class_of = classifier(model, moves_of(model))
+    assert sorted(tuple(set(map(class_of, kind))) for kind in KINDS) == [(1,), (2,), (3,)]
+    assert model.tables.transitions.sum(axis=1) == pytest.approx(1)
     both = numbered(spark, ["The cat sees a dog", "cat The a dog sees"])
     ordered, shuffled = score_documents(both, model).orderBy("doc_id").collect()
     assert ordered.unigram_score == pytest.approx(shuffled.unigram_score)
@@ -92,6 +113,38 @@ def test_odd_rows_score_alike_however_many_words_are_sent(spark, limits, common_
     assert_rows(score_documents(table, model, common_words).drop("perplexity"), expected, 1e-9)
 
 
+@pytest.mark.parametrize("common_words", [0, 25, 400_000])
+def test_rare_words_leave_their_ending_for_the_class_of_their_part(spark, common_words):
+    texts = [*sentences_with_rare_words(1500), None, ""]
+    model = fit_class_model(numbered(spark, texts), 3, 11, 5, common_words=common_words)
+    class_of = classifier(model, moves_of(model))
+    found = [set(map(class_of, a + b)) for a, b in zip(KINDS, RARE_KINDS, strict=True)]
+    assert sorted(map(tuple, found)) == [(1,), (2,), (3,)]
+    scored = [*texts[:100], "x1ium unseenium z2ium", None]
+    scores = score_documents(numbered(spark, scored), model, common_words)
+    expected = enumerate(class_scores(model, texts, scored))
+    assert_rows(scores.select("doc_id", "score"), expected, 1e-9)
+
+
+def test_classes_depend_on_neither_batches_nor_partitions_nor_limits(spark, limits):
+    texts = sentences_with_rare_words(150)
+    whole = fit_class_model(numbered(spark, texts, partitions=1), 3, 11, 5)
+    limits(COLLECT_VALUES=10, HOT_KEY_ROWS=20)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        cut = fit_class_model(numbered(spark, texts, partitions=5), 3, 11, 5, common_words=0)
+    assert moves_of(whole)
+    assert_rows(cut.words, whole.words.collect())
+    assert (cut.tables.log_factors == whole.tables.log_factors).all()
+
+
+def test_long_words_are_counted_but_never_collected(spark):
+    texts = ["x" * 5000 + " short"] * 4
+    model = fit_class_model(numbered(spark, texts))
+    collected = model.words.where(among_commonest(model.words, "word", 100))
+    assert [row.word for row in collected.collect()] == model.units.words.to_pylist() == ["short"]
+    assert {row.n_known for row in score_documents(numbered(spark, texts), model).collect()} == {3}
+
+
 def test_empty_tables(spark):
     table = numbered(spark, ["two words", None])
     model = fit_class_model(table.limit(0))
