@@ -1,0 +1,21 @@
+"""Dropping most rows that a join would drop, before they are shuffled for it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hubward.settings import COLLECT_VALUES
+
+
+def maybe_among(rows: DataFrame, others: DataFrame, key_hash: Column) -> DataFrame:
+    """The rows that pass a Bloom filter of ``others``, whose size is fixed by the collect limit.
+
+    The 64-bit ``key_hash`` picks one 64-bit cell and four bits in it. No row is ever lost whose
+    hash one of the others has.
+    """
+    cell, bits = F.pmod(key_hash, F.lit(COLLECT_VALUES.rows(others, 2))), F.expr("0L")
+    for shift in (40, 46, 52, 58):
+        place = F.shiftright(key_hash, shift).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place))
+    cells = F.broadcast(others.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")))
+    has_bits = F.col("bits").bitwiseAND(bits) == bits
+    return rows.join(cells, (cell == F.col("cell")) & has_bits, "left_semi")

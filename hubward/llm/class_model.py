@@ -25,7 +25,7 @@ from hubward.llm.lexicon import (
     steps,
 )
 from hubward.llm.word_exchange import exchange_words
-from hubward.sources.folders import materialize, materialize_counted, materialize_measured
+from hubward.sources.folders import materialize, materialize_counted
 
 COMMON_WORDS = 400_000
 # A token's class is stored in one byte, and the end has a class of its own.
@@ -114,18 +114,14 @@ def fit_class_model(
     outcomes = np.bincount(classes, words_per_unit) + (np.bincount(classes, units.is_shared) > 0)
     shaped = ClassTables.estimate(class_pairs(unit_pairs, classes, len(outcomes)), outcomes)
     swept = exchange_words(texts, units, classes, shaped.log_factors)
-    # The size of the moved words is taken in values of eight bytes, so long ones count in full.
-    words, moved_size = materialize_measured(
-        swept.unionByName(singles, allowMissingColumns=True),
-        "nvl(sum(if(moved_to IS NULL, 0, octet_length(word) DIV 8 + 1)), 0)",
-    )
+    words = materialize(swept.unionByName(singles, allowMissingColumns=True))
     moved = words.where("moved_to IS NOT NULL")
     for source, target, count in moved.groupBy("moved_from", "moved_to").count().collect():
         outcomes[[source, target]] += -count, count
 
     is_common = among_commonest(words, "word", common_words)
     common = words.where(is_common).toArrow()
-    lexicon = Lexicon(units, classes, common, moved.where(~is_common), moved_size)
+    lexicon = Lexicon(units, classes, common, moved.where(~is_common), is_sparse=True)
     pairs = _count_class_pairs(texts, lexicon, len(outcomes))
     return ClassModel(
         words,
@@ -181,7 +177,7 @@ def _count_pairs(table: DataFrame, steps_of: _Steps, size: int) -> np.ndarray:
         counts = np.zeros(size * size, np.int64)
         for batch in batches:
             for before, own in steps_of(batch):
-                np.add.at(counts, before * size + own, 1)
+                np.add.at(counts, before.astype(np.intp) * size + own, 1)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"pair": seen, "count": counts[seen]})
 

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
+from hubward.llm.bloom import maybe_among
 from hubward.llm.columns import document_key, keyed_rows
 from hubward.llm.templates import NAME, UNIT, template_windows, tokens_of
 from hubward.operators.sizing import broadcast_if_small, is_small
 from hubward.operators.skew import lookup_join
-from hubward.settings import COLLECT_VALUES
 from hubward.sources.folders import materialize, materialize_counted
 
 
@@ -122,22 +122,10 @@ def _matches(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         index = index.withMetadata(name, {"dim": window})
     windows = template_windows(texts, window).drop("n_tokens", "codes")
     if not is_small(index, count):
-        windows = materialize(_maybe_indexed(windows, index))
+        windows = materialize(maybe_among(windows, index, F.col("signature")))
     return lookup_join(windows, index, ["signature"], lookup_rows=count)
 
 
-def _maybe_indexed(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The windows that pass a Bloom filter of the index, whose size is fixed by the collect limit.
-
-    A signature picks one 64-bit cell and four bits in it. No indexed signature is ever lost.
-    """
-    cell = F.pmod("signature", F.lit(COLLECT_VALUES.rows(index, 2)))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(signature >> {at}))" for at in (40, 46, 52, 58)))
-    cells = F.broadcast(index.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")))
-    has_bits = F.col("bits").bitwiseAND(bits) == bits
-    return windows.join(cells, (cell == F.col("cell")) & has_bits, "left_semi")
-
-
 def _alignments(matches: DataFrame, window: int) -> DataFrame:
     """Per alignment, the item's tokens that count as ``matched`` and those that are ``verbatim``.
 

@@ -12,15 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubward.llm.batches import (
-    CHUNK_BYTES,
-    Words,
-    chunks,
-    from_bytes,
-    offsets_of,
-    sums_between,
-    to_bytes,
-)
+from hubward.llm.batches import CHUNK_BYTES, Words, chunks, from_bytes, sums_between, to_bytes
+from hubward.llm.bloom import maybe_among
 from hubward.operators.skew import lookup_join
 from hubward.sources.folders import materialize
 
@@ -64,14 +57,15 @@ class Lexicon:
     """Each known ``word``, its ``count`` and the class that it has ``moved_to``, if any.
 
     A word that has not moved, or is not known, has the class of its unit. The ``common`` words are
-    sent to the tasks. The ``rare`` ones are joined, by broadcast if ``rare_size`` proves them few.
+    sent to the tasks, and the ``rare`` ones are joined. ``is_sparse`` says that most other words
+    will not be among those, so that it pays to filter them first.
     """
 
     units: Units
     unit_classes: np.ndarray
     common: pa.Table
     rare: DataFrame
-    rare_size: int | None = None
+    is_sparse: bool = False
 
 
 def lowered_words(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, Words]]:
@@ -84,7 +78,7 @@ def steps(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     Every text gets its end, and starts from one.
     """
-    tokens = np.insert(values, offsets[1:], END).astype(np.intp)
+    tokens = np.insert(values, offsets[1:], END)
     return np.roll(tokens, 1), tokens
 
 
@@ -113,8 +107,10 @@ def look_up(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     partial = _look_up_common(texts, lexicon)
     partial = materialize(partial.withColumn("serial", F.monotonically_increasing_id()))
     wanted = partial.select("serial", F.inline(F.arrays_zip("word", "place")))
+    if lexicon.is_sparse:
+        wanted = maybe_among(wanted, lexicon.rare, F.xxhash64("word"))
     found = (
-        lookup_join(wanted, lexicon.rare, ["word"], lookup_rows=lexicon.rare_size)
+        lookup_join(wanted, lexicon.rare, ["word"])
         .groupBy("serial")
         .agg(
             F.count("*").alias("n_rare"),

@@ -70,7 +70,7 @@ def _list_neighbors(
             chosen = np.flatnonzero(takes_part.take(words.codes))
             chosen = chosen[np.argsort(words.codes[chosen])]
             tokens = chosen + words.owners[chosen]
-            neighbors = np.column_stack([before[tokens], own[tokens + 1]]).astype(np.uint8)
+            neighbors = np.column_stack([before[tokens], own[tokens + 1]])
             offsets = 2 * offsets_of(np.bincount(words.codes)[takes_part])
             yield pa.record_batch(
                 {
