@@ -120,8 +120,9 @@ def fit_class_model(
         outcomes[[source, target]] += -count, count
 
     is_common = among_commonest(words, "word", common_words)
-    common = words.where(is_common).toArrow()
-    lexicon = Lexicon(units, classes, common, moved.where(~is_common), is_sparse=True)
+    common, rare = words.where(is_common).toArrow(), words.where(~is_common)
+    (max_uses,) = rare.agg(F.zeroifnull(F.max("count"))).first()
+    lexicon = Lexicon(units, classes, common, rare, max_uses)
     pairs = _count_class_pairs(texts, lexicon, len(outcomes))
     return ClassModel(
         words,

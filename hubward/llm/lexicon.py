@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubward.llm.batches import CHUNK_BYTES, Words, chunks, from_bytes, sums_between, to_bytes
-from hubward.llm.bloom import maybe_among
-from hubward.operators.skew import lookup_join
+from hubward.operators.skew import spread_hot_keys
+from hubward.settings import HOT_KEY_ROWS
 from hubward.sources.folders import materialize
 
 # The units are the end, all words without another unit, single words, and word endings. The end
@@ -57,15 +57,15 @@ class Lexicon:
     """Each known ``word``, its ``count`` and the class that it has ``moved_to``, if any.
 
     A word that has not moved, or is not known, has the class of its unit. The ``common`` words are
-    sent to the tasks, and the ``rare`` ones are joined. ``is_sparse`` says that most other words
-    will not be among those, so that it pays to filter them first.
+    sent to the tasks, and the ``rare`` ones are joined. ``max_uses`` is how often a word that is
+    not common can occur in the texts, if that is known. It may save the search for hot words.
     """
 
     units: Units
     unit_classes: np.ndarray
     common: pa.Table
     rare: DataFrame
-    is_sparse: bool = False
+    max_uses: int | None = None
 
 
 def lowered_words(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, Words]]:
@@ -107,10 +107,16 @@ def look_up(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     partial = _look_up_common(texts, lexicon)
     partial = materialize(partial.withColumn("serial", F.monotonically_increasing_id()))
     wanted = partial.select("serial", F.inline(F.arrays_zip("word", "place")))
-    if lexicon.is_sparse:
-        wanted = maybe_among(wanted, lexicon.rare, F.xxhash64("word"))
+    spread = spread_hot_keys(
+        wanted,
+        lexicon.rare,
+        ["word"],
+        HOT_KEY_ROWS.of(wanted),
+        split_right=False,
+        known_rows=lexicon.max_uses,
+    )
     found = (
-        lookup_join(wanted, lexicon.rare, ["word"])
+        spread.left.join(spread.right, spread.keys)
         .groupBy("serial")
         .agg(
             F.count("*").alias("n_rare"),
