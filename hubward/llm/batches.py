@@ -1,7 +1,7 @@
 """Handing texts to NumPy and Arrow inside tasks, a bounded number of bytes at a time."""
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from hubward.llm.columns import columns_except, text_or_empty
 # Bytes of text that a task works on at once, besides the last text of a chunk, which is never cut.
 CHUNK_BYTES = 2 << 20
 
-Measure = Callable[[pa.Array], dict[str, object]]
+Measure = Callable[..., dict[str, object]]
 
 
 def readable_text(column: Column | str) -> Column:
@@ -33,12 +33,17 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> list[slice]:
 
 
 def with_measures(
-    docs: DataFrame, text_column: str, columns: str, start_task: Callable[[], Measure]
+    docs: DataFrame,
+    text_column: str,
+    columns: str,
+    start_task: Callable[[], Measure],
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``columns``, given as DDL, to every row, in place of any that have the same names.
 
     Each task calls ``start_task`` once for a function from a chunk of texts to the new columns.
-    Only the texts leave the JVM, and nothing is shuffled.
+    The columns named in ``beside`` are its further arguments. Only these and the texts leave the
+    JVM, and nothing is shuffled.
     """
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
@@ -46,14 +51,16 @@ def with_measures(
     @F.arrow_udf(schema)
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = start_task()
-        for texts in batches:
+        for batch in batches:
+            texts, *others = batch.flatten() if beside else [batch]
             for rows in chunks(texts):
-                values = measure(texts[rows])
+                values = measure(texts[rows], *(other[rows] for other in others))
                 arrays = [pa.array(values[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
+    text = readable_text(text_column)
     # Unpacking through a generator keeps a later filter from running the function a second time.
-    results = F.inline(F.array(measured(readable_text(text_column))))
+    results = F.inline(F.array(measured(F.struct(text, *beside) if beside else text)))
     return docs.select(*columns_except(docs, schema.names), results)
 
 

@@ -11,10 +11,10 @@ from hubward.llm.batches import offsets_of, readable_text, with_measures
 from hubward.llm.crf import Field, fit_field
 from hubward.llm.lines import N_FEATURES, Lines
 from hubward.llm.sampling import sample_per_class
+from hubward.llm.stock_lines import find_stock_lines, with_stock_lines
+from hubward.sources.folders import materialize
 
 CONTENT, BOILERPLATE = 0, 1
-# In this many otherwise different documents of the sample, a line is a stock line.
-_STOCK_DOCUMENTS = 4
 _COLUMNS = """
     n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     base_failed BOOLEAN, kept BOOLEAN, content_share DOUBLE, boilerplate_lines ARRAY<INT>"""
@@ -22,10 +22,13 @@ _COLUMNS = """
 
 @dataclass(frozen=True)
 class LineModel:
-    """A field over line features, one of which is being a known header, footer or notice."""
+    """A field over line features, one of which is being a known header, footer or notice.
+
+    ``stock_lines`` holds all of those, as a stored table if they exceed the collect limit.
+    """
 
     field: Field
-    stock_lines: pa.Array
+    stock_lines: pa.Array | DataFrame
 
 
 def fit_line_model(
@@ -42,6 +45,7 @@ def fit_line_model(
     with texts of up to ``max_doc_bytes`` are learned from. Lines get their labels from their
     documents. All lines of junk are boilerplate. In a good document only two kinds are: lines that
     repeat an earlier one, and stock lines, which several otherwise different documents share.
+    Only the weights come from the sample: stock lines are counted over all of ``docs``.
 
     Null ids, labels and texts are not learned from. A repeated row counts once, an id with both
     labels counts for both, and of several texts with one id the least is taken. With nothing to
@@ -58,16 +62,18 @@ def fit_line_model(
         .join(F.broadcast(sample_per_class(rated, "is_good", docs_per_label, max_classes=2)), "id")
         .groupBy("id", "is_good")
         .agg(F.min("text").alias("text"))
-        .toArrow()
-        .sort_by([("id", "ascending"), ("is_good", "ascending")])
     )
+    stock = find_stock_lines(docs, text_column)
+    if is_stored := isinstance(stock, DataFrame):
+        sample = with_stock_lines(materialize(sample), stock, "text", "stock")
+    sample = sample.toArrow().sort_by([("id", "ascending"), ("is_good", "ascending")])
     lines = Lines(sample["text"].combine_chunks())
-    stock_lines = _stock_lines(lines)
+    stock_lines = sample["stock"].combine_chunks().flatten() if is_stored else stock
     is_junk = ~sample["is_good"].to_numpy()[lines.owners]
     wanted = np.where(
         is_junk | lines.is_duplicate | lines.are_among(stock_lines), BOILERPLATE, CONTENT
     )
-    return LineModel(fit_field(lines.chains(stock_lines), wanted, N_FEATURES, 2), stock_lines)
+    return LineModel(fit_field(lines.chains(stock_lines), wanted, N_FEATURES, 2), stock)
 
 
 def judge_quality(
@@ -78,7 +84,7 @@ def judge_quality(
     max_repeat_percent: int = 30,
     text_column: str = "text",
 ) -> DataFrame:
-    """Add counts of each whole text, the labels of its lines and the verdict, without a shuffle.
+    """Add counts of each whole text, the labels of its lines and the verdict.
 
     Words are split at ASCII white space. The counts are ``n_words``, their code points
     ``word_chars``, the characters of ``#*$%&|<>`` as ``n_symbols``, the non-blank lines that equal
@@ -91,12 +97,21 @@ def judge_quality(
 
     A null, empty or blank text counts 0 throughout and is not kept. Each row is judged on its own,
     repeated or not. Other columns stay unless they have these names; an empty table stays empty.
-    """
 
-    def measure(texts: pa.Array) -> dict:
+    Nothing is shuffled, unless the model's stock lines are a stored table, which is joined.
+    """
+    field, stock, beside = model.field, model.stock_lines, []
+    if isinstance(stock, DataFrame):
+        # The joined lines go by the name of a result, which takes their place.
+        name = "boilerplate_lines"
+        docs = with_stock_lines(docs.drop(name), stock, text_column, name)
+        stock, beside = None, [name]
+
+    def measure(texts: pa.Array, joined: pa.ListArray | None = None) -> dict:
         lines = Lines(texts)
         counts = lines.text_counts()
-        is_content = model.field.decode(lines.chains(model.stock_lines)) == CONTENT
+        stock_lines = stock if joined is None else joined.flatten()
+        is_content = field.decode(lines.chains(stock_lines)) == CONTENT
         share = lines.per_text(lines.chars * is_content) / np.maximum(counts["word_chars"], 1)
         words, repeats = counts["n_words"], counts["n_repeat_words"]
         failed = (words < min_words) | (100 * repeats > max_repeat_percent * words)
@@ -110,7 +125,7 @@ def judge_quality(
             "boilerplate_lines": boilerplate,
         }
 
-    return with_measures(docs, text_column, _COLUMNS, lambda: measure)
+    return with_measures(docs, text_column, _COLUMNS, lambda: measure, beside)
 
 
 def drop_low_quality(
@@ -119,12 +134,3 @@ def drop_low_quality(
     """The rows that :func:`judge_quality` keeps under these thresholds, with their own columns."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
     return judge_quality(rows, model, **thresholds).where("kept").select("row.*")
-
-
-def _stock_lines(lines: Lines) -> pa.Array:
-    """Copies share all their lines, so only documents that are mostly their own are counted."""
-    once_per_text = ~lines.is_duplicate
-    is_shared = np.bincount(lines.codes, once_per_text)[lines.codes] > 1
-    is_original = 2 * lines.per_text(lines.chars * is_shared) < lines.per_text(lines.chars)
-    documents = np.bincount(lines.codes, once_per_text & is_original[lines.owners])
-    return lines.texts.filter(documents[lines.codes] >= _STOCK_DOCUMENTS).unique()

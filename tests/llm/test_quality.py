@@ -92,6 +92,27 @@ def test_content_share_decides(spark, model):
     assert judged[0].content_share == len("".join(article.split())) / judged[0].word_chars
 
 
+@pytest.mark.parametrize("collect_values", [4_000_000, 1], ids=["in_memory", "joined"])
+def test_stock_lines_are_counted_beyond_the_sample(spark, limits, collect_values):
+    limits(COLLECT_VALUES=collect_values, HOT_KEY_ROWS=4)
+    # Both footers are made up for the test.
+    common, rare = "Send this story to a friend.", "Show this story to a friend."
+    good = [prose(seed, 90 + seed) + f"\n{NOTICE}" * (seed % 2) for seed in range(60)]
+    four = [f"{prose(200 + i, words)}\n \n{common}" for i, words in enumerate((80, 80, 80, 4000))]
+    three = [f"{prose(300 + i, 80)}\n{rare}" for i in range(3)]
+    near_copies = [f"{prose(400, 80)}\n{prose(401 + i, 20)}" for i in range(5)]
+    texts = [*good, *four, four[0], *three * 5, *near_copies, None, ""]
+    docs = with_clashing_columns(numbered(spark, texts), "text_hash", "lines", "boilerplate_lines")
+    model = fit_line_model(docs, documents(spark, [(i, 1) for i in range(60)], schema=LABELS))
+    expected = [
+        (i, [n for n, line in enumerate((text or "").split("\n")) if line in (NOTICE, common)])
+        for i, text in enumerate(texts)
+    ]
+    judged = judge_quality(docs, model).where("lines = 'clash' AND text_hash = 'clash'")
+    assert sorted(judged.select("doc_id", "boilerplate_lines").collect()) == expected
+    assert isinstance(model.stock_lines, pa.Array) == (collect_values > 1)
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_documents(), (12, "x\n" * 20_000)]
     table = with_clashing_columns(documents(spark, rows), "kept", "n_words")
