@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
 from hubward.llm.columns import document_key, keyed_rows
-from hubward.llm.templates import NAME, UNIT, template_windows, tokens_of
+from hubward.llm.templates import NAME, RUN_GAP, UNIT, template_windows, tokens_of
 from hubward.operators.sizing import broadcast_if_small, is_small
 from hubward.operators.skew import lookup_join
 from hubward.settings import COLLECT_VALUES
@@ -30,8 +30,12 @@ def find_contamination(
     tokens, or all of a shorter item. Punctuation and spacing are ignored, and so is a change of the
     whole passage to capitals or small letters.
 
+    Templates are matched twice: token by token, and with each run of name words or of number words
+    as one slot, which counts as one token. The second way finds "Ann Lee" for "Tom" and "two
+    hundred" for "7". The first is needed for rows of figures and for titles, which are all one run.
+
     An item shorter than a window has a template that ordinary prose would match, so it counts only
-    word for word. Such items cost a second pass over the documents.
+    word for word. Such items cost a further pass over the documents.
 
     Returns ``doc_id``, ``contaminated``, the number of different leaked texts ``n_items`` and, for
     the best covered one, ``item_id``, ``matched_tokens`` and ``reparameterised``, which says that
@@ -81,6 +85,8 @@ def _leaks(
     require_at_least(1, window=window, min_tokens=min_tokens, shortest_item=shortest_item)
     texts = docs.select(document_key(id_column, text_column), text_column).toDF("key", "text")
     alignments = _alignments(_matches(texts, benchmark, window), window)
+    joined = _alignments(_matches(texts, benchmark, window, join_runs=True), window)
+    alignments = alignments.unionByName(joined)
     short_items = benchmark.where(F.size(tokens_of("text")).between(shortest_item, window - 1))
     if not short_items.isEmpty():
         short = _alignments(_matches(texts, short_items, shortest_item), shortest_item)
@@ -101,7 +107,9 @@ def _leaks(
     return broadcast_if_small(*materialize_counted(leaks))
 
 
-def _matches(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _matches(
+    texts: DataFrame, benchmark: DataFrame, window: int, join_runs: bool = False
+) -> DataFrame:
     """Pairs of a document window and an item window with the same signature.
 
     The item windows are counted. Few are broadcast, so that the corpus is not shuffled. Many are
@@ -114,13 +122,13 @@ def _matches(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         F.explode(F.array("text", F.lower("text"))).alias("text"),
     )
     index, count = materialize_counted(
-        template_windows(spellings, window)
+        template_windows(spellings, window, join_runs)
         .distinct()
         .toDF("item", "item_tokens", "item_start", "item_words", "codes", "signature")
     )
     for name in ("item_words", "codes"):
         index = index.withMetadata(name, {"dim": window})
-    windows = template_windows(texts, window).drop("n_tokens", "codes")
+    windows = template_windows(texts, window, join_runs).drop("n_tokens", "codes")
     if not is_small(index, count):
         windows = materialize(_maybe_indexed(windows, index))
     return lookup_join(windows, index, ["signature"], lookup_rows=count)
@@ -141,8 +149,8 @@ def _maybe_indexed(windows: DataFrame, index: DataFrame) -> DataFrame:
 def _alignments(matches: DataFrame, window: int) -> DataFrame:
     """Per alignment, the item's tokens that count as ``matched`` and those that are ``verbatim``.
 
-    An alignment gathers the matches at one offset. So that an added word or a longer name does not
-    break it, the matches in overlapping bands of four offsets form alignments too.
+    An alignment gathers the matches at one offset. So that an added word does not break it, the
+    matches in overlapping bands of four offsets form alignments too.
     """
     offset = F.col("start") - F.col("item_start")
     bands = F.posexplode(F.array(offset, F.shiftright(offset, 2), F.shiftright(offset + 2, 2)))
@@ -161,6 +169,7 @@ def _alignments(matches: DataFrame, window: int) -> DataFrame:
             covered(F.expr("if(words = item_words, item_start, NULL)")).alias("verbatim"),
             F.array_distinct(F.flatten(F.collect_set("fillings"))).alias("fillings"),
         )
+        .withColumn("fillings", _without_longer_names(F.col("fillings")))
     )
     names = F.filter("fillings", lambda slot: slot.kind == NAME)
     is_consistent = _each_once(F.col("fillings"), "original") & _each_once(names, "found")
@@ -172,12 +181,26 @@ def _filling(token: Column) -> Column:
     """A slot's ``kind``, its ``original`` value and the one ``found``. Units lose their plural."""
 
     def value(word: Column) -> Column:
-        return F.when(token.codes == UNIT, F.rtrim(word, F.lit("s"))).otherwise(word)
+        spaced = F.regexp_replace(word, RUN_GAP, " ")
+        return F.when(token.codes == UNIT, F.rtrim(word, F.lit("s"))).otherwise(spaced)
 
     values = value(token.item_words).alias("original"), value(token.words).alias("found")
     return F.struct(token.codes.alias("kind"), *values)
 
 
+def _without_longer_names(fillings: Column) -> Column:
+    """A capitalised word before a name joins its run, so "Then Ann Lee" agrees with "Ann Lee"."""
+
+    def is_longer(slot: Column) -> Column:
+        return (slot.kind == NAME) & F.exists(
+            fillings,
+            lambda other: (other.original == slot.original)
+            & slot.found.endswith(F.concat(F.lit(" "), other.found)),
+        )
+
+    return F.filter(fillings, lambda slot: ~is_longer(slot))
+
+
 def _each_once(fillings: Column, side: str) -> Column:
     values = F.transform(fillings, lambda slot: F.struct(slot.kind, slot[side]))
     return F.size(F.array_distinct(values)) == F.size(fillings)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hubward.llm.columns import text_or_empty
 
 # A token is a word, a number with its separators, or a currency, percent or degree sign.
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,:/][0-9]++){0,8}|[\p{Sc}%°]"
+_WORD, _FIGURE = r"\p{L}[\p{L}\p{M}]*+", r"[0-9]++(?:[.,:/][0-9]++){0,8}"
+TOKEN = rf"{_WORD}|{_FIGURE}|[\p{{Sc}}%°]"
 
 # English number words.
 NUMBER_WORDS = """
@@ -32,18 +33,37 @@ UNITS = """
     $ € £ ¥ cent cents dollar dollars euro euros yen
 """.split()
 
+# What may stand between the words of one name or number. Other punctuation ends it.
+RUN_GAP = r"[\h\v‐‑-]++"
+_WORD_END = r"(?![\p{L}\p{M}])"
+# Three letters rule out most words, much faster than trying every number word.
+_STARTS = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(3))
+_NUMBER_WORD = f"(?i:(?={_STARTS})(?:{'|'.join(NUMBER_WORDS)})){_WORD_END}"
+_AND = f"(?i:(?<=hundred|thousand|million|billion){RUN_GAP}and)(?={RUN_GAP}{_NUMBER_WORD})"
+_NUMBER = f"(?:{_FIGURE}|{_NUMBER_WORD}(?:{_AND})?+)"
+_MIXED_CASE = r"(?=[\p{Ll}\p{M}]*+\p{Lu})(?=[\p{Lu}\p{M}]*+\p{Ll})"
+_NAME = f"{_MIXED_CASE}(?!{_NUMBER_WORD}|(?i:{'|'.join(UNITS)}){_WORD_END}){_WORD}"
+# A whole name or number, or else one token. Spaces and plain words come first, for speed.
+_RUN = (
+    rf"(?! )(?:(?!{_NUMBER_WORD})\p{{Ll}}++{_WORD_END}"
+    f"|{_NAME}(?:{RUN_GAP}{_NAME})*+|{_NUMBER}(?:{RUN_GAP}{_NUMBER})*+|{TOKEN})"
+)
+
 # A template holds one of these codes for each slot, and a negative hash for each other word.
 NUMBER, UNIT, NAME = 0, 1, 2
 _SIGN_BIT = -(2**63)
 
 
-def tokens_of(text_column: str) -> Column:
-    """A text's tokens. A sharp s becomes SS in capitals, so both spellings must read alike."""
+def tokens_of(text_column: str, join_runs: bool = False) -> Column:
+    """A text's tokens. A sharp s becomes SS in capitals, so both spellings must read alike.
+
+    With ``join_runs``, a name or a number of several words is one token.
+    """
     spelled = F.replace(text_or_empty(text_column), F.lit("ß"), F.lit("ss"))
-    return F.regexp_extract_all(spelled, F.lit(TOKEN), 0)
+    return F.regexp_extract_all(spelled, F.lit(_RUN if join_runs else TOKEN), 0)
 
 
-def template_windows(texts: DataFrame, width: int) -> DataFrame:
+def template_windows(texts: DataFrame, width: int, join_runs: bool = False) -> DataFrame:
     """Every run of ``width`` tokens in a table of ``key`` and ``text``.
 
     A window has the ``key`` and ``n_tokens`` of its text, its ``start`` from 0, its lower-cased
@@ -51,10 +71,11 @@ def template_windows(texts: DataFrame, width: int) -> DataFrame:
     hash of the codes. A window that is over three quarters slots says too little as a template,
     since any row of figures would match it, so its signature is a hash of its words.
     """
+    coded = F.zip_with("tokens", "words", lambda token, word: _code(token, word, join_runs))
     templates = (
-        texts.select("key", tokens_of("text").alias("tokens"))
+        texts.select("key", tokens_of("text", join_runs).alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .select("key", "words", F.zip_with("tokens", "words", _code).alias("codes"))
+        .select("key", "words", coded.alias("codes"))
     )
     n_tokens, start = F.size("codes"), F.col("start")
     starts = F.when(n_tokens >= width, F.sequence(F.lit(0), n_tokens - width))
@@ -72,16 +93,21 @@ def template_windows(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _code(token: Column, word: Column) -> Column:
+def _code(token: Column, word: Column, join_runs: bool) -> Column:
     """A name is a word in mixed case, wherever it stands, since questions often open with one."""
     hashed = F.xxhash64(word)
 
-    def is_among(words: list[str]) -> Column:
+    def is_among(words: list[str], hashed: Column = hashed) -> Column:
         """Spark searches a set of integers several times faster than a set of strings."""
         return hashed.isin([F.expr(f"xxhash64('{each}')") for each in words])
 
+    if join_runs:
+        may_be_number = is_among([each[:3] for each in NUMBER_WORDS], F.xxhash64(word.substr(1, 3)))
+        is_number = may_be_number & word.rlike(f"^{_NUMBER_WORD}")
+    else:
+        is_number = is_among(NUMBER_WORDS)
     return (
-        F.when(word.between("0", ":") | is_among(NUMBER_WORDS), NUMBER)
+        F.when(word.between("0", ":") | is_number, NUMBER)
         .when(is_among(UNITS), UNIT)
         .when((token != word) & (token != F.upper(token)), NAME)
         .otherwise(hashed.bitwiseOR(F.lit(_SIGN_BIT)))

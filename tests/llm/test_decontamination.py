@@ -95,6 +95,30 @@ def test_items_shorter_than_a_window_count_word_for_word(spark, limits, collect_
     assert column_by_id(found, "item_id") == dict(enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("collect_values", [4_000_000, 5], ids=["broadcast", "shuffled"])
+def test_names_and_numbers_may_have_another_number_of_words(spark, limits, collect_values):
+    limits(COLLECT_VALUES=collect_values)
+    leaked = [
+        WALK.format("Ann Lee", "Bob Ray", 12, 7, "miles", "Ann Lee"),
+        WALK.format("Tom", "Mary", "twenty-five", "two hundred", "miles", "Tom"),
+        WALK.format("Zoé-Ann", "Bob", "one hundred and five", "2 million", "km", "Zoé\nAnn"),
+        "Exercise\n" + WALK.format("Ann Lee", "Bob Lee", 5, 4, "km", "Ann Lee"),
+    ]
+    inconsistent = [
+        WALK.format("Ann Lee", "Bob Ray", 5, 4, "km", "Ann Fox"),
+        WALK.format("Ann Lee", "Ann Lee", 5, 4, "km", "Ann Lee"),
+    ]
+    benchmark = documents(spark, [(1, QUESTION)], schema=ITEMS)
+    found = find_contamination(numbered(spark, leaked + inconsistent), benchmark)
+    expected = [(i, 24, True) for i in range(4)] + [(4, 0, False), (5, 0, False)]
+    assert_rows(found.select("doc_id", "matched_tokens", "reparameterised"), expected)
+
+    wordy = WALK.format("Tom Van", "Mary Jo Fox", "forty-two", "one thousand", "km", "Tom Van")
+    benchmark = documents(spark, [(1, wordy)], schema=ITEMS)
+    found = find_contamination(numbered(spark, [QUESTION]), benchmark)
+    assert column_by_id(found, "matched_tokens") == {0: 24}
+
+
 def test_odd_rows(spark, benchmark):
     leaked = [(1, QUESTION), (None, SHORT), (None, SHORT), (12, f"{prose(9, 50_000)} {QUESTION}")]
     table = with_clashing_columns(documents(spark, odd_documents() + leaked), "item_id", "n_items")
