@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hubward.settings import COLLECT_VALUES
+from hubward.settings import CHUNK_VALUES, COLLECT_VALUES, TASK_VALUES
 from hubward.sources.folders import materialize_by, materialize_counted
 
 GROUP = "_group"
@@ -20,7 +20,7 @@ GROUP = "_group"
 _PEEK_ROWS = 5_000
 _LEAST_PARTITION_BYTES = 4 << 20
 # More large groups than this are shuffled once, or every task would hold only crumbs of each.
-_INTERLEAVED_GROUPS = 8
+_INTERLEAVED_GROUPS = 4
 
 
 def local_table(
@@ -56,6 +56,11 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if is_small(table, rows) else table
 
 
+def chunk_rows(table: DataFrame, width: int) -> int:
+    """Rows of ``width`` values to hand a kernel at a time, leaving room for its working copies."""
+    return min(CHUNK_VALUES.rows(table, width), TASK_VALUES.rows(table, 4 * width))
+
+
 def partitions_for(table: DataFrame) -> int:
     """Partitions for a shuffle that Spark does not coalesce, such as one into Python or state.
 

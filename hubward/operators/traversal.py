@@ -26,7 +26,7 @@ from hubward.operators.grouped import (
     to_numpy,
 )
 from hubward.operators.points import as_point, dimension, weighted, with_shards, with_weights
-from hubward.operators.sizing import GROUP, local_table, route_by_size
+from hubward.operators.sizing import GROUP, chunk_rows, local_table, route_by_size
 from hubward.settings import COLLECT_VALUES, TASK_VALUES
 
 _FIGURES = "pos INT, gap DOUBLE, weight BIGINT, radius DOUBLE, total_dist DOUBLE"
@@ -38,6 +38,9 @@ _LANES = 32
 _NEAR_MISSES = 2
 # Points per pick that are carried from one pass to the next. Only they are collected.
 _MEMORY = 3
+# A task needs up to this many times the size of its group, which it holds as it arrives, as arrays,
+# in id order and lifted for dot products, beside the traversal's own figures and scratch arrays.
+_COPIES = 8
 
 
 def _pick(points: np.ndarray, weights: np.ndarray, count: int):
@@ -70,7 +73,7 @@ def farthest_first(
         by,
         in_tasks=lambda rows: apply_to_groups(rows, by, picking_kernel(count, by)),
         across_tasks=lambda rows: _traverse_across_tasks(rows, count),
-        max_rows=TASK_VALUES.rows(points, dim + 2),
+        max_rows=TASK_VALUES.rows(points, _COPIES * (dim + 2)),
         batch_size=COLLECT_VALUES.rows(points, _MEMORY * count * (dim + 2)),
         known_rows=known_rows,
     )
@@ -155,7 +158,7 @@ def _tallies(chunks: CachedChunks, guesses: dict[int, _Guess]) -> dict[int, list
 def _traverse_across_tasks(points: DataFrame, count: int) -> DataFrame:
     dim = dimension(points)
     guesses: dict[int, _Guess] = {}
-    with CachedChunks(points, [GROUP], TASK_VALUES.rows(points, 4 * (dim + 2))) as chunks:
+    with CachedChunks(points, [GROUP], chunk_rows(points, dim + 2)) as chunks:
         unsettled = last_walks = None
         while True:
             proposals = chunks.apply(_proposing_kernel(guesses, count), unsettled)

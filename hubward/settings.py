@@ -25,6 +25,8 @@ class Limit:
 
 # Coordinates that one task may hold in memory at a time.
 TASK_VALUES = Limit("spark.hubward.taskValues", 16_000_000)
+# Values that a task works on at once where it does not need its rows together.
+CHUNK_VALUES = Limit("spark.hubward.chunkValues", 1_000_000)
 # Values that may be collected or broadcast.
 COLLECT_VALUES = Limit("spark.hubward.collectValues", 4_000_000)
 # Points of one group that a single task may cluster.

@@ -225,3 +225,21 @@ def test_a_large_table_is_sampled_and_keeps_the_bound(spark, monkeypatch):
     centers = np.array([row.center for row in kcenter_from_sample(table, 8, 0.015).collect()])
     assert samples[0][0].count() == pytest.approx(8 * math.log(count) / 0.015, rel=0.1)
     assert brute.objective(xs, centers, count // 50) <= 3 * brute.objective(xs, hubs, count // 100)
+
+
+def test_a_shard_stays_spread_out_unless_its_working_copies_fit_a_task(spark, limits, monkeypatch):
+    table, columns = point_table(spark, scattered(14, 900)), ["shard", "pos", "id", "gap", "weight"]
+    expected = rows_of(coreset(table, 3, 2, known_rows=900).select(columns))
+    limits(TASK_VALUES=4000)
+    spread_out = record_calls(monkeypatch, traversal, "_traverse_across_tasks")
+    assert_rows(coreset(table, 3, 2, known_rows=900).select(columns), expected)
+    assert len(spread_out) == 1
+
+
+def test_passes_work_on_small_chunks_however_much_a_task_may_hold(spark, limits, monkeypatch):
+    table, columns = point_table(spark, scattered(15, 900)), ["pos", "id", "gap", "weight"]
+    expected = rows_of(farthest_first(table, 4, known_rows=900).select(columns))
+    chunked = record_calls(monkeypatch, traversal, "CachedChunks")
+    limits(CHUNK_VALUES=200)
+    assert_rows(farthest_first(table, 4).select(columns), expected)
+    assert [max_rows for _, _, max_rows in chunked] == [50]
