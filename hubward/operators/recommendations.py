@@ -1,18 +1,42 @@
 """Products to offer each customer, from the buyers that products share."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
-from hubward.operators.popularity import PAIR
-from hubward.operators.ranking import row_at, top_rows
+from hubward.operators.ranking import number_rows, row_at, top_rows
+from hubward.operators.sizing import broadcast_if_small, settle
 from hubward.operators.skew import lookup_join
-from hubward.sources.folders import materialize, materialize_counted
+from hubward.settings import COLLECT_VALUES, HOT_KEY_ROWS
+from hubward.sources.folders import materialize, materialize_counted, materialize_measured
 
 # Fewer customers in common than this are taken for chance.
 MIN_SHARED = 2
 # A large basket is cut into parts of about this many products, which are paired in different tasks.
 _PART_PRODUCTS = 512
+# A task adds up about this many pairs, so that its tallies fit in memory.
+_TASK_PAIRS = 4_000_000
+
+
+@dataclass(frozen=True)
+class _ItemCode:
+    """SQL for an item: one integer with a product's popularity, place in id order and mark."""
+
+    products: int
+
+    def item(self) -> str:
+        return f"(popularity * {self.products + 1} + place) * 2 + int(is_marked)"
+
+    def popularity(self, item: str) -> str:
+        return f"({item} DIV {2 * (self.products + 1)})"
+
+    def place(self, item: str) -> str:
+        return f"({item} DIV 2 % {self.products + 1})"
+
+    def mark(self, item: str) -> str:
+        return f"({item} % 2)"
 
 
 def companions(pairs: DataFrame, per_product: int) -> DataFrame:
@@ -25,19 +49,24 @@ def companions(pairs: DataFrame, per_product: int) -> DataFrame:
     a house account that has bought nearly everything, is never paired: it only marks its products.
     """
     require_at_least(1, per_product=per_product)
-    largest = row_at(pairs.groupBy("customer_id").count(), [F.desc("count"), "customer_id"], 1)
+    baskets = materialize(pairs.groupBy("customer_id").count())
+    largest = row_at(baskets, [F.desc("count"), "customer_id"], 1)
     in_largest = F.col("customer_id") == largest.customer_id if largest else F.lit(False)
     products = pairs.groupBy("product_id").agg(
         F.count("*").alias("popularity"), F.bool_or(in_largest).alias("is_marked")
     )
-    products, count = materialize_counted(products.where(F.col("popularity") >= MIN_SHARED))
+    products = number_rows(products.where(F.col("popularity") >= MIN_SHARED), ["product_id"])
+    code = _ItemCode(count := products.count())
+    products = products.selectExpr("product_id", f"{code.item()} AS item")
     items = lookup_join(pairs.where(~in_largest), products, ["product_id"], lookup_rows=count)
-    items = items.select("customer_id", F.struct(*products.columns).alias("item"))
-    overlap = F.expr("shared / (a_size + b_size - shared) AS overlap")
-    both_ways = F.expr("stack(2, a, b, b, a) AS (product_id, companion)")
-    rated = _shared_counts(items).select(both_ways, "shared", overlap)
-    best = top_rows(rated, [F.desc("overlap"), "companion"], per_product, ["product_id"])
-    return best.select("product_id", "companion", "shared")
+    counts = _shared_counts(items.select("customer_id", "item"), baskets.where(~in_largest), code)
+    overlap = f"shared / ({code.popularity('a')} + {code.popularity('b')} - shared) AS overlap"
+    rated = counts.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "shared", overlap)
+    best_first = [F.desc("overlap"), F.expr(code.place("partner"))]
+    best = materialize(top_rows(rated, best_first, per_product, ["item"]).drop("overlap", "place"))
+    named = lookup_join(best, products.toDF("companion", "partner"), ["partner"], lookup_rows=count)
+    named = named.join(broadcast_if_small(products, count), "item")
+    return named.select("product_id", "companion", "shared")
 
 
 def recommend_products(pairs: DataFrame, per_customer: int, per_product: int) -> DataFrame:
@@ -47,57 +76,88 @@ def recommend_products(pairs: DataFrame, per_customer: int, per_product: int) ->
     companion it is. Returns ``customer_id``, ``place``, ``product_id`` and ``score``.
     """
     require_at_least(1, per_customer=per_customer)
-    pairs = materialize(pairs)
-    best, count = materialize_counted(companions(pairs, per_product))
-    offered = lookup_join(pairs, best, ["product_id"], lookup_rows=count).selectExpr(
-        "companion AS product_id", "customer_id", "shared", "false AS is_bought"
-    )
+    pairs, count = materialize_counted(pairs)
     scores = (
-        offered.union(pairs.selectExpr(*PAIR, "0", "true"))
-        .groupBy(*PAIR)
-        .agg(F.sum("shared").alias("score"), F.bool_or("is_bought").alias("is_bought"))
+        _offers(pairs, count, companions(pairs, per_product))
+        .groupBy("customer_id", F.col("companion").alias("product_id"))
+        .agg(F.sum("shared").alias("score"), F.expr("bool_or(shared = 0) AS is_bought"))
         .where("NOT is_bought")
     )
     top = top_rows(scores, [F.desc("score"), "product_id"], per_customer, ["customer_id"])
     return top.select("customer_id", "place", "product_id", "score")
 
 
-def _shared_counts(items: DataFrame) -> DataFrame:
-    """Products ``a`` and ``b`` above it that have enough ``shared`` customers, with their sizes.
+def _tasks_for(table: DataFrame, pairs: int) -> int:
+    return max(table.sparkSession.sparkContext.defaultParallelism, pairs // _TASK_PAIRS + 1)
 
-    The pairs of a basket exist only inside the task that counts them, and are shuffled on both
-    products, so neither a best seller nor a large basket gathers in one task. Two marked products
-    share one customer more than the ``items`` show.
+
+def _offers(pairs: DataFrame, n_pairs: int, best: DataFrame) -> DataFrame:
+    """Each ``companion`` of each purchase, and the purchase itself with 0 ``shared`` customers.
+
+    Purchases are shuffled by customer before their companions are unpacked, so scoring and ranking
+    need no further shuffle. A product without companions is nobody's companion, and is left out.
     """
-    baskets = items.groupBy("customer_id").agg(
-        F.expr(f"count(*) DIV {_PART_PRODUCTS} AS last_part")
+    lists = best.groupBy("product_id").agg(
+        F.collect_list(F.struct("companion", "shared")).alias("offers")
     )
-    large, count = materialize_counted(baskets.where("last_part > 0"))
-    parted = (
+    sizes = "struct(nvl(sum(size(offers)), 0), nvl(max(size(offers)), 0))"
+    lists, (total, longest) = materialize_measured(lists, sizes)
+    tasks = _tasks_for(pairs, n_pairs * (longest + 1))
+    if total <= COLLECT_VALUES.rows(best, len(best.columns)):
+        bought = pairs.repartition(tasks, "customer_id").join(F.broadcast(lists), "product_id")
+    else:
+        bought = lookup_join(pairs, lists, ["product_id"]).repartition(tasks, "customer_id")
+    itself = "struct(product_id AS companion, 0L AS shared)"
+    return bought.selectExpr("customer_id", f"inline(array_append(offers, {itself}))")
+
+
+def _shared_counts(items: DataFrame, baskets: DataFrame, code: _ItemCode) -> DataFrame:
+    """Items ``a`` and ``b`` above it that have enough ``shared`` customers.
+
+    A pair is counted in the task of its less popular item, so the many pairs that meet only once
+    never leave that task. A best seller is salted, and its partial counts are added up afterwards.
+    Two marked products share one customer more than the ``items`` show.
+    """
+    tasks = _tasks_for(items, baskets.selectExpr("nvl(sum(count * count DIV 2), 0)").first()[0])
+    salts = f"({code.popularity('a')} DIV {HOT_KEY_ROWS.of(items)} + 1)"
+    marks = f"{code.mark('a')} * {code.mark('b')}"
+    return (
+        _partner_lists(items, baskets, tasks)
+        .selectExpr("a", f"pmod(xxhash64(customer_id), {salts}) AS salt", "partners")
+        .repartition(tasks, "a", "salt")
+        .select("a", "salt", F.explode("partners").alias("b"))
+        .groupBy("a", "salt", "b")
+        .count()
+        .where(f"{salts} > 1 OR count + {marks} >= {MIN_SHARED}")
+        .repartition(tasks, "a")
+        .groupBy("a", "b")
+        .agg(F.expr(f"sum(count) + {marks} AS shared"))
+        .where(F.col("shared") >= MIN_SHARED)
+    )
+
+
+def _partner_lists(items: DataFrame, baskets: DataFrame, tasks: int) -> DataFrame:
+    """Each item ``a`` of a basket with the ``partners`` above it, in one row per part of these."""
+    parts = baskets.selectExpr("customer_id", f"count DIV {_PART_PRODUCTS} AS last_part")
+    large, count = settle(parts.where("last_part > 0"))
+    meeting = ["customer_id", "low", "high"]
+    meetings = (
         lookup_join(items, large, ["customer_id"], "left", count)
         .fillna(0, ["last_part"])
         .selectExpr("*", "pmod(xxhash64(item), last_part + 1) AS part")
         .selectExpr("*", "explode(sequence(0, last_part)) AS other")
+        .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
+        .repartition(tasks, *meeting)
+        .groupBy(*meeting)
+        .agg(
+            F.expr("sort_array(collect_list(item) FILTER (WHERE part = low), false) AS ones"),
+            F.expr("collect_list(item) FILTER (WHERE part > low) AS others"),
+        )
     )
-    meetings = parted.groupBy(
-        "customer_id", F.least("part", "other"), F.greatest("part", "other")
-    ).agg(
-        F.expr("collect_list(item) FILTER (WHERE part <= other) AS ones"),
-        F.expr("collect_list(item) FILTER (WHERE part >= other) AS others"),
-        F.expr("bool_or(part <> other) AS is_across"),
-    )
-    is_ascending = "one.product_id < two.product_id"
-    sides = (
-        F.expr(f"if({is_ascending}, {first}.{field}, {second}.{field}) AS {side}{suffix}")
-        for side, first, second in (("a", "one", "two"), ("b", "two", "one"))
-        for field, suffix in (("product_id", ""), ("popularity", "_size"), ("is_marked", "_marked"))
-    )
+    partners = "if(is_across, filter(others, b -> b > a), slice(ones, 1, pos)) AS partners"
+    both_ways = "stack(2, ones, others, others, ones) AS (ones, others)"
     return (
-        meetings.withColumn("one", F.explode("ones"))
-        .withColumn("two", F.explode("others"))
-        .where(f"is_across OR {is_ascending}")
-        .select(*sides)
-        .groupBy("a", "a_size", "a_marked", "b", "b_size", "b_marked")
-        .agg(F.expr("count(*) + int(a_marked AND b_marked) AS shared"))
-        .where(F.col("shared") >= MIN_SHARED)
+        meetings.selectExpr("customer_id", "low < high AS is_across", both_ways)
+        .selectExpr("*", "posexplode(ones) AS (pos, a)")
+        .selectExpr("customer_id", "a", partners)
     )

@@ -2,7 +2,8 @@
 
 import itertools
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -142,3 +143,33 @@ def test_top_products_read_only_what_they_need(spark, sales, tmp_path):
     plan = physical_plan(top_products(popularity(filter_sales(stored, "italy")), 5))
     assert "GreaterThan(quantity,0)" in plan and "TakeOrderedAndProject" in plan
     assert "sold_at" not in plan and plan.count("Exchange") == 2
+
+
+def offers_by_brute_force(per_customer, per_product):
+    scores = {customer: Counter() for own in CUSTOMERS.values() for customer in own}
+    for product, own in CUSTOMERS.items():
+        rated = sorted(
+            (-len(own & theirs) / len(own | theirs), other, len(own & theirs))
+            for other, theirs in CUSTOMERS.items()
+            if other != product and len(own & theirs) >= 2
+        )
+        for _, other, shared in rated[:per_product]:
+            for customer in own - CUSTOMERS[other]:
+                scores[customer][other] += shared
+    for customer, offered in scores.items():
+        best = sorted(offered.items(), key=lambda offer: (-offer[1], offer[0]))[:per_customer]
+        yield from ((customer, place, *offer) for place, offer in enumerate(best, start=1))
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_recommendations_never_shuffle_single_pairs(sales, limits, monkeypatch, is_crowded):
+    if is_crowded:
+        limits(HOT_KEY_ROWS=4, COLLECT_VALUES=1)
+        monkeypatch.setattr(recommendations, "_PART_PRODUCTS", 3)
+    ranked = record_calls(monkeypatch, recommendations, "top_rows")
+    pairs = sales.select("product_id", "customer_id").distinct()
+    assert_rows(recommendations.recommend_products(pairs, 3, 4), offers_by_brute_force(3, 4))
+    (rated, *_), (scores, *_) = ranked
+    assert not re.search(r"hashpartitioning\(a#[^)]* b#", physical_plan(rated))
+    assert not re.search(r"hashpartitioning\([^)]*product_id#[^)]*customer", physical_plan(scores))
+    assert "Generate" in physical_plan(scores).split("Exchange")[0]
