@@ -8,6 +8,7 @@ group, which is more than most of these kernels need.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -22,8 +23,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hubward.operators.sizing import partitions_for
+from hubward.settings import session_settings
 
 SHARD = "shard"
+# A cached chunk is one row, so a batch of the usual size would hold many of them at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -215,19 +219,23 @@ class CachedChunks:
     """:func:`apply_to_chunks` for many passes over one table, as a context manager.
 
     Handing rows to Python costs more than most kernels do. So each group's share of a chunk is
-    cached as one binary value, which later passes receive at the speed of a copy.
+    cached as one binary value, which later passes receive at the speed of a copy. Within the
+    block, the session's Arrow batches are kept small, so that large values arrive one by one.
     """
 
     def __init__(self, table: DataFrame, by: Sequence[str], max_rows: int):
         self._by, self._row_schema = by, table.schema
         schema = StructType([table.schema[key] for key in by]).add("_block", "binary")
         self._blocks = table.mapInArrow(partial(_pack, by=by, max_rows=max_rows), schema)
+        self._settings = ExitStack()
 
     def __enter__(self) -> Self:
         self._blocks.persist()
+        self._settings.enter_context(session_settings(self._blocks.sparkSession, _SMALL_BATCHES))
         return self
 
     def __exit__(self, *error: object) -> None:
+        self._settings.close()
         self._blocks.unpersist()
 
     def apply(self, kernel: Kernel, groups: Column | None = None) -> DataFrame:

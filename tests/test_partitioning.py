@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +127,15 @@ def test_size_checks(spark):
     for size in (0, 3, 6000):
         table, count = settle(spark.range(size))
         assert table.count() == count == size
+
+
+def test_large_cached_chunks_reach_a_task_one_at_a_time(spark):
+    setting, rows = "spark.sql.execution.arrow.maxBytesPerBatch", spark.range(0, 600_000, 1, 1)
+    before = spark.conf.get(setting)
+
+    def batch_sizes(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    with CachedChunks(rows, [], max_rows=150_000) as chunks:
+        assert_rows(chunks._blocks.mapInArrow(batch_sizes, "n LONG"), [(1,)] * 4)
+    assert spark.conf.get(setting) == before
