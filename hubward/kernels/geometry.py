@@ -79,6 +79,17 @@ def first_of_each_position(points: np.ndarray) -> np.ndarray:
     return np.sort(order[is_first])
 
 
+def _maybe_nearest(block: np.ndarray, sites: np.ndarray, options: np.ndarray) -> np.ndarray:
+    """The ``options`` that can be nearest to a point of ``block``, measured a slice at a time."""
+    corners = np.column_stack([block.min(axis=1), block.max(axis=1)])
+    least, bar = np.empty(len(options)), np.inf
+    for start in range(0, len(options), BLOCK):
+        part = slice(start, start + BLOCK)
+        least[part], greatest = _box_distances(corners, sites.take(options[part], axis=1))
+        bar = min(bar, greatest.min())
+    return options[least <= bar]
+
+
 def nearest(queries: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of each query's nearest site, and the distance to it."""
     count = queries.shape[1]
@@ -88,8 +99,7 @@ def nearest(queries: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndar
         rows, options = pending.pop()
         block = queries.take(rows, axis=1)
         if len(options) > FEW_SITES and not _is_cheap(rows, options):
-            least, greatest = _box_distances(block, sites.take(options, axis=1))
-            options = options[least <= greatest.min()]
+            options = _maybe_nearest(block, sites, options)
         if len(options) > FEW_SITES and not _is_cheap(rows, options):
             pending += [(half, options) for half in _halves(block, rows)]
             continue

@@ -28,9 +28,9 @@ from hubward.operators.grouped import Kernel, apply_to_chunks, to_numpy
 from hubward.operators.nearest import nearest_join
 from hubward.operators.points import center_order, dimension
 from hubward.operators.ranking import number_rows
-from hubward.operators.sizing import collect_if_small, local_table, settle, with_keys
+from hubward.operators.sizing import chunk_rows, collect_if_small, local_table, settle, with_keys
 from hubward.operators.skew import each_with_each, lookup_join
-from hubward.settings import COLLECT_VALUES, TASK_VALUES
+from hubward.settings import COLLECT_VALUES
 from hubward.sources.folders import materialize
 
 
@@ -73,7 +73,7 @@ class HeldCenters:
             return np.arange(len(dist)), positions[index], ids[index], dist
 
         adds = "center_pos INT, center_id BIGINT, dist DOUBLE"
-        max_rows = TASK_VALUES.rows(points, 4 * (len(self.points) + len(points.columns)))
+        max_rows = chunk_rows(points, len(self.points) + len(points.columns))
         kernel = Kernel(search, ["point"], points.columns, adds)
         return apply_to_chunks(points, (), kernel, max_rows)
 

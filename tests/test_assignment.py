@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from hubward.functions.geometry import distance
+from hubward.kernels.geometry import nearest
 from hubward.operators import scoring
 from hubward.operators.assign import assign, distances_to_centers
 from hubward.operators.comparison import plan_objectives
@@ -138,3 +139,17 @@ def test_invalid_points_get_a_reason(spark):
     reasons = ["missing", "wrong_dim", "wrong_dim", "null_coordinate", "not_finite", "not_finite"]
     assert_rows(valid_points(table, 2), [(0, [1.0, 2.0])])
     assert_rows(invalid_points(table, 2).select("id", "reason"), enumerate(reasons, start=1))
+
+
+def test_points_are_searched_in_small_chunks(spark, limits, monkeypatch):
+    def search_few(queries, sites):
+        assert queries.size <= 60
+        return nearest(queries, sites)
+
+    monkeypatch.setattr("hubward.operators.assign.nearest", search_few)
+    limits(CHUNK_VALUES=60)
+    centers = scattered(2, 90, dim=3)
+    owner, dist = brute.nearest(POINTS.xs, centers.xs)
+    found = assign(point_table(spark, POINTS).coalesce(1), center_table(spark, centers))
+    expected = zip(POINTS.ids, centers.ids[owner], dist, strict=True)
+    assert_rows(found.select("id", "center_id", "dist"), expected)

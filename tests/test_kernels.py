@@ -1,5 +1,6 @@
 """The in-task steps agree with all-pairs computation to the last bit."""
 
+import tracemalloc
 from itertools import combinations, islice
 
 import numpy as np
@@ -151,3 +152,16 @@ def test_enclosing_ball_of_a_simplex():
     center, least_radius = enclosing_ball(np.eye(5) + 100, tolerance=0.01)
     best = np.sqrt(1 - 1 / 5)
     assert least_radius <= best <= brute.objective(np.eye(5) + 100, center[None], 0) <= 1.01 * best
+
+
+def test_a_search_among_many_sites_makes_no_copies_of_them_all():
+    rng = np.random.default_rng(0)
+    queries, sites = rng.random((2, 12)), rng.random((2, 500_000))
+    tracemalloc.start()
+    try:
+        found = nearest(queries, sites)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(found, brute.nearest(queries.T, sites.T))
+    assert peak < 3 * sites.nbytes
