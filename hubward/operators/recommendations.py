@@ -1,16 +1,23 @@
 """Products to offer each customer, from the buyers that products share."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
+from hubward.operators.popularity import popularity_from_pairs, top_products
 from hubward.operators.ranking import number_rows, row_at, top_rows
-from hubward.operators.sizing import broadcast_if_small, settle
+from hubward.operators.sizing import broadcast_if_small, settle, union_all
 from hubward.operators.skew import lookup_join
-from hubward.settings import COLLECT_VALUES, HOT_KEY_ROWS
-from hubward.sources.folders import materialize, materialize_counted, materialize_measured
+from hubward.settings import COLLECT_VALUES, HOT_KEY_ROWS, TOP_ROWS
+from hubward.sources.folders import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_partitioned,
+)
 
 # Fewer customers in common than this are taken for chance.
 MIN_SHARED = 2
@@ -18,6 +25,8 @@ MIN_SHARED = 2
 _PART_PRODUCTS = 512
 # A task adds up about this many pairs, so that its tallies fit in memory.
 _TASK_PAIRS = 4_000_000
+# Two parts of a basket whose products are paired. A small basket is one part that meets itself.
+_MEETING = ["customer_id", "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -58,8 +67,9 @@ def companions(pairs: DataFrame, per_product: int) -> DataFrame:
     products = number_rows(products.where(F.col("popularity") >= MIN_SHARED), ["product_id"])
     code = _ItemCode(count := products.count())
     products = products.selectExpr("product_id", f"{code.item()} AS item")
-    items = lookup_join(pairs.where(~in_largest), products, ["product_id"], lookup_rows=count)
-    counts = _shared_counts(items.select("customer_id", "item"), baskets.where(~in_largest), code)
+    pairs, baskets = pairs.where(~in_largest), baskets.where(~in_largest)
+    items = lookup_join(_with_parts(pairs, baskets), products, ["product_id"], lookup_rows=count)
+    counts = _shared_counts(items.select("customer_id", "last_part", "item"), baskets, code)
     overlap = f"shared / ({code.popularity('a')} + {code.popularity('b')} - shared) AS overlap"
     rated = counts.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "shared", overlap)
     best_first = [F.desc("overlap"), F.expr(code.place("partner"))]
@@ -74,11 +84,17 @@ def recommend_products(pairs: DataFrame, per_customer: int, per_product: int) ->
 
     A candidate's ``score`` adds up the customers that it shares with each bought product whose
     companion it is. Returns ``customer_id``, ``place``, ``product_id`` and ``score``.
+
+    Purchases are shuffled by customer once. Baskets, scores and ranks are then made in place.
     """
     require_at_least(1, per_customer=per_customer)
     pairs, count = materialize_counted(pairs)
+    expected_offers = count * (min(per_product, TOP_ROWS.of(pairs)) + 1)
+    # An offer takes room twice in its task, to be tallied and to be ranked.
+    tasks = _tasks_for(pairs, 2 * expected_offers)
+    pairs = materialize_partitioned(pairs, tasks, "customer_id")
     scores = (
-        _offers(pairs, count, companions(pairs, per_product))
+        _offers(pairs, tasks, companions(pairs, per_product))
         .groupBy("customer_id", F.col("companion").alias("product_id"))
         .agg(F.sum("shared").alias("score"), F.expr("bool_or(shared = 0) AS is_bought"))
         .where("NOT is_bought")
@@ -91,22 +107,30 @@ def _tasks_for(table: DataFrame, pairs: int) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, pairs // _TASK_PAIRS + 1)
 
 
-def _offers(pairs: DataFrame, n_pairs: int, best: DataFrame) -> DataFrame:
+def _offers(pairs: DataFrame, tasks: int, best: DataFrame) -> DataFrame:
     """Each ``companion`` of each purchase, and the purchase itself with 0 ``shared`` customers.
 
-    Purchases are shuffled by customer before their companions are unpacked, so scoring and ranking
-    need no further shuffle. A product without companions is nobody's companion, and is left out.
+    The purchases come in ``tasks`` partitions by customer, and so do the offers. Only as many lists
+    as the collect limit allows are broadcast, those of the most popular products, and purchases of
+    the others travel to their lists and back. A product without companions is nobody's companion,
+    and is left out.
     """
     lists = best.groupBy("product_id").agg(
         F.collect_list(F.struct("companion", "shared")).alias("offers")
     )
     sizes = "struct(nvl(sum(size(offers)), 0), nvl(max(size(offers)), 0))"
     lists, (total, longest) = materialize_measured(lists, sizes)
-    tasks = _tasks_for(pairs, n_pairs * (longest + 1))
-    if total <= COLLECT_VALUES.rows(best, len(best.columns)):
-        bought = pairs.repartition(tasks, "customer_id").join(F.broadcast(lists), "product_id")
+    room = COLLECT_VALUES.rows(best, len(best.columns))
+    if total <= room:
+        bought = pairs.join(F.broadcast(lists), "product_id")
     else:
-        bought = lookup_join(pairs, lists, ["product_id"]).repartition(tasks, "customer_id")
+        popular = top_products(popularity_from_pairs(pairs), max(1, room // longest))
+        popular = F.broadcast(materialize(popular.select("product_id")))
+        at_hand = F.broadcast(lists.join(popular, "product_id", "left_semi"))
+        others = lookup_join(pairs.join(popular, "product_id", "left_anti"), lists, ["product_id"])
+        bought = pairs.join(at_hand, "product_id").unionByName(
+            others.repartition(tasks, "customer_id")
+        )
     itself = "struct(product_id AS companion, 0L AS shared)"
     return bought.selectExpr("customer_id", f"inline(array_append(offers, {itself}))")
 
@@ -115,49 +139,86 @@ def _shared_counts(items: DataFrame, baskets: DataFrame, code: _ItemCode) -> Dat
     """Items ``a`` and ``b`` above it that have enough ``shared`` customers.
 
     A pair is counted in the task of its less popular item, so the many pairs that meet only once
-    never leave that task. A best seller is salted, and its partial counts are added up afterwards.
+    never leave that task. Best sellers, which are hot keys or so popular that any two of them meet
+    repeatedly in one task, are paired with each other apart from the rest.
     Two marked products share one customer more than the ``items`` show.
     """
-    tasks = _tasks_for(items, baskets.selectExpr("nvl(sum(count * count DIV 2), 0)").first()[0])
-    salts = f"({code.popularity('a')} DIV {HOT_KEY_ROWS.of(items)} + 1)"
-    marks = f"{code.mark('a')} * {code.mark('b')}"
-    return (
-        _partner_lists(items, baskets, tasks)
-        .selectExpr("a", f"pmod(xxhash64(customer_id), {salts}) AS salt", "partners")
-        .repartition(tasks, "a", "salt")
-        .select("a", "salt", F.explode("partners").alias("b"))
-        .groupBy("a", "salt", "b")
-        .count()
-        .where(f"{salts} > 1 OR count + {marks} >= {MIN_SHARED}")
+    totals = "nvl(sum(count), 0)", "nvl(sum(count * count DIV 2), 0)"
+    purchases, pairs = baskets.selectExpr(*totals).first()
+    # The pairs that meet often enough take room again, to be ranked.
+    tasks = _tasks_for(items, pairs + pairs // MIN_SHARED)
+    pairs_per_task = pairs // _tasks_for(items, pairs) + 1
+    bar = min(purchases // math.isqrt(pairs_per_task), HOT_KEY_ROWS.of(items))
+    sells_best = f"{code.popularity('a')} >= {bar}"
+    meetings = materialize(_meetings(items, tasks))
+    rest = (
+        _partner_lists(meetings)
+        .where(f"NOT {sells_best}")
         .repartition(tasks, "a")
+        .select("a", F.explode("partners").alias("b"))
         .groupBy("a", "b")
-        .agg(F.expr(f"sum(count) + {marks} AS shared"))
+        .count()
+    )
+    return (
+        rest.unionByName(_best_seller_counts(meetings, sells_best))
+        .selectExpr("a", "b", f"count + {code.mark('a')} * {code.mark('b')} AS shared")
         .where(F.col("shared") >= MIN_SHARED)
     )
 
 
-def _partner_lists(items: DataFrame, baskets: DataFrame, tasks: int) -> DataFrame:
-    """Each item ``a`` of a basket with the ``partners`` above it, in one row per part of these."""
+def _best_seller_counts(meetings: DataFrame, sells_best: str) -> DataFrame:
+    """The ``count`` of each pair of best sellers, given as a SQL condition on an item ``a``.
+
+    A meeting travels as one row. Each task tallies its own meetings, and the tallies are added up.
+    """
+    sides = (f"filter({side}, a -> {sells_best}) AS {side}" for side in ("ones", "others"))
+    meetings = meetings.selectExpr(*_MEETING, *sides)
+    pairs = "size(ones) * if(low < high, size(others), size(ones) DIV 2)"
+    tasks = _tasks_for(meetings, meetings.selectExpr(f"nvl(sum({pairs}), 0)").first()[0])
+    salted = meetings.withColumn("salt", F.pmod(F.xxhash64(*_MEETING), tasks).cast("int"))
+    return (
+        _partner_lists(salted.repartitionById(tasks, "salt"), "salt")
+        .select("salt", "a", F.explode("partners").alias("b"))
+        .groupBy("salt", "a", "b")
+        .count()
+        .repartition("a")
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _with_parts(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Add the number of the ``last_part`` of each basket, which is 0 unless the basket is large."""
     parts = baskets.selectExpr("customer_id", f"count DIV {_PART_PRODUCTS} AS last_part")
     large, count = settle(parts.where("last_part > 0"))
-    meeting = ["customer_id", "low", "high"]
-    meetings = (
-        lookup_join(items, large, ["customer_id"], "left", count)
-        .fillna(0, ["last_part"])
-        .selectExpr("*", "pmod(xxhash64(item), last_part + 1) AS part")
+    return lookup_join(pairs, large, ["customer_id"], "left", count).fillna(0, ["last_part"])
+
+
+def _meetings(items: DataFrame, tasks: int) -> DataFrame:
+    """Each two parts of a basket: the lower's items in ``ones``, and the higher's in ``others``.
+
+    Only large baskets are spread over the tasks. Small ones stay where their customer is.
+    """
+    dealt = items.selectExpr("*", "pmod(xxhash64(item), last_part + 1) AS part")
+    whole = dealt.where("last_part = 0").selectExpr("*", "part AS low", "part AS high")
+    spread = (
+        dealt.where("last_part > 0")
+        .repartition(tasks, "customer_id", "part")
         .selectExpr("*", "explode(sequence(0, last_part)) AS other")
         .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
-        .repartition(tasks, *meeting)
-        .groupBy(*meeting)
-        .agg(
-            F.expr("sort_array(collect_list(item) FILTER (WHERE part = low), false) AS ones"),
-            F.expr("collect_list(item) FILTER (WHERE part > low) AS others"),
-        )
+        .repartition(tasks, *_MEETING)
     )
+    ones = F.expr("sort_array(collect_list(item) FILTER (WHERE part = low), false) AS ones")
+    others = F.expr("collect_list(item) FILTER (WHERE part > low) AS others")
+    return union_all(side.groupBy(*_MEETING).agg(ones, others) for side in (whole, spread))
+
+
+def _partner_lists(meetings: DataFrame, *keep: str) -> DataFrame:
+    """Each item ``a`` of a basket with the ``partners`` above it, in one row per part of these."""
     partners = "if(is_across, filter(others, b -> b > a), slice(ones, 1, pos)) AS partners"
     both_ways = "stack(2, ones, others, others, ones) AS (ones, others)"
     return (
-        meetings.selectExpr("customer_id", "low < high AS is_across", both_ways)
+        meetings.selectExpr(*keep, "low < high AS is_across", both_ways)
         .selectExpr("*", "posexplode(ones) AS (pos, a)")
-        .selectExpr("customer_id", "a", partners)
+        .selectExpr(*keep, "a", partners)
     )

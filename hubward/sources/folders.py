@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hubward.settings import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -114,6 +116,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_partitioned(table: DataFrame, partitions: int, key: str) -> DataFrame:
+    """:func:`materialize` in partitions by ``key``, so that grouping by it needs no shuffle."""
+    # The checkpoint of an adaptive plan forgets how it is partitioned.
+    with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(table.repartition(partitions, key))
+
+
 def materialize_by(table: DataFrame, column: str) -> DataFrame:
     """Store a table with a folder per value of a column, so that a filter on it opens just one."""
     path = f"{scratch_folder(table.sparkSession, 'parts')}/table"

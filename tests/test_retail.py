@@ -15,6 +15,7 @@ from hubward.operators.popularity import (
     country_counts,
     filter_sales,
     popularity,
+    product_customers,
     top_products,
 )
 from hubward.operators.sizing import local_table
@@ -173,3 +174,40 @@ def test_recommendations_never_shuffle_single_pairs(sales, limits, monkeypatch,
     assert not re.search(r"hashpartitioning\(a#[^)]* b#", physical_plan(rated))
     assert not re.search(r"hashpartitioning\([^)]*product_id#[^)]*customer", physical_plan(scores))
     assert "Generate" in physical_plan(scores).split("Exchange")[0]
+
+
+@pytest.mark.parametrize("part_products", [512, 3])
+def test_best_sellers_are_paired_apart_from_the_rest(sales, limits, monkeypatch, part_products):
+    bar = 6
+    limits(HOT_KEY_ROWS=bar)
+    monkeypatch.setattr(recommendations, "_PART_PRODUCTS", part_products)
+    listed = record_calls(monkeypatch, recommendations, "_partner_lists")
+    pairs = sales.select("product_id", "customer_id").distinct()
+    assert_rows(recommendations.recommend_products(pairs, 3, 4), offers_by_brute_force(3, 4))
+    _, (best_sellers, _) = listed
+    found = best_sellers.selectExpr("explode(ones)").distinct().count()
+    assert found == sum(len(own) >= bar for own in CUSTOMERS.values()) < len(CUSTOMERS)
+
+
+@pytest.mark.parametrize(("collect_values", "shuffles"), [(1_000_000, 0), (60, 1)])
+def test_only_purchases_without_a_broadcast_list_are_shuffled_again(
+    sales, limits, collect_values, shuffles
+):
+    limits(COLLECT_VALUES=collect_values)
+    pairs = sales.select("product_id", "customer_id").distinct()
+    offers = recommendations.recommend_products(pairs, 3, 4)
+    plan = physical_plan(offers)
+    assert plan.count("Exchange hashpartitioning(customer_id") == shuffles == plan.count("LeftAnti")
+    assert_rows(offers, offers_by_brute_force(3, 4))
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_recommendations_from_null_repeated_and_no_rows(spark, limits, is_crowded):
+    if is_crowded:
+        limits(HOT_KEY_ROWS=3, COLLECT_VALUES=3)
+    rows = [("", 1), ("", 2), ("a", 1), ("a", 2), ("a", 3), ("A", 3), ("", None), ("a", None)]
+    rows += [(None, 1), (None, 2), (None, 4)]
+    sales = local_table(spark, rows * 2, "product_id STRING, customer_id LONG")
+    pairs = product_customers(sales)
+    assert_rows(recommendations.recommend_products(pairs, 5, 10), [(3, 1, "", 2)])
+    assert recommendations.recommend_products(pairs.limit(0), 5, 10).isEmpty()
