@@ -30,7 +30,7 @@ from hubward.operators.points import (
 from hubward.operators.ranking import top_rows
 from hubward.operators.sizing import is_small, with_keys
 from hubward.operators.skew import Spread, lookup_join, spread_hot_keys
-from hubward.operators.tiles import Tiles
+from hubward.operators.tiles import ALSO_ASKS, Tiles
 from hubward.settings import HOT_KEY_ROWS, TILE_ROWS
 from hubward.sources.folders import materialize_counted
 
@@ -128,7 +128,10 @@ def weight_tiles(
 ) -> Tiles:
     """Lay candidates and weighted points out for :func:`sum_in_tiles`."""
     count = F.expr("n_rows" if "n_rows" in points.columns else "1L AS n_rows")
-    points = weighted(with_keys(points, by)).select(*by, "id", "point", "weight", count)
+    carried = [*by, "id", "point"]
+    if ALSO_ASKS in points.columns:
+        carried = [*candidates.columns, ALSO_ASKS]
+    points = weighted(with_keys(points, by)).select(*carried, "weight", count)
     return Tiles(with_keys(candidates, by), points, radius, by, TILE_ROWS.of(points), known_rows)
 
 

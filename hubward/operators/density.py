@@ -1,7 +1,7 @@
 """Clusters of any shape, made of chains of heavy balls (Ester, Kriegel, Sander and Xu, 1996)."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubward.errors import require_at_least
@@ -10,12 +10,14 @@ from hubward.kernels.geometry import chained_groups, nearest
 from hubward.operators.balls import sum_in_tiles, weight_tiles
 from hubward.operators.components import component_roots
 from hubward.operators.points import dimension, merge_positions, weighted
+from hubward.operators.sizing import settle
 from hubward.operators.skew import lookup_join
-from hubward.operators.tiles import Tiles
-from hubward.settings import SEARCH_ROWS
-from hubward.sources.folders import materialize, materialize_counted
+from hubward.operators.tiles import ALSO_ASKS, Tiles, mark_crowds
+from hubward.settings import SEARCH_ROWS, TILE_ROWS
+from hubward.sources.folders import materialize, materialize_counted, materialize_measured
 
-_NEAREST = "dist DOUBLE, core_id BIGINT, cluster_id BIGINT"
+_POSITION = ["id", "point", "is_repeated", "in_crowd"]
+_NEAREST = "is_answer BOOLEAN, dist DOUBLE, core_id BIGINT, leader BIGINT"
 
 
 def density_clusters(points: DataFrame, radius: float, min_weight: int) -> DataFrame:
@@ -26,68 +28,104 @@ def density_clusters(points: DataFrame, radius: float, min_weight: int) -> DataF
     point that has a core point in reach is ``border`` and joins the cluster of the nearest, lowest
     id first. The rest are ``outlier`` and have no cluster.
 
-    Equal positions are merged first, and no step lists pairs of points.
+    Equal positions are merged first, and no step lists pairs of points. Core points are chained
+    into groups within each tile, so only the groups have to be joined up across tiles.
     """
     require_at_least(0, radius=radius)
     points = weighted(points).select("id", "point", "weight")
     positions, count = materialize_counted(merge_positions(points))
-    positions = materialize(_with_core_flags(positions, count, radius, min_weight))
-    core, others = (
-        positions.where(test).select("id", "point") for test in ("is_core", "NOT is_core")
+    positions = positions.withColumn("is_repeated", F.col("n_rows") > 1)
+    crowd = min(TILE_ROWS.of(points), SEARCH_ROWS.of(points))
+    positions, tile_rows = mark_crowds(positions, radius, crowd, count)
+    positions = materialize(_with_core_flags(positions, tile_rows, radius, min_weight))
+
+    asking = positions.where("in_crowd OR NOT is_core")
+    core = positions.where("is_core").withColumn(ALSO_ASKS, ~F.col("in_crowd"))
+    tiles = Tiles(asking, core, radius, (), SEARCH_ROWS.of(points), tile_rows)
+    found, repeated = materialize_measured(
+        tiles.answer(_nearest_core, ["id"], _NEAREST, query_values=["id", "is_core", "in_crowd"]),
+        "count_if(is_answer AND is_repeated)",
     )
+    roots = component_roots(_links(found)).toDF("leader", "root")
+    labels = lookup_join(_best_answers(found), roots, ["leader"], "left", roots.count())
+    role = "CASE WHEN is_core THEN 'core' WHEN dist IS NULL THEN 'outlier' ELSE 'border' END"
+    labels = labels.selectExpr("*", f"{role} AS role", "nvl(root, leader) AS cluster_id")
+    return _label_points(points, labels, repeated)
 
-    def tiles(asking: DataFrame, around: DataFrame) -> Tiles:
-        return Tiles(asking, around, radius, (), SEARCH_ROWS.of(points), count)
 
-    roots = component_roots(_links(tiles(core, core))).toDF("id", "root")
-    core = core.join(roots, "id", "left").selectExpr("id", "point", "nvl(root, id) AS cluster_id")
-    core = materialize(core)
-    reached = tiles(others, core).answer(_nearest_core, ["id", "cluster_id"], _NEAREST)
-    borders = reached.groupBy("point").agg(F.expr("min_by(cluster_id, (dist, core_id))"))
-    labels = core.selectExpr("point", "cluster_id", "'core' AS role").union(
-        borders.selectExpr("*", "'border'")
-    )
-
-    dim = dimension(points)
-    place = lattice_columns("point", dim)
-    sides = points.select("id", *place), labels.select("role", "cluster_id", *place)
-    labeled = lookup_join(*sides, lattice_names(dim), "left", lookup_rows=count)
-    return labeled.selectExpr("id", "nvl(role, 'outlier') AS role", "cluster_id")
-
-
-def _with_core_flags(positions: DataFrame, count: int, radius: float, min_weight: int) -> DataFrame:
-    """A heavy cell narrower than the radius is core as a whole, so its balls are not weighed."""
+def _with_core_flags(
+    positions: DataFrame, tile_rows: int, radius: float, min_weight: int
+) -> DataFrame:
+    """A heavy cell narrower than the radius is core as a whole, which spares weighing a crowd."""
     dim = dimension(positions)
-    placed, cell = with_lattice_position(positions, dim, radius, 1), lattice_names(dim)
+    placed = with_lattice_position(positions.where("in_crowd"), dim, radius, 1)
+    cell = lattice_names(dim)
     cells = placed.groupBy(*cell).agg((F.sum("weight") >= min_weight).alias("is_core"))
-    flagged = lookup_join(placed, cells, cell, lookup_rows=count).select("id", "point", "is_core")
+    cells, count = settle(cells)
+    flagged = lookup_join(placed, cells, cell, lookup_rows=count).select(*_POSITION, "is_core")
     doubtful = flagged.where("NOT is_core").drop("is_core")
-    weighed = sum_in_tiles(weight_tiles(doubtful, positions, radius, (), count))
+    around = positions.withColumn(ALSO_ASKS, ~F.col("in_crowd"))
+    weighed = sum_in_tiles(weight_tiles(doubtful, around, radius, (), tile_rows))
     return flagged.where("is_core").union(
-        weighed.select("id", "point", F.col("ball_weight") >= min_weight)
+        weighed.select(*_POSITION, F.col("ball_weight") >= min_weight)
     )
 
 
-def _links(core_tiles: Tiles) -> DataFrame:
-    """A star for each group that is chained within a tile. Stars meet where tiles share points."""
+def _nearest_core(
+    own: np.ndarray,
+    core: np.ndarray,
+    radius: float,
+    ids: np.ndarray,
+    own_ids: np.ndarray,
+    is_core: np.ndarray,
+    in_crowd: np.ndarray,
+):
+    """Each position's nearest core point, and the ``leader``: the lowest id chained to that one.
 
-    def stars(own: np.ndarray, around: np.ndarray, radius: float, ids: np.ndarray):
-        first = chained_groups(np.hstack([around, own]), radius)
-        of_around, of_own = first[: len(ids)], first[len(ids) :]
-        rows = np.flatnonzero(of_own < len(ids))
-        speaker = np.full(len(ids), -1)
-        speaker[of_own[rows[::-1]]] = rows[::-1]
-        is_heard = speaker[of_around] >= 0
-        asking = np.append(rows, speaker[of_around[is_heard]])
-        return asking, np.append(ids[of_own[rows]], ids[is_heard])
-
-    found = core_tiles.answer(stars, ["id"], "other BIGINT").where("id <> other")
-    return found.selectExpr("greatest(id, other) AS high", "least(id, other) AS low").distinct()
-
-
-def _nearest_core(others: np.ndarray, core: np.ndarray, radius: float, *labels: np.ndarray):
-    if not core.size:
-        return None
-    index, dist = nearest(others, core)
-    rows = np.flatnonzero(dist <= radius)
-    return rows, dist[rows], *(label[index[rows]] for label in labels)
+    The distance is null if no core point is in reach. Further rows, which answer for no position,
+    name the leaders of the other core points of those groups, since other tiles hold them too.
+    """
+    # A crowded tile is cut into parts, so its own core points may be missing on the other side.
+    added = is_core & in_crowd
+    core, ids = np.hstack([core, own[:, added]]), np.append(ids, own_ids[added])
+    rows = np.arange(len(own_ids))
+    if not len(ids):
+        return rows, True, np.nan, own_ids, own_ids
+    order = ids.argsort()
+    core, ids = core.take(order, axis=1), ids[order]
+    first = chained_groups(core, radius)
+    index, dist = np.empty_like(rows), np.zeros(len(rows))
+    index[added] = order.argsort()[len(ids) - added.sum() :]
+    index[~added], dist[~added] = nearest(own[:, ~added], core)
+    in_reach = dist <= radius
+    further = np.setdiff1d(np.flatnonzero(np.isin(first, first[index[in_reach]])), index[in_reach])
+    members, padding = np.append(index, further), (0, len(further))
+    is_answer = np.arange(len(members)) < len(rows)
+    dist = np.pad(np.where(in_reach, dist, np.nan), padding)
+    return np.pad(rows, padding), is_answer, dist, ids[members], ids[first[members]]
+
+
+def _links(found: DataFrame) -> DataFrame:
+    """Links between the leaders of groups that have a core point in common."""
+    members = found.where("dist IS NOT NULL AND core_id IS NOT NULL")
+    low = F.min("leader").over(Window.partitionBy("core_id"))
+    return members.select("leader", low).toDF("high", "low").where("high > low").distinct()
+
+
+def _best_answers(found: DataFrame) -> DataFrame:
+    """One row per position. Only those in a crowd may have got several answers."""
+    leader = "if(dist IS NULL OR core_id IS NULL, NULL, leader) AS leader"
+    position = [*_POSITION, "is_core"]
+    answers = found.where("is_answer").selectExpr(*position, "dist", "core_id", leader)
+    nearest_leader = F.expr("min_by(leader, (dist, core_id)) FILTER (WHERE dist IS NOT NULL)")
+    chosen = answers.where("in_crowd").groupBy(*position).agg(F.min("dist"), nearest_leader)
+    return answers.where("NOT in_crowd").drop("core_id").union(chosen)
+
+
+def _label_points(points: DataFrame, labels: DataFrame, repeated: int) -> DataFrame:
+    """A position of one point bears its id. Only the others, at most ``repeated``, are joined."""
+    dim = dimension(points)
+    place, result = lattice_columns("point", dim), ["id", "role", "cluster_id"]
+    shared = labels.where("is_repeated").select("role", "cluster_id", *place)
+    joined = lookup_join(points.select("id", *place), shared, lattice_names(dim), "inner", repeated)
+    return labels.where("NOT is_repeated").select(*result).union(joined.select(*result))

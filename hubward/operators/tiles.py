@@ -19,10 +19,44 @@ from hubward.functions.grid import (
 )
 from hubward.operators.grouped import Kernel, apply_to_groups
 from hubward.operators.points import dimension
-from hubward.operators.skew import spread_hot_keys
+from hubward.operators.sizing import settle
+from hubward.operators.skew import lookup_join, spread_hot_keys
 
 # In radii. Wider tiles copy fewer points over their borders, and get crowded sooner.
 TILE_WIDTH = 16
+# An optional flag of the points, for those that stand for a query as well.
+ALSO_ASKS = "_also_asks"
+_POINT, _QUERY, _BOTH = range(3)
+
+
+def mark_crowds(
+    points: DataFrame, radius: Radius, max_rows: int, known_rows: int
+) -> tuple[DataFrame, int]:
+    """Add ``in_crowd``: whether a point's own tile has more than ``max_rows`` points in reach.
+
+    Also returns ``known_rows``, a bound on the rows of a tile, lowered if no tile is crowded.
+    """
+    if known_rows > max_rows:
+        dim = dimension(points)
+        tile, grid = cell_names(dim), ("point", dim, radius, TILE_WIDTH)
+        sizes = with_cells_in_reach(points, *grid).groupBy(*tile).count()
+        crowded, count = settle(sizes.where(F.col("count") > max_rows).toDF(*tile, "_rows"))
+        if count:
+            marked = lookup_join(with_own_cell(points, *grid), crowded, tile, "left", count)
+            in_crowd = F.isnotnull("_rows").alias("in_crowd")
+            return marked.select(*points.columns, in_crowd), known_rows
+    return points.withColumn("in_crowd", F.lit(False)), min(known_rows, max_rows)
+
+
+def _in_tiles_in_reach(points: DataFrame, dim: int, radius: Radius) -> DataFrame:
+    """A copy of each point for every tile in its reach. Only the one in its own tile may ask."""
+    grid = "point", dim, radius, TILE_WIDTH
+    if ALSO_ASKS not in points.columns:
+        return with_cells_in_reach(points, *grid)
+    own = {name: f"{name}_own" for name in cell_names(dim)}
+    copies = with_cells_in_reach(with_own_cell(points, *grid).withColumnsRenamed(own), *grid)
+    asks = " AND ".join([ALSO_ASKS, *(f"{name} = {own[name]}" for name in own)])
+    return copies.withColumn(ALSO_ASKS, F.expr(asks)).drop(*own.values())
 
 
 class Tiles:
@@ -30,6 +64,9 @@ class Tiles:
 
     A tile is crowded when it has more than ``max_rows`` rows of either table. ``known_rows`` is a
     bound on that number, such as the size of the larger table.
+
+    A row of both tables is shuffled once less if it is left out of the queries and flagged as
+    ``ALSO_ASKS`` among the points. Its own tile must not be crowded; see :func:`mark_crowds`.
     """
 
     def __init__(
@@ -46,7 +83,7 @@ class Tiles:
         self._query_columns = queries.columns
         self._spread = spread_hot_keys(
             with_own_cell(queries, "point", dim, radius, TILE_WIDTH),
-            with_cells_in_reach(points, "point", dim, radius, TILE_WIDTH),
+            _in_tiles_in_reach(points, dim, radius),
             [*by, *cell_names(dim)],
             max_rows,
             known_rows=known_rows,
@@ -61,28 +98,35 @@ class Tiles:
         values: Sequence[str],
         adds: str,
         also_keep: Sequence[str] = (),
+        query_values: Sequence[str] = (),
     ) -> DataFrame:
         """Run ``search(queries, points, radius, *values)`` as a kernel that selects queries.
 
         Both sides come in id order, and there is at least one query. ``values`` names numeric
-        columns of the points, and ``also_keep`` any of the ``tile_columns``.
+        columns of the points, and ``also_keep`` any of the ``tile_columns``. The columns of the
+        queries that ``query_values`` names are passed last.
         """
-        keys, queries = self._spread.keys, self._spread.left
+        keys, queries, points = self._spread.keys, self._spread.left, self._spread.right
         slots = [f"_value{i}" for i in range(len(values))]
         filled = (F.expr(f"`{name}` AS {slot}") for name, slot in zip(values, slots, strict=True))
-        points = self._spread.right.select(*keys, "id", "point", *filled, F.expr("false AS _asks"))
-        queries = queries.selectExpr("*", *(f"0 AS {slot}" for slot in slots), "true AS _asks")
+        carried, role = ["id", "point"], _POINT
+        if ALSO_ASKS in points.columns:
+            carried, role = self._query_columns, f"if({ALSO_ASKS}, {_BOTH}, {_POINT})"
+        points = points.select(*keys, *carried, *filled, F.expr(f"{role} AS _role"))
+        queries = queries.selectExpr("*", *(f"0 AS {slot}" for slot in slots), f"{_QUERY} AS _role")
         both = queries.unionByName(points, allowMissingColumns=True)
 
-        def search_tile(asks, point, radius, *columns):
-            asking, around = asks.nonzero()[0], (~asks).nonzero()[0]
+        def search_tile(role, point, radius, *columns):
+            asking, around = (role != _POINT).nonzero()[0], (role != _QUERY).nonzero()[0]
             if not len(asking):
                 return None
             sides = point.take(asking, axis=1), point.take(around, axis=1)
-            found = search(*sides, radius[0], *(column[around] for column in columns))
+            of_points = (column[around] for column in columns[: len(slots)])
+            of_queries = (column[asking] for column in columns[len(slots) :])
+            found = search(*sides, radius[0], *of_points, *of_queries)
             return (asking[found[0]], *found[1:]) if found else None
 
-        inputs = ["_asks", "point", "_reach", *slots]
+        inputs = ["_role", "point", "_reach", *slots, *query_values]
         keeps = [*self._query_columns, *also_keep]
         kernel = Kernel(search_tile, inputs, keeps, adds, in_id_order=True)
         reach = f"{radius_sql(self._radius)} AS _reach"

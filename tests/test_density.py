@@ -3,14 +3,16 @@
 import numpy as np
 import pytest
 
+from hubward.operators import density, tiles
 from hubward.operators.components import component_roots
 from hubward.operators.density import density_clusters
+from hubward.operators.points import valid_points
 from hubward.operators.sizing import local_table
 from hubward.plans import coverage
 from hubward.plans.inputs_sql import WEIGHTED_PICKUPS
 from tests import brute_force as brute
 from tests.brute_force import Points
-from tests.support import assert_rows, point_table, scattered
+from tests.support import assert_rows, point_table, record_calls, scattered
 
 
 def labels(points, radius, min_weight):
@@ -45,6 +47,34 @@ def test_ties_crowds_and_a_chain_across_many_tiles(spark, limits, radius, tile_r
     assert_rows(density_clusters(point_table(spark, points), radius, 9), expected)
 
 
+def test_a_tile_gets_each_position_once_and_only_groups_are_linked(spark, monkeypatch):
+    shuffled = record_calls(monkeypatch, tiles, "apply_to_groups")
+    linked = record_calls(monkeypatch, density, "component_roots")
+    across_three_tiles = Points.of((step, [2 + step / 4, 8.0], 1) for step in range(160))
+    found = density_clusters(point_table(spark, across_three_tiles), 1, 3)
+    assert_rows(found, [(step, "core", 0) for step in range(160)])
+    assert len(shuffled) == 2
+    for rows, tile, _ in shuffled:
+        assert rows.count() == rows.select(*tile, "id").distinct().count()
+    assert linked[0][0].count() == 2
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_nulls_repeated_ids_and_no_rows(spark, limits, is_crowded):
+    if is_crowded:
+        limits(TILE_ROWS=2, SEARCH_ROWS=2, COLLECT_VALUES=1, HOT_KEY_ROWS=2)
+    rows = [(1, [0.0, 0.0], 1), (1, [-0.0, 0.0], None), (2, [1.0, 0.0], 1), (3, [2.0, 0.0], 0)]
+    rows += [(4, None, 9), (5, [None, 1.0], 9), (6, [2.0, 0.0], -1), (7, [50.0, 50.0], 2)]
+    rows += [(8, [70.0, 70.0], 3), (9, [70.5, 70.0], 0), (9, [90.0, 90.0], 3)]
+    rows += [(None, [120.0, 120.0], 3), (10, [200.0, 200.0], 1), (11, [200.0, 200.0], 1)]
+    points = valid_points(local_table(spark, rows, "id LONG, point ARRAY<DOUBLE>, weight LONG"), 2)
+    expected = [(1, "core", 1), (1, "core", 1), (2, "core", 1), (3, "border", 1)]
+    expected += [(8, "core", 8), (9, "core", 8), (9, "core", 8), (None, "core", None)]
+    expected += [(alone, "outlier", None) for alone in (7, 10, 11)]
+    assert_rows(density_clusters(points, 1, 3), expected)
+    assert density_clusters(points.limit(0), 1, 3).isEmpty()
+
+
 def test_components_of_a_long_path_and_a_large_star_without_broadcasts(spark, limits):
     limits(COLLECT_VALUES=2, HOT_KEY_ROWS=30)
     path = np.random.default_rng(1).permutation(40).tolist()
