@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hubward.errors import require_at_least
 from hubward.operators.popularity import popularity_from_pairs, top_products
 from hubward.operators.ranking import number_rows, row_at, top_rows
-from hubward.operators.sizing import broadcast_if_small, settle, union_all
+from hubward.operators.sizing import broadcast_if_small, is_small, settle, union_all
 from hubward.operators.skew import lookup_join
 from hubward.settings import COLLECT_VALUES, HOT_KEY_ROWS, TOP_ROWS
 from hubward.sources.folders import (
@@ -69,7 +69,8 @@ def companions(pairs: DataFrame, per_product: int) -> DataFrame:
     products = products.selectExpr("product_id", f"{code.item()} AS item")
     pairs, baskets = pairs.where(~in_largest), baskets.where(~in_largest)
     items = lookup_join(_with_parts(pairs, baskets), products, ["product_id"], lookup_rows=count)
-    counts = _shared_counts(items.select("customer_id", "last_part", "item"), baskets, code)
+    items = items.select("customer_id", "last_part", "item")
+    counts = _shared_counts(items, baskets, products, code)
     overlap = f"shared / ({code.popularity('a')} + {code.popularity('b')} - shared) AS overlap"
     rated = counts.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "shared", overlap)
     best_first = [F.desc("overlap"), F.expr(code.place("partner"))]
@@ -135,7 +136,9 @@ def _offers(pairs: DataFrame, tasks: int, best: DataFrame) -> DataFrame:
     return bought.selectExpr("customer_id", f"inline(array_append(offers, {itself}))")
 
 
-def _shared_counts(items: DataFrame, baskets: DataFrame, code: _ItemCode) -> DataFrame:
+def _shared_counts(
+    items: DataFrame, baskets: DataFrame, products: DataFrame, code: _ItemCode
+) -> DataFrame:
     """Items ``a`` and ``b`` above it that have enough ``shared`` customers.
 
     A pair is counted in the task of its less popular item, so the many pairs that meet only once
@@ -151,14 +154,7 @@ def _shared_counts(items: DataFrame, baskets: DataFrame, code: _ItemCode) -> Dat
     bar = min(purchases // math.isqrt(pairs_per_task), HOT_KEY_ROWS.of(items))
     sells_best = f"{code.popularity('a')} >= {bar}"
     meetings = materialize(_meetings(items, tasks))
-    rest = (
-        _partner_lists(meetings)
-        .where(f"NOT {sells_best}")
-        .repartition(tasks, "a")
-        .select("a", F.explode("partners").alias("b"))
-        .groupBy("a", "b")
-        .count()
-    )
+    rest = _partner_counts(meetings, f"NOT {sells_best}", tasks, products, code)
     return (
         rest.unionByName(_best_seller_counts(meetings, sells_best))
         .selectExpr("a", "b", f"count + {code.mark('a')} * {code.mark('b')} AS shared")
@@ -166,6 +162,26 @@ def _shared_counts(items: DataFrame, baskets: DataFrame, code: _ItemCode) -> Dat
     )
 
 
+def _partner_counts(
+    meetings: DataFrame, is_counted: str, tasks: int, products: DataFrame, code: _ItemCode
+) -> DataFrame:
+    """The ``count`` of each partner ``b`` of the items ``a`` that meet a SQL condition.
+
+    While the products are within the collect limit, a partner travels as its place alone, which is
+    half as wide as its item. The item is looked up again once the pairs are counted.
+    """
+
+    def tally(partner: str) -> DataFrame:
+        sent = _partner_lists(meetings, partner=partner).where(is_counted).repartition(tasks, "a")
+        return sent.select("a", F.explode("partners").alias("b")).groupBy("a", "b").count()
+
+    if not is_small(products, code.products):
+        return tally("b")
+    counts = tally(f"int({code.place('b')})")
+    places = products.selectExpr(f"int({code.place('item')}) AS b", "item")
+    return counts.join(F.broadcast(places), "b").selectExpr("a", "item AS b", "count")
+
+
 def _best_seller_counts(meetings: DataFrame, sells_best: str) -> DataFrame:
     """The ``count`` of each pair of best sellers, given as a SQL condition on an item ``a``.
 
@@ -213,12 +229,17 @@ def _meetings(items: DataFrame, tasks: int) -> DataFrame:
     return union_all(side.groupBy(*_MEETING).agg(ones, others) for side in (whole, spread))
 
 
-def _partner_lists(meetings: DataFrame, *keep: str) -> DataFrame:
-    """Each item ``a`` of a basket with the ``partners`` above it, in one row per part of these."""
-    partners = "if(is_across, filter(others, b -> b > a), slice(ones, 1, pos)) AS partners"
+def _partner_lists(meetings: DataFrame, *keep: str, partner: str = "b") -> DataFrame:
+    """Each item ``a`` of a basket with the ``partners`` above it, in one row per part of these.
+
+    ``partner`` is SQL for what is listed of such an item ``b``.
+    """
+    above = "if(is_across, filter(listed, (b, i) -> others[i] > a), slice(listed, 1, pos))"
+    listed = f"transform(if(is_across, others, ones), b -> {partner}) AS listed"
     both_ways = "stack(2, ones, others, others, ones) AS (ones, others)"
     return (
         meetings.selectExpr(*keep, "low < high AS is_across", both_ways)
+        .selectExpr("*", listed)
         .selectExpr("*", "posexplode(ones) AS (pos, a)")
-        .selectExpr(*keep, "a", partners)
+        .selectExpr(*keep, "a", f"{above} AS partners")
     )

@@ -189,6 +189,24 @@ def test_best_sellers_are_paired_apart_from_the_rest(sales, limits, monkeypatch,
     assert found == sum(len(own) >= bar for own in CUSTOMERS.values()) < len(CUSTOMERS)
 
 
+@pytest.mark.parametrize(("collect_values", "is_narrow"), [(1_000_000, True), (1, False)])
+def test_partners_travel_as_places_while_the_products_are_few(
+    spark, limits, collect_values, is_narrow
+):
+    limits(COLLECT_VALUES=collect_values)
+    code = recommendations._ItemCode(3)
+    rows = [(2, 3, False), (2**40, 1, True), (2**41, 2, False)]
+    products = local_table(spark, rows, "popularity LONG, place LONG, is_marked BOOLEAN")
+    products = products.selectExpr(f"{code.item()} AS item")
+    a, b, c = sorted(row.item for row in products.collect())
+    rows = [(0, 0, [c, b, a], []), (0, 1, [b], [a]), (0, 0, [c], []), (1, 1, [], [])]
+    meetings = local_table(spark, rows, "low INT, high INT, ones ARRAY<LONG>, others ARRAY<LONG>")
+    counts = recommendations._partner_counts(meetings, "true", 2, products, code)
+    assert bool(re.search(r"keys=\[a#\d+L, b#\d+\]", physical_plan(counts))) == is_narrow
+    assert ("BroadcastExchange" in physical_plan(counts)) == is_narrow
+    assert_rows(counts, [(a, b, 2), (a, c, 1), (b, c, 1)])
+
+
 @pytest.mark.parametrize(("collect_values", "shuffles"), [(1_000_000, 0), (60, 1)])
 def test_only_purchases_without_a_broadcast_list_are_shuffled_again(
     sales, limits, collect_values, shuffles
