@@ -93,7 +93,9 @@ def recommend_products(pairs: DataFrame, per_customer: int, per_product: int) ->
     expected_offers = count * (min(per_product, TOP_ROWS.of(pairs)) + 1)
     # An offer takes room twice in its task, to be tallied and to be ranked.
     tasks = _tasks_for(pairs, 2 * expected_offers)
-    pairs = materialize_partitioned(pairs, tasks, "customer_id")
+    # Runs of one product compress well in the shuffle.
+    in_runs = pairs.sortWithinPartitions("product_id", "customer_id")
+    pairs = materialize_partitioned(in_runs, tasks, "customer_id")
     scores = (
         _offers(pairs, tasks, companions(pairs, per_product))
         .groupBy("customer_id", F.col("companion").alias("product_id"))

@@ -219,6 +219,15 @@ def test_only_purchases_without_a_broadcast_list_are_shuffled_again(
     assert_rows(offers, offers_by_brute_force(3, 4))
 
 
+def test_purchases_are_sent_to_their_customers_in_runs_of_one_product(sales, monkeypatch):
+    received = record_calls(monkeypatch, recommendations, "companions")
+    pairs = sales.select("product_id", "customer_id").distinct().repartition(1)
+    assert_rows(recommendations.recommend_products(pairs, 3, 4), offers_by_brute_force(3, 4))
+    ((arrived, _),) = received
+    order = arrived.selectExpr("spark_partition_id()", "product_id", "customer_id").collect()
+    assert order == sorted(order)
+
+
 @pytest.mark.parametrize("is_crowded", [False, True])
 def test_recommendations_from_null_repeated_and_no_rows(spark, limits, is_crowded):
     if is_crowded:
