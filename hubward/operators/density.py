Send positions tile by tile in density_clusters

Symptom: density_clusters shuffles several times what it reads.
Evidence: The first tile exchange gets its positions in no useful order and takes more bytes a row than the second, whose rows come tile by tile.
Fix: Sort each partition by tile and position before the balls are weighed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1608 -> 906 s, shuffle 4.89 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 152 MB; at 6 GB of input CPU 6513 -> 2908 s, shuffle 30.93 -> 7.77 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.49 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 1731 -> 1069 s, shuffle 4.88 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 152 MB.

@@ -12,7 +12,7 @@ from hubward.operators.components import component_roots
 from hubward.operators.points import dimension, merge_positions, weighted
 from hubward.operators.sizing import settle
 from hubward.operators.skew import lookup_join
-from hubward.operators.tiles import ALSO_ASKS, Tiles, mark_crowds
+from hubward.operators.tiles import ALSO_ASKS, Tiles, in_tile_order, mark_crowds
 from hubward.settings import SEARCH_ROWS, TILE_ROWS
 from hubward.sources.folders import materialize, materialize_counted, materialize_measured
 
@@ -64,7 +64,7 @@ def _with_core_flags(
     cells, count = settle(cells)
     flagged = lookup_join(placed, cells, cell, lookup_rows=count).select(*_POSITION, "is_core")
     doubtful = flagged.where("NOT is_core").drop("is_core")
-    around = positions.withColumn(ALSO_ASKS, ~F.col("in_crowd"))
+    around = in_tile_order(positions, radius).withColumn(ALSO_ASKS, ~F.col("in_crowd"))
     weighed = sum_in_tiles(weight_tiles(doubtful, around, radius, (), tile_rows))
     return flagged.where("is_core").union(
         weighed.select(*_POSITION, F.col("ball_weight") >= min_weight)

@@ -48,6 +48,13 @@ def mark_crowds(
     return points.withColumn("in_crowd", F.lit(False)), min(known_rows, max_rows)
 
 
+def in_tile_order(points: DataFrame, radius: Radius) -> DataFrame:
+    """Each partition's points tile by tile. Neighbors look alike, so a shuffle compresses them."""
+    dim = dimension(points)
+    placed = with_own_cell(points, "point", dim, radius, TILE_WIDTH)
+    return placed.sortWithinPartitions(*cell_names(dim), "point").select(*points.columns)
+
+
 def _in_tiles_in_reach(points: DataFrame, dim: int, radius: Radius) -> DataFrame:
     """A copy of each point for every tile in its reach. Only the one in its own tile may ask."""
     grid = "point", dim, radius, TILE_WIDTH

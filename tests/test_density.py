@@ -59,6 +59,18 @@ def test_a_tile_gets_each_position_once_and_only_groups_are_linked(spark, monkey
     assert linked[0][0].count() == 2
 
 
+def test_positions_leave_each_task_tile_by_tile(spark, monkeypatch):
+    weighed = record_calls(monkeypatch, density, "weight_tiles")
+    hopping = Points.of((i, [i % 5 * tiles.TILE_WIDTH + i / 16, 8.0], 1) for i in range(100))
+    found = density_clusters(point_table(spark, hopping), 1, 3)
+    assert_rows(found, labels(hopping, 1, 3))
+    ((_, around, *_),) = weighed
+    sent = around.selectExpr("spark_partition_id()", f"floor(point[0] / {tiles.TILE_WIDTH})")
+    order = sent.collect()
+    assert len(order) == 100
+    assert order == sorted(order)
+
+
 @pytest.mark.parametrize("is_crowded", [False, True])
 def test_nulls_repeated_ids_and_no_rows(spark, limits, is_crowded):
     if is_crowded:
