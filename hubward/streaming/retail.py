@@ -59,7 +59,8 @@ def track_daily_popularity(job: StreamJob, transactions: DataFrame, max_hours: i
 def track_top_products(job: StreamJob, transactions: DataFrame, h: int) -> StreamJob:
     """Keep every country's top ``h`` in ``board``.
 
-    Counts only rise, so the next board is found among the last one and the changed products.
+    Counts only rise, so the next board is found among the last one and the top ``h`` of the changed
+    products. Each task picks those from its own counts, so the others are never shuffled.
     """
     pairs = _new_pairs(purchases_by_country(transactions), ["country"])
     counts = popularity_from_pairs(pairs, ["country"])
@@ -68,7 +69,8 @@ def track_top_products(job: StreamJob, transactions: DataFrame, h: int) -> Strea
 
     def refresh(changed: DataFrame, number: int) -> None:
         contenders = (
-            changed.unionByName(board.read(before=number, schema=schema).drop("place"))
+            top_products(changed, h, ["country"])
+            .unionByName(board.read(before=number, schema=schema))
             .groupBy("country", "product_id")
             .agg(F.max("popularity").alias("popularity"))
         )

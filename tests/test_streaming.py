@@ -15,7 +15,15 @@ from hubward.streaming.replay import replay_table
 from hubward.streaming.runner import StreamJob
 from tests import brute_force as brute
 from tests.brute_force import Points
-from tests.support import assert_rows, center_table, point_table, rows_of, scattered
+from tests.support import (
+    assert_rows,
+    center_table,
+    physical_plan,
+    point_table,
+    record_calls,
+    rows_of,
+    scattered,
+)
 
 DAY = datetime(2025, 3, 1)
 CENTERS = Points.of([(1, [0.0, 0.0]), (2, [10.0, 0.0]), (3, [500.0, 0.0])])
@@ -101,6 +109,21 @@ def test_overtaken_product_leaves_the_board(run_with_a_stop, sales):
     assert_rows(job.read("board"), [("italy", 1, "B", 3)])
 
 
+def test_only_the_best_changes_meet_the_board(spark, run_with_a_stop, monkeypatch):
+    first = [("B", 1, "Italy"), ("B", 1, "ITALY"), ("", 1, ""), ("C", 1, None), (None, 1, "Italy")]
+    second = [("B", 2, "Italy"), ("B", None, "Italy"), ("A", 1, "Italy"), ("A", 2, "italy")]
+    schema = "product_id STRING, customer_id LONG, country STRING"
+    deliveries = [
+        local_table(spark, rows * 2, schema).withColumn("quantity", F.lit(1))
+        for rows in (first, second)
+    ]
+    ranked = record_calls(monkeypatch, retail, "top_products")
+    job = run_with_a_stop(lambda job, rows: retail.track_top_products(job, rows, 1), *deliveries)
+    assert_rows(job.read("board"), [("italy", 1, "A", 2), ("", 1, "", 1)])
+    contenders, *_ = ranked[-1]
+    assert "WindowGroupLimit" in physical_plan(contenders)
+
+
 def test_outlier_alerts(spark, run_with_a_stop, readings):
     centers = center_table(spark, CENTERS)
     first = readings[0].withColumn("point", F.expr("if(id = 1, array(1D), point)"))
