@@ -188,13 +188,19 @@ def apply_to_chunks(
     return _apply(table.select(*kernel.columns(by)), by, kernel, cut)
 
 
-def drop_nearby_repeats(table: DataFrame, max_rows: int) -> DataFrame:
-    """Drop the repeats among every ``max_rows`` rows, without a shuffle. Works on streams too."""
+def drop_nearby_repeats(table: DataFrame, max_rows: int, sort: bool = False) -> DataFrame:
+    """Drop the repeats among every ``max_rows`` rows, without a shuffle. Works on streams too.
+
+    With ``sort``, each such chunk comes out in the order of its columns. Rows that share their
+    leading values then compress better in a shuffle, and Spark itself cannot sort a stream.
+    """
 
     def distinct_rows(batches: Batches) -> Batches:
         for chunk in _chunks(batches, max_rows):
-            groups = chunk.group_by(chunk.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            rows = chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
+            if sort:
+                rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
+            yield from rows.to_batches(max_chunksize=1 << 15)
 
     return table.mapInArrow(distinct_rows, table.schema)
 

@@ -25,10 +25,10 @@ from hubward.streaming.lateness import split_late
 from hubward.streaming.runner import StreamJob
 
 
-def _new_pairs(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _new_pairs(transactions: DataFrame, by: Sequence[str] = (), sort: bool = False) -> DataFrame:
     """Each pair once. Tasks drop their own repeats first, which a stream's distinct does not."""
     pairs = project_pairs(transactions, by)
-    return drop_nearby_repeats(pairs, HOT_KEY_ROWS.of(pairs)).distinct()
+    return drop_nearby_repeats(pairs, HOT_KEY_ROWS.of(pairs), sort).distinct()
 
 
 def emit_new_pairs(job: StreamJob, transactions: DataFrame) -> StreamJob:
@@ -62,7 +62,7 @@ def track_top_products(job: StreamJob, transactions: DataFrame, h: int) -> Strea
     Counts only rise, so the next board is found among the last one and the top ``h`` of the changed
     products. Each task picks those from its own counts, so the others are never shuffled.
     """
-    pairs = _new_pairs(purchases_by_country(transactions), ["country"])
+    pairs = _new_pairs(purchases_by_country(transactions), ["country"], sort=True)
     counts = popularity_from_pairs(pairs, ["country"])
     schema = counts.select("country", F.lit(1).alias("place"), "product_id", "popularity").schema
     board = job.table("board", schema)

@@ -139,3 +139,10 @@ def test_large_cached_chunks_reach_a_task_one_at_a_time(spark):
     with CachedChunks(rows, [], max_rows=150_000) as chunks:
         assert_rows(chunks._blocks.mapInArrow(batch_sizes, "n LONG"), [(1,)] * 4)
     assert spark.conf.get(setting) == before
+
+
+def test_nearby_rows_can_come_out_sorted(spark):
+    rows = spark.range(20, 0, -1, 1).selectExpr("nullif(id % 2, 0) AS a", "string(id % 3) AS b")
+    found = [tuple(row) for row in drop_nearby_repeats(rows, 10, sort=True).collect()]
+    assert found == [(a, b) for a in (1, None) for b in "012"] * 2
+    assert drop_nearby_repeats(rows.limit(0), 10, sort=True).isEmpty()
